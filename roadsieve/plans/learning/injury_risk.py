@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from math import log as ln
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import CRASH_DAY, PERSONS_INJURED
@@ -23,13 +23,14 @@ _FEATURE = ("column_name", "field_value")
 
 # Every injury rate is blended with this many average collisions, so that rare features weigh little.
 _PRIOR_COLLISIONS = 20
+_WEIGHT_TYPE = "decimal(14, 12)"
 
 
 def learn_injury_risk(archive: Archive, holdout_from: date) -> Scored:
     """Fit a naive Bayes model on the collisions before ``holdout_from``, and score all of them.
 
-    A collision's features are the types, manoeuvres and contributing factors that occur among its vehicles. Each
-    feature adds to the log-odds the amount by which it shifts them in the training collisions.
+    A collision's features are the types, manoeuvres and contributing factors that occur among its vehicles. The
+    presence or absence of each shifts the log-odds by as much as it does in the training collisions.
     """
     outcomes = archive.crashes(CRASH_DAY, PERSONS_INJURED).where("crash_day IS NOT NULL AND persons_injured >= 0")
     outcomes = outcomes.select(
@@ -57,16 +58,30 @@ def injury_risk(spark: SparkSession, archive_path: str, holdout_from: str = "202
 
 
 def _weights(train: DataFrame) -> DataFrame:
-    """Each feature's contribution to the log-odds, as a decimal so that sums do not depend on row order."""
+    """Each feature's contribution to the log-odds, as a decimal so that sums do not depend on row order.
+
+    The weight of ``any`` is the log-odds of a collision that lacks every feature. A feature's own weight swaps
+    the evidence of its absence for that of its presence.
+    """
     counters = F.count("*").alias("collisions"), F.count_if("injured").alias("injuries")
     overall = train.where("column_name = 'any'").agg(*counters).first()
     base_rate = (overall.injuries + 1) / (overall.collisions + 2)
     base_log_odds = ln(base_rate / (1 - base_rate))
 
-    rate = (F.col("injuries") + _PRIOR_COLLISIONS * base_rate) / (F.col("collisions") + _PRIOR_COLLISIONS)
-    weight = F.when(F.col("column_name") == "any", base_log_odds).otherwise(F.ln(rate / (1 - rate)) - base_log_odds)
-    counts = train.groupBy(*_FEATURE).agg(*counters)
-    return measured(counts.select(*_FEATURE, weight.cast("decimal(8, 6)").alias("weight")))
+    def evidence(injuries: Column, collisions: Column) -> Column:
+        rate = (injuries + _PRIOR_COLLISIONS * base_rate) / (collisions + _PRIOR_COLLISIONS)
+        return (F.ln(rate / (1 - rate)) - base_log_odds).cast(_WEIGHT_TYPE)
+
+    injuries, collisions = F.col("injuries"), F.col("collisions")
+    features = train.groupBy(*_FEATURE).agg(*counters).withColumns(
+        {
+            "present": evidence(injuries, collisions),
+            "absent": evidence(overall.injuries - injuries, overall.collisions - collisions),
+        }
+    )
+    intercept = F.lit(base_log_odds).cast(_WEIGHT_TYPE) + features.select(F.sum("absent")).scalar()
+    weight = F.when(F.col("column_name") == "any", intercept).otherwise(F.expr("present - absent"))
+    return measured(features.select(*_FEATURE, weight.alias("weight")))
 
 
 def _ranking_quality(risks: DataFrame) -> dict[str, float | None]:

@@ -1,11 +1,9 @@
 """Propose quality rules from earlier full snapshots, and try them on the newest one.
 
-A rule is proposed if nearly all earlier records obey it. Each kind of proposal gives rows with ``column_name``,
-``rule_kind``, ``rule`` (JSON) and, as ``train_passed`` and ``trial_passed``, the values that it accepts.
+Records are reduced to counts per value, ``train`` for the earlier snapshots and ``trial`` for the newest. Candidate
+rules are fitted to the training counts and then applied to both; those that nearly all of training obeys are kept.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,149 +23,154 @@ _MIN_FORMAT_SHARE = 0.01
 # Only columns whose values recur this often on average are searched for dependencies; ids determine everything.
 _MIN_ROWS_PER_VALUE = 20
 
+_PARTS = ("train", "trial")
+
+# The rules on a column's non-null values: the test of a counted value, and the arguments written into the rule.
+_VALUE_RULES = {
+    "allowed_values": ("array_contains(allowed, value)", "allowed AS values"),
+    "matches": (r"value RLIKE concat('\\A(?:', pattern, ')\\z')", "pattern"),
+    "readable": ("reading = read_as", "read_as"),
+    "in_range": ("number BETWEEN minimum AND maximum", "'integer' AS read_as, minimum, maximum"),
+}
+
 
 def discover_rules(spark: SparkSession, archive_path: str) -> DataFrame:
     """Proposed rules for all raw vehicle columns, each with its violations in training and in the trial.
 
     The kinds are ``required``, ``allowed_values``, ``matches``, ``readable``, ``in_range`` and ``depends_on``. For all
-    but the last, ``rule`` is an entry for ``rules_from_config`` that applies to tidy text. ``holds`` is false if the
-    newest snapshot breaks the rule clearly more often than the earlier ones: over twice as often, plus 1%.
+    but the last, ``rule`` is a JSON entry for ``rules_from_config`` that applies to tidy text. ``holds`` is false if
+    the newest snapshot breaks the rule clearly more often than the earlier ones: over twice as often, plus 1%.
     """
     archive = Archive(spark, archive_path)
     rows = archive.rows_of(archive.snapshots(FULL)).withColumn("is_trial", archive.is_current)
-    values = melt(rows, VEHICLE_FIELDS, keep=["is_trial"])
-    counts = materialize(values.groupBy("column_name", tidy("field_value").alias("value")).agg(*_counters()))
+    counts = materialize(_value_counts(rows))
     # The profile has one row per column.
     profile = pin(_profile(counts))
-    known = counts.where("value IS NOT NULL").join(F.broadcast(profile), "column_name")
 
-    proposals = [_required(profile), _allowed_values(known), _formats(known), _readable(known), _ranges(known)]
+    proposals = _required(profile).unionByName(_value_rules(counts.where("value IS NOT NULL"), profile))
+    proposals = proposals.where(_is_obeyed(_MIN_CONFIDENCE))
     if candidates := _dependency_candidates(profile.collect()):
-        proposals.append(_dependencies(rows, candidates))
-    return (
-        reduce(DataFrame.unionByName, proposals)
-        .selectExpr(
-            "column_name",
-            "rule_kind",
-            "rule",
-            "train_rows",
-            "train_rows - train_passed AS train_violations",
-            "trial_rows",
-            "trial_rows - trial_passed AS trial_violations",
-        )
-        .withColumn("holds", F.expr("trial_violations <= trial_rows * (2 * train_violations / train_rows + 0.01)"))
-    )
+        proposals = proposals.unionByName(_dependencies(rows, candidates).where(_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)))
+    return proposals.selectExpr(
+        "column_name",
+        "rule_kind",
+        "rule",
+        "train_rows",
+        "train_rows - train_passed AS train_violations",
+        "trial_rows",
+        "trial_rows - trial_passed AS trial_violations",
+    ).withColumn("holds", F.expr("trial_violations <= trial_rows * (2 * train_violations / train_rows + 0.01)"))
 
 
 def _counters() -> list[Column]:
     return [F.expr("count_if(NOT is_trial) AS train"), F.expr("count_if(is_trial) AS trial")]
 
 
-def _passed(test: str = "true") -> list[Column]:
-    return [F.expr(f"sum(if({test}, {part}, 0)) AS {part}_passed") for part in ("train", "trial")]
+def _sums(*columns: str) -> list[Column]:
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
+
+
+def _is_obeyed(confidence: float) -> str:
+    return f"train_rows > 0 AND train_passed >= {confidence} * train_rows"
+
+
+def _rule_sql(kind: str, arguments: str) -> list[str]:
+    """The columns ``rule_kind`` and ``rule``."""
+    entry = f"concat(column_name, '_{kind}') AS code, '{kind}' AS check, {arguments}"
+    return [f"'{kind}' AS rule_kind", f"to_json(struct({entry})) AS rule"]
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """Each column's distinct tidy values with their counts, and with what they can be read as.
+
+    A value's ``format`` is the pattern that keeps its punctuation and generalises each number and each word.
+    """
+    escaped = F.regexp_replace("value", r"[\\.\[\]{}()*+?^$|#]", r"\\$0")
+    numbers = F.regexp_replace(escaped, r"(?<![\p{L}0-9])[0-9]++(?!\p{L})", "[#]+")
+    words = F.regexp_replace(numbers, r"[\p{L}0-9]++", r"[\\p{L}0-9]+")
+    reading = (
+        F.when(F.col("number").isNotNull(), "integer")
+        .when(day("value").isNotNull(), "day")
+        .when(time_of_day("value").isNotNull(), "time")
+    )
+    return (
+        melt(rows, VEHICLE_FIELDS, keep=["is_trial"])
+        .groupBy("column_name", tidy("field_value").alias("value"))
+        .agg(*_counters())
+        .withColumn("number", integer("value"))
+        .withColumns({"reading": reading, "format": F.replace(words, F.lit("[#]"), F.lit("[0-9]"))})
+    )
 
 
 def _profile(counts: DataFrame) -> DataFrame:
+    readings = ", ".join(
+        f"struct(sum(if(reading = '{name}', train, 0)), '{name}' AS name)" for name in ("integer", "day", "time")
+    )
     return counts.groupBy("column_name").agg(
-        F.expr("sum(train) AS train_all"),
-        F.expr("sum(trial) AS trial_all"),
-        F.expr("sum(nvl2(value, train, 0)) AS train_rows"),
-        F.expr("sum(nvl2(value, trial, 0)) AS trial_rows"),
+        *_sums(*_PARTS),
+        *(F.expr(f"sum(nvl2(value, {part}, 0)) AS {part}_filled") for part in _PARTS),
         F.expr("count_if(value IS NOT NULL AND train > 0) AS distinct_values"),
         F.expr("max(nvl2(value, train, 0)) AS commonest"),
+        F.expr(f"greatest({readings}).name AS read_as"),
     )
 
 
-def _proposal(tested: DataFrame, kind: str, *arguments: str, confidence: float = _MIN_CONFIDENCE) -> DataFrame:
-    """Keep the candidates that enough training values pass, and write out their rule."""
-    rule = ", ".join([f"concat(column_name, '_{kind}') AS code", f"'{kind}' AS check", *arguments])
-    return tested.where(f"train_rows > 0 AND train_passed >= {confidence} * train_rows").selectExpr(
+def _required(profile: DataFrame) -> DataFrame:
+    return profile.selectExpr(
         "column_name",
-        f"'{kind}' AS rule_kind",
-        f"to_json(struct({rule})) AS rule",
-        "train_rows",
-        "train_passed",
-        "trial_rows",
-        "trial_passed",
+        *_rule_sql("required", "array(column_name) AS columns"),
+        *(f"{part} AS {part}_rows" for part in _PARTS),
+        *(f"{part}_filled AS {part}_passed" for part in _PARTS),
     )
 
 
-_COLUMN = ("column_name", "train_rows", "trial_rows")
-_IF_PRESENT = ("column_name AS column", "true AS optional")
-
-
-def _required(profile: DataFrame) -> DataFrame:
-    tested = profile.selectExpr(
-        "column_name",
-        "train_all AS train_rows",
-        "train_rows AS train_passed",
-        "trial_all AS trial_rows",
-        "trial_rows AS trial_passed",
+def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
+    """Fit each of ``_VALUE_RULES`` to every column and apply it. All broadcast tables have one row per column."""
+    values = values.join(F.broadcast(profile.select("column_name", "train_filled", "read_as")), "column_name")
+    allowed = _listed(values, "value", _MIN_VALUE_SHARE).selectExpr("column_name", "listed AS allowed")
+    formats = values.groupBy("column_name", "train_filled", "format").agg(*_sums("train"))
+    patterns = _listed(formats, "format", _MIN_FORMAT_SHARE).selectExpr("column_name", "array_join(listed, '|') AS pattern")
+    fitted = profile.select("column_name")
+    for arguments in (allowed, patterns, _usual_ranges(values)):
+        fitted = fitted.join(F.broadcast(arguments), "column_name", "left")
+    fitted = F.broadcast(pin(fitted))
+
+    passed = (
+        F.expr(f"sum(if({test}, {part}, 0)) AS {part}_{kind}")
+        for kind, (test, _) in _VALUE_RULES.items()
+        for part in _PARTS
     )
-    return _proposal(tested, "required", "array(column_name) AS columns")
-
-
-def _allowed_values(known: DataFrame) -> DataFrame:
-    common = known.where(f"train > 1 AND train >= {_MIN_VALUE_SHARE} * train_rows")
-    tested = common.groupBy(*_COLUMN).agg(F.sort_array(F.collect_list("value")).alias("allowed"), *_passed())
-    return _proposal(tested, "allowed_values", *_IF_PRESENT, "allowed AS values")
-
-
-def _formats(known: DataFrame) -> DataFrame:
-    """A value's format is the pattern that keeps its punctuation and generalises each run of digits or letters."""
-    escaped = F.regexp_replace("value", r"[\p{Punct}]", r"\\$0")
-    digits = F.regexp_replace(escaped, r"(?<![\p{L}0-9])[0-9]++(?!\p{L})", "[#]+")
-    words = F.regexp_replace(digits, r"[\p{L}0-9]++", r"[\\p{L}0-9]+")
-    tested = (
-        known.groupBy(*_COLUMN, F.replace(words, F.lit("[#]"), F.lit("[0-9]")).alias("format"))
-        .agg(F.sum("train").alias("train"), F.sum("trial").alias("trial"))
-        .where(f"train > 1 AND train >= {_MIN_FORMAT_SHARE} * train_rows")
-        .groupBy(*_COLUMN)
-        .agg(F.array_join(F.sort_array(F.collect_list("format")), "|").alias("pattern"), *_passed())
+    tested = values.join(fitted, "column_name").groupBy("column_name", "read_as").agg(*_sums(*_PARTS), *passed)
+    proposals = ", ".join(
+        "struct({}, {}, train_{kind} AS train_passed, trial_{kind} AS trial_passed)".format(
+            *_rule_sql(kind, f"column_name AS column, true AS optional, {arguments}"), kind=kind
+        )
+        for kind, (_, arguments) in _VALUE_RULES.items()
+    )
+    return tested.join(fitted, "column_name").selectExpr(
+        "column_name", "train AS train_rows", "trial AS trial_rows", f"inline(array({proposals}))"
     )
-    return _proposal(tested, "matches", *_IF_PRESENT, "pattern")
 
 
-def _readable(known: DataFrame) -> DataFrame:
-    reading = (
-        F.when(integer("value").isNotNull(), "integer")
-        .when(day("value").isNotNull(), "day")
-        .when(time_of_day("value").isNotNull(), "time")
-    )
-    tested = known.groupBy(*_COLUMN, reading.alias("read_as")).agg(*_passed()).where("read_as IS NOT NULL")
-    return _proposal(tested, "readable", *_IF_PRESENT, "read_as")
+def _listed(counts: DataFrame, item: str, min_share: float) -> DataFrame:
+    """Per column, the sorted list of the items that recur in training and reach a share of its values."""
+    common = counts.where(f"train > 1 AND train >= {min_share} * train_filled")
+    return common.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias("listed"))
 
 
-def _ranges(known: DataFrame) -> DataFrame:
-    """The range that leaves out at most 0.5% of a column's integers at either end.
+def _usual_ranges(values: DataFrame) -> DataFrame:
+    """Per column, the range that leaves out at most 0.5% of the training integers at either end.
 
-    Integers are first grouped by their four leading digits, which bounds the histogram of an id column.
+    Integers are first grouped into spans by their four leading digits, which bounds the histogram of an id column.
     """
-    scale = "power(10, greatest(length(string(number)) - 4, 0))"
-    bins = (
-        known.withColumn("number", integer("value"))
-        .groupBy(*_COLUMN, F.expr(f"floor(number / {scale}) * {scale} AS bin"))
-        .agg(
-            F.expr("min(if(train > 0, number, NULL)) AS lowest"),
-            F.expr("max(if(train > 0, number, NULL)) AS highest"),
-            F.sum("train").alias("train"),
-        )
-        .where("lowest IS NOT NULL")
-        .withColumn("span", F.struct("lowest", "highest"))
-    )
-    bounds = (
-        ranked_histogram(bins, ["column_name"], "span", weight="train")
-        .groupBy("column_name")
-        .agg(quantile("span", 1, 200)["lowest"].alias("minimum"), quantile("span", 199, 200)["highest"].alias("maximum"))
+    spans = (
+        values.where("number IS NOT NULL AND train > 0")
+        .groupBy("column_name", F.expr("length(string(number))"), F.expr("left(string(number), 4)"))
+        .agg(F.expr("struct(min(number) AS lowest, max(number) AS highest) AS span"), *_sums("train"))
     )
-    # The bounds have one row per column.
-    tested = (
-        known.join(F.broadcast(bounds), "column_name")
-        .withColumn("number", integer("value"))
-        .groupBy(*_COLUMN, "minimum", "maximum")
-        .agg(*_passed("number BETWEEN minimum AND maximum"))
-    )
-    return _proposal(tested, "in_range", *_IF_PRESENT, "'integer' AS read_as", "minimum", "maximum")
+    lowest, highest = quantile("span", 1, 200)["lowest"], quantile("span", 199, 200)["highest"]
+    histogram = ranked_histogram(spans, ["column_name"], "span", weight="train")
+    return histogram.groupBy("column_name").agg(lowest.alias("minimum"), highest.alias("maximum"))
 
 
 def _dependency_candidates(profile: list[Row]) -> list[tuple[str, str]]:
@@ -177,9 +180,9 @@ def _dependency_candidates(profile: list[Row]) -> list[tuple[str, str]]:
     value of the dependent that is nearly as common.
     """
     top_share = {
-        column.column_name: column.commonest / column.train_rows
+        column.column_name: column.commonest / column.train_filled
         for column in profile
-        if column.train_rows >= _MIN_ROWS_PER_VALUE * column.distinct_values > 0
+        if column.train_filled >= _MIN_ROWS_PER_VALUE * column.distinct_values > 0
     }
     slack = 1 - _MIN_DEPENDENCY_CONFIDENCE
     return sorted(
@@ -191,31 +194,35 @@ def _dependency_candidates(profile: list[Row]) -> list[tuple[str, str]]:
 
 
 def _dependencies(rows: DataFrame, candidates: list[tuple[str, str]]) -> DataFrame:
-    """Columns whose label follows from another's, as the make does from the model.
+    """Test whether one column's label follows from another's, as the make does from the model.
 
     A record passes if it has the label that its determinant most often had in training. Records with a missing
-    label, or a determinant that training has not seen, are not counted.
+    label, or with a determinant that training has not seen, are not counted.
     """
     columns = sorted({column for pair in candidates for column in pair})
-    pairs = ", ".join(f"{number}, {given}, {dependent}" for number, (given, dependent) in enumerate(candidates))
-    usual = "min(struct(-train, value, trial)).trial"
-    tested = (
-        rows.select("is_trial", *(F.nullif(label(name), F.lit(UNKNOWN)).alias(name) for name in columns))
-        .selectExpr("is_trial", f"stack({len(candidates)}, {pairs}) AS (pair, given, value)")
-        .dropna()
-        .groupBy("pair", "given", "value")
+    label_pairs = ", ".join(
+        f"struct({number} AS pair, {given} AS given, {dependent} AS value)"
+        for number, (given, dependent) in enumerate(candidates)
+    )
+    names = ", ".join(f"struct('{given}' AS determinant, '{other}' AS column_name)" for given, other in candidates)
+    return (
+        rows.select("is_trial", *(label(name).alias(name) for name in columns))
+        # Snapshots repeat most records, so these are merged before each is multiplied by the number of pairs.
+        .groupBy(*columns)
         .agg(*_counters())
+        .selectExpr(*_PARTS, f"inline(array({label_pairs}))")
+        .where(f"given != '{UNKNOWN}' AND value != '{UNKNOWN}'")
+        .groupBy("pair", "given", "value")
+        .agg(*_sums(*_PARTS))
         .groupBy("pair", "given")
         .agg(
-            F.sum("train").alias("train_rows"),
-            F.max("train").alias("train"),
-            F.sum("trial").alias("trial_rows"),
-            F.expr(usual).alias("trial"),
+            *(F.expr(f"sum({part}) AS {part}_rows") for part in _PARTS),
+            *(F.expr(f"min(struct(-train, value, train, trial)).{part} AS {part}_passed") for part in _PARTS),
         )
         .where("train_rows > 0")
         .groupBy("pair")
-        .agg(F.sum("train_rows").alias("train_rows"), F.sum("trial_rows").alias("trial_rows"), *_passed())
+        .agg(*_sums("train_rows", "trial_rows", "train_passed", "trial_passed"))
+        .selectExpr("*", f"inline(slice(array({names}), pair + 1, 1))")
+        .selectExpr("*", *_rule_sql("depends_on", "column_name AS column, determinant"))
+        .drop("pair", "determinant")
     )
-    determinants, dependents = (F.split(F.lit(",".join(names)), ",")[F.col("pair")] for names in zip(*candidates))
-    named = tested.withColumns({"determinant": determinants, "column_name": dependents})
-    return _proposal(named, "depends_on", "column_name AS column", "determinant", confidence=_MIN_DEPENDENCY_CONFIDENCE)
