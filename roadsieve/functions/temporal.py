@@ -8,6 +8,7 @@ from roadsieve.functions.text import trim_sql
 
 _US_DAY = r"[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2}"
 _ISO_DAY = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
+_USUAL_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
 _TIME = r"0*(?:1?[0-9]|2[0-3])(?::0*[1-5]?[0-9]){1,2}"
 
 
@@ -40,10 +41,14 @@ def time_of_day(column: str) -> Column:
     Groups may have any number of leading zeros. The result stays text, so that it still tells whether seconds
     were recorded.
     """
-    trimmed = trim_sql(column)
+    text, trimmed = identifier(column), trim_sql(column)
     padded = f"concat('0', replace({trimmed}, ':', ':0'))"
-    last_two_digits = f"regexp_replace({padded}, '0*([0-9][0-9])(?![0-9])', '$1')"
-    return F.expr(f"CASE WHEN {trimmed} RLIKE {_whole(_TIME)} THEN {last_two_digits} END")
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE {_whole(_USUAL_TIME)} THEN lpad({text}, 5, '0')
+            WHEN {trimmed} RLIKE {_whole(_TIME)} THEN regexp_replace({padded}, '0*([0-9][0-9])(?![0-9])', '$1')
+        END"""
+    )
 
 
 def hour_of(time_column: str) -> Column:

@@ -44,15 +44,15 @@ def trim_sql(column: str) -> str:
     return f"btrim({identifier(column)}, {_WHITESPACE})"
 
 
-def _trim_if_padded_sql(column: str) -> str:
-    # Looking at the two end characters costs about half as much as btrim, and few values are padded.
+def _is_unpadded_sql(column: str) -> str:
+    """True if both end bytes are visible ASCII. Most values pass, and this is several times cheaper than btrim."""
     text = identifier(column)
-    unpadded = f"{text} >= '!' AND {text} < '~' AND NOT contains({_WHITESPACE}, substr({text}, -1))"
-    return f"if({unpadded}, {text}, {trim_sql(column)})"
+    last_byte = f"substr(binary({text}), -1)"
+    return f"{text} >= '!' AND {text} < '~' AND {last_byte} >= binary('!') AND {last_byte} < binary('~')"
 
 
-def _tidy_sql(column: str) -> str:
-    return f"CASE WHEN {identifier(column)} NOT IN ({_MARKERS}) THEN {_trim_if_padded_sql(column)} END"
+def _trim_if_padded_sql(column: str) -> str:
+    return f"if({_is_unpadded_sql(column)}, {identifier(column)}, {trim_sql(column)})"
 
 
 def is_marker(column: str) -> Column:
@@ -76,7 +76,9 @@ def tidy(column: str) -> Column:
 
     Markers are recognised before trimming, so ``" N/A "`` is the text ``N/A`` and a blank is the empty text.
     """
-    return F.expr(_tidy_sql(column))
+    # The coalesce changes no value. It tells Catalyst that a test for null can skip the trimming.
+    trimmed = f"coalesce({_trim_if_padded_sql(column)}, '')"
+    return F.expr(f"CASE WHEN {identifier(column)} NOT IN ({_MARKERS}) THEN {trimmed} END")
 
 
 def label(column: str, is_tidy: bool = False) -> Column:
@@ -84,9 +86,16 @@ def label(column: str, is_tidy: bool = False) -> Column:
 
     Set ``is_tidy`` for a value that has been tidied already; a second time would turn the text ``N/A`` into null.
     """
-    value = identifier(column) if is_tidy else _tidy_sql(column)
-    raised = f"translate({value}, '{ascii_lowercase}', '{ascii_uppercase}')"
-    return F.expr(f"coalesce(nullif({raised}, ''), '{UNKNOWN}')")
+    text, trimmed = identifier(column), trim_sql(column)
+    # upper() is much faster than translate(), but would also raise letters outside ASCII.
+    return F.expr(
+        f"""CASE
+            WHEN {text} IS NULL OR {text} IN ({"''" if is_tidy else _MARKERS}) THEN '{UNKNOWN}'
+            WHEN {_is_unpadded_sql(column)} AND length({text}) = octet_length({text}) THEN upper({text})
+            WHEN {trimmed} = '' THEN '{UNKNOWN}'
+            ELSE translate({trimmed}, '{ascii_lowercase}', '{ascii_uppercase}')
+        END"""
+    )
 
 
 def shape(column: str) -> Column:

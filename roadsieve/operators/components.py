@@ -26,7 +26,18 @@ def link_by_shared_key(members: DataFrame, node: str, keys: list[str]) -> DataFr
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every node linked to another: its ``component``, named by the smallest node, and ``component_size``.
+    """For every node linked to another: its ``component``, named by the smallest node, and ``component_size``."""
+    members = component_leaders(edges)
+    return per_component(members, F.min("node").alias("component"), F.count("*").alias("component_size"))
+
+
+def per_component(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """Replace each member's ``leader`` by aggregates over all members that share it."""
+    return skew_join(members, measured(members.groupBy("leader").agg(*aggregates)), ["leader"]).drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """For every ``node`` linked to another, a ``leader``: one node of its component, the same for all of them.
 
     ``edges`` has the columns ``node`` and ``neighbour``, of any sortable type. Each pass is stored in the shared
     folder, and no step gathers a component in one task.
@@ -47,8 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(renamings):
         followed = skew_join(earlier, members.toDF("leader", "final"), ["leader"], "left")
         members = measured(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
-    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return skew_join(members, measured(components), ["leader"]).drop("leader")
+    return members
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StringType
 from roadsieve.functions import numbers, temporal, text
 from roadsieve.functions.quoting import identifier
 
+_COLUMNS_PER_METHOD = 4
+
 
 class MissingColumnsError(KeyError):
     """A table lacks required columns; ``missing`` names them all."""
@@ -37,6 +40,15 @@ INTEGER = Kind("bigint", numbers.integer)
 DAY = Kind("date", temporal.day)
 TIME = Kind("string", temporal.time_of_day)
 
+# The kinds that text may fail to have, by the names that configurations and reports use.
+READINGS = {"integer": INTEGER, "day": DAY, "time": TIME}
+
+
+def reading_of(column: str) -> Column:
+    """The name of the one of ``READINGS`` that a value has, or ``text`` if it has none."""
+    found = F.coalesce(*(F.when(kind.read(column).isNotNull(), name) for name, kind in READINGS.items()), F.lit("text"))
+    return F.when(F.col(identifier(column)).rlike("[0-9]"), found).otherwise("text")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -46,8 +58,8 @@ class Field:
     kind: Kind = TEXT
     source: str | None = None
 
-    def column(self) -> Column:
-        return self.kind.read(self.source or self.name).alias(self.name)
+    def value(self) -> Column:
+        return self.kind.read(self.source or self.name)
 
 
 def labels(*names: str) -> list[Field]:
@@ -87,19 +99,22 @@ def trim_text_columns(table: DataFrame) -> DataFrame:
 
 def conform(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns unchanged, followed by the typed ``fields``. No row is judged or dropped."""
-    columns = [field.column() for field in fields if field.kind is TEXT]
-    parsed = [field.column() for field in fields if field.kind is not TEXT]
-    if parsed:
-        columns.append(computed_once(*parsed))
-    kept = [identifier(name) for name in keep]
-    return raw.select(*kept, *columns).selectExpr(*kept, *(identifier(field.name) for field in fields))
+    parsed = {f"_{field.name}": field.value() for field in fields if field.kind not in (RAW, TEXT)}
+    columns = (
+        (F.col(identifier(f"_{field.name}")) if f"_{field.name}" in parsed else field.value()).alias(field.name)
+        for field in fields
+    )
+    return with_computed(raw, parsed).select(*map(identifier, keep), *columns)
 
 
-def computed_once(*columns: Column) -> Column:
-    """Select named columns through a one-row generator, so that each is evaluated once per row.
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns under new names, so that each is evaluated once per row and by compiled code.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every test that mentions
-    it, which would parse the same text several times. It does not push through a generator's outputs. Filters on
-    other columns still reach the scan, and whole-stage code generation is not interrupted.
+    it, but it does not push through a generator's outputs. So the columns come from one-row generators. Each of
+    these also gets a method of its own in the generated code, which stays below the size that the JVM refuses to
+    compile. Filters on other columns still reach the scan.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    for batch in batched(columns.items(), _COLUMNS_PER_METHOD):
+        rows = rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in batch)))))
+    return rows

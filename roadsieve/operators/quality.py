@@ -7,33 +7,45 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadsieve.operators import metrics
+from roadsieve.functions.quoting import literal
+from roadsieve.operators.conform import with_computed
+from roadsieve.operators.metrics import RunMetrics, count_outcomes
 from roadsieve.operators.rules import CLEAN, DISCARD, QUARANTINE, REASON_SEPARATOR, Rule
 
 # Kept apart from the public name so that an input column called "route" reaches the three tables unharmed.
 _ROUTE = "_route"
 
 
-def _verdict(present: Sequence[str], rules: Sequence[Rule]) -> tuple[Column, Column]:
-    """The reasons and the route of a row, for a table with the given columns."""
-    codes = []
-    failed = {QUARANTINE: F.lit(False), DISCARD: F.lit(False)}
-    for rule in rules:
-        if bound := rule.bind(present):
-            code, fails = bound
-            codes.append(F.when(fails, code))
-            failed[rule.severity] |= fails
-    route = F.when(failed[DISCARD], DISCARD).when(failed[QUARANTINE], QUARANTINE).otherwise(CLEAN)
-    return F.concat_ws(REASON_SEPARATOR, *codes), route
+def _judge(table: DataFrame, rules: Sequence[Rule], route_name: str, **stamps: Column) -> DataFrame:
+    """Add ``dq_reasons``, the ``stamps`` and the route. Each test is a column of its own first, so it runs once."""
+    present = table.columns
+    applied = {f"_fails_{n}": adapted for n, rule in enumerate(rules) if (adapted := rule.adapted_to(present))}
+    helpers = {field.name: field.value() for rule in applied.values() for field in rule.helpers}
+
+    def any_fails(severity: str) -> str:
+        return " OR ".join(flag for flag, rule in applied.items() if rule.severity == severity) or "false"
+
+    codes = (f"CASE WHEN {flag} THEN {literal(rule.code)} END" for flag, rule in applied.items())
+    reasons = f"concat_ws({', '.join([literal(REASON_SEPARATOR), *codes])})"
+    route = f"""CASE
+        WHEN {any_fails(DISCARD)} THEN '{DISCARD}'
+        WHEN {any_fails(QUARANTINE)} THEN '{QUARANTINE}'
+        ELSE '{CLEAN}'
+    END"""
+    return (
+        with_computed(table, helpers)
+        .withColumns({flag: rule.fails() for flag, rule in applied.items()})
+        .withColumns({"dq_reasons": F.expr(reasons), **stamps, route_name: F.expr(route)})
+        .drop(*helpers, *applied)
+    )
 
 
 def annotate(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``dq_reasons``, the codes of all failed rules in rule order, and ``route``, set by the gravest of them.
 
-    This is a single projection: it never shuffles, and works on streams too.
+    Each row is judged alone, so this never shuffles and works on streams too.
     """
-    reasons, route = _verdict(table.columns, rules)
-    return table.withColumns({"dq_reasons": reasons, "route": route})
+    return _judge(table, rules, "route")
 
 
 def on_route(*routes: str) -> Column:
@@ -79,9 +91,9 @@ class Evaluation:
         return self._take(DISCARD)
 
     @property
-    def metrics(self) -> metrics.RunMetrics:
+    def metrics(self) -> RunMetrics:
         """Route totals and reason counts."""
-        return metrics.RunMetrics(metrics.count_outcomes(self.routed), self.run_date)
+        return RunMetrics(count_outcomes(self.routed), self.run_date)
 
 
 def evaluate(table: DataFrame, rules: Sequence[Rule], run_date: str | None = None) -> Evaluation:
@@ -90,5 +102,4 @@ def evaluate(table: DataFrame, rules: Sequence[Rule], run_date: str | None = Non
     All other columns pass through unchanged; an existing ``dq_reasons`` or ``run_date`` is replaced.
     """
     run_date = run_date or date.today().isoformat()
-    reasons, route = _verdict(table.columns, rules)
-    return Evaluation(table.withColumns({"dq_reasons": reasons, "run_date": F.lit(run_date), _ROUTE: route}), run_date)
+    return Evaluation(_judge(table, rules, _ROUTE, run_date=F.lit(run_date)), run_date)

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadsieve.functions.quoting import identifier
-from roadsieve.operators.conform import DAY, INTEGER, TIME
+from roadsieve.operators.conform import READINGS, Field
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -19,15 +19,14 @@ ROUTES = (CLEAN, QUARANTINE, DISCARD)
 
 REASON_SEPARATOR = ";"
 
-_READINGS = {"integer": INTEGER, "day": DAY, "time": TIME}
-
 
 @dataclass(frozen=True)
 class Rule:
     """A row-level check.
 
     ``fails`` builds the failure test; a row for which it is null passes. A table that lacks any of ``columns``
-    skips the rule, unless ``code_if_absent`` is set: then every row fails with that code.
+    skips the rule, unless ``code_if_absent`` is set: then every row fails with that code. The test may also use
+    the ``helpers``, fields that are parsed for the rules only and do not appear in the result.
     """
 
     code: str
@@ -35,6 +34,7 @@ class Rule:
     fails: Callable[[], Column]
     severity: str = QUARANTINE
     code_if_absent: str | None = None
+    helpers: tuple[Field, ...] = ()
 
     def __post_init__(self) -> None:
         if self.severity not in (QUARANTINE, DISCARD):
@@ -43,15 +43,15 @@ class Rule:
             if not code or REASON_SEPARATOR in code:
                 raise ValueError(f"a reason code must not be empty or contain {REASON_SEPARATOR!r}: {code!r}")
 
-    def bind(self, present: Sequence[str]) -> tuple[str, Column] | None:
-        """The reason code and failure test for a table with these columns; ``None`` if the rule is skipped."""
+    def adapted_to(self, present: Sequence[str]) -> "Rule | None":
+        """The rule as it applies to a table with these columns; ``None`` if it is skipped."""
         if set(self.columns) <= set(present):
-            return self.code, self.fails()
-        return (self.code_if_absent, F.lit(True)) if self.code_if_absent else None
+            return self
+        return Rule(self.code_if_absent, (), lambda: F.lit(True), self.severity) if self.code_if_absent else None
 
 
-def _value(column: str, read_as: str | None = None) -> Column:
-    return _READINGS[read_as].read(column) if read_as else F.col(identifier(column))
+def _value(column: str) -> Column:
+    return F.col(identifier(column))
 
 
 def _value_rule(
@@ -64,14 +64,15 @@ def _value_rule(
     **options: Any,
 ) -> Rule:
     """A rule on one column. ``read_as`` parses the value for the test only; ``optional`` lets null pass."""
-    if read_as is not None and read_as not in _READINGS:
-        raise ValueError(f"rule {code}: read_as must be one of {', '.join(_READINGS)}, not {read_as!r}")
+    if read_as is not None and read_as not in READINGS:
+        raise ValueError(f"rule {code}: read_as must be one of {', '.join(READINGS)}, not {read_as!r}")
+    helpers = (Field(f"_{column}_as_{read_as}", READINGS[read_as], column),) if read_as else ()
 
     def fails() -> Column:
-        refused = ~accepts(_value(column, read_as)).eqNullSafe(True)
+        refused = ~accepts(_value(helpers[0].name if helpers else column)).eqNullSafe(True)
         return _value(column).isNotNull() & refused if optional else refused
 
-    return Rule(code, (column,), fails, **options)
+    return Rule(code, (column,), fails, helpers=helpers, **options)
 
 
 def required(code: str, columns: Sequence[str], **options: Any) -> Rule:

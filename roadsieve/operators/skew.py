@@ -59,6 +59,15 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not in ``wanted`` if its keys fit a broadcast; otherwise keep all.
+
+    This spares shuffling a large table for the sake of a few keys. Later steps must not depend on it.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,

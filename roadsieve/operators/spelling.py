@@ -1,19 +1,28 @@
 """Find texts that are one edit apart without comparing pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadsieve.functions.quoting import identifier
 
 
+def stand_in(column: str) -> Column:
+    """A short text that is equal wherever the column is: the value itself, or the SHA-256 of a long one."""
+    text = identifier(column)
+    return F.expr(f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))")
+
+
 def one_edit_keys(rows: DataFrame, column: str) -> DataFrame:
     """Repeat each row under keys ``(position, rest)``, so that two texts share a key iff they are one edit apart.
 
     A key stands for "``rest``, with any or no character at ``position``". A text has the keys that delete one of
     its characters, which it shares with its substitutions, and the keys that leave it whole, which it shares with
-    its insertions. That makes 2n + 1 keys for n code points.
+    its insertions. That makes 2n + 1 short keys for n code points.
     """
     text = identifier(column)
     deleted = f"concat(left({text}, position - 1), substr({text}, position + 1))"
-    positions = rows.withColumn("position", F.expr(f"explode(sequence(1, length({text}) + 1))"))
-    return positions.withColumn("rest", F.expr(f"explode(array_distinct(array({text}, {deleted})))"))
+    return (
+        rows.withColumn("position", F.expr(f"explode(sequence(1, length({text}) + 1))"))
+        .withColumn("rest", F.expr(f"explode(array_distinct(array({text}, {deleted})))"))
+        .withColumn("rest", stand_in("rest"))
+    )

@@ -9,6 +9,7 @@ from roadsieve.functions.text import UNKNOWN
 from roadsieve.operators.conform import Field, labels
 from roadsieve.operators.grouping import median, most_frequent, ranked_histogram, top_per_group
 from roadsieve.operators.skew import measured
+from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
 
 
@@ -42,8 +43,9 @@ def yearly_metrics(spark: SparkSession, archive_path: str) -> DataFrame:
         .agg(F.expr("sum(age * frequency) / sum(frequency) AS mean_age"), median("age").alias("median_age"))
     )
     # The window has no partitions, but it sees one row for each of at most 200 years.
-    year_before = F.max(F.expr("nvl2(crash_year, vehicles, NULL)")).over(Window.orderBy("crash_year").rangeBetween(-1, -1))
-    return volumes.join(ages, "crash_year", "left").withColumn("vehicles_change", F.col("vehicles") - year_before)
+    year_before = Window.orderBy("crash_year").rangeBetween(-1, -1)
+    change = F.when(F.col("crash_year").isNotNull(), F.col("vehicles") - F.max("vehicles").over(year_before))
+    return volumes.join(ages, "crash_year", "left").withColumn("vehicles_change", change)
 
 
 def driver_profile(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -96,7 +98,7 @@ def top_makes_by_year(spark: SparkSession, archive_path: str, per_year: int = 10
 
     That earlier rank is the number of makes that were not behind, so the long tail of makes is counted, never sorted.
     """
-    counts = measured(
+    counts = materialize(
         _dated(Archive(spark, archive_path), *labels("vehicle_make"))
         .where(F.col("vehicle_make") != UNKNOWN)
         .groupBy("crash_year", "vehicle_make")
@@ -128,4 +130,6 @@ def hour_weekday_profile(spark: SparkSession, archive_path: str) -> DataFrame:
         F.count("*").alias("vehicles"), F.count_distinct("collision_id").alias("collisions")
     )
     week = spark.range(7 * 24, numPartitions=1).join(counts, "id", "left").fillna(0)
-    return week.selectExpr("int(id DIV 24) + 1 AS crash_weekday", "int(id % 24) AS crash_hour", "vehicles", "collisions")
+    return week.selectExpr(
+        "int(id DIV 24) + 1 AS crash_weekday", "int(id % 24) AS crash_hour", "vehicles", "collisions"
+    )

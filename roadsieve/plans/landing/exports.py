@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadsieve.datasets import VEHICLES
 from roadsieve.functions.csv_records import is_blank, split_record, unquote
 from roadsieve.functions.text import null_if_marker
-from roadsieve.operators.conform import computed_once, conform
+from roadsieve.operators.conform import conform, with_computed
 from roadsieve.operators.quality import annotate, on_route
 from roadsieve.operators.rules import CLEAN, DISCARD, QUARANTINE
 from roadsieve.operators.skew import skew_join
@@ -34,11 +34,11 @@ def split_exports(archive: Archive) -> DataFrame:
         "file_name",
         f"size({HEADER_NAMES_SQL}) AS width",
         f"size({MISSING_NAMES_SQL}) = 0 AS has_columns",
-        *(f"int(array_position({HEADER_NAMES_SQL}, '{old}')) AS {new}_at" for old, new in VEHICLES.header_names.items()),
+        *(f"int(array_position({HEADER_NAMES_SQL}, '{name.upper()}')) AS {name}_at" for name in VEHICLES.columns),
     )
     lines = skew_join(archive.table("bronze_lines").where(~is_blank("raw_text")), headers, ["file_id"], "left")
     return (
-        lines.select("*", computed_once(split_record("raw_text").alias("fields")))
+        with_computed(lines, {"fields": split_record("raw_text")})
         .selectExpr(
             "line_id",
             "file_id",
@@ -54,7 +54,11 @@ def split_exports(archive: Archive) -> DataFrame:
 
 
 def _refusals(records: DataFrame) -> DataFrame:
-    cause = "CASE WHEN width IS NULL THEN 'unlisted' WHEN width = 0 THEN 'no_header' WHEN is_broken THEN 'broken_record' END"
+    cause = """CASE
+        WHEN width IS NULL THEN 'unlisted'
+        WHEN width = 0 THEN 'no_header'
+        WHEN is_broken THEN 'broken_record'
+    END"""
     return (
         records.withColumn("cause", F.expr(cause))
         .where("cause IS NOT NULL")

@@ -56,10 +56,10 @@ def _scores(combinations: DataFrame) -> DataFrame:
         "traits", "count", f"stack({len(_EXPECTATIONS)}, {cases}) AS (expectation, context, value)"
     ).dropna(subset=["context", "value"])
 
-    pair = ["expectation", "context", "value"]
-    margins = {"in_context": ["expectation", "context"], "with_value": ["expectation", "value"], "total": ["expectation"]}
+    tallies = {"together": ["context", "value"], "in_context": ["context"], "with_value": ["value"], "total": []}
     counted = observed
-    for name, keys in {"together": pair, **margins}.items():
+    for name, columns in tallies.items():
+        keys = ["expectation", *columns]
         counted = skew_join(counted, measured(observed.groupBy(*keys).agg(F.sum("count").alias(name))), keys)
 
     chance = f"(together - 1 + {_PRIOR_RECORDS} * with_value / total) / (in_context - 1 + {_PRIOR_RECORDS})"

@@ -1,9 +1,5 @@
 """Propose missing build years and vehicle types from records of the same make and model."""
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +9,13 @@ from roadsieve.operators.conform import labels
 from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import DISCARD, QUARANTINE
+from roadsieve.plans.learning.scoring import HoldoutScore, Scored
 from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
 
-log = logging.getLogger(__name__)
-
 _MAKE, _MODEL, _TYPE = "vehicle_make", "vehicle_model", "vehicle_type"
 
 
-@dataclass(frozen=True)
-class Scored:
-    """Predictions for all records, and how well they did on those held out from training."""
-
-    predictions: DataFrame
-    holdout: Mapping[str, float | None]
-
-
 def _split(records: DataFrame, needs_value: Column) -> DataFrame:
     """Store each key's latest record with its ``data_split``. A fifth of the known ones is held out for scoring."""
     data_split = F.when(needs_value, "impute").when(F.col("unique_id") % 5 == 0, "holdout").otherwise("train")
@@ -40,14 +27,9 @@ def _scored(model: BackoffModel, records: DataFrame, target: str, name: str, mea
     """Predict, and average ``measure_sql`` over the holdout for the model and for its overall estimate."""
     predicted = model.predict(records, name)
     holdout = predicted.where("data_split = 'holdout'").withColumn("baseline", model.overall_estimate())
-    scores = holdout.selectExpr(
-        "count(*) AS records",
-        f"avg({measure_sql.format(name)}) AS {measure}",
-        f"avg({measure_sql.format('baseline')}) AS baseline_{measure}",
-    )
-    report = scores.first().asDict()
-    log.info("%s on the holdout: %s", name, report)
-    return Scored(predicted.select("unique_id", "data_split", target, name), report)
+    scores = holdout.selectExpr("count(*)", *(f"avg({measure_sql.format(guess)})" for guess in (name, "baseline")))
+    score = HoldoutScore(target, measure, *scores.first())
+    return Scored(predicted.select("unique_id", "data_split", target, name), score)
 
 
 def learn_vehicle_years(archive: Archive) -> Scored:
@@ -72,7 +54,7 @@ def impute_vehicle_years(spark: SparkSession, archive_path: str) -> DataFrame:
 
     The holdout error is logged beside that of always proposing the median year.
     """
-    return learn_vehicle_years(Archive(spark, archive_path)).predictions
+    return learn_vehicle_years(Archive(spark, archive_path)).reported()
 
 
 def impute_vehicle_types(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -80,4 +62,4 @@ def impute_vehicle_types(spark: SparkSession, archive_path: str) -> DataFrame:
 
     The holdout accuracy is logged beside that of always proposing the most frequent type.
     """
-    return learn_vehicle_types(Archive(spark, archive_path)).predictions
+    return learn_vehicle_types(Archive(spark, archive_path)).reported()

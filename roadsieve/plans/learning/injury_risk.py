@@ -1,8 +1,7 @@
 """How likely a collision is to injure someone, learned from earlier years."""
 
-import logging
+import math
 from datetime import date
-from math import log as ln
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,11 +10,11 @@ from roadsieve.datasets import CRASH_DAY, PERSONS_INJURED
 from roadsieve.operators.conform import labels
 from roadsieve.operators.grouping import melt
 from roadsieve.operators.skew import measured, skew_join
-from roadsieve.plans.learning.imputation import Scored
+from roadsieve.plans.learning.scoring import HoldoutScore, Scored
 from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
 
-log = logging.getLogger(__name__)
+HOLDOUT_FROM = "2025-01-01"
 
 _TRAITS = ("vehicle_type", "pre_crash", "contributing_factor_1", "contributing_factor_2")
 _COLLISION = ("collision_id", "data_split", "injured")
@@ -26,16 +25,17 @@ _PRIOR_COLLISIONS = 20
 _WEIGHT_TYPE = "decimal(14, 12)"
 
 
-def learn_injury_risk(archive: Archive, holdout_from: date) -> Scored:
+def learn_injury_risk(archive: Archive, holdout_from: str = HOLDOUT_FROM) -> Scored:
     """Fit a naive Bayes model on the collisions before ``holdout_from``, and score all of them.
 
     A collision's features are the types, manoeuvres and contributing factors that occur among its vehicles. The
     presence or absence of each shifts the log-odds by as much as it does in the training collisions.
     """
+    is_early = F.col("crash_day") < date.fromisoformat(holdout_from)
     outcomes = archive.crashes(CRASH_DAY, PERSONS_INJURED).where("crash_day IS NOT NULL AND persons_injured >= 0")
     outcomes = outcomes.select(
         "collision_id",
-        F.when(F.col("crash_day") < holdout_from, "train").otherwise("holdout").alias("data_split"),
+        F.when(is_early, "train").otherwise("holdout").alias("data_split"),
         (F.col("persons_injured") > 0).alias("injured"),
     )
     # All collisions have the feature "any", so its counts are the overall injury rate.
@@ -44,17 +44,15 @@ def learn_injury_risk(archive: Archive, holdout_from: date) -> Scored:
 
     evidence = skew_join(features, _weights(features.where("data_split = 'train'")), _FEATURE, "left")
     risks = materialize(evidence.groupBy(*_COLLISION).agg(F.expr("1 / (1 + exp(-double(sum(weight)))) AS risk")))
-    report = _ranking_quality(risks.where("data_split = 'holdout' AND risk IS NOT NULL"))
-    log.info("risk on the holdout: %s", report)
-    return Scored(risks, report)
+    return Scored(risks, _ranking_quality(risks.where("data_split = 'holdout' AND risk IS NOT NULL")))
 
 
-def injury_risk(spark: SparkSession, archive_path: str, holdout_from: str = "2025-01-01") -> DataFrame:
+def injury_risk(spark: SparkSession, archive_path: str, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
     """The predicted ``risk`` of every Silver collision whose day and casualty count are known.
 
     Casualty counts are never features. How well the held-out years are ranked is logged.
     """
-    return learn_injury_risk(Archive(spark, archive_path), date.fromisoformat(holdout_from)).predictions
+    return learn_injury_risk(Archive(spark, archive_path), holdout_from).reported()
 
 
 def _weights(train: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def _weights(train: DataFrame) -> DataFrame:
     counters = F.count("*").alias("collisions"), F.count_if("injured").alias("injuries")
     overall = train.where("column_name = 'any'").agg(*counters).first()
     base_rate = (overall.injuries + 1) / (overall.collisions + 2)
-    base_log_odds = ln(base_rate / (1 - base_rate))
+    base_log_odds = math.log(base_rate / (1 - base_rate))
 
     def evidence(injuries: Column, collisions: Column) -> Column:
         rate = (injuries + _PRIOR_COLLISIONS * base_rate) / (collisions + _PRIOR_COLLISIONS)
@@ -84,7 +82,7 @@ def _weights(train: DataFrame) -> DataFrame:
     return measured(features.select(*_FEATURE, weight.alias("weight")))
 
 
-def _ranking_quality(risks: DataFrame) -> dict[str, float | None]:
+def _ranking_quality(risks: DataFrame) -> HoldoutScore:
     """The chance that an injury collision has a higher risk than a harmless one (the area under the ROC curve).
 
     Risks are compared to four decimals, so the window without partitions sees at most 10,001 rows.
@@ -97,4 +95,4 @@ def _ranking_quality(risks: DataFrame) -> dict[str, float | None]:
         "coalesce(sum(injuries + harmless), 0) AS collisions",
         "try_divide(sum(injuries * beaten), double(sum(injuries)) * sum(harmless)) AS area_under_roc",
     )
-    return scores.first().asDict()
+    return HoldoutScore("injury_risk", "area_under_roc", *scores.first(), baseline=0.5)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.functions.numbers import integer
-from roadsieve.functions.temporal import day, time_of_day
-from roadsieve.functions.text import UNKNOWN, label, tidy
+from roadsieve.functions.text import UNKNOWN, tidy
+from roadsieve.operators.conform import READINGS, conform, labels, reading_of
 from roadsieve.operators.grouping import melt, quantile, ranked_histogram
 from roadsieve.session import materialize, pin
 from roadsieve.sources.archive import FULL, VEHICLE_FIELDS, Archive
@@ -88,24 +88,17 @@ def _value_counts(rows: DataFrame) -> DataFrame:
     escaped = F.regexp_replace("value", r"[\\.\[\]{}()*+?^$|#]", r"\\$0")
     numbers = F.regexp_replace(escaped, r"(?<![\p{L}0-9])[0-9]++(?!\p{L})", "[#]+")
     words = F.regexp_replace(numbers, r"[\p{L}0-9]++", r"[\\p{L}0-9]+")
-    reading = (
-        F.when(F.col("number").isNotNull(), "integer")
-        .when(day("value").isNotNull(), "day")
-        .when(time_of_day("value").isNotNull(), "time")
-    )
     return (
         melt(rows, VEHICLE_FIELDS, keep=["is_trial"])
         .groupBy("column_name", tidy("field_value").alias("value"))
         .agg(*_counters())
         .withColumn("number", integer("value"))
-        .withColumns({"reading": reading, "format": F.replace(words, F.lit("[#]"), F.lit("[0-9]"))})
+        .withColumns({"reading": reading_of("value"), "format": F.replace(words, F.lit("[#]"), F.lit("[0-9]"))})
     )
 
 
 def _profile(counts: DataFrame) -> DataFrame:
-    readings = ", ".join(
-        f"struct(sum(if(reading = '{name}', train, 0)), '{name}' AS name)" for name in ("integer", "day", "time")
-    )
+    readings = ", ".join(f"struct(sum(if(reading = '{name}', train, 0)), '{name}' AS name)" for name in READINGS)
     return counts.groupBy("column_name").agg(
         *_sums(*_PARTS),
         *(F.expr(f"sum(nvl2(value, {part}, 0)) AS {part}_filled") for part in _PARTS),
@@ -127,9 +120,10 @@ def _required(profile: DataFrame) -> DataFrame:
 def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
     """Fit each of ``_VALUE_RULES`` to every column and apply it. All broadcast tables have one row per column."""
     values = values.join(F.broadcast(profile.select("column_name", "train_filled", "read_as")), "column_name")
-    allowed = _listed(values, "value", _MIN_VALUE_SHARE).selectExpr("column_name", "listed AS allowed")
+    allowed = _listed(values, "value", _MIN_VALUE_SHARE, "allowed")
     formats = values.groupBy("column_name", "train_filled", "format").agg(*_sums("train"))
-    patterns = _listed(formats, "format", _MIN_FORMAT_SHARE).selectExpr("column_name", "array_join(listed, '|') AS pattern")
+    patterns = _listed(formats, "format", _MIN_FORMAT_SHARE, "pattern")
+    patterns = patterns.withColumn("pattern", F.array_join("pattern", "|"))
     fitted = profile.select("column_name")
     for arguments in (allowed, patterns, _usual_ranges(values)):
         fitted = fitted.join(F.broadcast(arguments), "column_name", "left")
@@ -152,10 +146,10 @@ def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def _listed(counts: DataFrame, item: str, min_share: float) -> DataFrame:
+def _listed(counts: DataFrame, item: str, min_share: float, name: str) -> DataFrame:
     """Per column, the sorted list of the items that recur in training and reach a share of its values."""
     common = counts.where(f"train > 1 AND train >= {min_share} * train_filled")
-    return common.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias("listed"))
+    return common.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
 def _usual_ranges(values: DataFrame) -> DataFrame:
@@ -206,7 +200,7 @@ def _dependencies(rows: DataFrame, candidates: list[tuple[str, str]]) -> DataFra
     )
     names = ", ".join(f"struct('{given}' AS determinant, '{other}' AS column_name)" for given, other in candidates)
     return (
-        rows.select("is_trial", *(label(name).alias(name) for name in columns))
+        conform(rows, labels(*columns), keep=["is_trial"])
         # Snapshots repeat most records, so these are merged before each is multiplied by the number of pairs.
         .groupBy(*columns)
         .agg(*_counters())

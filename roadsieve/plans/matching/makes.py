@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsieve.functions.text import UNKNOWN, label
-from roadsieve.operators.components import connected_components, link_by_shared_key
-from roadsieve.operators.spelling import one_edit_keys
+from roadsieve.functions.text import UNKNOWN
+from roadsieve.operators.components import component_leaders, link_by_shared_key, per_component
+from roadsieve.operators.conform import conform, labels
+from roadsieve.operators.grouping import most_frequent
+from roadsieve.operators.skew import measured
+from roadsieve.operators.spelling import one_edit_keys, stand_in
 from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
 
@@ -16,22 +19,19 @@ def make_spelling_clusters(spark: SparkSession, archive_path: str, min_length: i
     Labels of at least ``min_length`` characters are linked if one edit turns one into the other, and a cluster is
     all labels connected by such links. Shorter labels are too easily one edit apart by chance.
     """
-    counts = materialize(
-        Archive(spark, archive_path)
-        .table("bronze_vehicles")
-        .select(label("vehicle_make").alias("vehicle_make"))
+    makes = materialize(
+        conform(Archive(spark, archive_path).table("bronze_vehicles"), labels("vehicle_make"))
+        .where(F.col("vehicle_make") != UNKNOWN)
         .groupBy("vehicle_make")
         .agg(F.count("*").alias("row_count"))
-    )
-    # A component is named by its smallest node, so nodes are made to sort by falling frequency.
-    makes = counts.where(F.col("vehicle_make") != UNKNOWN).withColumn(
-        "node", F.expr("struct(-row_count AS rarity, vehicle_make)")
+        # Nodes that sort by falling frequency make each usual spelling the hub of its misspellings.
+        .withColumn("node", F.struct(F.expr("-row_count AS rarity"), stand_in("vehicle_make").alias("name")))
     )
     keyed = one_edit_keys(makes.where(F.length("vehicle_make") >= min_length), "vehicle_make")
-    clusters = connected_components(link_by_shared_key(keyed, "node", ["position", "rest"]))
-    return makes.join(clusters, "node", "left").selectExpr(
-        "vehicle_make",
-        "row_count",
-        "coalesce(component.vehicle_make, vehicle_make) AS canonical_make",
-        "coalesce(component_size, 1) AS cluster_labels",
+    leaders = component_leaders(link_by_shared_key(keyed, "node", ["position", "rest"]))
+    members = measured(makes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
+    return per_component(
+        members.drop("node"),
+        most_frequent("vehicle_make", "row_count").alias("canonical_make"),
+        F.count("*").alias("cluster_labels"),
     )

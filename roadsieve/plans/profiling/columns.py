@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.functions.numbers import integer, integer_failure
-from roadsieve.functions.text import shape, tidy
-from roadsieve.operators.conform import computed_once
+from roadsieve.functions.text import is_marker, shape, tidy, trim
 from roadsieve.operators.grouping import melt, top_per_group
 from roadsieve.sources.archive import VEHICLE_FIELDS, Archive
 
 
-def tidy_values(raw: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def tidy_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null tidy values of the listed columns, as ``column_name`` and ``field_value``."""
-    values = melt(raw, columns, keep).select(*keep, "column_name", computed_once(tidy("field_value").alias("field_value")))
-    return values.where("field_value IS NOT NULL")
+    return melt(raw, columns).where(~is_marker("field_value")).withColumn("field_value", trim("field_value"))
 
 
 def column_profile(spark: SparkSession, archive_path: str) -> DataFrame:

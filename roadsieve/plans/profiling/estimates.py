@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import CRASH_DAY, UNIQUE_ID, VEHICLE_AGE_SQL
+from roadsieve.functions.text import tidy
 from roadsieve.operators import bloom
-from roadsieve.operators.conform import Field, conform, labels
+from roadsieve.operators.conform import conform, labels, with_computed
 from roadsieve.operators.ordered import SLICE, with_running
 from roadsieve.plans.profiling.columns import tidy_values
 from roadsieve.session import shuffle_partitions
-from roadsieve.sources import parquet
 from roadsieve.sources.archive import INCREMENTAL, VEHICLE_FIELDS, Archive
 from roadsieve.sources.commits import CommitLog
 from roadsieve.sources.lake import Lake
@@ -23,23 +23,17 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 2_000
 
 
-def _distinct_sketch(column: str) -> Column:
-    """A HyperLogLog sketch of the non-null values. They are hashed first, or the sketch would skip empty text."""
-    return F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_REGISTER_BITS})")
-
-
 def distinct_estimates(spark: SparkSession, archive_path: str) -> DataFrame:
     """For every file and raw column, the exact number of non-null tidy values and an estimate of the distinct ones."""
-    values = conform(Archive(spark, archive_path).table("bronze_vehicles"), list(map(Field, VEHICLE_FIELDS)), ["file_id"])
-    per_column = (
-        F.struct(
-            F.expr(f"'{name}' AS column_name"),
-            F.expr(f"count({name}) AS value_count"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("distinct_estimate"),
-        )
+    # The added character makes the empty text count, which a sketch would skip.
+    tidied = {f"_{name}": F.concat(tidy(name), F.lit(".")).cast("binary") for name in VEHICLE_FIELDS}
+    values = with_computed(Archive(spark, archive_path).table("bronze_vehicles"), tidied)
+    per_column = ", ".join(
+        f"struct('{name}' AS column_name, count(_{name}) AS value_count,"
+        f" hll_sketch_estimate(hll_sketch_agg(_{name}, {_REGISTER_BITS})) AS distinct_estimate)"
         for name in VEHICLE_FIELDS
     )
-    return values.groupBy("file_id").agg(F.inline(F.array(*per_column)))
+    return values.groupBy("file_id").agg(F.expr(f"inline(array({per_column}))"))
 
 
 def age_quantiles(spark: SparkSession, archive_path: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
@@ -104,7 +98,8 @@ def cumulative_keys(spark: SparkSession, archive_path: str, root: str | None = N
 
     new_rows = archive.rows_of(files.join(sketches.read(), "file_id", "left_anti"))
     by_file = conform(new_rows, [UNIQUE_ID], keep=["file_id"]).groupBy("file_id")
-    sketches.append(by_file.agg(F.count("*").alias("rows_read"), _distinct_sketch("unique_id").alias("sketch")))
+    sketch = F.hll_sketch_agg("unique_id", _REGISTER_BITS)
+    sketches.append(by_file.agg(F.count("*").alias("rows_read"), sketch.alias("sketch")))
 
     by_month = sketches.read().join(files, "file_id").withColumn(SLICE, F.expr("trunc(date(modified_at), 'month')"))
     running = with_running(

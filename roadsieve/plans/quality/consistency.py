@@ -78,9 +78,9 @@ def crash_time_mismatches(spark: SparkSession, archive_path: str) -> DataFrame:
     archive = Archive(spark, archive_path)
     moment = clock_minutes("crash_day", "crash_time")
     vehicles = archive.silver(CRASH_DAY, CRASH_TIME).withColumn("moment", moment)
-    crashes = archive.crashes(CRASH_DAY, CRASH_TIME).select("collision_id", "crash_row_id", moment.alias("crash_moment"))
+    crashes = archive.crashes(CRASH_DAY, CRASH_TIME).select("collision_id", "crash_row_id", moment.alias("filed"))
     return (
         skew_join(vehicles, crashes, ["collision_id"])
-        .where("moment != crash_moment")
-        .selectExpr("row_id", "unique_id", "collision_id", "crash_row_id", "moment - crash_moment AS minutes_apart")
+        .where("moment != filed")
+        .selectExpr("row_id", "unique_id", "collision_id", "crash_row_id", "moment - filed AS minutes_apart")
     )

@@ -1,15 +1,17 @@
-"""Whether incremental deliveries look like the rest of the data, and how late they are."""
+"""Whether deliveries look like the rest of the data, come twice, or come late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import CRASH_DAY, UNIQUE_ID
-from roadsieve.functions.text import label
-from roadsieve.operators.conform import conform
-from roadsieve.operators.grouping import melt, quantile, ranked_histogram
+from roadsieve.functions.text import is_marker, label
+from roadsieve.operators.conform import conform, reading_of
+from roadsieve.operators.grouping import melt, most_frequent, quantile, ranked_histogram
 from roadsieve.operators.skew import measured, skew_join
 from roadsieve.session import materialize
-from roadsieve.sources.archive import INCREMENTAL, Archive
+from roadsieve.sources.archive import INCREMENTAL, VEHICLE_FIELDS, Archive
 
 _COMPARED = ("vehicle_type", "vehicle_make", "vehicle_year")
 
@@ -71,3 +73,49 @@ def reporting_lag(spark: SparkSession, archive_path: str, late_after_days: int =
             F.expr(f"sum(if(lag > {late_after_days:d}, frequency, 0)) AS late_records"),
         )
     )
+
+
+def resent_files(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Listed files that hold exactly the records of an earlier one, in any order and under any name.
+
+    Files are compared by their number of records and the sum of the records' 64-bit hashes, so no record is shuffled.
+    """
+    archive = Archive(spark, archive_path)
+    # The hash skips nulls, so it is also told where they are.
+    record_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in VEHICLE_FIELDS)})"
+    contents = (
+        archive.table("bronze_vehicles")
+        .groupBy("file_id")
+        .agg(F.count("*").alias("rows_read"), F.expr(f"sum(cast({record_hash} AS decimal(28, 0))) AS fingerprint"))
+    )
+    alike = Window.partitionBy("rows_read", "fingerprint").orderBy("modified_at", "file_id")
+    return (
+        contents.join(archive.table("bronze_files"), "file_id")
+        .select("file_id", "file_name", F.first("file_id").over(alike).alias("original_file_id"), "rows_read")
+        .where("file_id != original_file_id")
+    )
+
+
+def misfilled_columns(
+    spark: SparkSession,
+    archive_path: str,
+    columns: Sequence[str] = ("unique_id", "crash_date", "crash_time", "vehicle_make", "vehicle_model", "vehicle_year"),
+    min_share: float = 0.2,
+) -> DataFrame:
+    """Columns that a file fills in good part with the wrong kind of value, as when two columns are swapped.
+
+    A value is an ``integer``, ``day``, ``time`` or ``text``, and ``usual_kind`` is the column's commonest in the whole
+    archive. Any other kind that makes up ``min_share`` of a file's values is reported.
+    """
+    values = melt(Archive(spark, archive_path).table("bronze_vehicles"), columns, keep=["file_id"])
+    kinds = values.where(~is_marker("field_value")).withColumn("kind", reading_of("field_value"))
+    counts = materialize(kinds.groupBy("file_id", "column_name", "kind").count())
+    overall = counts.groupBy("column_name", "kind").agg(F.sum("count").alias("count"))
+    usual = overall.groupBy("column_name").agg(most_frequent("kind", "count").alias("usual_kind"))
+    return (
+        counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("file_id", "column_name")))
+        .where(F.col("share") >= min_share)
+        .join(usual, "column_name")
+        .where("kind != usual_kind")
+        .selectExpr("file_id", "column_name", "usual_kind", "kind AS found_kind", "share AS found_share")
+    )

@@ -74,6 +74,6 @@ def year_bound_replay(spark: SparkSession, archive_path: str, years_around: int
     for year in range(archive.as_of.year - years_around, archive.as_of.year + years_around + 1):
         cases = annotate(cases, vehicle_rules(year)).withColumnRenamed("route", f"in_{year}")
         tests = {route: f"in_{year} = '{route}'" for route in ROUTES} | {"rerouted": f"in_{year} != actual"}
-        counts = ", ".join(f"coalesce(sum(count) FILTER (WHERE {test}), 0) AS {name}_rows" for name, test in tests.items())
-        totals.append(f"struct({year} AS current_year, {counts})")
+        counts = (f"coalesce(sum(count) FILTER (WHERE {test}), 0) AS {name}_rows" for name, test in tests.items())
+        totals.append(f"struct({year} AS current_year, {', '.join(counts)})")
     return cases.selectExpr(f"inline(array({', '.join(totals)}))")

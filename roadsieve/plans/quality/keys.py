@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsieve.datasets import VEHICLE_ATTRIBUTES, UNIQUE_ID
+from roadsieve.datasets import UNIQUE_ID, VEHICLE_ATTRIBUTES
 from roadsieve.operators.conform import conform
 from roadsieve.operators.ordered import with_range_slices, with_running
 from roadsieve.session import materialize
@@ -11,7 +11,10 @@ from roadsieve.sources.archive import Archive
 
 
 def duplicate_keys(spark: SparkSession, archive_path: str) -> DataFrame:
-    """Every ``unique_id`` that occurs more than once in a file. One ``variants`` is a harmless repeat, more a conflict."""
+    """Every ``unique_id`` that occurs more than once in a file.
+
+    ``variants`` counts the different records among its ``copies``: one means a harmless repeat, more a conflict.
+    """
     variants = (
         Archive(spark, archive_path)
         .records()

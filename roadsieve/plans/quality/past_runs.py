@@ -42,6 +42,7 @@ def reconcile_metrics(spark: SparkSession, archive_path: str) -> DataFrame:
     )
     values = {column: f"if(metric = '{name}', value, NULL)" for column, name in _TOTAL_COLUMNS.items()}
     values |= {column: f"if(reason = '{name}', value, NULL)" for column, name in _REASON_COLUMNS.items()}
+    greatest = [F.expr(f"max({value}) AS {column}") for column, value in values.items()]
     conflicting = " OR ".join(f"min({value}) != max({value})" for value in values.values())
     failed_rows = f"{_wide('quarantine_rows')} + discard_rows"
     status = f"""CASE
@@ -54,7 +55,7 @@ def reconcile_metrics(spark: SparkSession, archive_path: str) -> DataFrame:
     END"""
     return (
         figures.groupBy("run_date")
-        .agg(*(F.expr(f"max({value}) AS {column}") for column, value in values.items()), F.expr(conflicting).alias("conflicting"))
+        .agg(*greatest, F.expr(conflicting).alias("conflicting"))
         .fillna(0, list(_REASON_COLUMNS))
         .withColumn("status", F.expr(status))
         .drop("conflicting")

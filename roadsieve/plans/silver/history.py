@@ -1,10 +1,13 @@
-"""How vehicle records change from one delivery to the next."""
+"""How records change from one delivery to the next."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsieve.datasets import VEHICLE_ATTRIBUTES
+from roadsieve.datasets import CRASHES, VEHICLE_ATTRIBUTES
 from roadsieve.functions.quoting import among
+from roadsieve.operators.conform import conform
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import DISCARD
 from roadsieve.operators.skew import skew_join
@@ -14,6 +17,12 @@ from roadsieve.sources.archive import FULL, INCREMENTAL, Archive
 from roadsieve.sources.lake import Lake
 
 
+def _changed_fields_sql(names: Sequence[str]) -> str:
+    """The names in which the structs ``old`` and ``new`` differ, joined by semicolons. Null equals null."""
+    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in names)
+    return f"concat_ws(';', {differing})"
+
+
 def snapshot_diff(spark: SparkSession, archive_path: str) -> DataFrame:
     """The keys added, removed or changed between the two newest full snapshots, whatever their route.
 
@@ -29,11 +38,10 @@ def snapshot_diff(spark: SparkSession, archive_path: str) -> DataFrame:
         .groupBy("unique_id")
         .agg(F.max(F.when(~is_new, record)).alias("old"), F.max(F.when(is_new, record)).alias("new"))
     )
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in VEHICLE_ATTRIBUTES)
     return sides.selectExpr(
         "unique_id",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-        f"if(old IS NULL OR new IS NULL, NULL, concat_ws(';', {differing})) AS changed_fields",
+        f"if(old IS NULL OR new IS NULL, NULL, {_changed_fields_sql(VEHICLE_ATTRIBUTES)}) AS changed_fields",
         "old.row_id AS old_row_id",
         "new.row_id AS new_row_id",
     ).where("changed_fields IS DISTINCT FROM ''")
@@ -49,3 +57,26 @@ def vehicle_versions(spark: SparkSession, archive_path: str, root: str | None =
     records = skew_join(archive.records().where(~on_route(DISCARD)), files, ["file_id"])
     versions = version_history(records, "unique_id", VEHICLE_ATTRIBUTES, "row_id", "delivered_on")
     return parquet.store(versions, Lake.at(spark, root).table("silver", "vehicle_versions"))
+
+
+def crash_revisions(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Collisions whose latest record differs from their first, with the effect on the casualty counts.
+
+    These are the collisions for which figures published earlier have gone stale.
+    """
+    attributes = [name for name in CRASHES.columns if name != "collision_id"]
+    record = F.struct("row_id", *attributes)
+    return (
+        conform(Archive(spark, archive_path).table("bronze_crashes"), CRASHES.fields, keep=["row_id"])
+        .where("collision_id != ''")
+        .groupBy("collision_id")
+        .agg(F.count("*").alias("deliveries"), F.min(record).alias("old"), F.max(record).alias("new"))
+        .selectExpr(
+            "collision_id",
+            "deliveries",
+            f"{_changed_fields_sql(attributes)} AS changed_fields",
+            "try_subtract(new.persons_injured, old.persons_injured) AS injured_change",
+            "try_subtract(new.persons_killed, old.persons_killed) AS killed_change",
+        )
+        .where("changed_fields != ''")
+    )

@@ -7,6 +7,7 @@ from roadsieve.datasets import CRASH_DAY, VEHICLES
 from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import CLEAN, QUARANTINE
+from roadsieve.operators.skew import narrowed
 from roadsieve.session import cached
 from roadsieve.sources import parquet
 from roadsieve.sources.archive import FULL, INCREMENTAL, Archive
@@ -59,22 +60,24 @@ class CurrentVehicles:
         with cached(self.archive.records(CRASH_DAY, rows=self.archive.rows_of(deliveries))) as records:
             suspect = records.where(on_route(QUARANTINE)).drop("route")
             parquet.replace_partitions_present(suspect, self.quarantine_path, "file_id")
-            arrivals = latest_per_key(records.where(on_route(CLEAN)).select(*_RECORD), ["unique_id"])
-            self.table.upsert(self.table.version() + 1, self._winners(arrivals))
+            self.table.upsert(self.table.version() + 1, self._winners(records.where(on_route(CLEAN))))
             self.merged_files.append(records.select("file_id").distinct())
 
     def read(self) -> DataFrame:
         """The current records. ``outcome`` compares each with the base: ``kept``, ``updated`` or ``inserted``."""
         return self.table.read().drop("crash_day", "replaced")
 
-    def _winners(self, arrivals: DataFrame) -> DataFrame:
-        stored = self.table.read().selectExpr(
+    def _winners(self, clean: DataFrame) -> DataFrame:
+        """Each key's latest arriving record, if it is later than the stored one."""
+        stored = narrowed(self.table.read(), clean, "unique_id").selectExpr(
             "unique_id", "row_id AS old_row_id", "outcome AS old_outcome", "struct(crash_day, vehicle_type) AS replaced"
         )
         return (
-            arrivals.join(stored, "unique_id", "left")
+            latest_per_key(clean.select(*_RECORD), ["unique_id"])
+            .join(stored, "unique_id", "left")
             .where("old_row_id IS NULL OR row_id > old_row_id")
-            .selectExpr(*_RECORD, "if(old_outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome", "replaced")
+            .withColumn("outcome", F.expr("if(old_outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
+            .select(*_RECORD, "outcome", "replaced")
         )
 
 

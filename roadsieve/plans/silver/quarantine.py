@@ -7,7 +7,7 @@ from roadsieve.datasets import VEHICLES
 from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import CLEAN, DISCARD, QUARANTINE
-from roadsieve.operators.skew import measured, skew_join
+from roadsieve.operators.skew import measured, narrowed, skew_join
 from roadsieve.sources.archive import FULL, Archive
 from roadsieve.sources.commits import CommitLog
 from roadsieve.sources.lake import Lake
@@ -73,7 +73,7 @@ class RepairableSilver:
         number = self.quarantine.numbers()[-1] + 1
         suspect = self.quarantine.read_latest()
         donors = (
-            skew_join(self.archive.clean_records(), suspect.select("unique_id").distinct(), ["unique_id"], "left_semi")
+            narrowed(self.archive.clean_records(), suspect, "unique_id")
             .groupBy("unique_id")
             .agg(F.max_by("vehicle_year", "row_id").alias("new_year"), F.max("row_id").alias("donor_row_id"))
         )

@@ -20,6 +20,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many pieces the session cuts a shuffle into; hot groups are split just as finely."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -56,8 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute a result now and keep it as a local table. Only for results whose size the caller can bound."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    """Compute a result now and keep it as a local table. Only for results whose size the caller can bound.
+
+    The table is a single partition, so aggregating or sorting it needs no shuffle.
+    """
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
 
 
 @contextmanager

@@ -26,11 +26,15 @@ class CommitLog:
         markers = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/_committed/[0-9]*")
         return sorted(int(marker.rpartition("/")[2]) for marker in markers)
 
+    def has(self, number: int) -> bool:
+        """Whether a commit is finished."""
+        return filesystem.exists(self.spark, f"{self.path}/_committed/{number}")
+
     def commit(self, number: int, rows: DataFrame) -> None:
-        marker = f"{self.path}/_committed/{number}"
-        if not filesystem.exists(self.spark, marker):
+        """Store rows under a number, unless that commit is finished; then they are not even computed."""
+        if not self.has(number):
             parquet.replace_partition(rows, self.path, "commit", number)
-            filesystem.touch(self.spark, marker)
+            filesystem.touch(self.spark, f"{self.path}/_committed/{number}")
 
     def append(self, rows: DataFrame) -> None:
         """Commit under the next free number."""

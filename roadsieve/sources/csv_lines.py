@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadsieve.functions.csv_records import ends_inside_quotes, is_blank, split_record, unquote
-from roadsieve.operators.conform import computed_once
+from roadsieve.operators.conform import with_computed
 from roadsieve.operators.ordered import SLICE, with_running
 from roadsieve.session import materialize
 from roadsieve.sources.filesystem import escape_glob
@@ -29,18 +29,30 @@ def has_one_record_per_line(spark: SparkSession, path: str, width: int) -> bool:
 def read_fields(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """The records below the header as text columns ``_0``, ``_1`` and so on.
 
-    A broken record, or a part with another header, fails the job and is named in the error.
+    A part with another header raises ``ValueError``. A broken record fails the job and is named in the error.
     """
-    names = [f"_{position}" for position in range(len(header))]
-    records = _records(_stored_lines(spark, path)).withColumn("text", F.expr(_WITHOUT_CARRIAGE_RETURN))
-    split = records.where(~is_blank("text")).select("*", computed_once(split_record("text").alias("fields")))
-    values = (
-        split.where(_or_fail(F.array_size("fields") <= len(header), "broken CSV record in %s: %s", "file", "text"))
-        .selectExpr("file", "is_header", *(f"get(fields, {position}) AS {name}" for position, name in enumerate(names)))
-        .withColumns({name: unquote(name) for name in names})
+    lines = _stored_lines(spark, path)
+    special = materialize(_special_lines(lines))
+    with_text = materialize(lines.select("line", "text").join(special, "line"))
+
+    headers = _split(with_text.where("is_header"), len(header))
+    if odd := headers.where(~F.array(*headers.columns[1:]).eqNullSafe(F.lit(list(header)))).first():
+        raise ValueError(f"{odd.file} has another header than the first part")
+
+    whole = lines.join(special, "line", "left_anti").select("file", "text")
+    return _split(whole.unionByName(_joined_up(with_text.where("NOT is_header"))), len(header)).drop("file")
+
+
+def _split(records: DataFrame, width: int) -> DataFrame:
+    """The ``file`` and the values of every record that is not blank."""
+    records = records.withColumn("text", F.expr(_WITHOUT_CARRIAGE_RETURN)).where(~is_blank("text"))
+    fields = (
+        with_computed(records, {"fields": split_record("text")})
+        .where(_or_fail(F.array_size("fields") <= width, "broken CSV record in %s: %s", "file", "text"))
+        .selectExpr("file", *(f"get(fields, {position}) AS field_{position}" for position in range(width)))
     )
-    same_header = _or_fail(F.array(*names) == F.lit(list(header)), "%s has another header than the first part", "file")
-    return values.where(F.when(F.col("is_header"), ~same_header).otherwise(True)).select(*names)
+    values = {f"_{position}": unquote(f"field_{position}") for position in range(width)}
+    return with_computed(fields, values).select("file", *values)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
@@ -107,18 +119,23 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Whole records as ``file``, ``text`` and ``is_header``. Only those that span lines are grouped."""
+def _special_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are a header or only part of a record. Finding them shuffles flags, but no text."""
     in_order = Window.partitionBy("file", SLICE).orderBy("line")
-    placed = _follow_quotes(lines.join(_splits(lines), ["file", SLICE]), in_order, F.col("split_inside"))
-    is_fragment = F.expr("starts_inside OR ends_inside")
-    whole = placed.where(~is_fragment).selectExpr("file", "text", "line <=> header_line AS is_header")
+    return (
+        _follow_quotes(lines.join(_splits(lines), ["file", SLICE]), in_order, F.col("split_inside"))
+        .where("starts_inside OR ends_inside OR line = header_line")
+        .selectExpr("file", SLICE, "line", "starts_inside", "line <=> header_line AS is_header")
+    )
 
-    fragments = materialize(placed.where(is_fragment).select("file", SLICE, "line", "text", "starts_inside"))
+
+def _joined_up(fragments: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several."""
     record_start = F.when(~F.col("starts_inside"), F.struct(SLICE, "line"))
-    joined = (
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line", "text")))
+    return (
         with_running(fragments, "record", record_start, ["line"], keys=["file"])
         .groupBy("file", "record")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(SLICE, "line", "text")))["text"], "\n").alias("text"))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .drop("record")
     )
-    return whole.unionByName(joined.selectExpr("file", "text", "false AS is_header"))

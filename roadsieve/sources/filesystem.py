@@ -45,13 +45,15 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     Names that start with ``_`` or ``.`` are left out, as Spark takes them for bookkeeping and will not read them.
     """
     system, location = resolve(spark, path)
-    entries = [
-        Entry(status.getPath().toString(), _EPOCH + timedelta(milliseconds=status.getModificationTime()), status.getLen())
-        for status in (system.listStatus(location) if system.exists(location) else ())
-    ]
+    entries = map(_entry, system.listStatus(location) if system.exists(location) else ())
     return [entry for entry in entries if not entry.name.startswith(("_", "."))]
 
 
+def _entry(status: JavaObject) -> Entry:
+    modified_at = _EPOCH + timedelta(milliseconds=status.getModificationTime())
+    return Entry(status.getPath().toString(), modified_at, status.getLen())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     system, location = resolve(spark, pattern)

@@ -1,6 +1,6 @@
 """Metrics reports on disk: one small CSV file per run, in a ``run_date=...`` folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.operators.metrics import REPORT_TYPES, report_order, stack_report
@@ -14,15 +14,15 @@ def write_reports(path: str, summary: DataFrame, by_reason: DataFrame | None = N
 
     An unusable input is refused before anything is touched. ``tasks`` spreads the writing of many reports.
     """
-    report = stack_report(summary, by_reason).withColumn("is_header", F.lit(False))
-    # The file repeats the partition column, which Spark's own header would leave out. So the header is a row.
-    headers = report.select("run_date").distinct().withColumn("is_header", F.lit(True))
-    fields = [f"if(is_header, '{name}', string({name})) AS _{name}" for name in REPORT_TYPES]
+    position = F.row_number().over(Window.partitionBy("run_date").orderBy(*report_order()))
     lines = (
-        report.unionByName(headers, allowMissingColumns=True)
+        stack_report(summary, by_reason)
         .repartition(tasks, "run_date")
-        .sortWithinPartitions("run_date", F.desc("is_header"), *report_order())
-        .selectExpr("run_date", *fields)
+        .withColumn("line", position)
+        # The file repeats the partition column, which Spark's own header would leave out. So line 0 is the header.
+        .withColumn("line", F.expr("explode(if(line = 1, array(0, 1), array(line)))"))
+        .sortWithinPartitions("run_date", "line")
+        .selectExpr("run_date", *(f"if(line = 0, '{name}', string({name})) AS _{name}" for name in REPORT_TYPES))
     )
     lines.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic").csv(
         path, "overwrite", escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

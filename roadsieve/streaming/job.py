@@ -1,13 +1,12 @@
 """What all streaming jobs share: a file source, and output that is written exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsieve.datasets import vehicle_rules
+from roadsieve.session import overridden
 from roadsieve.sources.archive import SCHEMAS
 from roadsieve.sources.commits import CommitLog
 from roadsieve.sources.filesystem import escape_glob
@@ -18,6 +17,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,29 +53,40 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, *arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: with a batch at the interval ``every``, or else until the present files are done."""
+    def start(self, *arrivals: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume: with a batch at the interval ``every``, or else until the present files are done.
+
+        ``partitions`` overrides the session's shuffle partitions. The first start fixes it for the job's state.
+        """
         writer = self.plan(*arrivals).writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A query copies the session's settings when it starts.
+        with overridden(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
-    def catch_up(self, *arrivals: DataFrame) -> None:
+    def catch_up(self, *arrivals: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last stop, then stop."""
-        self.start(*arrivals).awaitTermination()
+        self.start(*arrivals, partitions=partitions).awaitTermination()
 
     def _commit_log(self, name: str, schema: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.path}/{name}", schema)
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a block. A query started in it keeps them, as it copies the session."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+class AggregatingJob(StreamJob):
+    """A job whose query keeps state, and whose batches are the commits of ``output``."""
+
+    output: CommitLog
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if self.output.has(number):
+            # The rows are stored already, but the query's state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, number)
+
+    @abstractmethod
+    def store(self, changed_groups: DataFrame, number: int) -> None:
+        """Commit a batch that is not stored yet."""

@@ -1,5 +1,7 @@
 """Match vehicle records with their collision records as both arrive, whichever comes first."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,24 @@ from roadsieve.operators.conform import Field, conform
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import CLEAN
 from roadsieve.operators.skew import fits_broadcast, skew_join
+from roadsieve.session import cached
 from roadsieve.sources.archive import vehicle_records
 from roadsieve.streaming.job import StreamJob
 
-_SCHEMA = (
-    "vehicle_row_id bigint, crash_row_id bigint, unique_id bigint, collision_id string, crash_day date,"
-    " persons_injured bigint"
-)
+_VEHICLE = ("vehicle_row_id", "unique_id", "collision_id", "crash_day")
+_CRASH = ("crash_row_id", "collision_id", "crash_day", "persons_injured")
+_TYPES = {
+    "vehicle_row_id": "bigint",
+    "crash_row_id": "bigint",
+    "unique_id": "bigint",
+    "collision_id": "string",
+    "crash_day": "date",
+    "persons_injured": "bigint",
+}
+
+
+def _schema(columns: Iterable[str]) -> str:
+    return ", ".join(f"{name} {_TYPES[name]}" for name in columns)
 
 
 class CrashMatches(StreamJob):
@@ -26,8 +39,9 @@ class CrashMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
-        self.seen = self._commit_log("seen", _SCHEMA)
-        self.matches = self._commit_log("matches", _SCHEMA)
+        self.vehicles = self._commit_log("vehicles", _schema(_VEHICLE))
+        self.crashes = self._commit_log("crashes", _schema(_CRASH))
+        self.matches = self._commit_log("matches", _schema(_TYPES))
 
     def plan(self, vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
         clean = vehicle_records(vehicles, self.rules, CRASH_DAY).where(on_route(CLEAN))
@@ -40,24 +54,25 @@ class CrashMatches(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """A pair is written by the batch that brings its later half."""
-        self.seen.commit(number, batch)
-        earlier = [seen for seen in self.seen.numbers() if seen < number]
-        new, old, everything = self.seen.read([number]), self.seen.read(earlier), self.seen.read([*earlier, number])
-        self.matches.commit(number, _pairs(new, everything).unionByName(_pairs(old, new)))
+        with cached(batch):
+            first, last = batch.selectExpr("min(crash_day) - 1", "max(crash_day) + 1").first()
+            self.vehicles.commit(number, batch.where("vehicle_row_id IS NOT NULL").select(*_VEHICLE))
+            self.crashes.commit(number, batch.where("crash_row_id IS NOT NULL").select(*_CRASH))
+
+        # This filter reaches the scans, which then skip the stored files of other periods.
+        in_reach = F.col("crash_day").between(first, last)
+        pairs = _pairs(self.vehicles.read([number]), self.crashes.read().where(in_reach))
+        if earlier := [seen for seen in self.vehicles.numbers() if seen < number]:
+            pairs = pairs.unionByName(_pairs(self.vehicles.read(earlier).where(in_reach), self.crashes.read([number])))
+        self.matches.commit(number, pairs)
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
 
-def _pairs(vehicles_of: DataFrame, crashes_of: DataFrame) -> DataFrame:
+def _pairs(vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
     """A collision is listed under each day it can match, so a hot id's rows of distant days never meet."""
-    vehicles = vehicles_of.where("vehicle_row_id IS NOT NULL").drop("crash_row_id", "persons_injured")
-    crashes = crashes_of.where("crash_row_id IS NOT NULL").selectExpr(
-        "crash_row_id",
-        "collision_id",
-        "explode(array(crash_day - 1, crash_day, crash_day + 1)) AS crash_day",
-        "persons_injured",
-    )
+    crashes = crashes.withColumn("crash_day", F.expr("explode(array(crash_day - 1, crash_day, crash_day + 1))"))
     # Broadcasting a small batch lets the history be scanned without a shuffle.
-    sides = (crashes, vehicles) if fits_broadcast(vehicles) and not fits_broadcast(crashes) else (vehicles, crashes)
+    sides = (crashes, vehicles) if not fits_broadcast(crashes) and fits_broadcast(vehicles) else (vehicles, crashes)
     return skew_join(*sides, ["collision_id", "crash_day"])

@@ -9,10 +9,10 @@ from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import CLEAN
 from roadsieve.sources.archive import vehicle_records
 from roadsieve.sources.commits import KeyedTable
-from roadsieve.streaming.job import StreamJob
+from roadsieve.streaming.job import AggregatingJob
 
 
-class FirstDeliveries(StreamJob):
+class FirstDeliveries(AggregatingJob):
     """Pass on each distinct clean record once, in the batch that first brings it.
 
     This is an aggregation rather than ``dropDuplicates``, which would send all copies of a record to one task. The
@@ -21,7 +21,7 @@ class FirstDeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
-        self.passed = self._commit_log("records", VEHICLES.schema)
+        self.output = self._commit_log("records", VEHICLES.schema)
 
     def plan(self, vehicles: DataFrame) -> DataFrame:
         return (
@@ -33,20 +33,21 @@ class FirstDeliveries(StreamJob):
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         )
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.passed.commit(number, batch.where("is_new").drop("is_new"))
+    def store(self, changed_groups: DataFrame, number: int) -> None:
+        self.output.commit(number, changed_groups.where("is_new").drop("is_new"))
 
     def read(self) -> DataFrame:
-        return self.passed.read()
+        return self.output.read()
 
 
-class LatestRecords(StreamJob):
+class LatestRecords(AggregatingJob):
     """Keep each key's record with the highest ``row_id``, whatever its route, and count the key's deliveries."""
 
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
         schema = f"{VEHICLES.schema}, row_id bigint, route string, deliveries bigint, failed_deliveries bigint"
         self.table = KeyedTable(spark, f"{path}/records", schema, "unique_id")
+        self.output = self.table.changes
 
     def plan(self, vehicles: DataFrame) -> DataFrame:
         records = vehicle_records(vehicles, self.rules).where("unique_id IS NOT NULL")
@@ -57,8 +58,8 @@ class LatestRecords(StreamJob):
             F.count_if(~on_route(CLEAN)).alias("failed_deliveries"),
         )
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(number, batch)
+    def store(self, changed_groups: DataFrame, number: int) -> None:
+        self.table.upsert(number, changed_groups)
 
     def read(self) -> DataFrame:
         return self.table.read()

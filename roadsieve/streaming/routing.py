@@ -13,7 +13,7 @@ from roadsieve.operators.rules import ROUTES
 from roadsieve.session import cached
 from roadsieve.sources.commits import KeyedTable
 from roadsieve.sources.lake import stack_layers
-from roadsieve.streaming.job import StreamJob
+from roadsieve.streaming.job import AggregatingJob, StreamJob
 
 
 class SilverStream(StreamJob):
@@ -28,7 +28,8 @@ class SilverStream(StreamJob):
         self.outcomes = self._commit_log("outcomes", OUTCOME_SCHEMA)
 
     def plan(self, vehicles: DataFrame) -> DataFrame:
-        return evaluate(conform(vehicles, VEHICLES.fields, keep=["row_id", "file_id"]), self.rules, self.run_date).judged
+        typed = conform(vehicles, VEHICLES.fields, keep=["row_id", "file_id"])
+        return evaluate(typed, self.rules, self.run_date).judged
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
@@ -47,20 +48,21 @@ class SilverStream(StreamJob):
         return RunMetrics(self.outcomes.read(), self.run_date)
 
 
-class DailyQuality(StreamJob):
+class DailyQuality(AggregatingJob):
     """Route totals of the typed feed per day of entry. A late row corrects its day, however old that is."""
 
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
         schema = "report_day date, rows_read bigint, " + ", ".join(f"{route}_rows bigint" for route in ROUTES)
         self.totals = KeyedTable(spark, f"{path}/totals", schema, "report_day")
+        self.output = self.totals.changes
 
     def plan(self, feed: DataFrame) -> DataFrame:
         by_day = annotate(feed, self.rules).groupBy(F.col("reported_at").cast("date").alias("report_day"))
         return by_day.agg(F.count("*").alias("rows_read"), *route_counts(*ROUTES))
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.totals.upsert(number, batch)
+    def store(self, changed_groups: DataFrame, number: int) -> None:
+        self.totals.upsert(number, changed_groups)
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -25,7 +25,8 @@ _ARROW_TYPES = {
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows are tuples, or mappings in which absent columns are null."""
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def write_archive(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
@@ -47,16 +48,18 @@ def vehicle(row_id: int, file_id: int, unique_id: object, **fields: object) -> d
     return {"row_id": row_id, "file_id": file_id, "unique_id": None if unique_id is None else str(unique_id), **texts}
 
 
-_JUNK = [None, "", "NULL", "N/A", " N/A ", "#N/A N/A", "  ", "　", "​", "-", 'a,"b"', "x\ny", "x\r\ny", "\r", "\\"]
-_NOT_INTEGERS = ["12.5", "1d", "1,000", "inf", "９", "1e-2", "1e400", "9223372036854775808", "2010.0000000000000000000001"]
+_JUNK = [None, "", "NULL", "N/A", " N/A ", "#N/A N/A", "  ", "\u3000", "\u200b", "-"]
+_JUNK += ['a,"b"', "x\ny", "x\r\ny", "\r", "\\"]
+_NOT_INTEGERS = ["12.5", "1d", "1,000", "inf", "９", "1e-2", "1e400", str(2**63), "2010.0000000000000000000001"]
 _EDGE_IDS = ["9223372036854775807", "-9223372036854775808", "9007199254740993", "9007199254740995", "0", "-3", "0e99"]
 _DAYS = [
-    *(f"{month:02d}/{day:02d}/{year}" for year in (2021, 2023, 2024, 2025) for month, day in ((1, 1), (1, 2), (12, 31))),
+    *(f"{day}/{year}" for year in (2021, 2023, 2024, 2025) for day in ("01/01", "01/02", "12/31")),
     *("2024-01-01", "2024-02-29", " 2018-11-04\t", "02/29/2023", "1/2/2024", "01/01/1899", "2099-12-31", "1900-01-01"),
 ]
 _TIMES = ["0:0", "00:30", "004:07", "4:7:0", " 23:59:59 ", "13:10", "24:00", "1:2:60", "1: 2", "12"]
 _MAKES = ["RUMO", "RUM", "RUMOS", "rumosk", "RUMOSK ", "RUMASK", "RUMASKI", "DUVUN", "DUVÜN", "DUV🚗N", "DVUUN", "ßmake"]
-_TYPES = ["Sedan", "SEDAN", "\tsedan ", "Van", "Vélo", "Bus", "unknown", "ｚ", "🚗"]
+_LONG_MAKES = ["LONG" * 300, "LONG" * 299 + "LANG", "LONG" * 150 + "ONG" + "LONG" * 149, "LONG" * 299 + "LNOG"]
+_TYPES = ["Sedan", "SEDAN", "\tsedan\u00a0", "Van", "Vélo", "Bus", "unknown", "ｚ", "🚗"]
 _FACTORS = ["Too fast", "too fast", "Looked away", "Not stated"]
 _FILES = [
     file(9, "full", "2025-03-03T00:00:00"),
@@ -72,6 +75,8 @@ _FILES = [
     file(23, "incremental", "2026-01-05T05:00:00"),
     file(24, "incremental", "2026-02-01T05:00:00", "no records.csv"),
     file(30, "trial", "2026-01-20T14:30:00"),
+    file(31, "trial", "2026-01-02T00:00:00", "resent.csv"),
+    file(32, "trial", "2026-01-03T00:00:00", "swapped.csv"),
     file(40, "manual", "2025-01-01T09:00:00"),
     file(41, "manual", "2025-01-02T09:00:00", header="X,VEHICLE_YEAR,VEHICLE_MAKE," + HEADER),
     file(42, "manual", "2025-01-03T09:00:00"),
@@ -90,7 +95,7 @@ _SOUND_LINES = [
     ",,,,",
     "",
     " \t ",
-    " ",
+    "\u00a0",
     HEADER,
 ]
 _BROKEN_LINES = ["1,2,3,4,5,", '1,"open', '"a"b,2', '"a" ,2', "1,2\n3", "1,2\r", '"""']
@@ -122,7 +127,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             vehicle_id=pick(["1", "🚗" * 7, f"vehicle{chance.randrange(4)}"]),
             state_registration=pick(["QA", "qa", "XB"]),
             vehicle_type=pick(_TYPES),
-            vehicle_make=pick([*_MAKES, *(letter * 5 for letter in "ABCDEFGH")]),
+            vehicle_make=pick([*_MAKES, *_LONG_MAKES, *(letter * 5 for letter in "ABCDEFGH")]),
             vehicle_model=pick(["Lu", "LU ", "007", "7", "Do"]),
             vehicle_year=number(chance.choice([*[2010] * 12, 2011, 2012, 1899, 1900, 2025, 2026, 2027, 2028, 2029])),
             vehicle_occupants=number(chance.choice([0, 1, 1, 2, 99, 100])),
@@ -136,19 +141,41 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     vehicles = [vehicle_record(row_id) for row_id in chance.sample(range(-(10**15), 10**15, 10), 1_500)]
     vehicles += [record | {"row_id": record["row_id"] + step} for record in vehicles[:150] for step in (1, 2)]
+    for record in [record for record in vehicles if record["file_id"] == 20]:
+        swapped = {"vehicle_year": record["vehicle_make"], "vehicle_make": record["vehicle_year"]}
+        vehicles.append(record | {"row_id": record["row_id"] + 3, "file_id": 31})
+        vehicles.append(record | {"row_id": record["row_id"] + 6, "file_id": 32} | swapped)
     crashes = [
-        (row_id, collision_id(), pick(_DAYS), pick(_TIMES), pick(["North", " South"]), chance.choice([" 007 ", "-4", "NA"]))
-        + (chance.choice(["1", "1.5e3", ".5", None]), chance.choice([None, "nan"]), pick(["Main"]))
-        + (pick(["0", "0", "1", "2.0", "-1"]), chance.choice(["0", "9223372036854775808"]))
+        {
+            "row_id": row_id,
+            "collision_id": collision_id(),
+            "crash_date": pick(_DAYS),
+            "crash_time": pick(_TIMES),
+            "district": pick(["North", " South"]),
+            "zip_code": chance.choice([" 007 ", "-4", "NA"]),
+            "latitude": chance.choice(["1", "1.5e3", ".5", None]),
+            "longitude": chance.choice([None, "nan"]),
+            "street_name": pick(["Main"]),
+            "persons_injured": pick(["0", "0", "1", "2.0", "-1"]),
+            "persons_killed": chance.choice(["0", str(2**63)]),
+        }
         for row_id in chance.sample(range(10_000), 200)
     ]
     texts = [(file_id, text) for file_id in (40, 41, 42, 43, 44, _UNLISTED_FILE) for text in _SOUND_LINES * 2]
     lines = [(line_id, *line) for line_id, line in enumerate(texts + [(42, text) for text in _BROKEN_LINES])]
+    moments = [None, datetime(2026, 2, 1), datetime(2026, 2, 1, 23, 59, 59, 999_999), datetime(2018, 11, 4)]
+    batch_days = ["2026-02-01", "2026-02-02", "2026-02-30", "2026-02-01 ", "2026-02-01\n", "../up", "1899-12-31"]
     feed = [
-        (chance.choice([None, 0, -1, 7, 7, 2**63 - 1]), chance.choice([None, 0, 0, 5]), pick(_TYPES), pick(_MAKES))
-        + (chance.choice([None, 1899, 1900, 2010, 2027, 2028, -(2**63)]), pick(["QA"]))
-        + (pick(["2026-02-01", "2026-02-02", "2026-02-30", "2026-02-01 ", "2026-02-01\n", "../up", "1899-12-31"]),)
-        + (chance.choice([None, datetime(2026, 2, 1), datetime(2026, 2, 1, 23, 59, 59, 999_999), datetime(2018, 11, 4)]),)
+        {
+            "unique_id": chance.choice([None, 0, -1, 7, 7, 2**63 - 1]),
+            "collision_id": chance.choice([None, 0, 0, 5]),
+            "vehicle_type": pick(_TYPES),
+            "vehicle_make": pick(_MAKES),
+            "vehicle_year": chance.choice([None, 1899, 1900, 2010, 2027, 2028, -(2**63)]),
+            "state_registration": pick(["QA"]),
+            "run_date": pick(batch_days),
+            "reported_at": chance.choice(moments),
+        }
         for _ in range(300)
     ]
     totals, reasons = _past_metrics(chance)
@@ -170,11 +197,12 @@ def _past_metrics(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         offsets = [[0]] * 20 + [[], [0, 0], [0, 1], [50]]
         return [(day, name, value + offset) for name, value in figures for offset in chance.choice(offsets)]
 
+    route_sizes = [(0, 0, 0), (10, 1, 0), (80, 40, 5), *[(90, 10, 5)] * 5, (2**60, 2**59, 0)]
     first = date(2024, 12, 10)
     totals = [(first, ' odd, "name"\r\n', 1), (first, "", 2), (date(2020, 1, 1), "discard_missing_id", 3)]
     reasons = [(first, "total_clean", 4), (first, "", 5), (date(2020, 1, 2), "NULL", 6)]
     for day in (first + timedelta(days) for days in chance.sample(range(60), 40)):
-        clean, suspect, dropped = chance.choice([(0, 0, 0), (10, 1, 0), (80, 40, 5), *[(90, 10, 5)] * 5, (2**60, 2**59, 0)])
+        clean, suspect, dropped = chance.choice(route_sizes)
         totals += stored(day, zip(TOTALS, (clean + suspect + dropped, clean, suspect, dropped)))
         reasons += stored(day, [("invalid_vehicle_year_range", suspect), ("discard_missing_id", dropped)])
     return totals, reasons

@@ -43,13 +43,15 @@ def assert_rows(table: DataFrame, expected: list[tuple]) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(spark: SparkSession, job: Callable[..., DataFrame], archive_path: str, **options: str) -> None:
-    """The job returns the columns, types and rows of the statement beside it."""
+def assert_matches_sql(spark: SparkSession, job: Callable[..., DataFrame], archive_path: str, **options: str) -> int:
+    """The job returns the columns, types and rows of the statement beside it. Gives the number of rows."""
     result = job(spark, archive_path, **options)
     expected = connect(archive_path).sql(expected_sql(job))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def _same(value: object, other: object) -> bool:

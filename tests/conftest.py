@@ -1,11 +1,12 @@
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsieve.operators.skew import HOT_ROWS_SETTING
-from roadsieve.session import build_session
+from roadsieve.session import build_session, overridden
 from tests.archives import arrow_table, awkward_tables, write_archive
 
 
@@ -34,19 +35,8 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: Mapping[str, object]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, {k: str(v) for k, v in settings.items()}))
 
 
 @pytest.fixture

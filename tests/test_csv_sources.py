@@ -56,7 +56,7 @@ def test_snapshots_go_by_modification_time_and_then_by_name(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("last_value", ["one line", "two\n\nlines"])
 def test_values_are_read_as_delivered(spark, export, line_end, last_value):
-    lines = ['﻿A,"B.b"', ' 007 ,"x, ""y"""', "", '"N/A", N/A', '20" rim,c:\\', "#short", f',"{last_value}"']
+    lines = ['\ufeffA,"B.b"', ' 007 ,"x, ""y"""', "", '"N/A", N/A', '20" rim,c:\\', "#short", f',"{last_value}"']
     rows = read_csv_text(spark, export(line_end.join(lines)))
     assert rows.columns == ["A", "B.b"]
     assert_rows(rows, [(" 007 ", 'x, "y"'), (None, " N/A"), ('20" rim', "c:\\"), ("#short", None), (None, last_value)])
@@ -92,7 +92,7 @@ def test_parts_must_have_the_same_header(spark, tmp_path, configure, split_bytes
     put(tmp_path / "1.csv", "A,B\n3,4\n")
     assert_rows(read_csv_text(spark, str(tmp_path)), [("1", "x\ny"), ("3", "4")])
     put(tmp_path / "2.csv", "B,A\n6,5\n")
-    with pytest.raises(JOB_FAILURE, match="2.csv"):
+    with pytest.raises((ValueError, *JOB_FAILURE), match="2.csv"):
         read_csv_text(spark, str(tmp_path)).collect()
 
 

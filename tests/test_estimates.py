@@ -33,7 +33,7 @@ def test_distinct_estimates(spark, archive):
 
 
 def test_age_quantiles(spark, archive):
-    query = "SELECT type_label, list(vehicle_age ORDER BY vehicle_age) FROM silver WHERE vehicle_age NOTNULL GROUP BY ALL"
+    query = "SELECT type_label, list_sort(list(vehicle_age)) FROM silver WHERE vehicle_age NOTNULL GROUP BY ALL"
     groups = dict(ask(archive, query))
     found = sorted(estimates.age_quantiles(spark, archive).collect())
     assert [row[:2] for row in found] == [(name, pct) for name in sorted(groups) for pct in (5, 25, 50, 75, 95)]
@@ -91,7 +91,7 @@ def test_known_key_screen(spark, archive, as_if_large):
 
 
 def test_the_review_sample_covers_every_stratum_without_bias(spark, archive):
-    query = "SELECT (file_id, dq_reasons), list(row_id ORDER BY row_id) FROM records WHERE route <> 'clean' GROUP BY ALL"
+    query = "SELECT (file_id, dq_reasons), list_sort(list(row_id)) FROM records WHERE route <> 'clean' GROUP BY ALL"
     strata = dict(ask(archive, query))
     drawn = review_sample(spark, archive).collect()
     assert len({row.row_id for row in drawn}) == len(drawn)

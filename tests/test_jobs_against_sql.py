@@ -12,12 +12,12 @@ OTHERS = {name: job for name, job in archive_jobs().items() if name not in EXACT
 
 @pytest.mark.parametrize("name", EXACT)
 def test_ordinary_archive(spark, sample_archive, name):
-    assert_matches_sql(spark, EXACT[name], sample_archive)
+    assert assert_matches_sql(spark, EXACT[name], sample_archive) > 0
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_awkward_archive_with_hot_keys(spark, awkward_archive, as_if_large, name):
-    assert_matches_sql(spark, EXACT[name], awkward_archive)
+    assert assert_matches_sql(spark, EXACT[name], awkward_archive) > 0
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -115,7 +115,8 @@ def test_a_shared_key_gives_a_star_rather_than_all_pairs(table):
 
 def test_texts_share_a_key_exactly_if_they_are_one_edit_apart(table):
     def edits(word):
-        return {word[:i] + new + word[i + cut :] for i in range(len(word) + 1) for new in ("", *"ab🚗") for cut in (0, 1)}
+        changes = itertools.product(range(len(word) + 1), ("", *"ab🚗"), (0, 1))
+        return {word[:place] + new + word[place + cut :] for place, new, cut in changes}
 
     words = ["".join(letters) for size in range(1, 5) for letters in itertools.product("ab🚗", repeat=size)]
     keys = one_edit_keys(table("word string", *[(word,) for word in words]), "word")

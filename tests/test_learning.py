@@ -3,7 +3,7 @@
 import json
 import random
 import statistics
-from datetime import date
+from dataclasses import astuple
 
 import pytest
 
@@ -19,6 +19,7 @@ from roadsieve.plans.learning.imputation import (
 )
 from roadsieve.plans.learning.injury_risk import injury_risk, learn_injury_risk
 from roadsieve.plans.learning.rule_discovery import discover_rules
+from roadsieve.plans.learning.scorecard import holdout_scores
 from roadsieve.sources.archive import VEHICLE_FIELDS, Archive
 from tests.archives import awkward_tables, file, vehicle, write_archive
 from tests.comparing import ask, assert_rows, rows_of
@@ -37,7 +38,7 @@ def test_years_beat_the_median_year(spark, sample_archive):
     error = statistics.mean(abs(row.predicted_year - row.vehicle_year) for row in holdout)
     baseline = statistics.mean(abs(middle - row.vehicle_year) for row in holdout)
     assert error <= 0.8 * baseline
-    assert list(scored.holdout.values()) == pytest.approx([len(holdout), error, baseline])
+    assert astuple(scored.holdout)[2:] == pytest.approx([len(holdout), error, baseline])
 
 
 def test_types_beat_the_most_frequent_type(spark, sample_archive):
@@ -47,16 +48,16 @@ def test_types_beat_the_most_frequent_type(spark, sample_archive):
     accuracy = statistics.mean(row.predicted_type == row.vehicle_type for row in holdout)
     baseline = statistics.mean(usual == row.vehicle_type for row in holdout)
     assert accuracy >= baseline + 0.1
-    assert list(scored.holdout.values()) == pytest.approx([len(holdout), accuracy, baseline])
+    assert astuple(scored.holdout)[2:] == pytest.approx([len(holdout), accuracy, baseline])
 
 
 def test_risks_rank_later_collisions(spark, sample_archive):
-    scored = learn_injury_risk(Archive(spark, sample_archive), date(2025, 1, 1))
+    scored = learn_injury_risk(Archive(spark, sample_archive))
     holdout = split(scored.predictions, "holdout")
     injuries, harmless = ([row.risk for row in holdout if row.injured == injured] for injured in (True, False))
     area = statistics.mean((high > low) + (high == low) / 2 for high in injuries for low in harmless)
     assert area >= 0.65
-    assert scored.holdout["area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert scored.holdout.score == pytest.approx(area, abs=0.001)
     assert statistics.mean(row.risk for row in holdout) == pytest.approx(len(injuries) / len(holdout), abs=0.05)
 
 
@@ -98,9 +99,15 @@ def test_held_out_records_teach_nothing(spark, tmp_path):
     trained = write_archive(tmp_path / "trained", bronze_vehicles=[*held_out, vehicle(99, 1, 1)], **tables)
     assert {row.predicted_year for row in impute_vehicle_years(spark, trained).collect()} == {2010}
     assert {row.predicted_type for row in impute_vehicle_types(spark, trained).collect()} == {"VAN"}
+    assert_rows(
+        holdout_scores(spark, trained),
+        [("vehicle_year", "mean_absolute_error", 9, 60.0, 60.0), ("vehicle_type", "accuracy", 9, 0.0, 0.0)],
+    )
 
 
-@pytest.mark.parametrize("job", [impute_vehicle_years, impute_vehicle_types, injury_risk, record_anomalies, discover_rules])
+@pytest.mark.parametrize(
+    "job", [impute_vehicle_years, impute_vehicle_types, injury_risk, record_anomalies, discover_rules]
+)
 def test_results_do_not_depend_on_row_order_or_partitioning(spark, awkward_archive, tmp_path, configure, job):
     first = rows_of(job(spark, awkward_archive))
     backwards = write_archive(tmp_path, **{name: rows[::-1] for name, rows in awkward_tables(seed=1).items()})
@@ -150,7 +157,8 @@ def test_planted_regularities_are_proposed_and_a_changed_column_fails_its_trial(
 
     dependencies = {(json.loads(row.rule).get("determinant"), row.column_name) for row in proposals}
     assert ("vehicle_model", "vehicle_make") in dependencies and ("vehicle_model", "driver_sex") not in dependencies
-    assert {(row.column_name, row.rule_kind) for row in proposals if not row.holds} == {("driver_sex", "allowed_values")}
+    failed = {(row.column_name, row.rule_kind) for row in proposals if not row.holds}
+    assert failed == {("driver_sex", "allowed_values")}
 
 
 def test_proposed_rules_can_be_applied_and_then_fail_as_often_as_in_their_trial(spark, sample_archive):

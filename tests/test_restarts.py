@@ -31,27 +31,28 @@ FIVE = ", ".join(VEHICLES.columns)
 
 @pytest.fixture
 def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], None]:
-    """Run a job until it gets through. Each run makes one commit and is killed as the next is about to show."""
+    """Run a job again and again, killing it in turn just before and just after a commit shows, until it ends."""
     touch = filesystem.touch
 
     def run(job: Callable[[], object]) -> None:
-        for attempt in range(20):
-            commits = itertools.count(1)
+        stops = iter(["before", "after"] * 5)
 
-            def touch_or_stop(spark, path):
-                if next(commits) > min(attempt, 1 + attempt // 6):
-                    raise InterruptedError("killed by the test")
+        def touch_and_stop(spark, path):
+            stop = next(stops, None)
+            if stop != "before":
                 touch(spark, path)
+            if stop:
+                raise InterruptedError("killed by the test")
 
-            with monkeypatch.context() as patch:
-                patch.setattr(filesystem, "touch", touch_or_stop)
+        with monkeypatch.context() as patch:
+            patch.setattr(filesystem, "touch", touch_and_stop)
+            for attempt in itertools.count():
                 try:
                     job()
-                    assert attempt > 0
-                    return
+                    break
                 except (InterruptedError, StreamingQueryException) as error:
                     assert "killed by the test" in str(error)
-        pytest.fail("the job makes no progress")
+        assert attempt >= 2
 
     return run
 
@@ -67,10 +68,9 @@ def test_stopped_merges_and_refreshes_resume(spark, awkward_archive, tmp_path, d
     vehicles = CurrentVehicles(Archive(spark, awkward_archive), Lake(spark, str(tmp_path)))
     assert_rows(vehicles.read(), rows_of(upsert_increments(spark, awkward_archive)))
     assert_matches_sql(spark, refresh_type_counts, awkward_archive, root=str(tmp_path))
-    assert_rows(
-        spark.read.parquet(vehicles.quarantine_path).select("row_id", "dq_reasons"),
-        ask(awkward_archive, "SELECT row_id, dq_reasons FROM records WHERE file_id IN (22, 23) AND route = 'quarantine'"),
-    )
+    suspect = "SELECT row_id, dq_reasons FROM records WHERE file_id IN (22, 23) AND route = 'quarantine'"
+    stored = spark.read.parquet(vehicles.quarantine_path)
+    assert_rows(stored.select("row_id", "dq_reasons"), ask(awkward_archive, suspect))
 
 
 @pytest.mark.parametrize("order", [(22, 23), (23, 22, 23)])

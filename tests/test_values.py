@@ -3,8 +3,8 @@
 import csv
 import io
 import re
-from fractions import Fraction
 from datetime import date
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -44,12 +44,12 @@ def test_trim_strips_all_29_white_space_characters_and_nothing_else(apply):
     assert len(text.WHITESPACE) == 29
     padded = [form.format(space) for space in text.WHITESPACE for form in ("{}a b", "a b{}", "{0}{0}a b{0}")]
     assert set(apply(text.trim, padded).values()) == {"a b"}
-    kept = ["​a​", "﻿a\x00", "à", "a…", "N/A", ""]
+    kept = ["\u200ba\u200b", "\ufeffa\x00", "à", "a…", "N/A", ""]
     assert list(apply(text.trim, kept).values()) == kept
 
 
 @few_examples
-@given(texts(" \t\n\x1f\x85 　​aà~!🚗", 5))
+@given(texts(" \t\n\x1f\x85 \u3000\u200baà~!🚗", 5))
 def test_trim_agrees_with_python(apply, values):
     assert apply(text.trim, values) == {value: value.strip() for value in values}
 
@@ -98,9 +98,10 @@ def test_integers_agree_with_exact_fractions(apply, values):
 
 
 def test_days(apply):
-    cases = dict.fromkeys(["02/29/2024", "2024-02-29", "　02/29/2024\n"], date(2024, 2, 29))
+    cases = dict.fromkeys(["02/29/2024", "2024-02-29", "\u300002/29/2024\n"], date(2024, 2, 29))
     cases |= {"01/01/1900": date(1900, 1, 1), "2099-12-31": date(2099, 12, 31)}
-    cases |= dict.fromkeys(["02/29/1900", "00/00/2000", "12/31/1899", "2100-01-01", "2/3/2024", "2024-02-29 00:00", None])
+    cases |= dict.fromkeys(["02/29/1900", "00/00/2000", "12/31/1899", "2100-01-01", None])
+    cases |= dict.fromkeys(["2/3/2024", "2024-02-29 00:00"])
     assert apply(temporal.day, cases) == cases
     strict = {"2024-02-29": True, "2024-02-29\n": False, "2023-02-29": False, "02/29/2024": False}
     assert apply(temporal.is_iso_day, strict) == strict
@@ -111,8 +112,8 @@ def test_times_of_day(apply):
     valid |= {"23:59:59": "23:59:59", "10:00:0": "10:00:00", "0" * 40 + "20:010": "20:10"}
     assert apply(temporal.time_of_day, valid) == valid
     assert list(apply(temporal.time_of_day, valid.values()).values()) == list(valid.values())
-    invalid = [None, "", "  ", "1234", ":", "12:", ":34", "ab:cd", "24:00", "10:60", "1:2:60", "1: 2", "-1:2", "1:2:3:4"]
-    assert set(apply(temporal.time_of_day, [*invalid, "1:2:3.5", "１:２", "100:00"]).values()) == {None}
+    invalid = [None, "", "  ", "1234", ":", "12:", ":34", "ab:cd", "24:00", "10:60", "1:2:60", "1: 2", "-1:2"]
+    assert set(apply(temporal.time_of_day, [*invalid, "1:2:3:4", "1:2:3.5", "１:２", "100:00"]).values()) == {None}
 
 
 @few_examples
