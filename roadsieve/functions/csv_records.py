@@ -24,24 +24,26 @@ def is_blank(column: str) -> Column:
     return F.expr(rf"{text} < '!' AND btrim({text}, ' \t') = ''")
 
 
+def is_record(column: str, width: int) -> Column:
+    """Whether the text is a well-formed record of at most ``width`` fields."""
+    return F.col(identifier(column)).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z")
+
+
 def split_record(column: str) -> Column:
-    """A record's fields, still quoted; null if a quote is unclosed or followed by text, or a line break is bare."""
+    """A record's values; null if a quote is unclosed or followed by text, or if a line break is not quoted."""
     text = identifier(column)
     return F.expr(
         rf"""CASE
             WHEN NOT (contains({text}, '"') OR contains({text}, '\r') OR contains({text}, '\n'))
                 THEN split({text}, ',')
-            WHEN {text} RLIKE {_RECORD} THEN regexp_extract_all(concat(',', {text}), {_NEXT_FIELD})
+            WHEN {text} RLIKE {_RECORD} THEN transform(
+                regexp_extract_all(concat(',', {text}), {_NEXT_FIELD}),
+                field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)
+            )
         END"""
     )
 
 
-def unquote(column: str) -> Column:
-    """The value of one field of ``split_record``."""
-    text = identifier(column)
-    return F.expr(f"""if(startswith({text}, '"'), replace(substr({text}, 2, length({text}) - 2), '""', '"'), {text})""")
-
-
 def ends_inside_quotes(column: str, starts_inside: bool) -> Column:
     """Whether a physical line ends inside a quoted field, given whether it starts inside one."""
     text = identifier(column)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import VEHICLES
-from roadsieve.functions.csv_records import is_blank, split_record, unquote
+from roadsieve.functions.csv_records import is_blank, split_record
 from roadsieve.functions.text import null_if_marker
 from roadsieve.operators.conform import conform, with_computed
 from roadsieve.operators.quality import annotate, on_route
@@ -37,19 +37,15 @@ def split_exports(archive: Archive) -> DataFrame:
         *(f"int(array_position({HEADER_NAMES_SQL}, '{name.upper()}')) AS {name}_at" for name in VEHICLES.columns),
     )
     lines = skew_join(archive.table("bronze_lines").where(~is_blank("raw_text")), headers, ["file_id"], "left")
-    return (
-        with_computed(lines, {"fields": split_record("raw_text")})
-        .selectExpr(
-            "line_id",
-            "file_id",
-            "file_name",
-            "raw_text",
-            "width",
-            "has_columns",
-            "fields IS NULL OR size(fields) > width AS is_broken",
-            *(f"get(fields, {name}_at - 1) AS {name}" for name in VEHICLES.columns),
-        )
-        .withColumns({name: unquote(name) for name in VEHICLES.columns})
+    return with_computed(lines, {"fields": split_record("raw_text")}).selectExpr(
+        "line_id",
+        "file_id",
+        "file_name",
+        "raw_text",
+        "width",
+        "has_columns",
+        "fields IS NULL OR size(fields) > width AS is_broken",
+        *(f"get(fields, {name}_at - 1) AS {name}" for name in VEHICLES.columns),
     )
 
 

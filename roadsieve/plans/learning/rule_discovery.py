@@ -22,6 +22,8 @@ _MIN_VALUE_SHARE = 0.002
 _MIN_FORMAT_SHARE = 0.01
 # Only columns whose values recur this often on average are searched for dependencies; ids determine everything.
 _MIN_ROWS_PER_VALUE = 20
+# A column counts as dependent only if no single value makes up more than this share of it.
+_MAX_VALUE_SHARE = 0.7
 
 _PARTS = ("train", "trial")
 
@@ -104,6 +106,7 @@ def _profile(counts: DataFrame) -> DataFrame:
         *(F.expr(f"sum(nvl2(value, {part}, 0)) AS {part}_filled") for part in _PARTS),
         F.expr("count_if(value IS NOT NULL AND train > 0) AS distinct_values"),
         F.expr("max(nvl2(value, train, 0)) AS commonest"),
+        F.expr("sum(nvl2(value, cast(train AS decimal(18, 0)) * train, 0)) AS equal_pairs"),
         F.expr(f"greatest({readings}).name AS read_as"),
     )
 
@@ -170,20 +173,17 @@ def _usual_ranges(values: DataFrame) -> DataFrame:
 def _dependency_candidates(profile: list[Row]) -> list[tuple[str, str]]:
     """Pairs of a determinant and a dependent column that the value counts do not rule out already.
 
-    A dependent that is mostly one value would follow from anything. A determinant's commonest value must lead to a
-    value of the dependent that is nearly as common.
+    A dependent that is mostly one value would follow from anything. And records that agree on the determinant mostly
+    agree on the dependent, so two random records must be about as likely to agree on that, or more.
     """
-    top_share = {
-        column.column_name: column.commonest / column.train_filled
-        for column in profile
-        if column.train_filled >= _MIN_ROWS_PER_VALUE * column.distinct_values > 0
-    }
-    slack = 1 - _MIN_DEPENDENCY_CONFIDENCE
+    columns = [column for column in profile if column.train_filled >= _MIN_ROWS_PER_VALUE * column.distinct_values > 0]
+    agreement = {column.column_name: column.equal_pairs / column.train_filled**2 for column in columns}
+    varied = [column.column_name for column in columns if column.commonest <= _MAX_VALUE_SHARE * column.train_filled]
     return sorted(
         (determinant, dependent)
-        for determinant, own in top_share.items()
-        for dependent, other in top_share.items()
-        if determinant != dependent and own - slack <= other <= 1 - 2 * slack
+        for determinant in agreement
+        for dependent in varied
+        if determinant != dependent and agreement[dependent] >= agreement[determinant] / 2
     )
 
 
@@ -211,7 +211,9 @@ def _dependencies(rows: DataFrame, candidates: list[tuple[str, str]]) -> DataFra
         .groupBy("pair", "given")
         .agg(
             *(F.expr(f"sum({part}) AS {part}_rows") for part in _PARTS),
-            *(F.expr(f"min(struct(-train, value, train, trial)).{part} AS {part}_passed") for part in _PARTS),
+            F.max("train").alias("train_passed"),
+            # Of labels that tie in training, the one that does worst in the trial counts.
+            F.expr("max_by(trial, train + 1 / (trial + 2)) AS trial_passed"),
         )
         .where("train_rows > 0")
         .groupBy("pair")

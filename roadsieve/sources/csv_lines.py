@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadsieve.functions.csv_records import ends_inside_quotes, is_blank, split_record, unquote
+from roadsieve.functions.csv_records import ends_inside_quotes, is_blank, is_record, split_record
+from roadsieve.functions.quoting import literal
 from roadsieve.operators.conform import with_computed
 from roadsieve.operators.ordered import SLICE, with_running
 from roadsieve.session import materialize
@@ -23,7 +24,7 @@ _WITHOUT_CARRIAGE_RETURN = r"if(endswith(text, '\r'), left(text, length(text) -
 def has_one_record_per_line(spark: SparkSession, path: str, width: int) -> bool:
     """Whether every line is a well-formed record of at most ``width`` fields. Stops at the first that is not."""
     lines = _scan(spark, path).selectExpr("value AS text").selectExpr(f"{_WITHOUT_CARRIAGE_RETURN} AS text")
-    return lines.where(F.coalesce(F.array_size(split_record("text")) > width, F.lit(True))).isEmpty()
+    return lines.where(~is_record("text", width)).isEmpty()
 
 
 def read_fields(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
@@ -35,24 +36,22 @@ def read_fields(spark: SparkSession, path: str, header: Sequence[str]) -> DataFr
     special = materialize(_special_lines(lines))
     with_text = materialize(lines.select("line", "text").join(special, "line"))
 
-    headers = _split(with_text.where("is_header"), len(header))
-    if odd := headers.where(~F.array(*headers.columns[1:]).eqNullSafe(F.lit(list(header)))).first():
+    headers = _split(with_text.where("is_header"))
+    if odd := headers.where(f"fields IS DISTINCT FROM array({', '.join(map(literal, header))})").first():
         raise ValueError(f"{odd.file} has another header than the first part")
 
     whole = lines.join(special, "line", "left_anti").select("file", "text")
-    return _split(whole.unionByName(_joined_up(with_text.where("NOT is_header"))), len(header)).drop("file")
+    return (
+        _split(whole.unionByName(_joined_up(with_text.where("NOT is_header"))))
+        .where(_or_fail(F.array_size("fields") <= len(header), "broken CSV record in %s: %s", "file", "text"))
+        .selectExpr(*(f"get(fields, {position}) AS _{position}" for position in range(len(header))))
+    )
 
 
-def _split(records: DataFrame, width: int) -> DataFrame:
-    """The ``file`` and the values of every record that is not blank."""
+def _split(records: DataFrame) -> DataFrame:
+    """The records that are not blank, with their values as ``fields``."""
     records = records.withColumn("text", F.expr(_WITHOUT_CARRIAGE_RETURN)).where(~is_blank("text"))
-    fields = (
-        with_computed(records, {"fields": split_record("text")})
-        .where(_or_fail(F.array_size("fields") <= width, "broken CSV record in %s: %s", "file", "text"))
-        .selectExpr("file", *(f"get(fields, {position}) AS field_{position}" for position in range(width)))
-    )
-    values = {f"_{position}": unquote(f"field_{position}") for position in range(width)}
-    return with_computed(fields, values).select("file", *values)
+    return with_computed(records, {"fields": split_record("text")})
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
@@ -95,17 +94,19 @@ def _follow_quotes(steps: DataFrame, in_order: WindowSpec, at_start: Column) ->
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it starts inside quotes, and the number of the header line if it holds it."""
+    """One row per split: whether it starts inside quotes or may open any, and its header line if it has one."""
     summaries = lines.groupBy("file", SLICE).agg(
         F.expr("max(struct(line, from_outside AS inside)) FILTER (WHERE from_outside = from_inside) AS settled"),
         F.expr("collect_list(line) FILTER (WHERE from_outside AND NOT from_inside) AS flips"),
         F.expr("min(line) FILTER (WHERE has_text) AS first_line"),
+        F.expr("bool_or(from_outside) AS opens_quotes"),
     )
     flipped = "aggregate(flips, false, (odd, line) -> odd != (line > coalesce(settled.line, -1)))"
     steps = summaries.selectExpr(
         "file",
         SLICE,
         "first_line",
+        "opens_quotes",
         f"coalesce(settled.inside, false) != {flipped} AS from_outside",
         f"coalesce(settled.inside, true) != {flipped} AS from_inside",
     )
@@ -114,6 +115,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     return _follow_quotes(steps, in_order, F.lit(False)).select(
         "file",
         SLICE,
+        "opens_quotes",
         F.when(_or_fail(is_closed, "unclosed quote in %s", "file"), F.col("starts_inside")).alias("split_inside"),
         F.when(F.count("first_line").over(in_order) == 1, F.col("first_line")).alias("header_line"),
     )
@@ -122,8 +124,9 @@ def _splits(lines: DataFrame) -> DataFrame:
 def _special_lines(lines: DataFrame) -> DataFrame:
     """The lines that are a header or only part of a record. Finding them shuffles flags, but no text."""
     in_order = Window.partitionBy("file", SLICE).orderBy("line")
+    in_doubt = lines.join(_splits(lines), ["file", SLICE]).where("split_inside OR opens_quotes OR line = header_line")
     return (
-        _follow_quotes(lines.join(_splits(lines), ["file", SLICE]), in_order, F.col("split_inside"))
+        _follow_quotes(in_doubt, in_order, F.col("split_inside"))
         .where("starts_inside OR ends_inside OR line = header_line")
         .selectExpr("file", SLICE, "line", "starts_inside", "line <=> header_line AS is_header")
     )

@@ -34,7 +34,14 @@ def fixed_plans(configure):
 
 @pytest.mark.parametrize(
     "job",
-    [conform_vehicles, trim_crashes, normalize_crash_times, evaluate_feed, evaluate_configured_rules, discarded_records],
+    [
+        conform_vehicles,
+        trim_crashes,
+        normalize_crash_times,
+        evaluate_feed,
+        evaluate_configured_rules,
+        discarded_records,
+    ],
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, awkward_archive, job):
     assert not re.search("Exchange|Python|Arrow", explained(job(spark, awkward_archive)))

@@ -137,14 +137,14 @@ def test_record_splitting_agrees_with_pythons_strict_reader(apply, records):
         except csv.Error:
             return None
 
-    split = apply(csv_records.split_record, records)
-    values = apply(csv_records.unquote, {field for fields in split.values() for field in fields or ()})
-    found = {record: fields and [values[field] for field in fields] for record, fields in split.items()}
-    assert found == {record: strictly(record) for record in records}
+    expected = {record: strictly(record) for record in records}
+    assert apply(csv_records.split_record, records) == expected
+    fits = apply(lambda column: csv_records.is_record(column, 2), records)
+    assert fits == {record: fields is not None and len(fields) <= 2 for record, fields in expected.items()}
 
 
 def test_line_breaks_must_be_quoted(apply):
-    cases = {'"a\r\nb",c': ['"a\r\nb"', "c"], "a\nb": None, "a,b\r": None, '"a"\n': None}
+    cases = {'"a\r\nb",c': ["a\r\nb", "c"], "a\nb": None, "a,b\r": None, '"a"\n': None}
     assert apply(csv_records.split_record, cases) == cases
 
 
