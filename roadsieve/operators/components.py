@@ -20,7 +20,7 @@ def link_by_shared_key(members: DataFrame, node: str, keys: list[str]) -> DataFr
     Each node is tied to its key's smallest node only, so a key with n nodes costs n edges rather than n² pairs.
     """
     hubs = members.groupBy(*keys).agg(F.min(node).alias("neighbour"), F.max(node).alias("_last"))
-    shared = measured(hubs.where("neighbour != _last").drop("_last"))
+    shared = materialize(hubs.where("neighbour != _last").drop("_last"))
     edges = skew_join(members, shared, keys).select(F.col(node).alias("node"), "neighbour")
     return edges.where("node != neighbour")
 

@@ -15,6 +15,8 @@ from roadsieve.session import shuffle_partitions
 
 SLICE = "_slice"
 
+_SAMPLED_PER_SLICE = 100
+
 
 def with_range_slices(rows: DataFrame, column: str, balance: DataFrame | None = None) -> DataFrame:
     """Add ``SLICE``, which never falls as the numeric ``column`` rises and cuts the rows into even shares.
@@ -22,9 +24,11 @@ def with_range_slices(rows: DataFrame, column: str, balance: DataFrame | None =
     The cuts are quantiles, of ``balance`` if given, so they adapt to sparse and clustered values. They are fixed
     when this is called, so a task that is run again slices its rows in the same way.
     """
+    values = (rows if balance is None else balance).select(column)
     slices = 4 * shuffle_partitions(rows.sparkSession)
-    fractions = [step / slices for step in range(1, slices)]
-    cuts = (rows if balance is None else balance).approxQuantile(column, fractions, 0.25 / slices) or [0.0]
+    # One task merges all quantile summaries, so they are built from a sample of bounded size.
+    sample = values.sample(min(1.0, _SAMPLED_PER_SLICE * slices / max(values.count(), 1)), seed=0)
+    cuts = sample.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices) or [0.0]
     return Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol=column, outputCol=SLICE).transform(rows)
 
 

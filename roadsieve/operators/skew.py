@@ -15,6 +15,7 @@ DEFAULT_HOT_ROWS = 10_000
 # Only the most frequent keys are split. Each of the others holds under 0.1% of the rows and is joined as it is.
 MAX_HOT_KEYS = 1_000
 
+_SAMPLED_PER_HOT_KEY = 200
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -35,13 +36,25 @@ class HotKeys:
         return among(self.hash_sql, self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
-    """Find the keys that have at least ``hot_rows`` rows. Only partial counts of 8-byte hashes are shuffled."""
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None, weight: str | None = None
+) -> HotKeys:
+    """Find the keys that have about ``hot_rows`` rows or more. A row counts ``weight`` times if that is given.
+
+    The answer decides only how work is spread, never a result, so plain rows are counted in a sample.
+    """
     hot_rows = hot_rows or int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    fraction = 1.0 if weight else min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
     types = dict(rows.dtypes)
     hash_sql = f"xxhash64({', '.join(f'try_cast({identifier(key)} AS {types[key]})' for key in keys)})"
-    counts = rows.groupBy(F.expr(hash_sql).alias("hash")).count().where(F.col("count") >= hot_rows)
-    return HotKeys(hash_sql, tuple(row.hash for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+    hottest = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.expr(hash_sql).alias("hash"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
+        .where(F.col("count") >= hot_rows * fraction)
+        .orderBy(F.desc("count"))
+    )
+    return HotKeys(hash_sql, tuple(row.hash for row in hottest.take(MAX_HOT_KEYS)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -76,6 +89,7 @@ def skew_join(
     *,
     hot_rows: int | None = None,
     spread_by: str | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to ``other``. The result is that of a plain join.
 
@@ -84,13 +98,14 @@ def skew_join(
     it gives up whenever a side is aggregated on the join key.
 
     Rows are spread by the column ``spread_by``, or else by the input partition they come from. Neither depends on
-    row order, so a task that is run again sends every row to the same place.
+    row order, so a task that is run again sends every row to the same place. ``counted_in`` may name a column
+    of ``other`` that holds each key's number of rows, which saves a pass over them.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
-    hot = find_hot_keys(rows, keys, hot_rows)
+    hot = find_hot_keys(other if counted_in else rows, keys, hot_rows, counted_in)
     if not hot:
         return rows.join(other, list(keys), how)
 

@@ -10,18 +10,21 @@ from roadsieve.operators.skew import find_hot_keys
 from roadsieve.session import materialize
 
 
-def version_history(records: DataFrame, key: str, tracked: Sequence[str], order: str, seen_on: str) -> DataFrame:
+def version_history(
+    records: DataFrame, key: str, tracked: Sequence[str], order: str, seen_on: str, source: DataFrame | None = None
+) -> DataFrame:
     """One row per run of consecutive records with equal ``tracked`` values, where null equals null.
 
     ``order`` is numeric and unique within a key, and ``key`` and ``seen_on`` are never null. The result has the
     key, the tracked columns, ``version_no``, ``valid_from`` (``seen_on`` of the version's first record),
     ``valid_to`` (the next version's ``valid_from``) and ``deliveries`` (its number of records).
 
-    The records of a hot key are cut into ranges of ``order``, which are collapsed apart and then joined up.
+    The records of a hot key are cut into ranges of ``order``, which are collapsed apart and then joined up. The
+    ranges are sized on ``source`` if given: a table that has all the records' ``order`` and is cheaper to read.
     """
     rows = records.select(key, order, F.struct(*tracked).alias("state"), F.col(seen_on).alias("valid_from"))
     if hot := find_hot_keys(rows, [key]):
-        sliced = with_range_slices(rows, order, balance=rows.where(hot.test))
+        sliced = with_range_slices(rows, order, balance=source)
         runs = materialize(_collapse(sliced.withColumn(SLICE, F.when(hot.test, F.col(SLICE))), [key, SLICE], order))
         is_whole = F.col(SLICE).isNull()
         versions = runs.where(is_whole).unionByName(_join_up(runs.where(~is_whole), key))

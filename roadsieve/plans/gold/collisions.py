@@ -29,7 +29,7 @@ def vehicle_crash_table(spark: SparkSession, archive_path: str, root: str | None
     # Counting apart and joining back spares the window that would put all vehicles of an id into one task.
     sizes = archive.silver().groupBy("collision_id").agg(F.count("*").alias("collision_vehicles"))
     collisions = sizes.join(archive.crashes(Field("district"), PERSONS_INJURED), "collision_id", "left")
-    table = skew_join(vehicles, measured(collisions), ["collision_id"]).selectExpr(
+    table = skew_join(vehicles, measured(collisions), ["collision_id"], counted_in="collision_vehicles").selectExpr(
         "row_id",
         "unique_id",
         "collision_id",

@@ -33,9 +33,12 @@ def record_anomalies(spark: SparkSession, archive_path: str, top: int = 200) ->
     """
     silver = Archive(spark, archive_path).silver(*labels("vehicle_type", "vehicle_make"), OCCUPANTS)
     records = silver.withColumn("traits", F.struct(*(F.expr(sql).alias(name) for name, sql in _TRAITS.items())))
-    scores = measured(_scores(materialize(records.groupBy("traits").count())))
+    scores = materialize(_scores(materialize(records.groupBy("traits").count())))
+    # Every combination has a record, so none that scores below the first few combinations can make the list.
+    cutoff = scores.orderBy(F.desc("anomaly_score")).limit(top).select(F.min("anomaly_score")).scalar()
+    candidates = measured(scores.where(F.col("anomaly_score") >= cutoff))
     oddest_first = [F.desc("anomaly_score"), F.asc("row_id")]
-    shortlist = skew_join(records, scores, ["traits"]).orderBy(*oddest_first).limit(top)
+    shortlist = skew_join(records, candidates, ["traits"]).orderBy(*oddest_first).limit(top)
     return shortlist.select(
         F.row_number().over(Window.orderBy(*oddest_first)).alias("anomaly_rank"),
         "row_id",

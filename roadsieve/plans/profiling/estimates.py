@@ -1,15 +1,16 @@
-"""Estimates from mergeable sketches. Only sketches of bounded size are shuffled, never the values."""
+"""Estimates from mergeable summaries. Only summaries of bounded size are shuffled, never the values."""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import CRASH_DAY, UNIQUE_ID, VEHICLE_AGE_SQL
 from roadsieve.functions.text import tidy
 from roadsieve.operators import bloom
 from roadsieve.operators.conform import conform, labels, with_computed
+from roadsieve.operators.grouping import quantile, ranked_histogram
 from roadsieve.operators.ordered import SLICE, with_running
 from roadsieve.plans.profiling.columns import tidy_values
 from roadsieve.session import shuffle_partitions
@@ -19,8 +20,15 @@ from roadsieve.sources.lake import Lake
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%, in at most 16 KB.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2_000
+
+
+def _in_merge_groups(rows: DataFrame, key: str) -> GroupedData:
+    """Group by a key and a share of the input partitions, for a first step of merging sketches.
+
+    In a single step, one task would have to merge a sketch from every input partition that holds the key.
+    """
+    share = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_share", share).groupBy(key, "_share")
 
 
 def distinct_estimates(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -29,28 +37,30 @@ def distinct_estimates(spark: SparkSession, archive_path: str) -> DataFrame:
     tidied = {f"_{name}": F.concat(tidy(name), F.lit(".")).cast("binary") for name in VEHICLE_FIELDS}
     values = with_computed(Archive(spark, archive_path).table("bronze_vehicles"), tidied)
     per_column = ", ".join(
-        f"struct('{name}' AS column_name, count(_{name}) AS value_count,"
-        f" hll_sketch_estimate(hll_sketch_agg(_{name}, {_REGISTER_BITS})) AS distinct_estimate)"
+        f"struct('{name}' AS column_name, count(_{name}) AS count, hll_sketch_agg(_{name}, {_REGISTER_BITS}) AS sketch)"
         for name in VEHICLE_FIELDS
     )
-    return values.groupBy("file_id").agg(F.expr(f"inline(array({per_column}))"))
+    return (
+        _in_merge_groups(values, "file_id")
+        .agg(F.expr(f"inline(array({per_column}))"))
+        .groupBy("file_id", "column_name")
+        .agg(F.sum("count").alias("value_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch))"))
+        .toDF("file_id", "column_name", "value_count", "distinct_estimate")
+    )
 
 
 def age_quantiles(spark: SparkSession, archive_path: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Estimated percentiles of the vehicles' age at the crash, per vehicle type. Each is an age that occurs."""
-    fractions = [percent / 100 for percent in percents]
+    """Percentiles of the vehicles' age at the crash, per vehicle type. Each is an age that occurs.
+
+    Ages take a few hundred values at most. Their histogram is smaller than a quantile sketch, and has no error.
+    """
+    silver = Archive(spark, archive_path).silver(*labels("vehicle_type"), CRASH_DAY)
+    per_percent = (F.struct(F.lit(percent), F.sum("frequency"), quantile("age", percent, 100)) for percent in percents)
     return (
-        Archive(spark, archive_path)
-        .silver(*labels("vehicle_type"), CRASH_DAY)
-        .where("crash_day IS NOT NULL")
+        ranked_histogram(silver.withColumn("age", F.expr(VEHICLE_AGE_SQL)), ["vehicle_type"], "age")
         .groupBy("vehicle_type")
-        .agg(
-            F.count("*").alias("vehicles"),
-            F.lit(list(percents)).alias("pct"),
-            F.percentile_approx(F.expr(VEHICLE_AGE_SQL), fractions, _RANK_ACCURACY).alias("age_estimate"),
-        )
-        .select("vehicle_type", "vehicles", F.inline(F.arrays_zip("pct", "age_estimate")))
-        .select("vehicle_type", "pct", "vehicles", "age_estimate")
+        .agg(F.inline(F.array(*per_percent)))
+        .toDF("vehicle_type", "pct", "vehicles", "age_estimate")
     )
 
 
@@ -62,17 +72,14 @@ def frequent_values(
 ) -> DataFrame:
     """The tidy values that make up at least ``min_share`` of a column, such as placeholders, with estimated counts.
 
-    None of them is missed, and no value under half that share is reported. Each column is sketched in several
-    groups, which are merged in a second step, so that no task has to merge a sketch from every input partition.
+    None of them is missed, and no value under half that share is reported.
     """
     reported = ceil(2 / min_share)
     # With this many counters a count is off by less than a tenth of min_share.
     tracked = 16 * reported
-    group = F.spark_partition_id() % shuffle_partitions(spark)
+    values = tidy_values(Archive(spark, archive_path).table("bronze_vehicles"), columns)
     return (
-        tidy_values(Archive(spark, archive_path).table("bronze_vehicles"), columns)
-        .withColumn("group", group)
-        .groupBy("column_name", "group")
+        _in_merge_groups(values, "column_name")
         .agg(F.expr(f"approx_top_k_accumulate(field_value, {tracked}) AS sketch"), F.count("*").alias("count"))
         .groupBy("column_name")
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("count").alias("value_count"))
@@ -97,9 +104,12 @@ def cumulative_keys(spark: SparkSession, archive_path: str, root: str | None = N
     files = archive.table("bronze_files").select("file_id", "modified_at")
 
     new_rows = archive.rows_of(files.join(sketches.read(), "file_id", "left_anti"))
-    by_file = conform(new_rows, [UNIQUE_ID], keep=["file_id"]).groupBy("file_id")
-    sketch = F.hll_sketch_agg("unique_id", _REGISTER_BITS)
-    sketches.append(by_file.agg(F.count("*").alias("rows_read"), sketch.alias("sketch")))
+    sketches.append(
+        _in_merge_groups(conform(new_rows, [UNIQUE_ID], keep=["file_id"]), "file_id")
+        .agg(F.count("*").alias("count"), F.hll_sketch_agg("unique_id", _REGISTER_BITS).alias("sketch"))
+        .groupBy("file_id")
+        .agg(F.sum("count").alias("rows_read"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
     by_month = sketches.read().join(files, "file_id").withColumn(SLICE, F.expr("trunc(date(modified_at), 'month')"))
     running = with_running(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roadsieve.datasets import INVALID_YEAR, MISSING_ID
 from roadsieve.operators.metrics import TOTALS
-from roadsieve.session import shuffle_partitions
 from roadsieve.sources.archive import Archive
 from roadsieve.sources.lake import Lake
 from roadsieve.sources.metrics_csv import write_reports
@@ -24,7 +23,7 @@ def write_past_reports(spark: SparkSession, archive_path: str, root: str | None
     archive, lake = Archive(spark, archive_path), Lake.at(spark, root)
     summary = archive.table("run_totals").withColumnRenamed("metric_value", "value")
     by_reason = archive.table("run_reasons").withColumnRenamed("reason_count", "count")
-    write_reports(lake.table("metrics/silver"), summary, by_reason, tasks=shuffle_partitions(spark))
+    write_reports(lake.table("metrics/silver"), summary, by_reason, tasks=spark.sparkContext.defaultParallelism)
     return lake.read_metrics()
 
 

@@ -54,8 +54,9 @@ def vehicle_versions(spark: SparkSession, archive_path: str, root: str | None =
     """
     archive = Archive(spark, archive_path)
     files = archive.snapshots(FULL, INCREMENTAL).selectExpr("file_id", "date(modified_at) AS delivered_on")
-    records = skew_join(archive.records().where(~on_route(DISCARD)), files, ["file_id"])
-    versions = version_history(records, "unique_id", VEHICLE_ATTRIBUTES, "row_id", "delivered_on")
+    raw = archive.table("bronze_vehicles")
+    records = skew_join(archive.records(rows=raw).where(~on_route(DISCARD)), files, ["file_id"])
+    versions = version_history(records, "unique_id", VEHICLE_ATTRIBUTES, "row_id", "delivered_on", source=raw)
     return parquet.store(versions, Lake.at(spark, root).table("silver", "vehicle_versions"))
 
 

@@ -20,9 +20,11 @@ def preview(lake: Lake, rows: int = 10) -> DataFrame:
 
 
 def preview_silver(spark: SparkSession, archive_path: str, root: str | None = None, rows: int = 10) -> DataFrame:
-    """Rebuild the Silver table from the archive and preview it."""
+    """Preview the lake's Silver table. If there is none yet, it is first stored from the archive."""
     archive, lake = Archive(spark, archive_path), Lake.at(spark, root)
-    lake.write_silver(archive.silver().select(*VEHICLES.columns, F.lit(archive.as_of.isoformat()).alias("run_date")))
+    if not parquet.is_written(spark, lake.table("silver")):
+        run_date = F.lit(archive.as_of.isoformat()).alias("run_date")
+        lake.write_silver(archive.silver().select(*VEHICLES.columns, run_date))
     return preview(lake, rows)
 
 

@@ -12,6 +12,9 @@ from roadsieve.functions.text import null_if_marker
 from roadsieve.sources import csv_lines
 from roadsieve.sources.filesystem import Entry, escape_glob, list_entries
 
+# A part of up to this size is a fair share for one task.
+MAX_UNSPLIT_BYTES = 256 * 1024**2
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder of parts; none if it is empty."""
@@ -32,7 +35,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     if not header:
         return spark.range(0).select()
     has_plain_names = all(header) and len({name.lower() for name in header}) == len(header)
-    if has_plain_names and _is_folder_of_small_parts(spark, path, parts):
+    if has_plain_names and _is_folder_of_small_parts(path, parts):
         table = _read_natively(spark, path, header, multiline=True)
     elif has_plain_names and csv_lines.has_one_record_per_line(spark, path, len(header)):
         table = _read_natively(spark, path, header, multiline=False)
@@ -47,9 +50,8 @@ def _header(spark: SparkSession, parts: Sequence[Entry]) -> list[str]:
     return next(csv.reader([line.value])) if line else []
 
 
-def _is_folder_of_small_parts(spark: SparkSession, path: str, parts: Sequence[Entry]) -> bool:
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return all(part.size <= split_bytes and not path.endswith(part.name) for part in parts)
+def _is_folder_of_small_parts(path: str, parts: Sequence[Entry]) -> bool:
+    return all(part.size <= MAX_UNSPLIT_BYTES and not path.endswith(part.name) for part in parts)
 
 
 def _read_natively(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from roadsieve.sources import csv_text
 from roadsieve.sources.csv_inferred import read_csv_inferred
 from roadsieve.sources.csv_text import read_csv_text, read_header
 from roadsieve.sources.snapshots import list_snapshots, newest_snapshot
@@ -86,8 +87,8 @@ def test_an_unclosed_quote_does_not_swallow_the_rest_of_a_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [8, 10_000])
-def test_parts_must_have_the_same_header(spark, tmp_path, configure, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+def test_parts_must_have_the_same_header(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_text, "MAX_UNSPLIT_BYTES", split_bytes)
     put(tmp_path / "0.csv", 'A,B\n1,"x\ny"\n')
     put(tmp_path / "1.csv", "A,B\n3,4\n")
     assert_rows(read_csv_text(spark, str(tmp_path)), [("1", "x\ny"), ("3", "4")])

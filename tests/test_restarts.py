@@ -1,14 +1,20 @@
 """Jobs that keep tables, when they are run again, given more data, or stopped between any two commits."""
 
 import itertools
+from collections import defaultdict
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
-from roadsieve.datasets import CRASH_DAY, VEHICLES
+from roadsieve.datasets import CRASH_DAY, CRASHES, VEHICLES
+from roadsieve.operators.conform import conform
+from roadsieve.operators.quality import annotate
+from roadsieve.operators.rules import ROUTES
 from roadsieve.plans.gold.refresh import refresh_type_counts
 from roadsieve.plans.profiling.estimates import cumulative_keys, screen_known_keys
 from roadsieve.plans.silver.gate import publish_gate
@@ -26,8 +32,6 @@ from roadsieve.streaming.routing import DailyQuality, SilverStream
 from tests.archives import arrow_table, awkward_tables, file, vehicle, write_archive
 from tests.comparing import ask, assert_matches_sql, assert_rows, rows_of
 
-FIVE = ", ".join(VEHICLES.columns)
-
 
 @pytest.fixture
 def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], None]:
@@ -132,30 +136,57 @@ def test_stored_summaries_stand_in_for_records_that_are_gone(spark, tmp_path):
     assert_rows(screen_known_keys(spark, late, root), [(20, 2, 8, True), (21, 2, 9, False)])
 
 
+def five_columns(record: Row) -> tuple:
+    return tuple(record[name] for name in VEHICLES.columns)
+
+
+def stored_layers(archive: Archive) -> list[tuple]:
+    layers, today = {"clean": "silver", "quarantine": "quarantine"}, date.today().isoformat()
+    return [
+        (record.row_id, record.file_id, layers[record.route], *five_columns(record), record.dq_reasons or None, today)
+        for record in archive.records().collect()
+        if record.route in layers
+    ]
+
+
+def daily_totals(archive: Archive) -> list[tuple]:
+    days = defaultdict(list)
+    for row in annotate(archive.table("typed_vehicles"), archive.rules).collect():
+        days[row.reported_at and row.reported_at.date()].append(row.route)
+    return [(day, len(routes), *map(routes.count, ROUTES)) for day, routes in days.items()]
+
+
+def distinct_clean_records(archive: Archive) -> list[tuple]:
+    return list(set(map(five_columns, archive.clean_records().collect())))
+
+
+def latest_records(archive: Archive) -> list[tuple]:
+    keys = defaultdict(list)
+    for record in sorted(archive.records().where("unique_id IS NOT NULL").collect()):
+        keys[record.unique_id].append(record)
+    return [
+        (*five_columns(own[-1]), own[-1].row_id, own[-1].route, len(own), sum(each.route != "clean" for each in own))
+        for own in keys.values()
+    ]
+
+
+def matching_pairs(archive: Archive) -> list[tuple]:
+    vehicles = archive.clean_records(CRASH_DAY).where("crash_day IS NOT NULL AND collision_id != ''").collect()
+    crashes = conform(archive.table("bronze_crashes"), CRASHES.fields, ["row_id"]).dropna(subset="crash_date").collect()
+    return [
+        (record.row_id, crash.row_id, record.unique_id, record.collision_id, record.crash_day, crash.persons_injured)
+        for record, crash in itertools.product(vehicles, crashes)
+        if record.collision_id == crash.collision_id and abs((record.crash_day - crash.crash_date).days) <= 1
+    ]
+
+
+# Each streaming job's input tables, and its result worked out from all records at once.
 STREAMS = {
-    SilverStream: (
-        ["bronze_vehicles"],
-        f"""SELECT row_id, file_id, if(bad_year, 'quarantine', 'silver'), {FIVE}, nullif(dq_reasons, ''), today()::TEXT
-            FROM records WHERE NOT no_id""",
-    ),
-    DailyQuality: (
-        ["typed_vehicles"],
-        """SELECT reported_at::DATE, count(*), countif(route = 'clean'), countif(route = 'quarantine'),
-            countif(route = 'discard') FROM feed GROUP BY ALL""",
-    ),
-    FirstDeliveries: (["bronze_vehicles"], f"SELECT DISTINCT {FIVE} FROM records WHERE route = 'clean'"),
-    LatestRecords: (
-        ["bronze_vehicles"],
-        f"""SELECT {FIVE}, row_id, route, count(*) OVER own, countif(route <> 'clean') OVER own
-            FROM records WHERE unique_id NOTNULL
-            WINDOW own AS (PARTITION BY unique_id) QUALIFY row_id = max(row_id) OVER own""",
-    ),
-    CrashMatches: (
-        ["bronze_vehicles", "bronze_crashes"],
-        """SELECT row_id, crash_row_id, unique_id, collision_id, v.crash_day, persons_injured
-            FROM records v JOIN crash_records c USING (collision_id)
-            WHERE route = 'clean' AND collision_id <> '' AND abs(v.crash_day - c.crash_day) <= 1""",
-    ),
+    SilverStream: (["bronze_vehicles"], stored_layers),
+    DailyQuality: (["typed_vehicles"], daily_totals),
+    FirstDeliveries: (["bronze_vehicles"], distinct_clean_records),
+    LatestRecords: (["bronze_vehicles"], latest_records),
+    CrashMatches: (["bronze_vehicles", "bronze_crashes"], matching_pairs),
 }
 
 
@@ -176,7 +207,7 @@ def test_streams_are_right_after_every_delivery_despite_stops(spark, tmp_path, a
             pq.write_table(arrow_table(SCHEMAS[name], rows), tmp_path / name / f"{delivery}.parquet")
         despite_stops(lambda: job().catch_up(*(read_arrivals(spark, str(tmp_path / name), name) for name in names)))
         so_far = write_archive(tmp_path / f"so-far-{delivery}", **arrived)
-        assert_rows(job().read(), ask(so_far, expected))
+        assert_rows(job().read(), expected(Archive(spark, so_far)))
 
 
 def test_the_silver_stream_counts_discards_over_all_batches(spark, tmp_path):
