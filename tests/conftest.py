@@ -17,6 +17,10 @@ def spark() -> SparkSession:
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Small tables spend their time in planning and compiling. These three settings about halve that.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with clock changes shows up any result that wrongly depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
