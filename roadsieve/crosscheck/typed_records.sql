@@ -12,7 +12,8 @@ newest_full AS (
 records AS (
     SELECT *,
         year(crash_day)::INT AS crash_year,
-        concat_ws(';', if(bad_year, 'invalid_vehicle_year_range', NULL), if(no_id, 'discard_missing_id', NULL)) AS dq_reasons,
+        concat_ws(';', if(bad_year, 'invalid_vehicle_year_range', NULL), if(no_id, 'discard_missing_id', NULL))
+            AS dq_reasons,
         CASE WHEN no_id THEN 'discard' WHEN bad_year THEN 'quarantine' ELSE 'clean' END AS route
     FROM (
         SELECT *,
@@ -50,7 +51,8 @@ merged_by_key AS (
         FROM newest_full
         UNION
         SELECT file_id FROM snapshots
-        WHERE folder = 'incremental' AND modified_at > (SELECT modified_at FROM snapshots JOIN newest_full USING (file_id))
+        WHERE folder = 'incremental'
+            AND modified_at > (SELECT modified_at FROM snapshots JOIN newest_full USING (file_id))
     )
     QUALIFY row_id = max(row_id) OVER (PARTITION BY unique_id)
 ),
@@ -75,7 +77,8 @@ raw_values AS (
 ),
 feed AS (
     SELECT * EXCLUDE (bad_year, no_id),
-        concat_ws(';', if(bad_year, 'invalid_vehicle_year_range', NULL), if(no_id, 'discard_missing_id', NULL)) AS dq_reasons,
+        concat_ws(';', if(bad_year, 'invalid_vehicle_year_range', NULL), if(no_id, 'discard_missing_id', NULL))
+            AS dq_reasons,
         CASE WHEN no_id THEN 'discard' WHEN bad_year THEN 'quarantine' ELSE 'clean' END AS route
     FROM (
         SELECT * REPLACE ('2026-02-27' AS run_date),

@@ -11,7 +11,9 @@ leading_factors AS (
     FROM (SELECT *, unnest(factors) AS factor FROM drivers)
     WHERE factor <> 'UNKNOWN'
     GROUP BY crash_year, driver_sex, driver_license_status, factor
-    QUALIFY row_number() OVER (PARTITION BY crash_year, driver_sex, driver_license_status ORDER BY citing DESC, factor) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY crash_year, driver_sex, driver_license_status ORDER BY citing DESC, factor
+    ) = 1
 )
 SELECT crash_year, driver_sex, driver_license_status, vehicles,
     vehicles / sum(vehicles) OVER (PARTITION BY crash_year) AS year_share,

@@ -18,7 +18,8 @@ typed AS (
     WHERE rejection IS NULL
 )
 SELECT * EXCLUDE (bad_year, no_id),
-    concat_ws(';', if(bad_year, 'invalid_vehicle_year_range', NULL), if(no_id, 'discard_missing_id', NULL)) AS dq_reasons,
+    concat_ws(';', if(bad_year, 'invalid_vehicle_year_range', NULL), if(no_id, 'discard_missing_id', NULL))
+        AS dq_reasons,
     CASE WHEN no_id THEN 'discard' WHEN bad_year THEN 'quarantine' ELSE 'clean' END AS route
 FROM (
     SELECT *,

@@ -16,5 +16,7 @@ versions AS (
     FROM (SELECT *, (sum(starts::INT) OVER (PARTITION BY unique_id ORDER BY row_id))::INT AS version_no FROM marked)
     GROUP BY ALL
 )
-SELECT * EXCLUDE (deliveries), lead(valid_from) OVER (PARTITION BY unique_id ORDER BY version_no) AS valid_to, deliveries
+SELECT * EXCLUDE (deliveries),
+    lead(valid_from) OVER (PARTITION BY unique_id ORDER BY version_no) AS valid_to,
+    deliveries
 FROM versions

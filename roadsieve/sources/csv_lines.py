@@ -38,7 +38,7 @@ def read_fields(spark: SparkSession, path: str, header: Sequence[str]) -> DataFr
 
     headers = _split(with_text.where("is_header"))
     if odd := headers.where(f"fields IS DISTINCT FROM array({', '.join(map(literal, header))})").first():
-        raise ValueError(f"{odd.file} has another header than the first part")
+        raise ValueError(f"{odd.file} does not have the header {','.join(header)}")
 
     whole = lines.join(special, "line", "left_anti").select("file", "text")
     return (

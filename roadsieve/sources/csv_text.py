@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from roadsieve.functions.csv_records import is_blank
 from roadsieve.functions.text import null_if_marker
 from roadsieve.sources import csv_lines
-from roadsieve.sources.filesystem import Entry, escape_glob, list_entries
+from roadsieve.sources.filesystem import escape_glob, is_folder
 
 # A part of up to this size is a fair share for one task.
 MAX_UNSPLIT_BYTES = 256 * 1024**2
@@ -18,7 +18,7 @@ MAX_UNSPLIT_BYTES = 256 * 1024**2
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder of parts; none if it is empty."""
-    return _header(spark, list_entries(spark, path))
+    return _header(spark.read.text(escape_glob(path)))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -29,13 +29,15 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's reader can either split a file or honour quoted line breaks. It is used for a folder of small parts,
     which need no splitting, and for files whose lines are all whole records. Anything else goes to ``csv_lines``.
+    Parts are taken to be written by a program: in them, a quote still open at the very end goes unnoticed, and a
+    line of spaces is a record.
     """
-    parts = list_entries(spark, path)
-    header = _header(spark, parts)
+    lines = spark.read.text(escape_glob(path))
+    header = _header(lines)
     if not header:
         return spark.range(0).select()
     has_plain_names = all(header) and len({name.lower() for name in header}) == len(header)
-    if has_plain_names and _is_folder_of_small_parts(path, parts):
+    if has_plain_names and is_folder(spark, path) and _has_only_small_parts(lines):
         table = _read_natively(spark, path, header, multiline=True)
     elif has_plain_names and csv_lines.has_one_record_per_line(spark, path, len(header)):
         table = _read_natively(spark, path, header, multiline=False)
@@ -44,14 +46,14 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return table.select(*map(null_if_marker, table.columns)).toDF(*_numbered_repeats(header))
 
 
-def _header(spark: SparkSession, parts: Sequence[Entry]) -> list[str]:
-    first_part = min((part.path for part in parts if part.size), default=None)
-    line = first_part and spark.read.text(escape_glob(first_part)).where(~is_blank("value")).first()
+def _header(lines: DataFrame) -> list[str]:
+    line = lines.where("_metadata.file_block_start = 0").where(~is_blank("value")).first()
     return next(csv.reader([line.value])) if line else []
 
 
-def _is_folder_of_small_parts(path: str, parts: Sequence[Entry]) -> bool:
-    return all(part.size <= MAX_UNSPLIT_BYTES and not path.endswith(part.name) for part in parts)
+def _has_only_small_parts(lines: DataFrame) -> bool:
+    """Spark answers this from its file listing, without opening the small parts."""
+    return lines.where(f"_metadata.file_size > {MAX_UNSPLIT_BYTES}").isEmpty()
 
 
 def _read_natively(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:

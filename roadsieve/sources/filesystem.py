@@ -16,7 +16,6 @@ class Entry:
 
     path: str
     modified_at: datetime
-    size: int
 
     @property
     def name(self) -> str:
@@ -25,7 +24,7 @@ class Entry:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,8 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's direct children, or a file itself; nothing if the path does not exist.
+    """A folder's direct children; nothing if the path does not exist.
 
     Names that start with ``_`` or ``.`` are left out, as Spark takes them for bookkeeping and will not read them.
     """
@@ -51,7 +55,7 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
 
 def _entry(status: JavaObject) -> Entry:
     modified_at = _EPOCH + timedelta(milliseconds=status.getModificationTime())
-    return Entry(status.getPath().toString(), modified_at, status.getLen())
+    return Entry(status.getPath().toString(), modified_at)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

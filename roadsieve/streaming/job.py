@@ -23,7 +23,8 @@ _STATE_DEFAULTS = {
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in or below a folder, with the declared schema of an archive table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # By default Spark silently ignores a file that was last modified a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(escape_glob(folder))
@@ -34,6 +35,8 @@ class StreamJob(ABC):
 
     Every table commits a batch under the batch's number. After a stop Spark repeats the unfinished batch with the
     same number and records, so whatever was committed is skipped and nothing is lost or written twice.
+
+    ``current_year`` defaults to the calendar's when the job is created, and stays the same while it runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):

@@ -1,6 +1,7 @@
 """Jobs that keep tables, when they are run again, given more data, or stopped between any two commits."""
 
 import itertools
+import os
 from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
@@ -210,12 +211,15 @@ def test_streams_are_right_after_every_delivery_despite_stops(spark, tmp_path, a
         assert_rows(job().read(), expected(Archive(spark, so_far)))
 
 
-def test_the_silver_stream_counts_discards_over_all_batches(spark, tmp_path):
+def test_the_silver_stream_counts_discards_and_takes_files_years_late(spark, tmp_path):
     records = [vehicle(1, 1, 1), vehicle(2, 1, None, vehicle_year=1), vehicle(3, 1, 3, vehicle_year=1)]
-    (tmp_path / "inbox").mkdir()
-    for record in records:
-        pq.write_table(arrow_table(SCHEMAS["bronze_vehicles"], [record]), tmp_path / "inbox" / f"{record['row_id']}")
-    job = SilverStream(spark, str(tmp_path / "job"))
-    job.catch_up(read_arrivals(spark, str(tmp_path / "inbox"), "bronze_vehicles", files_per_batch=1))
+    inbox, job = tmp_path / "inbox", SilverStream(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    for delivery, modified in ((records[:2], 1_700_000_000), (records[2:], 1_600_000_000)):
+        for record in delivery:
+            path = inbox / f"{record['row_id']}.parquet"
+            pq.write_table(arrow_table(SCHEMAS["bronze_vehicles"], [record]), path)
+            os.utime(path, (modified, modified))
+        job.catch_up(read_arrivals(spark, str(inbox), "bronze_vehicles", files_per_batch=1))
     assert job.outcomes.numbers() == [0, 1, 2]
     assert [row.value for row in job.metrics().report.collect()] == [3, 1, 1, 1, 2, 1]
