@@ -16,6 +16,13 @@ from roadsieve import plans
 from roadsieve.operators.conform import MissingColumnsError
 from roadsieve.plans.silver.run import RunResult, backfill_silver, run_silver
 from roadsieve.session import build_session
+from roadsieve.sources import filesystem
+from roadsieve.streaming.job import read_arrivals
+from roadsieve.streaming.matching import CrashMatches
+from roadsieve.streaming.redeliveries import FirstDeliveries, LatestRecords
+from roadsieve.streaming.routing import DailyQuality, SilverStream
+
+_STREAMS = {job.__name__: job for job in (SilverStream, DailyQuality, FirstDeliveries, LatestRecords, CrashMatches)}
 
 
 def archive_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,6 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="a new folder for the result as Parquet; default: print its first rows")
     job.add_argument("--set", dest="settings", action="append", default=[], type=_setting, metavar="PARAMETER=VALUE")
     job.set_defaults(command=_run_job)
+
+    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--path", required=True, help="the folder for the job's checkpoint and tables")
+    stream.add_argument("--inbox", dest="inboxes", action="append", required=True, help="a folder of arriving Parquet")
+    stream.add_argument("--every", help="keep running, with a batch at this interval; default: stop when caught up")
+    stream.set_defaults(command=_stream)
     return parser
 
 
@@ -108,8 +122,19 @@ def _run_job(name: str, archive: str, output: str | None, settings: list[tuple[s
         raise ValueError(f"unknown job {name}; 'roadsieve jobs' lists them")
     if unknown := dict(settings).keys() - list(inspect.signature(job).parameters)[2:]:
         raise ValueError(f"{name} has no parameter {', '.join(sorted(unknown))}")
-    result = job(build_session(), archive, **dict(settings))
+    spark = build_session()
+    if not filesystem.exists(spark, archive):
+        raise FileNotFoundError(f"there is no archive at {archive}")
+    result = job(spark, archive, **dict(settings))
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
+
+
+def _stream(name: str, path: str, inboxes: list[str], every: str | None) -> None:
+    job = _STREAMS[name](build_session(), path)
+    if len(inboxes) != len(job.inputs):
+        raise ValueError(f"{name} needs one --inbox for each of: {', '.join(job.inputs)}")
+    arrivals = (read_arrivals(job.spark, inbox, table) for inbox, table in zip(inboxes, job.inputs))
+    job.start(*arrivals, every=every).awaitTermination()

@@ -14,7 +14,7 @@ from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.quality import annotate, on_route
 from roadsieve.operators.rules import CLEAN, Rule
 from roadsieve.operators.skew import measured, skew_join
-from roadsieve.sources.filesystem import escape_glob
+from roadsieve.sources.filesystem import literal_reader
 from roadsieve.sources.snapshots import SNAPSHOT_SUFFIX
 
 # The day as of which the archive is judged. It is fixed rather than today, so that a report can be reproduced.
@@ -105,7 +105,7 @@ class Archive:
         return vehicle_rules(self.as_of.year)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{self.path}/{name}.parquet"))
+        return literal_reader(self.spark).schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def snapshots(self, *folders: str) -> DataFrame:
         """The catalog entries that a run would consider, in the given landing folders or in all."""

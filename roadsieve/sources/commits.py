@@ -50,8 +50,8 @@ class CommitLog:
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given commits, with the number in the column ``commit``."""
-        folders = [filesystem.escape_glob(f"{self.path}/commit={number}") for number in numbers]
-        reader = self.spark.read.schema(f"{self.schema}, commit bigint")
+        folders = [f"{self.path}/commit={number}" for number in numbers]
+        reader = filesystem.literal_reader(self.spark).schema(f"{self.schema}, commit bigint")
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
 

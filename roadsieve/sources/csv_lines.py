@@ -16,7 +16,7 @@ from roadsieve.functions.quoting import literal
 from roadsieve.operators.conform import with_computed
 from roadsieve.operators.ordered import SLICE, with_running
 from roadsieve.session import materialize
-from roadsieve.sources.filesystem import escape_glob
+from roadsieve.sources.filesystem import literal_reader
 
 _WITHOUT_CARRIAGE_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
 
@@ -56,7 +56,7 @@ def _split(records: DataFrame) -> DataFrame:
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     # An explicit separator keeps carriage returns, which may be part of a quoted value.
-    return spark.read.text(escape_glob(path), lineSep="\n")
+    return literal_reader(spark).text(path, lineSep="\n")
 
 
 def _or_fail(condition: Column, message: str, *details: str) -> Column:

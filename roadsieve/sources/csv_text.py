@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from roadsieve.functions.csv_records import is_blank
 from roadsieve.functions.text import null_if_marker
 from roadsieve.sources import csv_lines
-from roadsieve.sources.filesystem import escape_glob, is_folder
+from roadsieve.sources.filesystem import is_folder, literal_reader
 
 # A part of up to this size is a fair share for one task.
 MAX_UNSPLIT_BYTES = 256 * 1024**2
@@ -18,7 +18,7 @@ MAX_UNSPLIT_BYTES = 256 * 1024**2
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder of parts; none if it is empty."""
-    return _header(spark.read.text(escape_glob(path)))
+    return _header(literal_reader(spark).text(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +32,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     Parts are taken to be written by a program: in them, a quote still open at the very end goes unnoticed, and a
     line of spaces is a record.
     """
-    lines = spark.read.text(escape_glob(path))
+    lines = literal_reader(spark).text(path)
     header = _header(lines)
     if not header:
         return spark.range(0).select()
@@ -57,8 +57,8 @@ def _has_only_small_parts(lines: DataFrame) -> bool:
 
 
 def _read_natively(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
-    return spark.read.csv(
-        escape_glob(path),
+    return literal_reader(spark).csv(
+        path,
         schema=StructType([StructField(name, StringType()) for name in header]),
         header=True,
         enforceSchema=False,

@@ -4,8 +4,8 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrameReader, SparkSession
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -22,14 +22,23 @@ class Entry:
         return self.path.rpartition("/")[2]
 
 
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes paths as they are. By default ``trial [a].csv`` would be a pattern."""
+    return spark.read.option("__globPaths__", "false")
+
+
 def escape_glob(path: str) -> str:
-    """Protect a literal path from Spark's readers, which take ``trial [a].csv`` for a pattern."""
+    """A pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
@@ -70,6 +79,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def name_files(spark: SparkSession, pattern: str, name: str) -> None:
+    """Give the files that match a pattern a fixed name, each in its own folder. An existing file is never replaced."""
+    system, location = resolve(spark, pattern)
+    for status in system.globStatus(location) or ():
+        source = status.getPath()
+        target = _path_class(spark)(source.getParent(), name)
+        if not system.exists(target):
+            system.rename(source, target)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. An existing path is refused, never adopted."""
     system, location = resolve(spark, path)

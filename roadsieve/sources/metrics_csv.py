@@ -1,10 +1,10 @@
-"""Metrics reports on disk: one small CSV file per run, in a ``run_date=...`` folder."""
+"""Metrics reports on disk: one small file per run, ``run_date=DATE/metrics.csv``."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.operators.metrics import REPORT_TYPES, report_order, stack_report
-from roadsieve.sources.filesystem import escape_glob, exists
+from roadsieve.sources.filesystem import escape_glob, exists, literal_reader, name_files
 
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_TYPES.items())
 
@@ -27,9 +27,11 @@ def write_reports(path: str, summary: DataFrame, by_reason: DataFrame | None = N
     lines.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic").csv(
         path, "overwrite", escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    name_files(summary.sparkSession, f"{escape_glob(path)}/run_date=*/part-*.csv", "metrics.csv")
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The reports of all runs as one table; empty if no run has written any."""
-    folders = [escape_glob(path)] if exists(spark, path) else []
-    return spark.read.csv(folders, _SCHEMA, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+    folders = [path] if exists(spark, path) else []
+    reader = literal_reader(spark).schema(_SCHEMA)
+    return reader.csv(folders, header=True, escape='"', multiLine=True, recursiveFileLookup=True)

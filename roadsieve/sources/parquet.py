@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadsieve.sources.filesystem import escape_glob, list_entries
+from roadsieve.sources.filesystem import list_entries, literal_reader
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.read.schema(schema).parquet(escape_glob(path)).to(schema.toNullable())
+    return literal_reader(spark).schema(schema).parquet(path).to(schema.toNullable())
 
 
 def is_written(spark: SparkSession, path: str) -> bool:

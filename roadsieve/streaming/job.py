@@ -39,6 +39,9 @@ class StreamJob(ABC):
     ``current_year`` defaults to the calendar's when the job is created, and stays the same while it runs.
     """
 
+    # The archive tables whose schemas the job's input streams have, in the order that ``plan`` takes them.
+    inputs: tuple[str, ...] = ("bronze_vehicles",)
+
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         self.spark = spark
         self.path = path

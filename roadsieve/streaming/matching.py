@@ -37,6 +37,8 @@ class CrashMatches(StreamJob):
     stream-stream join would hold the same rows in executor state, where a hot collision id cannot be split.
     """
 
+    inputs = ("bronze_vehicles", "bronze_crashes")
+
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
         self.vehicles = self._commit_log("vehicles", _schema(_VEHICLE))

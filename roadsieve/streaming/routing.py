@@ -51,6 +51,8 @@ class SilverStream(StreamJob):
 class DailyQuality(AggregatingJob):
     """Route totals of the typed feed per day of entry. A late row corrects its day, however old that is."""
 
+    inputs = ("typed_vehicles",)
+
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
         schema = "report_day date, rows_read bigint, " + ", ".join(f"{route}_rows bigint" for route in ROUTES)

@@ -181,19 +181,19 @@ def matching_pairs(archive: Archive) -> list[tuple]:
     ]
 
 
-# Each streaming job's input tables, and its result worked out from all records at once.
+# Each streaming job's result, worked out from all records at once.
 STREAMS = {
-    SilverStream: (["bronze_vehicles"], stored_layers),
-    DailyQuality: (["typed_vehicles"], daily_totals),
-    FirstDeliveries: (["bronze_vehicles"], distinct_clean_records),
-    LatestRecords: (["bronze_vehicles"], latest_records),
-    CrashMatches: (["bronze_vehicles", "bronze_crashes"], matching_pairs),
+    SilverStream: stored_layers,
+    DailyQuality: daily_totals,
+    FirstDeliveries: distinct_clean_records,
+    LatestRecords: latest_records,
+    CrashMatches: matching_pairs,
 }
 
 
 @pytest.mark.parametrize("job_class", STREAMS)
 def test_streams_are_right_after_every_delivery_despite_stops(spark, tmp_path, as_if_large, despite_stops, job_class):
-    names, expected = STREAMS[job_class]
+    names, expected = job_class.inputs, STREAMS[job_class]
     tables = awkward_tables(seed=2)
     arrived = {name: [] for name in names}
 

@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,8 +15,10 @@ from roadsieve.datasets import CRASHES
 from roadsieve.plans.landing.explore import distinct_values
 from roadsieve.plans.silver.partitions import preview
 from roadsieve.plans.silver.run import backfill_silver, run_silver
+from roadsieve.sources.archive import SCHEMAS
 from roadsieve.sources.lake import Lake
-from tests.archives import HEADER
+from roadsieve.streaming.redeliveries import FirstDeliveries
+from tests.archives import HEADER, arrow_table, vehicle
 from tests.comparing import assert_rows, rows_of
 
 FIRST, SECOND = "2026-02-26", "2026-02-27"
@@ -165,6 +169,14 @@ def test_exploring_bronze_and_silver(lake, run):
     assert [row.unique_id for row in preview(lake, 1).collect()] == [1]
 
 
+def test_other_tools_can_read_the_outputs(run, tmp_path):
+    run()
+    stored = duckdb.sql(f"SELECT unique_id, run_date::TEXT FROM '{tmp_path}/silver/vehicles/v1/*/*.parquet' ORDER BY 1")
+    assert stored.fetchall() == [(1, FIRST), (2, FIRST)]
+    report = tmp_path / f"metrics/silver/vehicles/v1/run_date={FIRST}/metrics.csv"
+    assert report.read_text().splitlines()[:2] == ["run_date,metric,value,reason,count", f"{FIRST},total_rows_read,4,,"]
+
+
 def test_the_command_line_runs_and_reports(lake, capsys):
     assert cli.main(["run", "--root", lake.root, "--variant", "trial", "--run-date", SECOND]) == 0
     printed = capsys.readouterr().out
@@ -179,6 +191,8 @@ def test_the_command_line_runs_and_reports(lake, capsys):
         ("run --root nowhere", "no CSV snapshot"),
         ("job gold.nothing --archive nowhere", "unknown job"),
         ("job gold.yearly_metrics --archive nowhere --set colour=red", "no parameter colour"),
+        ("job gold.yearly_metrics --archive nowhere", "no archive"),
+        ("stream CrashMatches --path nowhere --inbox nowhere", "bronze_vehicles, bronze_crashes"),
     ],
 )
 def test_the_command_line_explains_bad_input(spark, capsys, arguments, message):
@@ -193,3 +207,11 @@ def test_the_command_line_lists_and_runs_archive_jobs(spark, awkward_archive, tm
     job = ["job", "profiling.top_values", "--archive", awkward_archive, "--set", "per_column=1", "--output", output]
     assert cli.main(job) == 0
     assert spark.read.parquet(output).count() == 17
+
+
+def test_the_command_line_lets_a_stream_catch_up(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    pq.write_table(arrow_table(SCHEMAS["bronze_vehicles"], [vehicle(1, 1, 7), vehicle(2, 1, "007")]), inbox / "a")
+    assert cli.main(["stream", "FirstDeliveries", "--path", path, "--inbox", str(inbox)]) == 0
+    assert_rows(FirstDeliveries(spark, path).read(), [(7, "500", "Van", None, 2010)])

@@ -20,7 +20,7 @@ MONDAY, TUESDAY = "2026-02-23", "2026-02-24"
 
 def report_text(root: Path, run_date: str) -> str:
     (only_file,) = (root / f"run_date={run_date}").glob("[!.]*")
-    assert only_file.suffix == ".csv"
+    assert only_file.name == "metrics.csv"
     return only_file.read_text()
 
 
