@@ -20,6 +20,8 @@ _MIN_DEPENDENCY_CONFIDENCE = 0.85
 # A value or format is listed in a rule from this share, so a rule lists at most 500 values or 100 formats.
 _MIN_VALUE_SHARE = 0.002
 _MIN_FORMAT_SHARE = 0.01
+# A longer value or format is free text, which makes no rule however often it recurs.
+_MAX_LISTED_LENGTH = 200
 # Only columns whose values recur this often on average are searched for dependencies; ids determine everything.
 _MIN_ROWS_PER_VALUE = 20
 # A column counts as dependent only if no single value makes up more than this share of it.
@@ -151,7 +153,8 @@ def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
 
 def _listed(counts: DataFrame, item: str, min_share: float, name: str) -> DataFrame:
     """Per column, the sorted list of the items that recur in training and reach a share of its values."""
-    common = counts.where(f"train > 1 AND train >= {min_share} * train_filled")
+    short = counts.where(F.length(item) <= _MAX_LISTED_LENGTH)
+    common = short.where(f"train > 1 AND train >= {min_share} * train_filled")
     return common.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias(name))
 
 

@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from roadsieve.datasets import Dataset, find_dataset
-from roadsieve.operators.conform import conform, require_columns, select_renamed
+from roadsieve.operators.conform import conform, select_renamed
 from roadsieve.operators.metrics import RunMetrics
 from roadsieve.operators.quality import Evaluation, evaluate
 from roadsieve.session import cached, pin
-from roadsieve.sources.csv_text import read_csv_text, read_header
+from roadsieve.sources.csv_text import read_csv_text
 from roadsieve.sources.lake import Lake
 from roadsieve.sources.snapshots import list_snapshots, newest_snapshot
 
@@ -56,7 +56,6 @@ def run_silver(
     lake = Lake(spark, root, find_dataset(dataset, version))
     run_date = _checked_run_date(run_date)
     snapshot = newest_snapshot(spark, lake.landing_folder(variant)).path
-    log.info("reading %s", snapshot)
     evaluation = evaluate_snapshot(spark, snapshot, lake.dataset, run_date, current_year)
     return RunResult(snapshot, _counted(evaluation) if dry_run else _publish(lake, evaluation, on_written))
 
@@ -77,23 +76,21 @@ def backfill_silver(
     run writes Silver.
     """
     lake = Lake(spark, root, find_dataset(dataset, version))
-    oldest_first = list_snapshots(spark, lake.landing_folder(variant))[::-1]
-    for snapshot in oldest_first:
-        require_columns(read_header(spark, snapshot.path), lake.dataset.header_names)
-
-    results = []
-    for run_date, snapshot in {entry.modified_at.date().isoformat(): entry for entry in oldest_first}.items():
-        log.info("reading %s", snapshot.path)
-        evaluation = evaluate_snapshot(spark, snapshot.path, lake.dataset, run_date, current_year)
-        metrics = _publish(lake, evaluation, _log_output, with_silver=snapshot is oldest_first[-1])
-        results.append(RunResult(snapshot.path, metrics))
-    return results
+    runs = {}
+    for snapshot in reversed(list_snapshots(spark, lake.landing_folder(variant))):
+        run_date = snapshot.modified_at.date().isoformat()
+        runs[run_date] = snapshot.path, evaluate_snapshot(spark, snapshot.path, lake.dataset, run_date, current_year)
+    return [
+        RunResult(path, _publish(lake, evaluation, _log_output, with_silver=run_date == max(runs)))
+        for run_date, (path, evaluation) in runs.items()
+    ]
 
 
 def evaluate_snapshot(
     spark: SparkSession, path: str, dataset: Dataset, run_date: str | None = None, current_year: int | None = None
 ) -> Evaluation:
     """Read one CSV snapshot, check its columns, type them and apply the dataset's rules."""
+    log.info("reading %s", path)
     raw = select_renamed(read_csv_text(spark, path), dataset.header_names)
     return evaluate(conform(raw, dataset.fields), dataset.rules(current_year), run_date)
 

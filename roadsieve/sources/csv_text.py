@@ -15,6 +15,9 @@ from roadsieve.sources.filesystem import is_folder, literal_reader
 # A part of up to this size is a fair share for one task.
 MAX_UNSPLIT_BYTES = 256 * 1024**2
 
+# Reader options for quotes that are escaped by doubling. The second defaults to NUL, which would then be dropped.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder of parts; none if it is empty."""
@@ -62,11 +65,11 @@ def _read_natively(spark: SparkSession, path: str, header: Sequence[str], multil
         schema=StructType([StructField(name, StringType()) for name in header]),
         header=True,
         enforceSchema=False,
-        escape='"',
         multiLine=multiline,
         # Without these two, the parser would cut long records short and guess at torn quotes.
         maxColumns=len(header),
         unescapedQuoteHandling="RAISE_ERROR",
+        **DOUBLED_QUOTES,
     )
 
 

@@ -42,7 +42,8 @@ class Lake:
 
     def write_quarantine(self, suspect: DataFrame, run_date: str) -> None:
         """Replace this date's quarantine, even with no rows; other dates keep theirs."""
-        parquet.replace_partition(suspect, self.table("silver_quarantine"), "run_date", run_date)
+        # Suspect records are thinly spread, and would otherwise make one tiny file per input partition.
+        parquet.replace_partition(suspect.hint("rebalance"), self.table("silver_quarantine"), "run_date", run_date)
 
     def write_metrics(self, metrics: RunMetrics) -> None:
         """Replace this date's report; other dates keep theirs."""

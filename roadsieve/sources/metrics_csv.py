@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.operators.metrics import REPORT_TYPES, report_order, stack_report
+from roadsieve.sources.csv_text import DOUBLED_QUOTES
 from roadsieve.sources.filesystem import escape_glob, exists, literal_reader, name_files
 
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_TYPES.items())
@@ -34,4 +35,4 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The reports of all runs as one table; empty if no run has written any."""
     folders = [path] if exists(spark, path) else []
     reader = literal_reader(spark).schema(_SCHEMA)
-    return reader.csv(folders, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folders, header=True, multiLine=True, recursiveFileLookup=True, **DOUBLED_QUOTES)

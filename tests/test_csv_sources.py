@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import os
 import random
 from pathlib import Path
@@ -63,6 +64,14 @@ def test_values_are_read_as_delivered(spark, export, line_end, last_value):
     assert_rows(rows, [(" 007 ", 'x, "y"'), (None, " N/A"), ('20" rim', "c:\\"), ("#short", None), (None, last_value)])
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_every_short_text_that_python_writes_is_read_back(spark, export, quoting):
+    texts = ["".join(letters) for size in (1, 2, 3, 4) for letters in itertools.product('a"\\,# \x00', repeat=size)]
+    content = io.StringIO()
+    csv.writer(content, quoting=quoting).writerows([("A", "B"), *zip(texts, texts)])
+    assert_rows(read_csv_text(spark, export(content.getvalue())), list(zip(texts, texts)))
+
+
 @pytest.mark.parametrize("value", ["2", '"2\n"'])
 def test_blank_lines_are_skipped_and_a_repeated_header_is_data(spark, tmp_path, value):
     rows = read_csv_text(spark, put(tmp_path / "a.csv", f"\n \nA,B\n \t\nA,B\n1,{value}\n"))

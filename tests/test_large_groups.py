@@ -34,6 +34,16 @@ def test_a_hot_key_is_spread_over_the_tasks_of_the_join(spark, as_if_large, conf
     assert sum(loads) == 3_200 and max(loads) < 800
 
 
+def test_a_repeated_task_salts_its_rows_alike_even_in_another_order(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def destinations(number):
+        rows = spark.range(800, numPartitions=8).selectExpr("id DIV 800 AS id", f"{number} AS n")
+        return rows_of(skew_join(rows, spark.range(1), ["id"]).select("n", F.spark_partition_id()))
+
+    assert destinations("id") == destinations("id DIV 100 * 100 + 99 - id % 100")
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError):
         skew_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -161,6 +161,13 @@ def test_planted_regularities_are_proposed_and_a_changed_column_fails_its_trial(
     assert failed == {("driver_sex", "allowed_values")}
 
 
+def test_a_long_recurring_note_becomes_no_pattern(spark, tmp_path):
+    records = [vehicle(n, 1 + n // 3, n, damage_notes="dent, " * 50_000) for n in range(6)]
+    archive = write_archive(tmp_path, bronze_files=[*SNAPSHOT, file(2, "full", "2025-02-01")], bronze_vehicles=records)
+    on_notes = discover_rules(spark, archive).where("column_name = 'damage_notes'")
+    assert_rows(on_notes.select("rule_kind"), [("required",)])
+
+
 def test_proposed_rules_can_be_applied_and_then_fail_as_often_as_in_their_trial(spark, sample_archive):
     proposals = discover_rules(spark, sample_archive).where("rule_kind != 'depends_on'").collect()
     rules = rules_from_config(json.loads(row.rule) for row in proposals)

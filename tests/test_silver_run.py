@@ -132,6 +132,21 @@ def test_a_stopped_run_is_repaired_by_starting_it_again(lake, run, last_output):
     assert contents(lake) == unbroken
 
 
+def test_a_run_survives_losing_its_cached_records(spark, lake, run):
+    lost = []
+
+    def lose_cached_blocks(output):
+        context = spark.sparkContext._jsc.sc()
+        for stored in context.getRDDStorageInfo():
+            context.env().blockManager().master().removeRdd(stored.id(), True)
+            lost.append(output)
+
+    run()
+    unbroken = contents(lake)
+    run(on_written=lose_cached_blocks)
+    assert "silver" in lost and contents(lake) == unbroken
+
+
 def test_a_backfill_dates_runs_by_file_and_takes_each_days_newest(lake, tmp_path):
     land(tmp_path, "vehicles/full/c.csv", ["5,500,Van,RUMO,1"], "2026-01-01T23:59:59")
     results = backfill_silver(lake.spark, lake.root, current_year=2026)

@@ -1,5 +1,6 @@
 """Parquet tables, metrics reports, commit logs and the shared folder."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -71,6 +72,12 @@ def test_a_report_replaces_only_its_own_folder(spark, table, tmp_path, with_empt
     assert "left over" not in report_text(tmp_path, MONDAY)
 
 
+def test_report_texts_keep_every_character(spark, table, tmp_path):
+    texts = ["".join(letters) for letters in itertools.product(["", *'a"\\,#\n\r \x00'], repeat=3)]
+    write_reports(str(tmp_path), table(SUMMARY, *[(MONDAY, text, 1) for text in texts]))
+    assert_rows(read_reports(spark, str(tmp_path)).select("metric"), [(text or None,) for text in texts])
+
+
 @pytest.mark.parametrize("column", ["run_date", "metric", "value"])
 def test_an_unusable_summary_costs_no_stored_report(table, tmp_path, column):
     summary = table(SUMMARY, (MONDAY, "a", 1))
