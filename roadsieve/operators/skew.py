@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,9 @@ from pyspark.sql import functions as F
 from roadsieve.functions.quoting import among, identifier
 from roadsieve.session import materialize, shuffle_partitions
 
-# A key is worth splitting from this many rows.
+# A key with fewer rows than this is not worth splitting, whatever its share.
 HOT_ROWS_SETTING = "spark.roadsieve.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
-# Only the most frequent keys are split. Each of the others holds under 0.1% of the rows and is joined as it is.
-MAX_HOT_KEYS = 1_000
 
 _SAMPLED_PER_HOT_KEY = 200
 _SALT = "_salt"
@@ -25,36 +24,50 @@ class HotKeys:
     """Frequent keys, known by their hashes. A key that shares a hot key's hash is merely split as well."""
 
     hash_sql: str
-    hashes: tuple[int, ...]
+    pieces_by_hash: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces_by_hash)
 
     @property
     def test(self) -> Column:
         """Whether a row's key is hot."""
-        return among(self.hash_sql, self.hashes)
+        return among(self.hash_sql, self.pieces_by_hash)
+
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces the rows of a row's key are to be cut; 1 unless it is hot."""
+        by_size = [
+            F.when(among(self.hash_sql, (key for key, own in self.pieces_by_hash.items() if own == pieces)), pieces)
+            for pieces in sorted(set(self.pieces_by_hash.values()))
+        ]
+        return F.coalesce(*by_size, F.lit(1))
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None, weight: str | None = None
 ) -> HotKeys:
-    """Find the keys that have about ``hot_rows`` rows or more. A row counts ``weight`` times if that is given.
+    """Find every key that has over half of a task's fair share of the rows, and ``hot_rows`` at least.
 
+    There cannot be more such keys than twice the shuffle partitions. A row counts ``weight`` times if that is given.
     The answer decides only how work is spread, never a result, so plain rows are counted in a sample.
     """
     hot_rows = hot_rows or int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = 1.0 if weight else min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+    shares = 2 * shuffle_partitions(rows.sparkSession)
     types = dict(rows.dtypes)
     hash_sql = f"xxhash64({', '.join(f'try_cast({identifier(key)} AS {types[key]})' for key in keys)})"
-    hottest = (
+    # The grand total of the rollup comes first.
+    counted = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.expr(hash_sql).alias("hash"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
+        .select(F.expr(hash_sql).alias("hash"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
+        .rollup("hash")
+        .agg(F.sum("rows").alias("rows"))
+        .orderBy(F.desc("rows"), "hash")
+        .take(1 + shares)
     )
-    return HotKeys(hash_sql, tuple(row.hash for row in hottest.take(MAX_HOT_KEYS)))
+    piece = max(hot_rows * fraction, counted[0].rows / shares if counted else 0)
+    return HotKeys(hash_sql, {row.hash: 2 << int(log2(row.rows / piece)) for row in counted[1:] if row.rows >= piece})
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -109,8 +122,7 @@ def skew_join(
     if not hot:
         return rows.join(other, list(keys), how)
 
-    salts = F.when(hot.test, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-    salted = rows.withColumn(_SALT, F.pmod(spread, salts))
-    copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn(_SALT, F.pmod(spread, hot.pieces))
+    copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
