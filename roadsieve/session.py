@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +13,9 @@ from roadsieve.sources import filesystem, parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stores an intermediate table and returns it as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``spark-submit``; the jobs run on any session."""
@@ -68,7 +71,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like ``checkpoint()``, but readers can prune columns and the planner knows the true size.
     """
-    return parquet.store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return _store_in(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a ``materialize`` whose tables are freed when the block ends. No result of the block may still read them."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda rows: _store_in(folder, rows)
+    finally:
+        filesystem.remove_temporary_folder(spark, folder)
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    # Once the rows are stored, nothing reads the shuffles that made them.
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return parquet.store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def pin(rows: DataFrame) -> DataFrame:

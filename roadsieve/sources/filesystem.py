@@ -96,3 +96,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``make_temporary_folder`` ahead of time. Any other path is left alone."""
+    system, location = resolve(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
