@@ -45,22 +45,32 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     renamings = []
     for step in count():
-        leaders = measured(_leaders(edges, step))
+        leaders, edges = contract(edges, step)
         renamings.append(leaders)
-        # Renaming one end and turning the edge over, twice, renames both ends.
-        for _ in range(2):
-            edges = skew_join(edges, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
-        edges = _simplified(edges)
         if edges.isEmpty():
             break
 
     members = renamings.pop()
     for earlier in reversed(renamings):
-        followed = skew_join(earlier, members.toDF("leader", "final"), ["leader"], "left")
-        members = measured(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+        members = follow(earlier, members)
     return members
 
 
+def contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: each ``node`` with the ``leader`` that it merges into, and the edges left between leaders."""
+    leaders = measured(_leaders(edges, step))
+    # Renaming one end and turning the edge over, twice, renames both ends.
+    for _ in range(2):
+        edges = skew_join(edges, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
+    return leaders, _simplified(edges)
+
+
+def follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Give each node of one pass the leader that its own leader ended up with."""
+    followed = skew_join(earlier, later.toDF("leader", "final"), ["leader"], "left")
+    return measured(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Store each undirected edge once, without loops."""
     ordered = edges.where("node != neighbour").selectExpr(
