@@ -19,7 +19,8 @@ MAX_BROADCAST_BYTES = 128 << 20
 
 _RESULTS = ("n_words", "n_hit", "hit_spans", "items", "contaminated")
 # A word is a run of ASCII letters, digits and characters outside ASCII.
-_LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+_LETTERS = r"a-z\x{80}-\x{10FFFF}A-Z0-9"
+_WORD = f"[{_LETTERS}]+"
 # What a broadcast row takes besides the bytes of its words, and what each word and each item id adds.
 _ROW_BYTES, _ENTRY_BYTES = 96, 16
 
@@ -58,7 +59,7 @@ def mark_contamination(
 
     def results(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.coalesce(F.regexp_count(column(text_col), F.lit(f"{_LETTER}+")), F.lit(0)).cast("long"),
+            "n_words": F.coalesce(F.regexp_count(column(text_col), F.lit(_WORD)), F.lit(0)).cast("long"),
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "hit_spans": F.coalesce(found["spans"], F.array()),
             "items": F.coalesce(found["items"], F.array()),
@@ -81,7 +82,7 @@ def cut_contamination(
     """Keep all rows, but cut each run of hit words, with the punctuation that follows it, from their texts."""
     text, spans = column(text_col), F.col("hit_spans")
     # With a blank put in front, piece 0 is whatever precedes the first word and piece n + 1 begins with word n.
-    pieces = F.split(F.concat(F.lit(" "), text), f"(?<!{_LETTER})(?={_LETTER})")
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"{_WORD}[^{_LETTERS}]*|[^{_LETTERS}]+"), 0)
 
     def between_spans(parts: Column) -> Column:
         starts = F.array_prepend(spans["end"], -1)
@@ -99,7 +100,7 @@ def cut_contamination(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(f"{_LETTER}+"), 0)
+    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -127,9 +128,10 @@ def _hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     here = F.slice("words", F.col("start") + 1, F.col("length"))
     # Written as an inequality, the check is made on hits only instead of becoming part of the join's key.
     verified = ~((here < F.col("window")) | (here > F.col("window")))
+    fits = F.col("start") + F.col("length") <= F.size("words")
     return (
         scanned.select("*", F.posexplode("words").alias("start", "word"))
-        .join(F.broadcast(openings.distinct()), F.xxhash64("word") == F.col("opening"))
+        .join(F.broadcast(openings.distinct()), (F.xxhash64("word") == F.col("opening")) & fits)
         .join(F.broadcast(windows), (F.xxhash64(here) == F.col("hash")) & verified)
         .select(*DOCUMENT, F.size("words").cast("long").alias("n_words"), "start", "length", "items")
     )
