@@ -190,10 +190,10 @@ def _with_draws(docs: DataFrame, pattern: Column, rank: Column, shares: DataFram
 
         return F.slice(F.filter("shares", reaches_here)["source"], 1, 1)
 
-    row = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name.lower() != "draws"))
     draws = F.coalesce(F.concat(*map(draw, range(max_epochs))), F.array())
     return (
-        docs.select(row.alias("row"), pattern.alias("pattern"), rank.alias("rank"))
+        docs.drop("draws")
+        .select(F.struct("*").alias("row"), pattern.alias("pattern"), rank.alias("rank"))
         .join(F.broadcast(shares), "pattern", "left")
         .select("row.*", draws.alias("draws"))
     )
