@@ -160,10 +160,11 @@ def _windows(placed: DataFrame, budget: int) -> DataFrame:
         end = start + F.length(target["written"]) - len(CLOSE)
         return F.struct((start + target["header_chars"]).cast("int").alias("start"), end.cast("int").alias("end"))
 
+    context = F.array_union(F.array_compact(F.array("system")), F.filter("history", fits))
     opening = F.array_join(F.col("context.written"), "")
     n_tokens = F.aggregate("context", F.col("own_tokens"), lambda total, earlier: total + earlier["tokens"])
     return (
-        spans.withColumn("context", F.array_union(F.array_compact(F.array("system")), F.filter("history", fits)))
+        spans.withColumn("context", F.sort_array(context))
         .withColumn("shift", F.length(opening) - F.col("own")[0]["chars_before"])
         .select(
             *_SECTION,
