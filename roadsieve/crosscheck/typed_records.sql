@@ -97,11 +97,14 @@ export_records AS (
         texts[list_position(header, 'VEHICLE_MAKE')] AS vehicle_make,
         texts[list_position(header, 'VEHICLE_YEAR')] AS vehicle_year
     FROM (
-        SELECT *, [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN fields] AS texts
+        SELECT *, [
+            replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"', '')
+            FOR f IN fields
+        ] AS texts
         FROM (
             SELECT line_id, file_id, file_name, raw_text,
                 string_split(header_line, ',') AS header,
-                regexp_extract_all(',' || raw_text, ',("(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)', 1) AS fields
+                regexp_extract_all(',' || raw_text, ',((?:"(?:[^"]|"")*")?(?:[^",\r\n][^,\r\n]*)?)', 1) AS fields
             FROM bronze_lines LEFT JOIN bronze_files USING (file_id)
             WHERE NOT regexp_full_match(raw_text, '[ \t]*')
         )

@@ -1,8 +1,9 @@
 """Strict splitting of single CSV records.
 
 A field that starts with a double quote runs to its closing quote, may hold commas and line breaks, and doubles
-inner quotes. Any other quote and every backslash is ordinary text. Spark's ``from_csv`` guesses its way through
-records that break these rules and needs one schema for all rows; here they are detected, and widths may vary.
+inner quotes. Text after the closing quote continues the field. Any other quote and every backslash is ordinary text.
+Spark's ``from_csv`` guesses its way through records that break these rules and needs one schema for all rows; here
+they are detected, and widths may vary.
 """
 
 from pyspark.sql import Column
@@ -12,7 +13,8 @@ from roadsieve.functions.quoting import identifier, literal
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on records of any length.
 _OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}"|(?!")[^,\r\n]*+)'
+_FIELD = rf'(?:{_OPENED}"|(?!"))[^,\r\n]*+'
+_QUOTED_PART = literal(r'\A"((?:[^"]++|"")*+)"')
 _RECORD = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _NEXT_FIELD = literal(rf",({_FIELD})")
 _ENDS_INSIDE_QUOTES = literal(rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
@@ -24,13 +26,8 @@ def is_blank(column: str) -> Column:
     return F.expr(rf"{text} < '!' AND btrim({text}, ' \t') = ''")
 
 
-def is_record(column: str, width: int) -> Column:
-    """Whether the text is a well-formed record of at most ``width`` fields."""
-    return F.col(identifier(column)).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z")
-
-
 def split_record(column: str) -> Column:
-    """A record's values; null if a quote is unclosed or followed by text, or if a line break is not quoted."""
+    """A record's values; null if a quote is unclosed or a line break is not quoted."""
     text = identifier(column)
     return F.expr(
         rf"""CASE
@@ -38,7 +35,9 @@ def split_record(column: str) -> Column:
                 THEN split({text}, ',')
             WHEN {text} RLIKE {_RECORD} THEN transform(
                 regexp_extract_all(concat(',', {text}), {_NEXT_FIELD}),
-                field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)
+                field -> CASE WHEN startswith(field, '"') THEN concat(
+                    replace(regexp_extract(field, {_QUOTED_PART}), '""', '"'), regexp_replace(field, {_QUOTED_PART}, '')
+                ) ELSE field END
             )
         END"""
     )

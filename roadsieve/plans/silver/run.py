@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from roadsieve.datasets import Dataset, find_dataset
-from roadsieve.operators.conform import conform, select_renamed
+from roadsieve.operators.conform import conform, require_columns, select_renamed
 from roadsieve.operators.metrics import RunMetrics
 from roadsieve.operators.quality import Evaluation, evaluate
 from roadsieve.session import cached, pin
-from roadsieve.sources.csv_text import read_csv_text
+from roadsieve.sources.csv_text import read_csv_text, read_header
 from roadsieve.sources.lake import Lake
 from roadsieve.sources.snapshots import list_snapshots, newest_snapshot
 
@@ -71,19 +71,19 @@ def backfill_silver(
 ) -> list[RunResult]:
     """Replay every snapshot, oldest first, as a run dated by its modification day (UTC).
 
-    All headers are checked before the first write. The lake ends up as if each snapshot had been run in turn, but
-    writes that a later run would replace are skipped: only a day's newest snapshot is processed, and only the last
-    run writes Silver.
+    Each snapshot is a whole run, so a day's newest replaces the results of its others. All headers are checked before
+    the first write. A broken snapshot stops the backfill, and Silver then holds the last run that was sound.
     """
     lake = Lake(spark, root, find_dataset(dataset, version))
-    runs = {}
-    for snapshot in reversed(list_snapshots(spark, lake.landing_folder(variant))):
+    snapshots = list_snapshots(spark, lake.landing_folder(variant))[::-1]
+    for snapshot in snapshots:
+        require_columns(read_header(spark, snapshot.path), lake.dataset.header_names)
+    results = []
+    for snapshot in snapshots:
         run_date = snapshot.modified_at.date().isoformat()
-        runs[run_date] = snapshot.path, evaluate_snapshot(spark, snapshot.path, lake.dataset, run_date, current_year)
-    return [
-        RunResult(path, _publish(lake, evaluation, _log_output, with_silver=run_date == max(runs)))
-        for run_date, (path, evaluation) in runs.items()
-    ]
+        evaluation = evaluate_snapshot(spark, snapshot.path, lake.dataset, run_date, current_year)
+        results.append(RunResult(snapshot.path, _publish(lake, evaluation, _log_output)))
+    return results
 
 
 def evaluate_snapshot(
@@ -110,15 +110,12 @@ def _counted(evaluation: Evaluation) -> RunMetrics:
     return replace(metrics, outcomes=pin(metrics.outcomes))
 
 
-def _publish(
-    lake: Lake, evaluation: Evaluation, on_written: Callable[[str], None], with_silver: bool = True
-) -> RunMetrics:
+def _publish(lake: Lake, evaluation: Evaluation, on_written: Callable[[str], None]) -> RunMetrics:
     with cached(evaluation.judged):
         # Counting first parses the whole snapshot, so a broken record cannot cost the previous Silver table.
         metrics = _counted(evaluation)
-        if with_silver:
-            lake.write_silver(evaluation.clean)
-            on_written("silver")
+        lake.write_silver(evaluation.clean)
+        on_written("silver")
         lake.write_quarantine(evaluation.quarantine, evaluation.run_date)
         on_written("quarantine")
     lake.write_metrics(metrics)

@@ -1,13 +1,17 @@
 """The Spark session, and intermediate results that outlive a lost executor."""
 
+import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadsieve.sources import filesystem, parquet
 
@@ -98,6 +102,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of rows that the caller holds. Unlike ``createDataFrame`` on a list, it starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the code of a module or package along with the tasks that run it, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation among the actions of a block. Blocks of a lost executor are recomputed."""

@@ -1,144 +1,210 @@
-"""Read one large CSV file with many tasks although its quoted fields hold line breaks.
+"""Read CSV files of any size with many tasks, although their quoted fields hold line breaks.
 
-The file is read as lines, in splits. A task cannot tell whether its split starts inside a quoted field, so each
-line, and then each split, is summarised for both cases: does it end inside quotes if it starts outside
-(``from_outside``), and if it starts inside (``from_inside``)? Following these answers from the top of the file
-settles every split, then every line, and the lines of one record are joined again.
+Files are read as lines, in splits. A task cannot tell whether its split starts inside a quoted field, so a first
+scan summarises each split for both cases: does it end inside quotes if it starts outside (``from_outside``), and if
+it starts inside (``from_inside``)? Following these answers from the top of a file settles every split. A second scan
+then joins the lines of each record where they lie. Only the few records that cross a split's edge are shuffled.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import csv
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roadsieve.functions.csv_records import ends_inside_quotes, is_blank, is_record, split_record
+from roadsieve.functions.csv_records import ends_inside_quotes, is_blank, split_record
 from roadsieve.functions.quoting import literal
 from roadsieve.operators.conform import with_computed
-from roadsieve.operators.ordered import SLICE, with_running
-from roadsieve.session import materialize
-from roadsieve.sources.filesystem import literal_reader
-
-_WITHOUT_CARRIAGE_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-
-
-def has_one_record_per_line(spark: SparkSession, path: str, width: int) -> bool:
-    """Whether every line is a well-formed record of at most ``width`` fields. Stops at the first that is not."""
-    lines = _scan(spark, path).selectExpr("value AS text").selectExpr(f"{_WITHOUT_CARRIAGE_RETURN} AS text")
-    return lines.where(~is_record("text", width)).isEmpty()
-
+from roadsieve.session import local_table, ship_with_tasks
+from roadsieve.sources import filesystem
 
-def read_fields(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """The records below the header as text columns ``_0``, ``_1`` and so on.
+ship_with_tasks(__name__)
 
-    A part with another header raises ``ValueError``. A broken record fails the job and is named in the error.
-    """
-    lines = _stored_lines(spark, path)
-    special = materialize(_special_lines(lines))
-    with_text = materialize(lines.select("line", "text").join(special, "line"))
-
-    headers = _split(with_text.where("is_header"))
-    if odd := headers.where(f"fields IS DISTINCT FROM array({', '.join(map(literal, header))})").first():
-        raise ValueError(f"{odd.file} does not have the header {','.join(header)}")
-
-    whole = lines.join(special, "line", "left_anti").select("file", "text")
-    return (
-        _split(whole.unionByName(_joined_up(with_text.where("NOT is_header"))))
-        .where(_or_fail(F.array_size("fields") <= len(header), "broken CSV record in %s: %s", "file", "text"))
-        .selectExpr(*(f"get(fields, {position}) AS _{position}" for position in range(len(header))))
-    )
+# A longer record is refused, since it would have to fit in one row. It is nearly always the work of a stray quote.
+MAX_RECORD_BYTES = 64 * 1024**2
 
+_TOO_LONG = "overlong CSV record (stray quote?)"
+_SPLITS = "file string, start long, split int, resumed_line long, opened_in int, header_line long, crosses boolean"
+_PIECES = "split int, line long, resumes boolean, text string, stays_open boolean"
 
-def _split(records: DataFrame) -> DataFrame:
-    """The records that are not blank, with their values as ``fields``."""
-    records = records.withColumn("text", F.expr(_WITHOUT_CARRIAGE_RETURN)).where(~is_blank("text"))
-    return with_computed(records, {"fields": split_record("text")})
 
+@dataclass(frozen=True)
+class Layout:
+    """What the first line of a file tells: its column names, and whether lines end in LF (or CRLF) or a bare CR."""
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    # An explicit separator keeps carriage returns, which may be part of a quoted value.
-    return literal_reader(spark).text(path, lineSep="\n")
+    header: tuple[str, ...] = ()
+    line_end: str = "\n"
 
 
-def _or_fail(condition: Column, message: str, *details: str) -> Column:
-    return F.when(condition, True).otherwise(F.raise_error(F.format_string(message, *details)))
+@dataclass(frozen=True)
+class Scan:
+    """The ``records`` below the headers, and the files that are ``refused`` without a second look, with the cause.
 
+    A record has its ``file``, its ``fields``, and a ``problem`` unless it is sound. Records with one ``run`` number
+    are adjacent and in order, and runs are numbered by file name and position.
+    """
 
-def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines. They are stored because a second scan could be split differently once executors come or go."""
-    return materialize(
-        _scan(spark, path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias(SLICE),
-            F.monotonically_increasing_id().alias("line"),
-            F.col("value").alias("text"),
-            F.col("value").rlike(r"[^ \t\r]").alias("has_text"),
-            ends_inside_quotes("value", starts_inside=False).alias("from_outside"),
-            ends_inside_quotes("value", starts_inside=True).alias("from_inside"),
-        )
+    records: DataFrame
+    refused: dict[str, str]
+
+
+def layout_of(spark: SparkSession, path: str) -> Layout:
+    """The layout of a file, or of the first part of a folder that is not blank."""
+    for file in sorted(filesystem.literal_reader(spark).text(path).inputFiles()):
+        head = b""
+        for block in filesystem.read_blocks(spark, unquote(file)):
+            head = re.sub(rb"\A(?:\xef\xbb\xbf)?(?:[ \t]*[\r\n])*", b"", head + block)
+            if re.search(rb"(?s)[\r\n].", head) or len(head) > MAX_RECORD_BYTES:
+                break
+        line, end = re.match(rb"([^\r\n]*)(\r?\n?)", head).groups()
+        if line.strip(b" \t"):
+            return Layout(tuple(next(csv.reader([line.decode(errors="replace")]))), "\r" if end == b"\r" else "\n")
+    return Layout()
+
+
+def scan_records(spark: SparkSession, paths: Sequence[str], layout: Layout) -> Scan:
+    """Split files, or folders of parts, that have one layout. Blank lines between records are skipped."""
+    lines = _lines(spark, paths, layout.line_end)
+    # One row per split, which is what Spark itself holds to schedule the scan.
+    summaries = sorted(_summaries(lines).collect())
+    splits, refused = [], {}
+    for file, own in groupby(summaries, lambda summary: summary.file):
+        try:
+            splits += list(_settled(own, len(splits)))
+        except ValueError as cause:
+            refused[unquote(file)] = str(cause)
+    known = F.broadcast(local_table(spark, splits, _SPLITS))
+
+    located = lines.join(known, ["file", "start"])
+    records = located.selectExpr("split", "line", "text", "2 * split AS run")
+    if any(summary.opens_quotes for summary in summaries):
+        records = _joined_up(located, known, layout.line_end, any(split[-1] for split in splits))
+    return Scan(_checked(records.join(known, "split"), layout.header), refused)
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
+    """Numbered lines, split in the same way by every scan."""
+    # Splits follow the settings of the session that opened the files, and by default the executors alive just then.
+    opener = spark.newSession()
+    fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for key, value in fixed.items() - opener.conf.getAll.items():
+        opener.conf.set(key, value)
+    opened = filesystem.literal_reader(opener).text(list(paths), lineSep=line_end)
+    in_this_session = spark.sql("SELECT '' AS file, 0L AS start, 0L AS line, '' AS text LIMIT 0")
+    return in_this_session.union(
+        opened.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    ).withColumns(
+        {
+            "from_outside": ends_inside_quotes("text", starts_inside=False),
+            "from_inside": ends_inside_quotes("text", starts_inside=True),
+        }
     )
 
 
-def _follow_quotes(steps: DataFrame, in_order: WindowSpec, at_start: Column) -> DataFrame:
-    """Add ``starts_inside`` and ``ends_inside`` to a sequence of lines or splits.
-
-    A step with equal answers settles the state; any other keeps or flips it. So the state is that of the last
-    settling step, flipped once for every flipping step since.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    settled = F.expr("CASE WHEN from_outside = from_inside THEN from_outside != flipped END")
+def _summaries(lines: DataFrame) -> DataFrame:
+    """A line with equal answers settles the state, and any other keeps or flips it. The same holds for a split."""
+    flipped = "aggregate(flips, false, (odd, line) -> odd != (2 * line > coalesce(settled, -1)))"
     return (
-        steps.withColumn("flipped", F.bit_xor(F.expr("int(from_outside AND NOT from_inside)")).over(so_far) == 1)
-        .withColumn("ends_inside", F.coalesce(F.last(settled, True).over(so_far), at_start) != F.col("flipped"))
-        .withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(in_order), at_start))
+        lines.groupBy("file", "start")
+        .agg(
+            F.expr("min(line) AS first_line"),
+            F.expr(r"min(line) FILTER (WHERE text >= '!' OR text RLIKE '[^ \t\r]') AS first_text"),
+            F.expr("sum(octet_length(text)) AS bytes"),
+            F.expr("bool_or(from_outside) AS opens_quotes"),
+            F.expr("bool_and(from_inside) AS never_closes"),
+            F.expr("max(2 * line + int(from_outside)) FILTER (WHERE from_outside = from_inside) AS settled"),
+            F.expr("collect_list(line) FILTER (WHERE from_outside AND NOT from_inside) AS flips"),
+        )
+        .withColumn("from_outside", F.expr(f"coalesce(settled % 2 = 1, false) != {flipped}"))
+        .withColumn("from_inside", F.expr(f"coalesce(settled % 2 = 1, true) != {flipped}"))
+        .drop("settled", "flips")
     )
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it starts inside quotes or may open any, and its header line if it has one."""
-    summaries = lines.groupBy("file", SLICE).agg(
-        F.expr("max(struct(line, from_outside AS inside)) FILTER (WHERE from_outside = from_inside) AS settled"),
-        F.expr("collect_list(line) FILTER (WHERE from_outside AND NOT from_inside) AS flips"),
-        F.expr("min(line) FILTER (WHERE has_text) AS first_line"),
-        F.expr("bool_or(from_outside) AS opens_quotes"),
-    )
-    flipped = "aggregate(flips, false, (odd, line) -> odd != (line > coalesce(settled.line, -1)))"
-    steps = summaries.selectExpr(
-        "file",
-        SLICE,
-        "first_line",
-        "opens_quotes",
-        f"coalesce(settled.inside, false) != {flipped} AS from_outside",
-        f"coalesce(settled.inside, true) != {flipped} AS from_inside",
-    )
-    in_order = Window.partitionBy("file").orderBy(SLICE)
-    is_closed = F.lead(SLICE).over(in_order).isNotNull() | ~F.col("ends_inside")
-    return _follow_quotes(steps, in_order, F.lit(False)).select(
-        "file",
-        SLICE,
-        "opens_quotes",
-        F.when(_or_fail(is_closed, "unclosed quote in %s", "file"), F.col("starts_inside")).alias("split_inside"),
-        F.when(F.count("first_line").over(in_order) == 1, F.col("first_line")).alias("header_line"),
+def _settled(summaries: Iterator[Row], first_number: int) -> Iterator[tuple]:
+    """The rows of ``_SPLITS`` for one file. Raises ``ValueError`` if its quotes cannot be right."""
+    inside, has_header, opened_in, open_bytes = False, False, None, 0
+    for number, split in enumerate(summaries, first_number):
+        ends_inside = split.from_inside if inside else split.from_outside
+        resumed_line, header_line = split.first_line if inside else None, None if has_header else split.first_text
+        yield split.file, split.start, number, resumed_line, opened_in, header_line, inside or ends_inside
+        if inside and split.never_closes:
+            open_bytes += split.bytes
+        elif open_bytes > MAX_RECORD_BYTES:
+            raise ValueError(_TOO_LONG)
+        else:
+            opened_in, open_bytes = number, 0
+        inside, has_header = ends_inside, has_header or split.first_text is not None
+    if inside:
+        raise ValueError("unclosed quote")
+
+
+def _joined_up(located: DataFrame, splits: DataFrame, line_end: str, any_crosses: bool) -> DataFrame:
+    def pieces(lines: DataFrame) -> DataFrame:
+        needed = ["split", "line", "line <=> resumed_line AS resumes", "text", "from_outside", "from_inside"]
+        return lines.selectExpr(*needed).mapInArrow(partial(_join_lines, line_end=line_end), _PIECES)
+
+    whole = pieces(located).where("NOT (resumes OR stays_open)").selectExpr("split", "line", "text", "2 * split AS run")
+    if not any_crosses:
+        return whole
+    crossing = (
+        pieces(located.where("crosses"))
+        .where("resumes OR stays_open")
+        .join(splits, "split")
+        .groupBy(F.expr("if(resumes, opened_in, split) AS first"))
+        .agg(F.sort_array(F.collect_list(F.struct("split", "line", "text"))).alias("pieces"))
+        .selectExpr("first", "pieces[0].line", f"array_join(pieces.text, {literal(line_end)})", "2 * first + 1")
     )
+    return whole.union(crossing)
 
 
-def _special_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are a header or only part of a record. Finding them shuffles flags, but no text."""
-    in_order = Window.partitionBy("file", SLICE).orderBy("line")
-    in_doubt = lines.join(_splits(lines), ["file", SLICE]).where("split_inside OR opens_quotes OR line = header_line")
-    return (
-        _follow_quotes(in_doubt, in_order, F.col("split_inside"))
-        .where("starts_inside OR ends_inside OR line = header_line")
-        .selectExpr("file", SLICE, "line", "starts_inside", "line <=> header_line AS is_header")
-    )
+def _join_lines(batches: Iterator[pa.RecordBatch], line_end: str) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each record, as far as they lie in one split. A window could do this, but would shuffle."""
 
+    def joined(lines: pa.RecordBatch, ends: np.ndarray, stays_open: np.ndarray) -> pa.RecordBatch:
+        bounds = np.append(0, ends + 1).astype(np.int32)
+        texts = pa.ListArray.from_arrays(bounds, lines["text"].cast(pa.string()))
+        firsts = lines.select(["split", "line", "resumes"]).take(bounds[:-1])
+        return firsts.append_column("text", pc.binary_join(texts, line_end)).append_column("stays_open", stays_open)
 
-def _joined_up(fragments: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several."""
-    record_start = F.when(~F.col("starts_inside"), F.struct(SLICE, "line"))
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line", "text")))
+    unfinished = []
+    for batch in batches:
+        lines = pa.concat_batches([*unfinished, batch])
+        split, resumes, from_outside, from_inside = (
+            lines[name].to_numpy(zero_copy_only=False) for name in ("split", "resumes", "from_outside", "from_inside")
+        )
+        is_first = np.append(True, split[1:] != split[:-1])
+        settling = np.maximum.accumulate(np.arange(len(lines)) * (is_first | (from_outside == from_inside)))
+        flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        inside = (np.where(resumes, from_inside, from_outside) ^ flipped)[settling] ^ flipped
+        ends = np.flatnonzero(~inside | np.append(is_first[1:], False))
+        yield joined(lines, ends, inside[ends])
+        unfinished = [lines.slice(ends.max(initial=-1) + 1)] if inside[-1] else []
+    for lines in unfinished:
+        yield joined(lines, np.array([len(lines) - 1]), np.array([True]))
+
+
+def _checked(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    without_return = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    other_header = literal(f"not the header {','.join(header)}")
+    problem = f"""CASE
+        WHEN line = header_line THEN if(fields = array({", ".join(map(literal, header))}), NULL, {other_header})
+        WHEN octet_length(text) > {MAX_RECORD_BYTES} THEN '{_TOO_LONG}'
+        WHEN fields IS NULL THEN concat('broken CSV record (unquoted line break): ', left(text, 200))
+        WHEN size(fields) > {len(header)} THEN concat('broken CSV record (too many fields): ', left(text, 200))
+    END"""
+    texts = records.withColumn("text", without_return).where(~is_blank("text"))
     return (
-        with_running(fragments, "record", record_start, ["line"], keys=["file"])
-        .groupBy("file", "record")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .drop("record")
+        with_computed(texts, {"fields": split_record("text")})
+        .withColumn("problem", F.expr(problem))
+        .where("NOT line <=> header_line OR problem IS NOT NULL")
+        .selectExpr("url_decode(replace(file, '+', '%2B')) AS file", "run", "fields", "problem")
     )

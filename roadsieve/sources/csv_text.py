@@ -1,76 +1,40 @@
-"""Read headed CSV with every column as text, in parallel however the export is laid out."""
+"""Read headed CSV with every column as text. The result is the same whatever the size and layout of the files."""
 
-import csv
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
-from roadsieve.functions.csv_records import is_blank
 from roadsieve.functions.text import null_if_marker
-from roadsieve.sources import csv_lines
-from roadsieve.sources.filesystem import is_folder, literal_reader
-
-# A part of up to this size is a fair share for one task.
-MAX_UNSPLIT_BYTES = 256 * 1024**2
-
-# Reader options for quotes that are escaped by doubling. The second defaults to NUL, which would then be dropped.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+from roadsieve.sources.csv_lines import layout_of, scan_records
+from roadsieve.sources.snapshots import readable_path
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder of parts; none if it is empty."""
-    return _header(literal_reader(spark).text(path))
+    return list(layout_of(spark, readable_path(spark, path)).header)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, keep_markers: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of parts with equal headers, without trimming or typing anything.
 
-    Missing-value markers and missing trailing fields are null. A record with too many fields or torn quotes fails
-    the job that reads it. A repeated column name gets the suffix ``.1``, ``.2`` and so on.
-
-    Spark's reader can either split a file or honour quoted line breaks. It is used for a folder of small parts,
-    which need no splitting, and for files whose lines are all whole records. Anything else goes to ``csv_lines``.
-    Parts are taken to be written by a program: in them, a quote still open at the very end goes unnoticed, and a
-    line of spaces is a record.
+    Missing trailing fields are null, and so are missing-value markers unless they are kept. A repeated column name
+    gets the suffix ``.1``, ``.2`` and so on. An unclosed quote raises ``ValueError``. A record with too many fields
+    or an unquoted line break, and a part with another header, fail the job that reads them. All name their file.
     """
-    lines = literal_reader(spark).text(path)
-    header = _header(lines)
-    if not header:
+    source = readable_path(spark, path)
+    layout = layout_of(spark, source)
+    if not layout.header:
         return spark.range(0).select()
-    has_plain_names = all(header) and len({name.lower() for name in header}) == len(header)
-    if has_plain_names and is_folder(spark, path) and _has_only_small_parts(lines):
-        table = _read_natively(spark, path, header, multiline=True)
-    elif has_plain_names and csv_lines.has_one_record_per_line(spark, path, len(header)):
-        table = _read_natively(spark, path, header, multiline=False)
-    else:
-        table = csv_lines.read_fields(spark, path, header)
-    return table.select(*map(null_if_marker, table.columns)).toDF(*_numbered_repeats(header))
-
-
-def _header(lines: DataFrame) -> list[str]:
-    line = lines.where("_metadata.file_block_start = 0").where(~is_blank("value")).first()
-    return next(csv.reader([line.value])) if line else []
-
-
-def _has_only_small_parts(lines: DataFrame) -> bool:
-    """Spark answers this from its file listing, without opening the small parts."""
-    return lines.where(f"_metadata.file_size > {MAX_UNSPLIT_BYTES}").isEmpty()
-
-
-def _read_natively(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
-    return literal_reader(spark).csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in header]),
-        header=True,
-        enforceSchema=False,
-        multiLine=multiline,
-        # Without these two, the parser would cut long records short and guess at torn quotes.
-        maxColumns=len(header),
-        unescapedQuoteHandling="RAISE_ERROR",
-        **DOUBLED_QUOTES,
-    )
+    scan = scan_records(spark, [source], layout)
+    for file, cause in scan.refused.items():
+        raise ValueError(f"{file if source == path else path}: {cause}")
+    file = F.col("file") if source == path else F.lit(path)
+    is_sound = F.when(F.col("problem").isNull(), True).otherwise(F.raise_error(F.concat_ws(": ", file, "problem")))
+    table = scan.records.where(is_sound).selectExpr(*(f"get(fields, {n}) AS _{n}" for n in range(len(layout.header))))
+    values = table if keep_markers else table.select(*map(null_if_marker, table.columns))
+    return values.toDF(*_numbered_repeats(layout.header))
 
 
 def _numbered_repeats(header: Sequence[str]) -> list[str]:

@@ -1,8 +1,11 @@
 """File metadata through Hadoop, so that any path Spark can read (HDFS, object stores, local) works."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrameReader, SparkSession
@@ -47,19 +50,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_hidden(name: str) -> bool:
+    """Whether Spark takes a file of this name for bookkeeping, and will not read it."""
+    return name.startswith(("_", "."))
+
+
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The operating system's name for a path; ``None`` if it lies in a store that only Hadoop can reach."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).isDirectory()
+    uri = system.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's direct children; nothing if the path does not exist.
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in and below a path."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_blocks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """A file's content, decompressed if its name says so. This is for looking at its beginning."""
+    system, location = resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, raw = codecs(spark._jsc.hadoopConfiguration()).getCodec(location), system.open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        while block := stream.readNBytes(4096):
+            yield bytes(block)
+
 
-    Names that start with ``_`` or ``.`` are left out, as Spark takes them for bookkeeping and will not read them.
-    """
+def list_entries(spark: SparkSession, path: str, hidden: bool = False) -> list[Entry]:
+    """A folder's direct children, the hidden ones only if asked for; nothing if the path does not exist."""
     system, location = resolve(spark, path)
     entries = map(_entry, system.listStatus(location) if system.exists(location) else ())
-    return [entry for entry in entries if not entry.name.startswith(("_", "."))]
+    return [entry for entry in entries if hidden or not is_hidden(entry.name)]
 
 
 def _entry(status: JavaObject) -> Entry:
@@ -85,8 +108,8 @@ def name_files(spark: SparkSession, pattern: str, name: str) -> None:
     for status in system.globStatus(location) or ():
         source = status.getPath()
         target = _path_class(spark)(source.getParent(), name)
-        if not system.exists(target):
-            system.rename(source, target)
+        if not system.exists(target) and not system.rename(source, target):
+            raise OSError(f"could not rename {source.toString()} to {name}")
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from roadsieve.sources.filesystem import Entry, list_entries
+from roadsieve.session import scratch_folder
+from roadsieve.sources.filesystem import Entry, is_hidden, list_entries, mounted_path
 
 SNAPSHOT_SUFFIX = ".csv"
 
@@ -12,7 +13,7 @@ def list_snapshots(spark: SparkSession, folder: str) -> list[Entry]:
 
     A snapshot is one file or a folder of part files. Dates in names are ignored, and subfolders are not searched.
     """
-    found = [entry for entry in list_entries(spark, folder) if entry.name.endswith(SNAPSHOT_SUFFIX)]
+    found = [entry for entry in list_entries(spark, folder, hidden=True) if entry.name.endswith(SNAPSHOT_SUFFIX)]
     return sorted(found, key=lambda entry: (-entry.modified_at.timestamp(), entry.name))
 
 
@@ -22,3 +23,20 @@ def newest_snapshot(spark: SparkSession, folder: str) -> Entry:
     if not snapshots:
         raise FileNotFoundError(f"{folder} holds no CSV snapshot")
     return snapshots[0]
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """A path by which Spark can open a snapshot.
+
+    Spark passes over names that start with ``_`` or ``.``, and Hadoop cannot open a name with a colon. On a mounted
+    file system such a snapshot is read through a link in the shared folder. Elsewhere it raises ``ValueError``.
+    """
+    name = path.rstrip("/").rpartition("/")[2]
+    if not is_hidden(name) and ":" not in name:
+        return path
+    link = f"{scratch_folder(spark, 'link')}/snapshot{SNAPSHOT_SUFFIX}"
+    source, target = mounted_path(spark, link), mounted_path(spark, path)
+    if not source or not target:
+        raise ValueError(f"{path}: Spark cannot read a name that has a colon or starts with '_' or '.'; rename it")
+    source.symlink_to(target)
+    return link

@@ -92,13 +92,14 @@ _SOUND_LINES = [
     '4,,"",\t',
     '5,500,"cr\r\nlf"',
     ' "6,x"',
+    '"7" ,"5"00,"a""b"c""d"',
     ",,,,",
     "",
     " \t ",
     "\u00a0",
     HEADER,
 ]
-_BROKEN_LINES = ["1,2,3,4,5,", '1,"open', '"a"b,2', '"a" ,2', "1,2\n3", "1,2\r", '"""']
+_BROKEN_LINES = ["1,2,3,4,5,", '1,"open', "1,2\n3", "1,2\r", '"""']
 
 
 def awkward_tables(seed: int) -> dict[str, list]:

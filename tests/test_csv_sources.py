@@ -1,20 +1,22 @@
 """Choosing and reading CSV snapshots. The files are made up, and some are corrupted on purpose."""
 
 import csv
+import gzip
 import io
 import itertools
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from roadsieve.sources import csv_text
+from roadsieve.sources import csv_lines
 from roadsieve.sources.csv_inferred import read_csv_inferred
 from roadsieve.sources.csv_text import read_csv_text, read_header
-from roadsieve.sources.snapshots import list_snapshots, newest_snapshot
+from roadsieve.sources.snapshots import list_snapshots, newest_snapshot, readable_path
 from tests.comparing import assert_rows
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -28,11 +30,13 @@ def put(path: Path, content: str = "", modified: int | None = None) -> str:
     return str(path)
 
 
-@pytest.fixture(params=["file", "folder of parts"])
-def export(request, tmp_path):
-    """Store CSV text in either layout, under a name that looks like a glob pattern."""
+@pytest.fixture(params=["file", "small parts", "large parts"])
+def export(request, tmp_path, configure):
+    """Store CSV text in each layout, under a name that looks like a glob pattern. A large part takes many tasks."""
 
     def store(content: str) -> str:
+        if request.param == "large parts":
+            configure({"spark.sql.files.maxPartitionBytes": len(content) // 9 + 1})
         path = tmp_path / "export [a].csv"
         put(path if request.param == "file" else path / "part-0.csv", content)
         return str(path)
@@ -42,7 +46,7 @@ def export(request, tmp_path):
 
 @pytest.mark.parametrize("folder", ["", "absent"])
 def test_a_folder_without_a_snapshot_is_an_error(spark, tmp_path, folder):
-    for name in ("a.CSV", "a.csv.tmp", "below/a.csv", ".hidden.csv"):
+    for name in ("a.CSV", "a.csv.tmp", "below/a.csv"):
         put(tmp_path / name, "A\n1\n")
     with pytest.raises(FileNotFoundError):
         newest_snapshot(spark, str(tmp_path / folder))
@@ -55,8 +59,22 @@ def test_snapshots_go_by_modification_time_and_then_by_name(spark, tmp_path):
     assert newest_snapshot(spark, str(tmp_path)).name == "b.csv"
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("last_value", ["one line", "two\n\nlines"])
+@pytest.mark.parametrize("name", ["_new.csv", ".new.csv", "export 2026-02-27T10:00.csv", "100% a+b #1.csv"])
+def test_the_newest_snapshot_is_read_whatever_its_name(spark, tmp_path, name):
+    put(tmp_path / "old.csv", "A\nold\n", 100)
+    put(tmp_path / name, "A\nnew\n", 200)
+    assert_rows(read_csv_text(spark, newest_snapshot(spark, str(tmp_path)).path), [("new",)])
+    with pytest.raises(JOB_FAILURE, match=re.escape(f"{name}: broken")):
+        read_csv_text(spark, put(tmp_path / name, "A\n1,2\n")).collect()
+
+
+def test_a_name_that_cannot_be_linked_is_refused_with_the_cause(spark):
+    with pytest.raises(ValueError, match="_new.csv: .* starts with '_'"):
+        readable_path(spark, "http://store.invalid/_new.csv")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("last_value", ["one line", "a\n\nb\r\nc\rd"])
 def test_values_are_read_as_delivered(spark, export, line_end, last_value):
     lines = ['\ufeffA,"B.b"', ' 007 ,"x, ""y"""', "", '"N/A", N/A', '20" rim,c:\\', "#short", f',"{last_value}"']
     rows = read_csv_text(spark, export(line_end.join(lines)))
@@ -73,8 +91,8 @@ def test_every_short_text_that_python_writes_is_read_back(spark, export, quoting
 
 
 @pytest.mark.parametrize("value", ["2", '"2\n"'])
-def test_blank_lines_are_skipped_and_a_repeated_header_is_data(spark, tmp_path, value):
-    rows = read_csv_text(spark, put(tmp_path / "a.csv", f"\n \nA,B\n \t\nA,B\n1,{value}\n"))
+def test_blank_lines_are_skipped_and_a_repeated_header_is_data(spark, export, value):
+    rows = read_csv_text(spark, export(f"\n \nA,B\n \t\nA,B\n1,{value}\n"))
     assert_rows(rows, [("A", "B"), ("1", value.strip('"'))])
 
 
@@ -84,20 +102,34 @@ def test_repeated_names_are_numbered_and_case_is_kept(spark, export):
     assert_rows(rows, [("1", "2", "3", "4")])
 
 
-@pytest.mark.parametrize("record", ["1,2,3", "1,2,", '"1"x,2', '1,"2\n3,"4"'])
+def test_text_after_a_closing_quote_continues_the_field(spark, export):
+    assert_rows(read_csv_text(spark, export('A,B\n"x"y,"2\n3,"4"\n')), [("xy", '2\n3,4"')])
+
+
+@pytest.mark.parametrize("record", ["1,2,3", "1,2,", "1\r2", '1,"2\n3",4'])
 def test_a_broken_record_fails_the_read_even_if_its_column_is_not_selected(spark, export, record):
     with pytest.raises(JOB_FAILURE, match="export"):
         read_csv_text(spark, export(f"A,B\n0,0\n{record}\n")).select("A").collect()
 
 
-def test_an_unclosed_quote_does_not_swallow_the_rest_of_a_file(spark, tmp_path):
-    with pytest.raises(JOB_FAILURE, match="unclosed quote"):
-        read_csv_text(spark, put(tmp_path / "a.csv", 'A,B\n1,"2\n3,4\n')).collect()
+def test_an_unclosed_quote_does_not_swallow_the_rest_of_a_file(spark, export):
+    with pytest.raises(ValueError, match=r"export \[a\].*unclosed quote"):
+        read_csv_text(spark, export('A,B\n1,"2\n' + "3,4\n" * 999))
+
+
+@pytest.mark.parametrize("lines", [26, 500])
+def test_a_record_too_long_for_one_row_is_refused(spark, export, monkeypatch, lines):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    with pytest.raises((ValueError, *JOB_FAILURE), match="overlong"):
+        read_csv_text(spark, export('A,B\n1,"2\n' + "3,4\n" * lines + '5,20"\n')).collect()
+
+
+def test_compressed_parts_are_read(spark, tmp_path):
+    (tmp_path / "part-0.csv.gz").write_bytes(gzip.compress(b'A,B\r1,"x\ry"\r'))
+    assert_rows(read_csv_text(spark, str(tmp_path)), [("1", "x\ry")])
 
 
-@pytest.mark.parametrize("split_bytes", [8, 10_000])
-def test_parts_must_have_the_same_header(spark, tmp_path, monkeypatch, split_bytes):
-    monkeypatch.setattr(csv_text, "MAX_UNSPLIT_BYTES", split_bytes)
+def test_parts_must_have_the_same_header(spark, tmp_path):
     put(tmp_path / "0.csv", 'A,B\n1,"x\ny"\n')
     put(tmp_path / "1.csv", "A,B\n3,4\n")
     assert_rows(read_csv_text(spark, str(tmp_path)), [("1", "x\ny"), ("3", "4")])
@@ -121,7 +153,10 @@ def test_one_file_is_read_in_many_splits_despite_quoted_line_breaks(spark, tmp_p
 
     assert spark.read.text(path).rdd.getNumPartitions() > 10
     expected = [tuple(value or None for value in row) for row in csv.reader(io.StringIO(content, newline=""))]
-    assert_rows(read_csv_text(spark, path), expected[1:])
+    rows = read_csv_text(spark, path)
+    # As when executors come or go, a new scan would now be split differently.
+    configure({"spark.sql.files.maxPartitionBytes": 777, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert_rows(rows, expected[1:])
 
 
 def test_types_are_inferred_from_every_value(spark, export):

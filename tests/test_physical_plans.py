@@ -16,6 +16,7 @@ from roadsieve.plans.quality.evaluation import evaluate_configured_rules, evalua
 from roadsieve.plans.quality.failures import discarded_records, review_sample
 from roadsieve.plans.silver.conformed import conform_vehicles, normalize_crash_times, trim_crashes
 from roadsieve.sources.archive import Archive
+from roadsieve.sources.csv_text import read_csv_text
 
 # HotSpot leaves longer methods to the interpreter, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -73,3 +74,13 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, awkward_arch
 def test_collisions_too_many_to_broadcast_are_joined_with_salt(spark, awkward_archive, as_if_large, job):
     plan = explained(job(spark, awkward_archive))
     assert "Broadcast" not in plan and "_salt" in plan
+
+
+def test_a_large_csv_is_not_copied_and_only_records_across_splits_are_shuffled(spark, tmp_path, as_if_large, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    path = tmp_path / "export.csv"
+    path.write_text("A,B\n" + '1,"two\nlines"\n' * 500)
+    rows = read_csv_text(spark, str(path))
+    assert rows.inputFiles() == [path.as_uri()] and rows.count() == 500
+    _, shuffled = explained(rows, "simple").split("- Exchange")
+    assert re.search(r"Filter \(*resumes#\d+ OR stays_open#\d+", shuffled)

@@ -98,8 +98,11 @@ def test_refused_runs_leave_the_lake_as_it_was(run, tmp_path):
     run()
     land(tmp_path, "vehicles/renamed/a.csv", ALL_CLEAN, header=HEADER.replace("VEHICLE_", "Vehicle_", 2))
     land(tmp_path, "vehicles/broken/a.csv", [*ALL_CLEAN, "1,2,3,4,5,6"])
+    land(tmp_path, "vehicles/torn/a.csv/part-0.csv", ALL_CLEAN)
+    land(tmp_path, "vehicles/torn/a.csv/part-1.csv", ['1,500,Van,RUMO,"2010', *ALL_CLEAN * 999])
     before = files_below(tmp_path)
     refusals = [
+        ({"variant": "torn"}, ValueError, "part-1.csv: unclosed quote"),
         ({"dataset": "persons"}, ValueError, "persons"),
         ({"version": "v2"}, ValueError, "v2"),
         ({"run_date": "../.."}, ValueError, "YYYY-MM-DD"),
@@ -150,12 +153,21 @@ def test_a_run_survives_losing_its_cached_records(spark, lake, run):
 def test_a_backfill_dates_runs_by_file_and_takes_each_days_newest(lake, tmp_path):
     land(tmp_path, "vehicles/full/c.csv", ["5,500,Van,RUMO,1"], "2026-01-01T23:59:59")
     results = backfill_silver(lake.spark, lake.root, current_year=2026)
-    assert [Path(result.snapshot).name for result in results] == ["c.csv", "a.csv"]
+    assert [Path(result.snapshot).name for result in results] == ["b.csv", "c.csv", "a.csv"]
     assert_rows(lake.read_silver().select("unique_id", "run_date"), [(1, "2026-01-02"), (2, "2026-01-02")])
     assert_rows(lake.read_quarantine().select("unique_id", "run_date"), [(5, "2026-01-01"), (3, "2026-01-02")])
     assert_rows(lake.read_metrics().where("metric = 'total_rows_read'").select("value"), [(1,), (4,)])
 
 
+@pytest.mark.parametrize(("modified", "silver_ids"), [("2026-01-01T01:00", [9]), ("2026-01-03", [1, 2])])
+def test_a_broken_snapshot_stops_a_backfill_at_the_last_sound_run(lake, tmp_path, modified, silver_ids):
+    land(tmp_path, "vehicles/full/broken.csv", ["1,2,3,4,5,6"], modified)
+    land(tmp_path, "vehicles/full/later that day.csv", ["7,600,Taxi,DUVUN,2020"], "2026-01-01T02:00")
+    with pytest.raises(PySparkException, match="broken.csv"):
+        backfill_silver(lake.spark, lake.root, current_year=2026)
+    assert sorted(row.unique_id for row in lake.read_silver().collect()) == silver_ids
+
+
 def test_a_backfill_checks_every_header_before_it_writes(lake, tmp_path):
     land(tmp_path, "vehicles/full/c.csv", [], "2026-01-09", header="UNIQUE_ID")
     with pytest.raises(KeyError):
