@@ -57,7 +57,9 @@ class ToxicityModel:
         if self.trees is None:
             return docs.select(row, F.lit(self.base_rate).alias("score"))
         described = docs.select(row, _features(column(text_col), self.lexicon))
-        return self.calibration.transform(_with_margin(self.trees, described))
+        calibrated = self.calibration.transform(_with_margin(self.trees, described))
+        # The calibration has flat steps. A trace of the trees' own output keeps the texts of one step in order.
+        return calibrated.withColumn("score", 0.999 * F.col("score") + 0.001 * F.col("margin"))
 
 
 def fit_toxicity(

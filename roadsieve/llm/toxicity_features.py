@@ -30,7 +30,9 @@ _STAND_INS, _STOOD_FOR = b"013457@$", b"oieastas"
 # A lexicon word this few words from a pronoun is taken to be aimed at someone.
 _NEARBY_WORDS = 3
 # A stem counts this many times per document at most, so that no single text can put it into the lexicon.
-_MAX_VOTES = 3
+_MAX_VOTES = 6
+# Densities count this many harmless words besides the text's own, so that one word weighs little even in a short text.
+_PRIOR_WORDS = 50
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -72,7 +74,7 @@ def features(texts: pa.Array, lexicon: Mapping[str, float]) -> pa.Array:
     is_aimed = pronoun_at.searchsorted(hit_at - _NEARBY_WORDS) < pronoun_at.searchsorted(hit_at + _NEARBY_WORDS + 1)
 
     data, bounds = flat_bytes(texts)
-    n_words = np.maximum(np.bincount(words.text, minlength=len(texts)), 1)
+    n_words = np.bincount(words.text, minlength=len(texts)) + _PRIOR_WORDS
 
     def per_word(places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(words.text[places], weights, len(texts)) / n_words
@@ -109,10 +111,14 @@ def stem_counts(texts: pa.Array) -> Iterator[pa.RecordBatch]:
 
 
 def _stems(words: pa.Array) -> Iterator[pa.Array]:
-    """For each stem length, the words' beginnings; null for words that are too short."""
+    """The whole words, marked by a full stop, and then their beginnings of each length; null for shorter words.
+
+    A beginning stands only for longer words, since a harmless word may begin many offensive ones, and the reverse.
+    """
+    yield pc.binary_join_element_wise(words, *pa.array([".", ""], words.type))
     lengths = pc.utf8_length(words)
     for length in STEM_LENGTHS:
-        yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
+        yield pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
 
 
 def _words(texts: pa.Array) -> _Words:

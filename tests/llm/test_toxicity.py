@@ -21,14 +21,20 @@ def test_features_by_hand():
     aimed, distant, alone, empty = (
         dict(zip(FEATURES, values)) for values in features(pa.array(texts), {"grobn": 30.0}).to_pylist()
     )
-    assert [aimed[name] for name in FEATURES[:3]] == [0.5, 0.5, 0]
-    assert aimed["second_person_nearby"] == aimed["obfuscation"] == 0.5
+    assert [aimed[name] for name in FEATURES[:3]] == [1 / 52, 1 / 52, 0]
+    assert aimed["second_person_nearby"] == aimed["obfuscation"] == 1 / 52
     assert (aimed["capitals"], aimed["exclamations"]) == (3 / 18, 1 / 18)
-    assert (distant[FEATURES[0]], distant["second_person"], distant["second_person_nearby"]) == (1 / 8, 1 / 8, 0)
-    assert (alone[FEATURES[0]], alone["second_person_nearby"], alone["obfuscation"]) == (1, 0, 0)
+    assert (distant[FEATURES[0]], distant["second_person"], distant["second_person_nearby"]) == (1 / 58, 1 / 58, 0)
+    assert (alone[FEATURES[0]], alone["second_person_nearby"], alone["obfuscation"]) == (1 / 51, 0, 0)
     assert set(empty.values()) == {0}
 
 
+def test_a_beginning_and_a_whole_word_are_different_stems():
+    texts = pa.array(["grob", "grobnik"])
+    for stem, expected in (("grob", [False, True]), ("grob.", [True, False])):
+        assert [values[0] > 0 for values in features(texts, {stem: 30.0}).to_pylist()] == expected
+
+
 def test_a_learned_lexicon_catches_new_and_disguised_forms(documents, table):
     rng = random.Random(1)
 
