@@ -1,8 +1,5 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library depends on them."""
 
-import sys
+from roadsieve.session import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Code of this package travels with the tasks that run it, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

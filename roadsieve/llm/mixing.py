@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadsieve.session import Keep, temporary_tables
+from roadsieve.session import Keep, local_table, pin, temporary_tables
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -153,8 +153,7 @@ def _shares(ranked: DataFrame, supply: Mapping[Pattern, int], flow: Flow, keep:
         for source in filter(given.get, given):
             position += given[source]
             ends.append((list(pattern), source, *divmod(position, supply[pattern])))
-    spark = ranked.sparkSession
-    cuts = spark.createDataFrame(ends, "pattern array<string>, source string, epoch int, tokens long").coalesce(1)
+    cuts = local_table(ranked.sparkSession, ends, "pattern array<string>, source string, epoch int, tokens long")
 
     sliced = ranked.withColumn("slice", F.shiftright("rank", 64 - _SLICE_BITS))
     through = F.sum("size").over(Window.partitionBy("pattern").orderBy("slice"))
@@ -170,7 +169,7 @@ def _shares(ranked: DataFrame, supply: Mapping[Pattern, int], flow: Flow, keep:
     cut = ["pattern", "source", "epoch", "tokens", "before"]
     middle = F.col("before") + F.sum("size").over(Window.partitionBy(*cut).orderBy("rank")) - F.col("size") / 2
     last_inside = F.coalesce(F.max(F.when(F.col("middle") < F.col("tokens"), F.col("rank"))), F.min("rank") - 1)
-    found = (
+    return pin(
         sliced.join(F.broadcast(cut_slices), ["pattern", "slice"])
         .groupBy(*cut, "rank")
         .agg(F.sum("size").alias("size"))
@@ -180,7 +179,6 @@ def _shares(ranked: DataFrame, supply: Mapping[Pattern, int], flow: Flow, keep:
         .groupBy("pattern")
         .agg(F.array_sort(F.collect_list(F.struct("epoch", "rank", "tokens", "source"))).alias("shares"))
     )
-    return spark.createDataFrame(found.toArrow(), found.schema)
 
 
 def _with_draws(docs: DataFrame, pattern: Column, rank: Column, shares: DataFrame, max_epochs: int) -> DataFrame:

@@ -20,7 +20,7 @@ from roadsieve.llm.repeats import remove_repeats
 from roadsieve.llm.secret_scan import scan_secrets
 from roadsieve.llm.token_counts import count_tokens
 from roadsieve.llm.toxicity import ToxicityModel, fit_toxicity
-from roadsieve.session import materialize
+from roadsieve.session import local_table, materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -126,7 +126,7 @@ def source_mix(spark: SparkSession, corpus_path: str) -> DataFrame:
     docs = corpus_table(spark, corpus_path, "documents")
     mix = weighted_mix(materialize(docs.select("doc_id", "source", word_count().alias("size"))), F.col("size"))
     planned = [(source, size, mix.targets[source]) for source, size in mix.sizes.items()]
-    plan = spark.createDataFrame(planned, "planned string, source_size long, target double")
+    plan = local_table(spark, planned, "planned string, source_size long, target double")
     taken = (F.col("size") * F.size("draws")).alias("taken")
     return mix.rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned"))).select(
         "doc_id", "size", "source_size", "target", taken, "source"
