@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,7 @@ class Kind:
 RAW = Kind("string", F.col)
 TEXT = Kind("string", text.tidy)
 LABEL = Kind("string", text.label)
+TIDY_LABEL = Kind("string", partial(text.label, is_tidy=True))
 INTEGER = Kind("bigint", numbers.integer)
 DAY = Kind("date", temporal.day)
 TIME = Kind("string", temporal.time_of_day)

@@ -1,5 +1,6 @@
 """Quality rules as data: a reason code, the columns it needs, a test and a severity."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadsieve.functions.quoting import identifier
-from roadsieve.operators.conform import READINGS, Field
+from roadsieve.functions.text import UNKNOWN
+from roadsieve.operators.conform import READINGS, TIDY_LABEL, Field
+from roadsieve.operators.spelling import stand_in
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -105,7 +108,23 @@ def at_most(code: str, column: str, limit_column: str, slack: int = 0, **options
     return Rule(code, (column, limit_column), lambda: _value(column) > _value(limit_column) + slack, **options)
 
 
-_CHECKS = {check.__name__: check for check in (required, in_range, allowed_values, matches, readable, at_most)}
+def depends_on(code: str, column: str, determinant: str, usual: Mapping[str, str], **options: Any) -> Rule:
+    """The label of a tidy text must be the ``usual`` one for the determinant's label, if that is listed.
+
+    A missing label passes. A long one is listed by its ``stand_in``.
+    """
+    given, value = helpers = tuple(Field(f"_{name}_as_label", TIDY_LABEL, name) for name in (determinant, column))
+
+    def fails() -> Column:
+        expected = F.try_element_at(F.from_json(F.lit(json.dumps(usual)), "map<string, string>"), stand_in(given.name))
+        return (_value(value.name) != UNKNOWN) & (stand_in(value.name) != expected)
+
+    return Rule(code, (column, determinant), fails, helpers=helpers, **options)
+
+
+_CHECKS = {
+    check.__name__: check for check in (required, in_range, allowed_values, matches, readable, at_most, depends_on)
+}
 
 
 def rules_from_config(entries: Iterable[Mapping[str, Any]]) -> list[Rule]:

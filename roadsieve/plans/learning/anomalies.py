@@ -1,11 +1,14 @@
 """Clean records whose values are each plausible but do not go together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import OCCUPANTS
 from roadsieve.functions.text import UNKNOWN
 from roadsieve.operators.conform import labels
+from roadsieve.operators.ordered import SLICE, with_running
 from roadsieve.operators.skew import measured, skew_join
 from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
@@ -24,23 +27,22 @@ _EXPECTATIONS = (("type", "make"), ("year", "make"), ("year", "type"), ("occupan
 _PRIOR_RECORDS = 5
 
 
-def record_anomalies(spark: SparkSession, archive_path: str, top: int = 200) -> DataFrame:
-    """The ``top`` Silver records with the oddest combination of type, make, year and occupants, oddest first.
+def record_anomalies(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Every Silver record, ranked by how odd its combination of type, make, year and occupants is.
 
     ``anomaly_score`` adds up, in bits, how surprising each value is given the one that should predict it, and
-    ``oddest`` names the largest part, such as ``occupants_for_type``. Missing values surprise nobody. Scores are
-    computed once per distinct combination of traits, not per record.
+    ``oddest`` names the largest part, such as ``occupants_for_type``. Missing values surprise nobody.
+    ``anomaly_rank`` is one more than the number of records with a higher score. Scores are computed per distinct
+    combination of traits and ranks per distinct score, so the records themselves are never sorted.
     """
     silver = Archive(spark, archive_path).silver(*labels("vehicle_type", "vehicle_make"), OCCUPANTS)
-    records = silver.withColumn("traits", F.struct(*(F.expr(sql).alias(name) for name, sql in _TRAITS.items())))
-    scores = materialize(_scores(materialize(records.groupBy("traits").count())))
-    # Every combination has a record, so none that scores below the first few combinations can make the list.
-    cutoff = scores.orderBy(F.desc("anomaly_score")).limit(top).select(F.min("anomaly_score")).scalar()
-    candidates = measured(scores.where(F.col("anomaly_score") >= cutoff))
-    oddest_first = [F.desc("anomaly_score"), F.asc("row_id")]
-    shortlist = skew_join(records, candidates, ["traits"]).orderBy(*oddest_first).limit(top)
-    return shortlist.select(
-        F.row_number().over(Window.orderBy(*oddest_first)).alias("anomaly_rank"),
+    traits = F.struct(*(F.expr(sql).alias(name) for name, sql in _TRAITS.items()))
+    records = materialize(silver.withColumn("traits", traits))
+    combinations = materialize(records.groupBy("traits").count())
+    scores = materialize(combinations.join(_scores(combinations), "traits", "left").fillna(0, "anomaly_score"))
+    ranked = materialize(skew_join(scores, measured(_ranks(scores)), ["anomaly_score"]))
+    return skew_join(records, ranked, ["traits"], counted_in="count").select(
+        "anomaly_rank",
         "row_id",
         "unique_id",
         "vehicle_type",
@@ -52,6 +54,13 @@ def record_anomalies(spark: SparkSession, archive_path: str, top: int = 200) ->
     )
 
 
+def _ranks(scores: DataFrame) -> DataFrame:
+    histogram = scores.groupBy("anomaly_score").agg(F.sum("count").alias("records"))
+    falling = histogram.withColumns({"usualness": -F.col("anomaly_score"), SLICE: F.floor(-F.col("anomaly_score"))})
+    running = with_running(falling, "so_far", F.col("records"), ["usualness"], aggregate=F.sum, combine=operator.add)
+    return running.selectExpr("anomaly_score", "so_far - records + 1 AS anomaly_rank")
+
+
 def _scores(combinations: DataFrame) -> DataFrame:
     """Score counted combinations of traits. A record is left out of its own evidence, so one-offs stand out."""
     cases = ", ".join(f"'{value}_for_{context}', traits.{context}, traits.{value}" for value, context in _EXPECTATIONS)

@@ -1,14 +1,16 @@
 """How likely a collision is to injure someone, learned from earlier years."""
 
 import math
+import operator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import CRASH_DAY, PERSONS_INJURED
 from roadsieve.operators.conform import labels
 from roadsieve.operators.grouping import melt
+from roadsieve.operators.ordered import with_range_slices, with_running
 from roadsieve.operators.skew import measured, skew_join
 from roadsieve.plans.learning.scoring import HoldoutScore, Scored
 from roadsieve.session import materialize
@@ -83,15 +85,11 @@ def _weights(train: DataFrame) -> DataFrame:
 
 
 def _ranking_quality(risks: DataFrame) -> HoldoutScore:
-    """The chance that an injury collision has a higher risk than a harmless one (the area under the ROC curve).
-
-    Risks are compared to four decimals, so the window without partitions sees at most 10,001 rows.
-    """
-    steps = risks.groupBy(F.floor(F.col("risk") * 10_000).alias("step")).agg(
-        F.expr("count_if(injured) AS injuries"), F.expr("count_if(NOT injured) AS harmless")
-    )
-    beaten = F.sum("harmless").over(Window.orderBy("step")) - F.col("harmless") / 2
-    scores = steps.withColumn("beaten", beaten).selectExpr(
+    """The chance that an injury collision has a higher risk than a harmless one (the area under the ROC curve)."""
+    counters = F.expr("count_if(injured) AS injuries"), F.expr("count_if(NOT injured) AS harmless")
+    steps = with_range_slices(materialize(risks.groupBy("risk").agg(*counters)), "risk")
+    running = with_running(steps, "so_far", F.col("harmless"), ["risk"], aggregate=F.sum, combine=operator.add)
+    scores = running.withColumn("beaten", F.expr("so_far - harmless / 2")).selectExpr(
         "coalesce(sum(injuries + harmless), 0) AS collisions",
         "try_divide(sum(injuries * beaten), double(sum(injuries)) * sum(harmless)) AS area_under_roc",
     )

@@ -4,13 +4,15 @@ Records are reduced to counts per value, ``train`` for the earlier snapshots and
 rules are fitted to the training counts and then applied to both; those that nearly all of training obeys are kept.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.functions.numbers import integer
+from roadsieve.functions.quoting import literal
 from roadsieve.functions.text import UNKNOWN, tidy
 from roadsieve.operators.conform import READINGS, conform, labels, reading_of
 from roadsieve.operators.grouping import melt, quantile, ranked_histogram
+from roadsieve.operators.spelling import stand_in
 from roadsieve.session import materialize, pin
 from roadsieve.sources.archive import FULL, VEHICLE_FIELDS, Archive
 
@@ -20,10 +22,11 @@ _MIN_DEPENDENCY_CONFIDENCE = 0.85
 # A value or format is listed in a rule from this share, so a rule lists at most 500 values or 100 formats.
 _MIN_VALUE_SHARE = 0.002
 _MIN_FORMAT_SHARE = 0.01
-# A longer value or format is free text, which makes no rule however often it recurs.
-_MAX_LISTED_LENGTH = 200
-# Only columns whose values recur this often on average are searched for dependencies; ids determine everything.
-_MIN_ROWS_PER_VALUE = 20
+# The share of distinct records whose dependent follows from the other records alone. This rules out ids, which
+# determine everything about their own record and nothing about any other.
+_MIN_LEFT_OUT_CONFIDENCE = 0.5
+# A format spells out this many words and marks, and lets any text follow them.
+_FORMAT_PARTS = 24
 # A column counts as dependent only if no single value makes up more than this share of it.
 _MAX_VALUE_SHARE = 0.7
 
@@ -41,9 +44,10 @@ _VALUE_RULES = {
 def discover_rules(spark: SparkSession, archive_path: str) -> DataFrame:
     """Proposed rules for all raw vehicle columns, each with its violations in training and in the trial.
 
-    The kinds are ``required``, ``allowed_values``, ``matches``, ``readable``, ``in_range`` and ``depends_on``. For all
-    but the last, ``rule`` is a JSON entry for ``rules_from_config`` that applies to tidy text. ``holds`` is false if
-    the newest snapshot breaks the rule clearly more often than the earlier ones: over twice as often, plus 1%.
+    The kinds are ``required``, ``allowed_values``, ``matches``, ``readable``, ``in_range`` and ``depends_on``. Each
+    ``rule`` is a JSON entry for ``rules_from_config`` that applies to tidy text. A dependency is counted over all
+    values, while its rule lists the common ones. ``holds`` is false if the newest snapshot breaks the rule clearly
+    more often than the earlier ones: over twice as often, plus 1%.
     """
     archive = Archive(spark, archive_path)
     rows = archive.rows_of(archive.snapshots(FULL)).withColumn("is_trial", archive.is_current)
@@ -52,9 +56,7 @@ def discover_rules(spark: SparkSession, archive_path: str) -> DataFrame:
     profile = pin(_profile(counts))
 
     proposals = _required(profile).unionByName(_value_rules(counts.where("value IS NOT NULL"), profile))
-    proposals = proposals.where(_is_obeyed(_MIN_CONFIDENCE))
-    if candidates := _dependency_candidates(profile.collect()):
-        proposals = proposals.unionByName(_dependencies(rows, candidates).where(_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)))
+    proposals = proposals.where(_is_obeyed(_MIN_CONFIDENCE)).unionByName(_dependencies(rows, profile))
     return proposals.selectExpr(
         "column_name",
         "rule_kind",
@@ -78,9 +80,9 @@ def _is_obeyed(confidence: float) -> str:
     return f"train_rows > 0 AND train_passed >= {confidence} * train_rows"
 
 
-def _rule_sql(kind: str, arguments: str) -> list[str]:
+def _rule_sql(kind: str, arguments: str, qualifier: str = "NULL") -> list[str]:
     """The columns ``rule_kind`` and ``rule``."""
-    entry = f"concat(column_name, '_{kind}') AS code, '{kind}' AS check, {arguments}"
+    entry = f"concat_ws('_', column_name, '{kind}', {qualifier}) AS code, '{kind}' AS check, {arguments}"
     return [f"'{kind}' AS rule_kind", f"to_json(struct({entry})) AS rule"]
 
 
@@ -89,7 +91,9 @@ def _value_counts(rows: DataFrame) -> DataFrame:
 
     A value's ``format`` is the pattern that keeps its punctuation and generalises each number and each word.
     """
-    escaped = F.regexp_replace("value", r"[\\.\[\]{}()*+?^$|#]", r"\\$0")
+    spelled_out = F.regexp_extract("value", rf"(?s)\A(?:[\p{{L}}0-9]++|.){{0,{_FORMAT_PARTS}}}", 0)
+    rest = F.when(spelled_out == F.col("value"), "").otherwise("(?s:.+)")
+    escaped = F.regexp_replace(spelled_out, r"[\\.\[\]{}()*+?^$|#]", r"\\$0")
     numbers = F.regexp_replace(escaped, r"(?<![\p{L}0-9])[0-9]++(?!\p{L})", "[#]+")
     words = F.regexp_replace(numbers, r"[\p{L}0-9]++", r"[\\p{L}0-9]+")
     return (
@@ -97,7 +101,8 @@ def _value_counts(rows: DataFrame) -> DataFrame:
         .groupBy("column_name", tidy("field_value").alias("value"))
         .agg(*_counters())
         .withColumn("number", integer("value"))
-        .withColumns({"reading": reading_of("value"), "format": F.replace(words, F.lit("[#]"), F.lit("[0-9]"))})
+        .withColumn("reading", reading_of("value"))
+        .withColumn("format", F.concat(F.replace(words, F.lit("[#]"), F.lit("[0-9]")), rest))
     )
 
 
@@ -106,9 +111,7 @@ def _profile(counts: DataFrame) -> DataFrame:
     return counts.groupBy("column_name").agg(
         *_sums(*_PARTS),
         *(F.expr(f"sum(nvl2(value, {part}, 0)) AS {part}_filled") for part in _PARTS),
-        F.expr("count_if(value IS NOT NULL AND train > 0) AS distinct_values"),
         F.expr("max(nvl2(value, train, 0)) AS commonest"),
-        F.expr("sum(nvl2(value, cast(train AS decimal(18, 0)) * train, 0)) AS equal_pairs"),
         F.expr(f"greatest({readings}).name AS read_as"),
     )
 
@@ -125,7 +128,7 @@ def _required(profile: DataFrame) -> DataFrame:
 def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
     """Fit each of ``_VALUE_RULES`` to every column and apply it. All broadcast tables have one row per column."""
     values = values.join(F.broadcast(profile.select("column_name", "train_filled", "read_as")), "column_name")
-    allowed = _listed(values, "value", _MIN_VALUE_SHARE, "allowed")
+    allowed = _listed(values, "value", _MIN_VALUE_SHARE, "allowed", _MIN_CONFIDENCE)
     formats = values.groupBy("column_name", "train_filled", "format").agg(*_sums("train"))
     patterns = _listed(formats, "format", _MIN_FORMAT_SHARE, "pattern")
     patterns = patterns.withColumn("pattern", F.array_join("pattern", "|"))
@@ -151,11 +154,15 @@ def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def _listed(counts: DataFrame, item: str, min_share: float, name: str) -> DataFrame:
-    """Per column, the sorted list of the items that recur in training and reach a share of its values."""
-    short = counts.where(F.length(item) <= _MAX_LISTED_LENGTH)
-    common = short.where(f"train > 1 AND train >= {min_share} * train_filled")
-    return common.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias(name))
+def _listed(counts: DataFrame, item: str, min_share: float, name: str, min_coverage: float = 0) -> DataFrame:
+    """Per column, the sorted list of the items that recur in training and reach a share of its values.
+
+    A column of which they cover less than ``min_coverage`` is free text, and gets no list.
+    """
+    common = counts.where(f"train > 1 AND train >= {min_share} * train_filled")
+    covered = common.withColumn("covered", F.sum("train").over(Window.partitionBy("column_name")))
+    enough = covered.where(f"covered >= {min_coverage} * train_filled")
+    return enough.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
 def _usual_ranges(values: DataFrame) -> DataFrame:
@@ -173,55 +180,58 @@ def _usual_ranges(values: DataFrame) -> DataFrame:
     return histogram.groupBy("column_name").agg(lowest.alias("minimum"), highest.alias("maximum"))
 
 
-def _dependency_candidates(profile: list[Row]) -> list[tuple[str, str]]:
-    """Pairs of a determinant and a dependent column that the value counts do not rule out already.
-
-    A dependent that is mostly one value would follow from anything. And records that agree on the determinant mostly
-    agree on the dependent, so two random records must be about as likely to agree on that, or more.
-    """
-    columns = [column for column in profile if column.train_filled >= _MIN_ROWS_PER_VALUE * column.distinct_values > 0]
-    agreement = {column.column_name: column.equal_pairs / column.train_filled**2 for column in columns}
-    varied = [column.column_name for column in columns if column.commonest <= _MAX_VALUE_SHARE * column.train_filled]
-    return sorted(
-        (determinant, dependent)
-        for determinant in agreement
-        for dependent in varied
-        if determinant != dependent and agreement[dependent] >= agreement[determinant] / 2
+def _label_pairs(rows: DataFrame) -> DataFrame:
+    """For every ordered ``pair`` of columns, how often each ``given`` label of the first has each ``value``."""
+    width = len(VEHICLE_FIELDS)
+    both_ways = f"stack(2, one * {width} + other, a, b, other * {width} + one, b, a) AS (pair, given, value)"
+    return (
+        conform(rows, labels(*VEHICLE_FIELDS), keep=["is_trial"])
+        # Snapshots repeat most records, so these are merged before each is multiplied by the number of pairs.
+        .groupBy(F.array(*map(stand_in, VEHICLE_FIELDS)).alias("labels"))
+        .agg(*_counters())
+        .selectExpr("*", "least(train, 1) AS records", "posexplode(labels) AS (other, b)")
+        .selectExpr(*_PARTS, "records", "other", "b", "posexplode(slice(labels, 1, other)) AS (one, a)")
+        .where(f"a != '{UNKNOWN}' AND b != '{UNKNOWN}'")
+        .groupBy("one", "other", "a", "b")
+        .agg(*_sums(*_PARTS, "records"))
+        .selectExpr(*_PARTS, "records", both_ways)
     )
 
 
-def _dependencies(rows: DataFrame, candidates: list[tuple[str, str]]) -> DataFrame:
-    """Test whether one column's label follows from another's, as the make does from the model.
+def _dependencies(rows: DataFrame, profile: DataFrame) -> DataFrame:
+    """Test, for every two columns, whether one's label follows from the other's, as the make does from the model.
 
     A record passes if it has the label that its determinant most often had in training. Records with a missing
     label, or with a determinant that training has not seen, are not counted.
     """
-    columns = sorted({column for pair in candidates for column in pair})
-    label_pairs = ", ".join(
-        f"struct({number} AS pair, {given} AS given, {dependent} AS value)"
-        for number, (given, dependent) in enumerate(candidates)
-    )
-    names = ", ".join(f"struct('{given}' AS determinant, '{other}' AS column_name)" for given, other in candidates)
+    names = f"array({', '.join(map(literal, VEHICLE_FIELDS))})"
+    common = _MIN_VALUE_SHARE * (profile.agg(F.max("train")).first()[0] or 0)
+    is_listed = f"foreseen > 0 AND train_rows >= {common} AND {_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)}"
+    varied = profile.where(f"commonest <= {_MAX_VALUE_SHARE} * train_filled")
     return (
-        conform(rows, labels(*columns), keep=["is_trial"])
-        # Snapshots repeat most records, so these are merged before each is multiplied by the number of pairs.
-        .groupBy(*columns)
-        .agg(*_counters())
-        .selectExpr(*_PARTS, f"inline(array({label_pairs}))")
-        .where(f"given != '{UNKNOWN}' AND value != '{UNKNOWN}'")
-        .groupBy("pair", "given", "value")
-        .agg(*_sums(*_PARTS))
+        _label_pairs(rows)
         .groupBy("pair", "given")
         .agg(
             *(F.expr(f"sum({part}) AS {part}_rows") for part in _PARTS),
+            *_sums("records"),
             F.max("train").alias("train_passed"),
             # Of labels that tie in training, the one that does worst in the trial counts.
             F.expr("max_by(trial, train + 1 / (trial + 2)) AS trial_passed"),
+            F.expr("max_by(value, train) AS usual"),
+            # The records that have the label of the majority even when they are left out of it.
+            F.expr("if(2 * max(records) - 1 > sum(records), max(records), 0) AS foreseen"),
         )
         .where("train_rows > 0")
         .groupBy("pair")
-        .agg(*_sums("train_rows", "trial_rows", "train_passed", "trial_passed"))
-        .selectExpr("*", f"inline(slice(array({names}), pair + 1, 1))")
-        .selectExpr("*", *_rule_sql("depends_on", "column_name AS column, determinant"))
-        .drop("pair", "determinant")
+        .agg(
+            *_sums("train_rows", "trial_rows", "train_passed", "trial_passed", "records", "foreseen"),
+            F.expr(f"sort_array(collect_list(struct(given, usual)) FILTER (WHERE {is_listed})) AS listed"),
+        )
+        .where(f"{_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)} AND foreseen >= {_MIN_LEFT_OUT_CONFIDENCE} * records")
+        .withColumn("determinant", F.expr(f"{names}[pair DIV {len(VEHICLE_FIELDS)}]"))
+        .withColumn("column_name", F.expr(f"{names}[pair % {len(VEHICLE_FIELDS)}]"))
+        .join(F.broadcast(varied), "column_name", "left_semi")
+        .withColumn("usual", F.map_from_entries("listed"))
+        .selectExpr("*", *_rule_sql("depends_on", "column_name AS column, determinant, usual", "determinant"))
+        .drop("pair", "determinant", "records", "foreseen", "listed", "usual")
     )

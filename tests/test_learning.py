@@ -1,8 +1,10 @@
 """The models: accuracy on held-out records, no leaks from them, and repeatability. Planted records are made up."""
 
 import json
+import os
 import random
 import statistics
+from collections import Counter
 from dataclasses import astuple
 
 import pytest
@@ -57,7 +59,7 @@ def test_risks_rank_later_collisions(spark, sample_archive):
     injuries, harmless = ([row.risk for row in holdout if row.injured == injured] for injured in (True, False))
     area = statistics.mean((high > low) + (high == low) / 2 for high in injuries for low in harmless)
     assert area >= 0.65
-    assert scored.holdout.score == pytest.approx(area, abs=0.001)
+    assert scored.holdout.score == pytest.approx(area, abs=1e-12)
     assert statistics.mean(row.risk for row in holdout) == pytest.approx(len(injuries) / len(holdout), abs=0.05)
 
 
@@ -133,10 +135,13 @@ def test_planted_odd_combinations_rank_first(spark, tmp_path, as_if_large):
         vehicle(2, 1, 2, **usual | {"vehicle_year": 2001}),
         vehicle(3, 1, 3, **usual | {"vehicle_make": "RUMO"}),
         vehicle(4, 1, 4, **usual | {"vehicle_make": None, "vehicle_occupants": None}),
+        vehicle(5, 1, 5, vehicle_type=None),
     ]
     archive = write_archive(tmp_path, bronze_files=SNAPSHOT, bronze_vehicles=[*fleet(1, 600), *planted])
-    ranked = record_anomalies(spark, archive, top=4).collect()
-    assert [row.anomaly_rank for row in ranked] == [1, 2, 3, 4]
+    ranked = sorted(record_anomalies(spark, archive).collect())
+    scores = sorted((row.anomaly_score for row in ranked), reverse=True)
+    assert len(ranked) == 605 and all(row.anomaly_rank == 1 + scores.index(row.anomaly_score) for row in ranked)
+    assert (ranked[-1].row_id, ranked[-1].anomaly_score, ranked[-1].oddest) == (5, 0, None)
     causes = {row.row_id: row.oddest for row in ranked[:3]}
     assert causes[1] == "occupants_for_type" and causes[2].startswith("year_for") and causes[3].endswith("for_make")
     assert ranked[3].anomaly_score < ranked[2].anomaly_score / 5
@@ -161,16 +166,31 @@ def test_planted_regularities_are_proposed_and_a_changed_column_fails_its_trial(
     assert failed == {("driver_sex", "allowed_values")}
 
 
-def test_a_long_recurring_note_becomes_no_pattern(spark, tmp_path):
-    records = [vehicle(n, 1 + n // 3, n, damage_notes="dent, " * 50_000) for n in range(6)]
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_make_follows_from_the_model_at_every_size_and_nothing_from_an_id(spark, scale):
+    proposals = discover_rules(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).collect()
+    dependencies = {(json.loads(row.rule).get("determinant"), row.column_name) for row in proposals}
+    assert {("vehicle_model", "vehicle_make"), ("vehicle_model", "vehicle_type")} <= dependencies
+    assert not {determinant for determinant, _ in dependencies} & {"unique_id", "vehicle_id", "damage_notes"}
+
+
+def test_free_text_is_told_by_its_variety_and_not_by_its_length(spark, tmp_path):
+    note = "dent, " * 50_000
+    records = [vehicle(n, 1 + n // 9, n, damage_notes=note, pre_crash=note if n % 2 else n) for n in range(12)]
     archive = write_archive(tmp_path, bronze_files=[*SNAPSHOT, file(2, "full", "2025-02-01")], bronze_vehicles=records)
-    on_notes = discover_rules(spark, archive).where("column_name = 'damage_notes'")
-    assert_rows(on_notes.select("rule_kind"), [("required",)])
+    proposals = discover_rules(spark, archive).where("column_name IN ('damage_notes', 'pre_crash') AND holds")
+    both = [(name, kind) for name in ("damage_notes", "pre_crash") for kind in ("required", "matches")]
+    assert_rows(proposals.select("column_name", "rule_kind"), [*both, ("damage_notes", "allowed_values")])
 
 
 def test_proposed_rules_can_be_applied_and_then_fail_as_often_as_in_their_trial(spark, sample_archive):
-    proposals = discover_rules(spark, sample_archive).where("rule_kind != 'depends_on'").collect()
+    proposals = discover_rules(spark, sample_archive).collect()
     rules = rules_from_config(json.loads(row.rule) for row in proposals)
     tidy = conform(Archive(spark, sample_archive).current_rows(), list(map(Field, VEHICLE_FIELDS)))
-    expected = [(rule.code, row.trial_violations) for rule, row in zip(rules, proposals) if row.trial_violations]
-    assert_rows(evaluate(tidy, rules).metrics.by_reason.drop("run_date"), expected)
+    failures = Counter(dict(evaluate(tidy, rules).metrics.by_reason.drop("run_date").collect()))
+    assert failures["vehicle_make_depends_on_vehicle_model"] > 0
+    for rule, row in zip(rules, proposals):
+        if row.rule_kind == "depends_on":
+            assert failures[rule.code] <= row.trial_violations
+        else:
+            assert failures[rule.code] == row.trial_violations
