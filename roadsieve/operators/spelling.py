@@ -1,6 +1,6 @@
 """Find texts that are one edit apart without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsieve.functions.quoting import identifier
@@ -12,17 +12,32 @@ def stand_in(column: str) -> Column:
     return F.expr(f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))")
 
 
-def one_edit_keys(rows: DataFrame, column: str) -> DataFrame:
-    """Repeat each row under keys ``(position, rest)``, so that two texts share a key iff they are one edit apart.
+def one_edit_keys(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """List each text's unique ``name`` under keys ``(position, rest)``, which two texts share iff one edit apart.
 
     A key stands for "``rest``, with any or no character at ``position``". A text has the keys that delete one of
     its characters, which it shares with its substitutions, and the keys that leave it whole, which it shares with
-    its insertions. That makes 2n + 1 short keys for n code points.
+    its insertions. That makes 2n + 1 keys for n code points.
+
+    ``rest`` is a 128-bit hash: the exclusive or of one hash per character, by its distance from the start if it
+    lies before the position and from the end otherwise. Running totals give all keys of a text in linear time.
     """
-    text = identifier(column)
-    deleted = f"concat(left({text}, position - 1), substr({text}, position + 1))"
-    return (
-        rows.withColumn("position", F.expr(f"explode(sequence(1, length({text}) + 1))"))
-        .withColumn("rest", F.expr(f"explode(array_distinct(array({text}, {deleted})))"))
-        .withColumn("rest", stand_in("rest"))
-    )
+    characters = rows.selectExpr(
+        identifier(name),
+        f"array_append(split({identifier(column)}, ''), '') AS characters",
+    ).selectExpr(identifier(name), "size(characters) AS length", "posexplode(characters) AS (position, character)")
+    text = Window.partitionBy(identifier(name)).orderBy("position")
+    before = text.rowsBetween(Window.unboundedPreceding, -1)
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    kept, deleted = [], []
+    for seed in range(2):
+        from_start = F.xxhash64(F.lit(seed), "position", "character")
+        from_end = F.xxhash64(F.lit(seed), F.col("position") - F.col("length"), "character")
+        all_kept = F.bit_xor(from_end).over(whole).bitwiseXOR(
+            F.zeroifnull(F.bit_xor(from_start.bitwiseXOR(from_end)).over(before))
+        )
+        kept.append(all_kept)
+        deleted.append(all_kept.bitwiseXOR(from_end))
+    keys = F.slice(F.array(F.array(*kept), F.array(*deleted)), 1, 1 + F.length("character"))
+    return characters.withColumn("keys", keys).select(identifier(name), "position", F.explode("keys").alias("rest"))

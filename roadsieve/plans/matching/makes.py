@@ -27,7 +27,7 @@ def make_spelling_clusters(spark: SparkSession, archive_path: str, min_length: i
         # Nodes that sort by falling frequency make each usual spelling the hub of its misspellings.
         .withColumn("node", F.struct(F.expr("-row_count AS rarity"), stand_in("vehicle_make").alias("name")))
     )
-    keyed = one_edit_keys(makes.where(F.length("vehicle_make") >= min_length), "vehicle_make")
+    keyed = materialize(one_edit_keys(makes.where(F.length("vehicle_make") >= min_length), "vehicle_make", "node"))
     leaders = component_leaders(link_by_shared_key(keyed, "node", ["position", "rest"]))
     members = measured(makes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
     return per_component(

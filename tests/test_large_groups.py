@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -12,9 +13,11 @@ from roadsieve.operators import bloom
 from roadsieve.operators.components import connected_components, link_by_shared_key
 from roadsieve.operators.grouping import latest_per_key, median, quantile, ranked_histogram, top_per_group
 from roadsieve.operators.ordered import SLICE, with_range_slices, with_running
-from roadsieve.operators.skew import skew_join
+from roadsieve.operators.skew import find_hot_keys, skew_join
 from roadsieve.operators.spelling import one_edit_keys
 from roadsieve.operators.versions import version_history
+from roadsieve.plans.matching.makes import make_spelling_clusters
+from tests.archives import vehicle, write_archive
 from tests.comparing import assert_rows, rows_of
 
 
@@ -34,6 +37,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_the_join(spark, as_if_large, conf
     assert sum(loads) == 3_200 and max(loads) < 800
 
 
+def test_every_key_above_a_fair_share_is_split_according_to_its_size(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 4_000})
+    sizes = spark.range(3_000, numPartitions=1).selectExpr("id", "if(id = 0, 10000000, if(id < 1500, 10000, 1)) AS n")
+    pieces = find_hot_keys(sizes, ["id"], weight="n").pieces
+    assert_rows(sizes.groupBy("n", pieces).count(), [(10_000_000, 4_096, 1), (10_000, 4, 1_499), (1, 1, 1_500)])
+
+
 def test_a_repeated_task_salts_its_rows_alike_even_in_another_order(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
 
@@ -129,11 +139,21 @@ def test_texts_share_a_key_exactly_if_they_are_one_edit_apart(table):
         return {word[:place] + new + word[place + cut :] for place, new, cut in changes}
 
     words = ["".join(letters) for size in range(1, 5) for letters in itertools.product("ab🚗", repeat=size)]
-    keys = one_edit_keys(table("word string", *[(word,) for word in words]), "word")
+    keys = one_edit_keys(table("word string", *[(word,) for word in words]), "word", "word")
     pairs = keys.join(keys.withColumnRenamed("word", "other"), ["position", "rest"]).select("word", "other").distinct()
     assert_rows(pairs, [(word, other) for word in words for other in edits(word) & set(words)])
 
 
+def test_very_long_makes_are_clustered_in_linear_time(spark, tmp_path):
+    note = "".join(random.Random(1).choices("ABCÉ🚗", k=100_000))
+    makes = [note, note, note[:60_000] + note[60_001:], f"X{note[1:-1]}X"]
+    records = [vehicle(n, 1, n, vehicle_make=make) for n, make in enumerate(makes)]
+    started = time.monotonic()
+    clusters = make_spelling_clusters(spark, write_archive(tmp_path, bronze_vehicles=records))
+    assert_rows(clusters, [(note, 2, note, 2), (makes[2], 1, note, 2), (makes[3], 1, makes[3], 1)])
+    assert time.monotonic() - started < 90
+
+
 def test_a_bloom_filter_knows_every_key_and_few_others(spark):
     summary = bloom.build_filter(spark.range(0, 100_000, 2), "id", 50_000)
     assert summary.count() <= 50_000 / 32 + 1
