@@ -1,9 +1,12 @@
 """Gold counts that follow the keyed Silver table through its changes instead of recounting it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsieve.datasets import UNIQUE_ID, VEHICLES
 from roadsieve.functions.text import label
+from roadsieve.operators.conform import conform
+from roadsieve.operators.skew import skew_join
 from roadsieve.plans.silver.keyed import CurrentVehicles
 from roadsieve.sources.archive import Archive
 from roadsieve.sources.commits import CommitLog
@@ -25,13 +28,12 @@ class TypeCounts:
         self.counts.commit(0, _added_up(_contributions(self.silver.snapshots.read([0]), 1)))
 
     def refresh(self) -> None:
-        """Apply the Silver commits that the counts have not seen: new records enter, replaced ones leave."""
+        """Apply the Silver commits that the counts have not seen: new records enter, replaced and removed leave."""
         applied = self.counts.numbers()[-1]
-        pending = [version for version in self.silver.changes.numbers() if version > applied]
-        if pending:
+        if pending := range(applied + 1, self.silver.version() + 1):
             changes = self.silver.changes.read(pending)
-            replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
-            moves = _contributions(changes, 1).unionByName(_contributions(replaced, -1))
+            replaced = changes.where("replaced IS NOT NULL AND NOT removed").select("replaced.*")
+            moves = _contributions(changes, F.expr("if(removed, -1, 1)")).unionByName(_contributions(replaced, -1))
             self.counts.commit(pending[-1], _added_up(self.counts.read([applied]).unionByName(moves)))
 
     def before_and_after(self) -> DataFrame:
@@ -42,25 +44,55 @@ class TypeCounts:
         return before.unionByName(after, allowMissingColumns=True).groupBy(*_GROUP).agg(*sums)
 
 
-def _contributions(records: DataFrame, sign: int) -> DataFrame:
-    return records.select(
-        F.year("crash_day").alias("crash_year"),
-        label("vehicle_type", is_tidy=True).alias("vehicle_type"),
-        F.lit(sign).alias("vehicles"),
-    )
+def _group_of_record() -> list[Column]:
+    return [F.year("crash_day").alias("crash_year"), label("vehicle_type", is_tidy=True).alias("vehicle_type")]
+
+
+def _contributions(records: DataFrame, sign: Column | int) -> DataFrame:
+    return records.select(*_group_of_record(), F.lit(sign).alias("vehicles"))
 
 
 def _added_up(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*_GROUP).agg(F.sum("vehicles").alias("vehicles")).where("vehicles != 0")
 
 
-def refresh_type_counts(spark: SparkSession, archive_path: str, root: str | None = None) -> DataFrame:
-    """Merge the pending deliveries into Silver, and update the stored counts from the merged changes alone."""
-    lake = Lake.at(spark, root)
-    vehicles = CurrentVehicles(Archive(spark, archive_path), lake)
+def _merged(archive: Archive, lake: Lake, until: Column | None = None) -> tuple[CurrentVehicles, TypeCounts]:
+    """Silver and its counts, both brought up to the deliveries modified by ``until``, or to all."""
+    vehicles = CurrentVehicles(archive, lake)
     counts = TypeCounts(vehicles, lake)
     vehicles.store_base()
     counts.store_base()
-    vehicles.merge(vehicles.pending_deliveries())
+    pending = vehicles.pending_deliveries()
+    vehicles.merge(pending if until is None else pending.where(F.col("modified_at") <= until))
     counts.refresh()
+    return vehicles, counts
+
+
+def refresh_type_counts(spark: SparkSession, archive_path: str, root: str | None = None) -> DataFrame:
+    """Merge the pending deliveries into Silver, and update the stored counts from the merged changes alone."""
+    _, counts = _merged(Archive(spark, archive_path), Lake.at(spark, root))
     return counts.before_and_after()
+
+
+def apply_withdrawals(spark: SparkSession, archive_path: str, root: str | None = None) -> DataFrame:
+    """Remove from keyed Silver the keys that the newest full snapshot lacks, and take them out of the stored counts.
+
+    The table is that of the snapshot before, with the deliveries between the two. Any record of the new snapshot
+    keeps its key, even a suspect one, and none is inserted or replaced. Returns every key that was stored, as ``kept``
+    or ``withdrawn``, with the count that its group is left with.
+    """
+    new = Archive(spark, archive_path)
+    vehicles, counts = _merged(Archive(spark, archive_path, snapshots_back=1), Lake.at(spark, root), new.current_time)
+    vehicles.withdraw_all_but(conform(new.current_rows(), [UNIQUE_ID]))
+    counts.refresh()
+
+    def listed(records: DataFrame, outcome: str) -> DataFrame:
+        group = F.struct(*_group_of_record()).alias("group")
+        return records.select(*VEHICLES.columns, "row_id", F.lit(outcome).alias("outcome"), group)
+
+    removals = vehicles.table.changes.read().where("removed")
+    keys = listed(vehicles.table.read(), "kept").union(listed(removals, "withdrawn"))
+    groups = counts.counts.read_latest().select(F.struct(*_GROUP).alias("group"), "vehicles")
+    return skew_join(keys, groups, ["group"], "left").selectExpr(
+        *VEHICLES.columns, "row_id", "group.crash_year", "outcome", "zeroifnull(vehicles) AS gold_vehicles"
+    )

@@ -104,12 +104,13 @@ def cumulative_keys(spark: SparkSession, archive_path: str, root: str | None = N
     files = archive.table("bronze_files").select("file_id", "modified_at")
 
     new_rows = archive.rows_of(files.join(sketches.read(), "file_id", "left_anti"))
-    sketches.append(
-        _in_merge_groups(conform(new_rows, [UNIQUE_ID], keep=["file_id"]), "file_id")
-        .agg(F.count("*").alias("count"), F.hll_sketch_agg("unique_id", _REGISTER_BITS).alias("sketch"))
-        .groupBy("file_id")
-        .agg(F.sum("count").alias("rows_read"), F.hll_union_agg("sketch").alias("sketch"))
-    )
+    if not new_rows.isEmpty():
+        sketches.append(
+            _in_merge_groups(conform(new_rows, [UNIQUE_ID], keep=["file_id"]), "file_id")
+            .agg(F.count("*").alias("count"), F.hll_sketch_agg("unique_id", _REGISTER_BITS).alias("sketch"))
+            .groupBy("file_id")
+            .agg(F.sum("count").alias("rows_read"), F.hll_union_agg("sketch").alias("sketch"))
+        )
 
     by_month = sketches.read().join(files, "file_id").withColumn(SLICE, F.expr("trunc(date(modified_at), 'month')"))
     running = with_running(

@@ -25,14 +25,20 @@ def publish_gate(
     """Publish the clean records of every delivery that passes the audit.
 
     Returns the audit with ``stored_rows``, counted in the published table afterwards. Each delivery is a partition
-    of that table, so running the job again changes nothing.
+    of that table, so running the job again changes nothing. A delivery that no longer passes is taken out.
     """
     archive, lake = Archive(spark, archive_path), Lake.at(spark, root)
     audit = parquet.store(audit_deliveries(archive, min_clean_percent), lake.table("metrics/silver", "delivery_audit"))
 
     path = lake.table("silver", "vehicles_published")
     passing = archive.clean_records(rows=archive.rows_of(audit.where("published")))
-    parquet.replace_partitions_present(passing, path, "file_id")
 
-    stored = parquet.read_table(spark, path, passing.schema).groupBy("file_id").agg(F.count("*").alias("stored_rows"))
-    return audit.join(stored, "file_id", "left").fillna(0)
+    def with_stored_rows() -> DataFrame:
+        stored = parquet.read_table(spark, path, passing.schema).groupBy("file_id").count()
+        return audit.join(stored.withColumnRenamed("count", "stored_rows"), "file_id", "left").fillna(0)
+
+    if parquet.is_written(spark, path) and with_stored_rows().where("NOT published AND stored_rows > 0").isEmpty():
+        parquet.replace_partitions_present(passing, path, "file_id")
+    else:
+        parquet.replace_table(passing, path, ["file_id"])
+    return with_stored_rows()

@@ -7,10 +7,9 @@ from roadsieve.datasets import CRASH_DAY, VEHICLES
 from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import CLEAN, QUARANTINE
-from roadsieve.operators.skew import narrowed
-from roadsieve.session import cached
+from roadsieve.session import cached, temporary_tables
 from roadsieve.sources import parquet
-from roadsieve.sources.archive import FULL, INCREMENTAL, Archive
+from roadsieve.sources.archive import INCREMENTAL, Archive
 from roadsieve.sources.commits import CommitLog, KeyedTable
 from roadsieve.sources.lake import Lake
 
@@ -43,37 +42,46 @@ class CurrentVehicles:
     def store_base(self) -> None:
         """Store the latest Silver record of each key as version 0, unless that is done already."""
         base = latest_per_key(self.archive.silver(CRASH_DAY).select(*_RECORD), ["unique_id"])
-        self.table.snapshots.commit(0, base.selectExpr("*", "'kept' AS outcome", f"NULL::{_REPLACED} AS replaced"))
+        self.table.create(base.selectExpr("*", "'kept' AS outcome", f"NULL::{_REPLACED} AS replaced"))
 
     def pending_deliveries(self) -> DataFrame:
         """The incremental snapshots that are newer than the base and not yet merged."""
-        base_time = self.archive.snapshots(FULL).where(self.archive.is_current).select(F.max("modified_at"))
-        later = self.archive.snapshots(INCREMENTAL).where(F.col("modified_at") > base_time.scalar())
+        later = self.archive.snapshots(INCREMENTAL).where(F.col("modified_at") > self.archive.current_time)
         return later.join(self.merged_files.read(), "file_id", "left_anti")
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge the clean records of the given catalog entries, and quarantine their suspect ones by file.
 
         The higher ``row_id`` wins, so neither the order of merging nor a repeat matters. Files are noted as merged
-        last, which makes a stopped merge start over with the same files.
+        last, which makes a stopped merge start over with the same files. Without deliveries nothing is written.
         """
+        if deliveries.isEmpty():
+            return
         with cached(self.archive.records(CRASH_DAY, rows=self.archive.rows_of(deliveries))) as records:
             suspect = records.where(on_route(QUARANTINE)).drop("route")
             parquet.replace_partitions_present(suspect, self.quarantine_path, "file_id")
-            self.table.upsert(self.table.version() + 1, self._winners(records.where(on_route(CLEAN))))
-            self.merged_files.append(records.select("file_id").distinct())
+            self.table.upsert(self.table.version() + 1, self.winners(records.where(on_route(CLEAN))))
+        self.merged_files.append(deliveries.select("file_id"))
+
+    def withdraw_all_but(self, records: DataFrame) -> None:
+        """Remove every key that none of the records has. If there is none, nothing is written."""
+        present = self.table.aligned(records.select("unique_id").dropna().distinct())
+        with temporary_tables(records.sparkSession) as keep:
+            withdrawn = keep(self.table.read().join(present, "unique_id", "left_anti"))
+            if not withdrawn.isEmpty():
+                self.table.upsert(self.table.version() + 1, withdrawn, removed=True)
 
     def read(self) -> DataFrame:
         """The current records. ``outcome`` compares each with the base: ``kept``, ``updated`` or ``inserted``."""
         return self.table.read().drop("crash_day", "replaced")
 
-    def _winners(self, clean: DataFrame) -> DataFrame:
+    def winners(self, clean: DataFrame) -> DataFrame:
         """Each key's latest arriving record, if it is later than the stored one."""
-        stored = narrowed(self.table.read(), clean, "unique_id").selectExpr(
+        stored = self.table.read(keys=clean).selectExpr(
             "unique_id", "row_id AS old_row_id", "outcome AS old_outcome", "struct(crash_day, vehicle_type) AS replaced"
         )
         return (
-            latest_per_key(clean.select(*_RECORD), ["unique_id"])
+            self.table.aligned(latest_per_key(clean.select(*_RECORD), ["unique_id"]))
             .join(stored, "unique_id", "left")
             .where("old_row_id IS NULL OR row_id > old_row_id")
             .withColumn("outcome", F.expr("if(old_outcome IN ('kept', 'updated'), 'updated', 'inserted')"))

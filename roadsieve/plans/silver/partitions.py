@@ -33,7 +33,7 @@ def store_feed_by_run_date(spark: SparkSession, archive_path: str, root: str | N
 
     The day becomes a folder name, so rows without a real ``YYYY-MM-DD`` day are not stored.
     """
-    dated = Archive(spark, archive_path).table("typed_vehicles").where(is_iso_day("run_date"))
+    dated = Archive(spark, archive_path).table("typed_vehicles").where(is_iso_day("run_date")).hint("rebalance", "run_date")
     return parquet.store(dated, Lake.at(spark, root).table("silver", "vehicle_feed"), ["run_date"])
 
 
@@ -57,7 +57,8 @@ class SilverByYear:
             observation, F.expr("count_if(crash_year IS NULL) AS undated")
         )
         if year is None:
-            parquet.replace_table(rows.where("crash_year IS NOT NULL"), self.path, ["crash_year"])
+            dated = rows.where("crash_year IS NOT NULL").hint("rebalance", "crash_year")
+            parquet.replace_table(dated, self.path, ["crash_year"])
         else:
             parquet.replace_partition(rows.where(F.col("crash_year") == year), self.path, "crash_year", int(year))
         undated = observation.get["undated"]

@@ -54,7 +54,7 @@ def run_silver(
     write replaces its target, so a stopped run is repaired by starting it again. The report comes last.
     """
     lake = Lake(spark, root, find_dataset(dataset, version))
-    run_date = _checked_run_date(run_date)
+    run_date = checked_run_date(run_date)
     snapshot = newest_snapshot(spark, lake.landing_folder(variant)).path
     evaluation = evaluate_snapshot(spark, snapshot, lake.dataset, run_date, current_year)
     return RunResult(snapshot, _counted(evaluation) if dry_run else _publish(lake, evaluation, on_written))
@@ -95,7 +95,7 @@ def evaluate_snapshot(
     return evaluate(conform(raw, dataset.fields), dataset.rules(current_year), run_date)
 
 
-def _checked_run_date(run_date: str | None) -> str:
+def checked_run_date(run_date: str | None) -> str:
     """The run date names folders that are replaced, so nothing but a real ``YYYY-MM-DD`` day is accepted."""
     if not run_date:
         return date.today().isoformat()

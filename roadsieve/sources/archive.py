@@ -1,5 +1,6 @@
 """The delivery archive: every raw record ever received, kept as Parquet tables beside a catalog of the files."""
 
+import os
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -14,12 +15,13 @@ from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.quality import annotate, on_route
 from roadsieve.operators.rules import CLEAN, Rule
 from roadsieve.operators.skew import measured, skew_join
-from roadsieve.sources.filesystem import literal_reader
+from roadsieve.sources.commits import CommitLog
+from roadsieve.sources.filesystem import escape_glob, exists
 from roadsieve.sources.snapshots import SNAPSHOT_SUFFIX
 
-# The day as of which the archive is judged. It is fixed rather than today, so that a report can be reproduced.
+# The day as of which the archive is judged, if not today. Set either to reproduce an earlier report.
 AS_OF_SETTING = "spark.roadsieve.asOf"
-DEFAULT_AS_OF = "2026-02-27"
+AS_OF_VARIABLE = "ROADSIEVE_AS_OF"
 
 FULL = "full"
 INCREMENTAL = "incremental"
@@ -73,6 +75,9 @@ SCHEMAS = {
     "run_reasons": "run_date date, reason string, reason_count bigint",
 }
 
+# Tables that grow load by load, each with its catalog of files. A load is visible once its catalog is committed.
+CATALOGS = {"bronze_files": "bronze_files", "bronze_vehicles": "bronze_files", "bronze_crashes": "crash_files"}
+
 
 def newest_first() -> list[Column]:
     """The order of a folder's snapshots in the catalog."""
@@ -91,21 +96,33 @@ def vehicle_records(raw: DataFrame, rules: list[Rule], *fields: Field) -> DataFr
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder with one ``NAME.parquet`` for each entry of ``SCHEMAS``."""
+    """A folder with one ``NAME.parquet`` for each entry of ``SCHEMAS``.
+
+    With ``snapshots_back``, an earlier full snapshot takes the place of the newest.
+    """
 
     spark: SparkSession
     path: str
+    snapshots_back: int = 0
 
     @cached_property
     def as_of(self) -> date:
-        return date.fromisoformat(self.spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
+        pinned = self.spark.conf.get(AS_OF_SETTING, os.environ.get(AS_OF_VARIABLE))
+        return date.fromisoformat(pinned) if pinned else date.today()
 
     @property
     def rules(self) -> list[Rule]:
         return vehicle_rules(self.as_of.year)
 
     def table(self, name: str) -> DataFrame:
-        return literal_reader(self.spark).schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        loads = self.loads(name, SCHEMAS[name])
+        if name in CATALOGS and exists(self.spark, loads.folder(0)):
+            return loads.read(self.loads(CATALOGS[name], SCHEMAS["bronze_files"]).numbers())
+        return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(loads.path))
+
+    def loads(self, name: str, schema: str) -> CommitLog:
+        """A table as the log of the loads that made it."""
+        return CommitLog(self.spark, f"{self.path}/{name}.parquet", schema)
 
     def snapshots(self, *folders: str) -> DataFrame:
         """The catalog entries that a run would consider, in the given landing folders or in all."""
@@ -119,13 +136,18 @@ class Archive:
 
     @cached_property
     def _current_ids(self) -> list[int]:
-        return self.newest_full_ids(1)
+        return self.newest_full_ids(self.snapshots_back + 1)[self.snapshots_back :]
 
     @property
     def is_current(self) -> Column:
         """Whether ``file_id`` is that of the newest full snapshot. The id is a literal, so it reaches the scan."""
         return among("file_id", self._current_ids)
 
+    @property
+    def current_time(self) -> Column:
+        """When the newest full snapshot was modified; null if there is none."""
+        return self.snapshots(FULL).where(self.is_current).select(F.max("modified_at")).scalar()
+
     @property
     def current_folder(self) -> str:
         """A folder name for tables that are built on the newest full snapshot and start anew with the next."""

@@ -1,10 +1,15 @@
 """Parquet tables for jobs that write step by step and may be stopped at any moment. Each has one writer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadsieve.functions.quoting import identifier, literal
 from roadsieve.operators.grouping import latest_per_key
 from roadsieve.sources import filesystem, parquet
 
@@ -20,6 +25,7 @@ class CommitLog:
     spark: SparkSession
     path: str
     schema: str
+    partition_by: tuple[str, ...] = ()
 
     def numbers(self) -> list[int]:
         """The finished commits, in ascending order."""
@@ -30,10 +36,14 @@ class CommitLog:
         """Whether a commit is finished."""
         return filesystem.exists(self.spark, f"{self.path}/_committed/{number}")
 
+    def folder(self, number: int) -> str:
+        """Where a commit's rows lie."""
+        return f"{self.path}/commit={number}"
+
     def commit(self, number: int, rows: DataFrame) -> None:
         """Store rows under a number, unless that commit is finished; then they are not even computed."""
         if not self.has(number):
-            parquet.replace_partition(rows, self.path, "commit", number)
+            self._write(rows, self.folder(number))
             filesystem.touch(self.spark, f"{self.path}/_committed/{number}")
 
     def append(self, rows: DataFrame) -> None:
@@ -50,45 +60,133 @@ class CommitLog:
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given commits, with the number in the column ``commit``."""
-        folders = [f"{self.path}/commit={number}" for number in numbers]
-        reader = filesystem.literal_reader(self.spark).schema(f"{self.schema}, commit bigint")
+        folders = [filesystem.escape_glob(self.folder(number)) for number in numbers]
+        reader = self.spark.read.schema(f"{self.schema}, commit bigint")
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        parquet.replace_table(rows, folder, self.partition_by)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _BucketedLog(CommitLog):
+    key: str
+    buckets: int
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+        with _catalog_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", "overwrite", path=folder, __globPaths__="false")
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. The entry is for an external table, so its files outlive it."""
+    name = f"roadsieve_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 class KeyedTable:
-    """A table with one row per key whose upserts write only the changed rows.
+    """A table with one row per key whose upserts and removals write only the changed rows.
+
+    It is a snapshot plus the changes committed since, under consecutive versions. All of them are bucketed by the
+    key, as finely as the session that created the table shuffled, so neither reading nor merging shuffles them.
 
-    It is a snapshot plus the changes committed since. Once ``max_pending`` of those have gathered, they are folded
-    into a new snapshot. Superseded folders are left to the storage's retention policy.
+    Every ``max_pending`` commits are combined into one. The snapshot itself is rewritten only once the changes amount
+    to ``fold_share`` of its size. Superseded folders are left to the storage's retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, max_pending: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, max_pending: int = 16, fold_share: float = 0.25
+    ):
+        self.spark = spark
+        self.path = path
         self.key = key
         self.max_pending = max_pending
-        self.snapshots = CommitLog(spark, f"{path}/snapshots", schema)
-        self.changes = CommitLog(spark, f"{path}/changes", schema)
+        self.fold_share = fold_share
+        self._schema = f"{schema}, version bigint, removed boolean"
+
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many buckets the keys are hashed. The first use fixes it."""
+        for marker in filesystem.list_entries(self.spark, f"{self.path}/_buckets"):
+            return int(marker.name)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        filesystem.touch(self.spark, f"{self.path}/_buckets/{buckets}")
+        return buckets
+
+    @property
+    def snapshots(self) -> CommitLog:
+        """The whole table as of some versions."""
+        return self._log("snapshots")
+
+    @property
+    def changes(self) -> CommitLog:
+        """What each version wrote. A row that it took out is marked ``removed``."""
+        return self._log("changes")
 
     def version(self) -> int:
-        """The number of the last commit, or -1 if nothing is stored."""
-        return max([*self.snapshots.numbers(), *self.changes.numbers()], default=-1)
-
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace rows, at most one per key, as the given version. Repeating a version does nothing."""
-        self.changes.commit(version, rows)
-        if len(self._pending()) >= self.max_pending:
-            self.snapshots.commit(self.version(), self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot = self.snapshots.read_latest()
-        pending = self._pending()
-        if not pending:
-            return snapshot
-        changed = self.changes.read_numbered(pending)
-        current = latest_per_key(changed, [self.key], order="commit") if len(pending) > 1 else changed
-        unchanged = snapshot.join(changed, snapshot[self.key].eqNullSafe(changed[self.key]), "left_anti")
-        return unchanged.unionByName(current.drop("commit"))
-
-    def _pending(self) -> list[int]:
-        folded = max(self.snapshots.numbers(), default=-1)
-        return [number for number in self.changes.numbers() if number > folded]
+        """The number of the last commit, or -1 if nothing is stored. It is found by bisection, not by listing."""
+        last, step = self._folded(), 1
+        while step:
+            last, step = (last + step, 2 * step) if self.changes.has(last + step) else (last, step // 2)
+        return last
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the first snapshot as version 0, unless that is done already."""
+        self.snapshots.commit(0, rows.withColumns({"version": F.lit(0).cast("long"), "removed": F.lit(False)}))
+
+    def upsert(self, version: int, rows: DataFrame, removed: bool = False) -> None:
+        """Insert, replace or else remove rows, at most one per key, as the next version. A repeat does nothing."""
+        if version > self.version() + 1:
+            raise ValueError(f"version {version} does not follow version {self.version()}")
+        stamped = rows.withColumns({"version": F.lit(version).cast("long"), "removed": F.lit(removed)})
+        self.changes.commit(version, stamped)
+        snapshot, pending = self._live_folders()
+        if len(pending) >= self.max_pending:
+            stored, changed = (sum(filesystem.size(self.spark, path) for path in part) for part in (snapshot, pending))
+            if changed >= self.fold_share * stored:
+                self.snapshots.commit(self.version(), self._latest([*snapshot, *pending]).where("NOT removed"))
+            else:
+                self._log("combined").commit(self.version(), self._latest(pending))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that occur in ``keys``."""
+        snapshot, pending = self._live_folders()
+        return self._latest([*snapshot, *pending], keys).where("NOT removed").drop("version", "removed")
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Deal rows with distinct keys out like the table's, so that a join with it moves only them."""
+        return rows.repartition(self.buckets, self.key)
+
+    def _log(self, name: str) -> CommitLog:
+        return _BucketedLog(self.spark, f"{self.path}/{name}", self._schema, key=self.key, buckets=self.buckets)
+
+    def _folded(self) -> int:
+        return max(self.snapshots.numbers(), default=-1)
+
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The folder of the last snapshot, if there is one, and those of all that has changed since."""
+        folded, combined, pending = self._folded(), self._log("combined"), []
+        for version in range(self.version(), folded, -1):
+            is_combined = combined.has(version)
+            pending.append((combined if is_combined else self.changes).folder(version))
+            if is_combined:
+                break
+        return [self.snapshots.folder(folded)] if folded >= 0 else [], pending
+
+    def _latest(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return self.changes.read([])
+        alternatives = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+        location = literal(f"{filesystem.escape_glob(filesystem.qualified(self.spark, self.path))}/{{{alternatives}}}")
+        layout = f"CLUSTERED BY ({identifier(self.key)}) INTO {self.buckets} BUCKETS"
+        with _catalog_name(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} ({self._schema}) USING parquet {layout} LOCATION {location}")
+            rows = self.spark.table(name)
+        if keys is not None:
+            rows = rows.join(self.aligned(keys.select(self.key).distinct()), self.key, "left_semi")
+        return latest_per_key(rows, [self.key], order="version") if len(folders) > 1 else rows

@@ -58,7 +58,7 @@ class Scan:
 
 def layout_of(spark: SparkSession, path: str) -> Layout:
     """The layout of a file, or of the first part of a folder that is not blank."""
-    for file in sorted(filesystem.literal_reader(spark).text(path).inputFiles()):
+    for file in sorted(spark.read.text(filesystem.escape_glob(path)).inputFiles()):
         head = b""
         for block in filesystem.read_blocks(spark, unquote(file)):
             head = re.sub(rb"\A(?:\xef\xbb\xbf)?(?:[ \t]*[\r\n])*", b"", head + block)
@@ -97,7 +97,7 @@ def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFram
     fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
     for key, value in fixed.items() - opener.conf.getAll.items():
         opener.conf.set(key, value)
-    opened = filesystem.literal_reader(opener).text(list(paths), lineSep=line_end)
+    opened = opener.read.text(list(map(filesystem.escape_glob, paths)), lineSep=line_end)
     in_this_session = spark.sql("SELECT '' AS file, 0L AS start, 0L AS line, '' AS text LIMIT 0")
     return in_this_session.union(
         opened.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql import SparkSession
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -35,13 +35,8 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def literal_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that takes paths as they are. By default ``trial [a].csv`` would be a pattern."""
-    return spark.read.option("__globPaths__", "false")
-
-
 def escape_glob(path: str) -> str:
-    """A pattern that matches exactly this path."""
+    """A pattern that matches exactly this path. Spark's readers would take ``trial [a].csv`` for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
@@ -50,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its scheme."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark takes a file of this name for bookkeeping, and will not read it."""
     return name.startswith(("_", "."))

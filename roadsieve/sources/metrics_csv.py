@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsieve.operators.metrics import REPORT_TYPES, report_order, stack_report
-from roadsieve.sources.filesystem import escape_glob, exists, literal_reader, name_files
+from roadsieve.sources.filesystem import escape_glob, exists, name_files
 
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_TYPES.items())
 # Reader options for quotes that are escaped by doubling. The second defaults to NUL, which would then be dropped.
@@ -34,6 +34,6 @@ def write_reports(path: str, summary: DataFrame, by_reason: DataFrame | None = N
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The reports of all runs as one table; empty if no run has written any."""
-    folders = [path] if exists(spark, path) else []
-    reader = literal_reader(spark).schema(_SCHEMA)
+    folders = [escape_glob(path)] if exists(spark, path) else []
+    reader = spark.read.schema(_SCHEMA)
     return reader.csv(folders, header=True, multiLine=True, recursiveFileLookup=True, **_DOUBLED_QUOTES)

@@ -1,17 +1,20 @@
 """Match vehicle records with their collision records as both arrive, whichever comes first."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsieve.datasets import CRASH_DAY, PERSONS_INJURED
+from roadsieve.functions.quoting import among
 from roadsieve.operators.conform import Field, conform
 from roadsieve.operators.quality import on_route
 from roadsieve.operators.rules import CLEAN
 from roadsieve.operators.skew import fits_broadcast, skew_join
-from roadsieve.session import cached
+from roadsieve.session import temporary_tables
 from roadsieve.sources.archive import vehicle_records
+from roadsieve.sources.commits import CommitLog
 from roadsieve.streaming.job import StreamJob
 
 _VEHICLE = ("vehicle_row_id", "unique_id", "collision_id", "crash_day")
@@ -30,19 +33,56 @@ def _schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} {_TYPES[name]}" for name in columns)
 
 
+class History:
+    """The records of all batches so far, in a partition per crash month and sorted by day.
+
+    Every ``fan_in``-th commit takes in the commits before it, and so on upwards, like the digits of a counter. The
+    commits to read are thus few, and follow from the batch's number without any listing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 8):
+        self.log = CommitLog(spark, path, f"{schema}, crash_month int", partition_by=("crash_month",))
+        self.fan_in = fan_in
+
+    def add(self, number: int, records: DataFrame) -> None:
+        """Store the records of a batch."""
+        taken_in = [earlier for earlier in self._commits_before(number) if earlier > number - self._batches_in(number)]
+        rows = records.withColumn("crash_month", F.expr("year(crash_day) * 100 + month(crash_day)"))
+        by_month = rows.unionByName(self.log.read(taken_in)).hint("rebalance", "crash_month")
+        self.log.commit(number, by_month.sortWithinPartitions("crash_month", "crash_day"))
+
+    def before(self, number: int, days: Collection[date]) -> DataFrame:
+        """The records of the given days from earlier batches. Both filters reach the scan."""
+        listed = ", ".join(["NULL", *(f"DATE'{day}'" for day in days)])
+        in_months = among("crash_month", {day.year * 100 + day.month for day in days})
+        stored = self.log.read(list(self._commits_before(number)))
+        return stored.where(in_months).where(f"crash_day IN ({listed})").drop("crash_month")
+
+    def _batches_in(self, number: int) -> int:
+        batches = 1
+        while (number + 1) % (batches * self.fan_in) == 0:
+            batches *= self.fan_in
+        return batches
+
+    def _commits_before(self, number: int) -> Iterator[int]:
+        while number > 0:
+            yield number - 1
+            number -= self._batches_in(number - 1)
+
+
 class CrashMatches(StreamJob):
     """Append every pair of a clean vehicle record and a collision record with one id and days at most one apart.
 
-    No record may ever be forgotten, so both sides are kept as Parquet and each batch is joined with them. A
-    stream-stream join would hold the same rows in executor state, where a hot collision id cannot be split.
+    No record may ever be forgotten, so both sides are kept as Parquet and each batch is joined with their records of
+    its own days. A stream-stream join would hold the same rows in executor state, where a hot id cannot be split.
     """
 
     inputs = ("bronze_vehicles", "bronze_crashes")
 
     def __init__(self, spark: SparkSession, path: str, current_year: int | None = None):
         super().__init__(spark, path, current_year)
-        self.vehicles = self._commit_log("vehicles", _schema(_VEHICLE))
-        self.crashes = self._commit_log("crashes", _schema(_CRASH))
+        self.vehicles = History(spark, f"{path}/vehicles", _schema(_VEHICLE))
+        self.crashes = History(spark, f"{path}/crashes", _schema(_CRASH))
         self.matches = self._commit_log("matches", _schema(_TYPES))
 
     def plan(self, vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
@@ -56,17 +96,19 @@ class CrashMatches(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """A pair is written by the batch that brings its later half."""
-        with cached(batch):
-            first, last = batch.selectExpr("min(crash_day) - 1", "max(crash_day) + 1").first()
-            self.vehicles.commit(number, batch.where("vehicle_row_id IS NOT NULL").select(*_VEHICLE))
-            self.crashes.commit(number, batch.where("crash_row_id IS NOT NULL").select(*_CRASH))
-
-        # This filter reaches the scans, which then skip the stored files of other periods.
-        in_reach = F.col("crash_day").between(first, last)
-        pairs = _pairs(self.vehicles.read([number]), self.crashes.read().where(in_reach))
-        if earlier := [seen for seen in self.vehicles.numbers() if seen < number]:
-            pairs = pairs.unionByName(_pairs(self.vehicles.read(earlier).where(in_reach), self.crashes.read([number])))
-        self.matches.commit(number, pairs)
+        with temporary_tables(self.spark) as keep:
+            arrived = keep(batch)
+            vehicles = arrived.where("vehicle_row_id IS NOT NULL").select(*_VEHICLE)
+            crashes = arrived.where("crash_row_id IS NOT NULL").select(*_CRASH)
+            # Crash days lie in 1900 to 2099, so there are at most 73,049 of them.
+            own_days = arrived.select("crash_day").distinct().collect()
+            days = {row.crash_day + timedelta(shift) for row in own_days for shift in (-1, 0, 1)}
+
+            with_new_vehicles = _pairs(vehicles, crashes.unionByName(self.crashes.before(number, days)))
+            with_old_vehicles = _pairs(self.vehicles.before(number, days), crashes)
+            self.matches.commit(number, with_new_vehicles.unionByName(with_old_vehicles))
+            self.vehicles.add(number, vehicles)
+            self.crashes.add(number, crashes)
 
     def read(self) -> DataFrame:
         return self.matches.read()

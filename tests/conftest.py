@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadsieve.operators.skew import HOT_ROWS_SETTING
 from roadsieve.session import build_session, overridden
+from roadsieve.sources.archive import AS_OF_SETTING
 from tests.archives import arrow_table, awkward_tables, write_archive
 
 
@@ -24,6 +25,7 @@ def spark() -> SparkSession:
             # A zone with clock changes shows up any result that wrongly depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
+            AS_OF_SETTING: "2026-02-27",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from roadsieve.datasets import CRASH_DAY
 from roadsieve.plans.gold.collisions import injury_rates
 from roadsieve.plans.gold.trends import driver_profile
 from roadsieve.plans.profiling.columns import top_values
@@ -15,8 +16,10 @@ from roadsieve.plans.quality.consistency import crash_time_mismatches
 from roadsieve.plans.quality.evaluation import evaluate_configured_rules, evaluate_feed
 from roadsieve.plans.quality.failures import discarded_records, review_sample
 from roadsieve.plans.silver.conformed import conform_vehicles, normalize_crash_times, trim_crashes
+from roadsieve.plans.silver.keyed import CurrentVehicles
 from roadsieve.sources.archive import Archive
 from roadsieve.sources.csv_text import read_csv_text
+from roadsieve.sources.lake import Lake
 
 # HotSpot leaves longer methods to the interpreter, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -28,6 +31,12 @@ def explained(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def shuffled_parts(rows: DataFrame) -> list[str]:
+    """For each shuffle of the plan, the steps below it."""
+    below_exchange = r"(?m)^([ :]*)[+:]- Exchange (?=((?:.*\n\1[ :] )*.*))"
+    return [part for _, part in re.findall(below_exchange, explained(rows, "simple"))]
+
+
 @pytest.fixture(autouse=True)
 def fixed_plans(configure):
     configure({"spark.sql.adaptive.enabled": "false"})
@@ -82,5 +91,16 @@ def test_a_large_csv_is_not_copied_and_only_records_across_splits_are_shuffled(s
     path.write_text("A,B\n" + '1,"two\nlines"\n' * 500)
     rows = read_csv_text(spark, str(path))
     assert rows.inputFiles() == [path.as_uri()] and rows.count() == 500
-    _, shuffled = explained(rows, "simple").split("- Exchange")
+    (shuffled,) = shuffled_parts(rows)
     assert re.search(r"Filter \(*resumes#\d+ OR stays_open#\d+", shuffled)
+
+
+def test_a_merge_does_not_shuffle_the_stored_table(spark, awkward_archive, tmp_path, as_if_large, configure):
+    archive = Archive(spark, awkward_archive)
+    vehicles = CurrentVehicles(archive, Lake(spark, str(tmp_path)))
+    vehicles.store_base()
+    vehicles.merge(archive.snapshots().where("file_id = 22"))
+    configure({"spark.sql.shuffle.partitions": 50})
+    winners = vehicles.winners(archive.clean_records(CRASH_DAY))
+    assert "Bucketed: true" in explained(winners, "simple") and shuffled_parts(vehicles.read()) == []
+    assert shuffled_parts(winners) and not any("removed" in part for part in shuffled_parts(winners))

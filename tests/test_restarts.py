@@ -16,7 +16,7 @@ from roadsieve.datasets import CRASH_DAY, CRASHES, VEHICLES
 from roadsieve.operators.conform import conform
 from roadsieve.operators.quality import annotate
 from roadsieve.operators.rules import ROUTES
-from roadsieve.plans.gold.refresh import refresh_type_counts
+from roadsieve.plans.gold.refresh import apply_withdrawals, refresh_type_counts
 from roadsieve.plans.profiling.estimates import cumulative_keys, screen_known_keys
 from roadsieve.plans.silver.gate import publish_gate
 from roadsieve.plans.silver.keyed import CurrentVehicles, upsert_increments
@@ -27,7 +27,7 @@ from roadsieve.sources import filesystem
 from roadsieve.sources.archive import SCHEMAS, Archive
 from roadsieve.sources.lake import Lake
 from roadsieve.streaming.job import read_arrivals
-from roadsieve.streaming.matching import CrashMatches
+from roadsieve.streaming.matching import CrashMatches, History
 from roadsieve.streaming.redeliveries import FirstDeliveries, LatestRecords
 from roadsieve.streaming.routing import DailyQuality, SilverStream
 from tests.archives import arrow_table, awkward_tables, file, vehicle, write_archive
@@ -40,7 +40,7 @@ def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], None]:
     touch = filesystem.touch
 
     def run(job: Callable[[], object]) -> None:
-        stops = iter(["before", "after"] * 5)
+        stops = iter(["before", "after"] * 8)
 
         def touch_and_stop(spark, path):
             stop = next(stops, None)
@@ -68,6 +68,19 @@ def test_a_second_run_changes_nothing(spark, awkward_archive, tmp_path, job):
     assert_matches_sql(spark, job, awkward_archive, root=str(tmp_path))
 
 
+@pytest.mark.parametrize("job", [upsert_increments, refresh_type_counts, apply_withdrawals, cumulative_keys])
+def test_an_idle_run_writes_no_file(spark, awkward_archive, tmp_path, job):
+    first = rows_of(job(spark, awkward_archive, str(tmp_path)))
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert_rows(job(spark, awkward_archive, str(tmp_path)), first)
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
+
+
+def test_stopped_withdrawals_are_neither_lost_nor_subtracted_twice(spark, awkward_archive, tmp_path, despite_stops):
+    despite_stops(lambda: apply_withdrawals(spark, awkward_archive, str(tmp_path)))
+    assert_matches_sql(spark, apply_withdrawals, awkward_archive, root=str(tmp_path))
+
+
 def test_stopped_merges_and_refreshes_resume(spark, awkward_archive, tmp_path, despite_stops):
     despite_stops(lambda: refresh_type_counts(spark, awkward_archive, str(tmp_path)))
     vehicles = CurrentVehicles(Archive(spark, awkward_archive), Lake(spark, str(tmp_path)))
@@ -106,12 +119,13 @@ def test_repaired_records_move_once_despite_stops_and_reruns(spark, awkward_arch
     assert_rows(tables.quarantine.read_latest().select("row_id"), remaining)
 
 
-def test_the_gate_opens_at_exactly_the_threshold(spark, tmp_path):
+def test_the_gate_opens_at_exactly_the_threshold_and_a_stricter_one_unpublishes(spark, tmp_path):
     years = {1: [2010] * 4 + [1], 2: [2010] * 3 + [1]}
     records = [vehicle(10 * k + n, k, n, vehicle_year=year) for k in years for n, year in enumerate(years[k])]
     files = [file(file_id, "incremental", "2025-01-01") for file_id in years]
-    audit = publish_gate(spark, write_archive(tmp_path, bronze_files=files, bronze_vehicles=records))
-    assert_rows(audit.drop("file_name"), [(1, 5, 4, True, 4), (2, 4, 3, False, 0)])
+    archive, root = write_archive(tmp_path, bronze_files=files, bronze_vehicles=records), str(tmp_path / "lake")
+    assert_rows(publish_gate(spark, archive, root, 75).drop("file_name"), [(1, 5, 4, True, 4), (2, 4, 3, True, 3)])
+    assert_rows(publish_gate(spark, archive, root).drop("file_name"), [(1, 5, 4, True, 4), (2, 4, 3, False, 0)])
 
 
 def test_a_reload_can_empty_its_year_and_counts_undated_records(spark, tmp_path):
@@ -223,3 +237,15 @@ def test_the_silver_stream_counts_discards_and_takes_files_years_late(spark, tmp
         job.catch_up(read_arrivals(spark, str(inbox), "bronze_vehicles", files_per_batch=1))
     assert job.outcomes.numbers() == [0, 1, 2]
     assert [row.value for row in job.metrics().report.collect()] == [3, 1, 1, 1, 2, 1]
+
+
+def test_a_batch_reads_only_the_history_of_its_own_days_from_few_commits(spark, table, tmp_path):
+    schema, days = "n int, crash_day date", [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 9)]
+    history = History(spark, str(tmp_path), schema, fan_in=2)
+    for number in range(7):
+        history.add(number, table(schema, *((number, day) for day in days if number != 2)))
+    for file in tmp_path.rglob("*.parquet"):
+        if not file.match("commit=[356]/crash_month=202402/*"):
+            file.write_text("corrupted on purpose, so that reading it would fail")
+    assert_rows(history.before(7, {days[1]}), [(number, days[1]) for number in range(7) if number != 2])
+    assert_rows(history.before(7, set()), [])

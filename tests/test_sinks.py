@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from roadsieve.session import CHECKPOINT_SETTING, materialize, shared_folder
+from roadsieve.session import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
 from roadsieve.sources import filesystem, parquet
 from roadsieve.sources.commits import CommitLog, KeyedTable
 from roadsieve.sources.metrics_csv import read_reports, write_reports
@@ -104,15 +104,30 @@ def test_a_commit_takes_effect_once_and_only_when_finished(spark, table, tmp_pat
     assert_rows(commits.read_latest(), [(4,)])
 
 
-def test_a_keyed_table_agrees_with_a_dictionary_across_compactions(spark, table, tmp_path):
-    schema = "id bigint, note string"
-    keyed, expected = KeyedTable(spark, str(tmp_path), schema, "id", max_pending=3), {}
-    for version, changes in enumerate([{1: "a", 2: "a", None: "a"}, {2: None}, {}, {None: "b", 3: "b"}, {3: "c"}]):
-        keyed.upsert(version, table(schema, *changes.items()))
+@pytest.mark.parametrize(("fold_share", "snapshots"), [(0.25, [2, 5]), (100, [2])])
+def test_a_keyed_table_agrees_with_a_dictionary_across_compactions(spark, table, tmp_path, fold_share, snapshots):
+    schema, expected = "id bigint, note string", {}
+    steps = [{1: "a", 2: "a", None: "a"}, {2: None}, {}, {None: "b", 3: "b"}, {1: "gone", 3: "gone"}, {3: "c"}, {4: ""}]
+    for version, changes in enumerate(steps):
+        keyed = KeyedTable(spark, str(tmp_path / "keyed [1]"), schema, "id", max_pending=3, fold_share=fold_share)
+        keyed.upsert(version, table(schema, *changes.items()), removed="gone" in changes.values())
         keyed.upsert(version, table(schema, (1, "repeated")))
         expected |= changes
-        assert_rows(keyed.read(), list(expected.items()))
-    assert (keyed.snapshots.numbers(), keyed.version()) == ([2], 4)
+        assert_rows(keyed.read(), [row for row in expected.items() if row[1] != "gone"])
+    assert (keyed.snapshots.numbers(), keyed.version()) == (snapshots, 6)
+    assert_rows(keyed.read(keys=table("id bigint", (1,), (3,), (3,), (9,))), [(3, "c")])
+    with pytest.raises(ValueError):
+        keyed.upsert(8, table(schema))
+    assert spark.catalog.listTables() == []
+
+
+def test_temporary_tables_are_freed_and_no_other_folder_is(spark, table, tmp_path):
+    with temporary_tables(spark) as keep:
+        file = keep(table("n bigint", (1,))).inputFiles()[0]
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
 
 
 def test_intermediate_results_go_to_the_configured_folder(table, tmp_path, configure):
