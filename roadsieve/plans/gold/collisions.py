@@ -14,6 +14,7 @@ from roadsieve.datasets import (
 from roadsieve.operators.conform import Field, labels
 from roadsieve.operators.grouping import latest_per_key
 from roadsieve.operators.skew import measured, skew_join
+from roadsieve.session import materialize
 from roadsieve.sources import parquet
 from roadsieve.sources.archive import Archive
 from roadsieve.sources.lake import Lake
@@ -25,9 +26,9 @@ _MANY_TYPES = 100
 def vehicle_crash_table(spark: SparkSession, archive_path: str, root: str | None = None) -> DataFrame:
     """Store one row per Silver record, with its collision's details and the number of vehicles in that collision."""
     archive = Archive(spark, archive_path)
-    vehicles = archive.silver(*labels("vehicle_type", "vehicle_make"), CRASH_DAY)
+    vehicles = materialize(archive.silver(*labels("vehicle_type", "vehicle_make"), CRASH_DAY))
     # Counting apart and joining back spares the window that would put all vehicles of an id into one task.
-    sizes = archive.silver().groupBy("collision_id").agg(F.count("*").alias("collision_vehicles"))
+    sizes = vehicles.groupBy("collision_id").agg(F.count("*").alias("collision_vehicles"))
     collisions = sizes.join(archive.crashes(Field("district"), PERSONS_INJURED), "collision_id", "left")
     table = skew_join(vehicles, measured(collisions), ["collision_id"], counted_in="collision_vehicles").selectExpr(
         "row_id",

@@ -10,6 +10,7 @@ from roadsieve.operators.conform import Field, labels
 from roadsieve.operators.grouping import median, most_frequent, ranked_histogram, top_per_group
 from roadsieve.operators.skew import measured
 from roadsieve.session import materialize
+from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
 
 
@@ -33,7 +34,8 @@ def yearly_metrics(spark: SparkSession, archive_path: str) -> DataFrame:
 
     Records without a crash day form a row with a null year.
     """
-    silver = _by_crash_year(Archive(spark, archive_path)).withColumn("age", F.expr(VEHICLE_AGE_SQL))
+    parsed = _by_crash_year(Archive(spark, archive_path))
+    silver = materialize(parsed.selectExpr("crash_year", "collision_id", f"{VEHICLE_AGE_SQL} AS age"))
     volumes = silver.groupBy("crash_year").agg(
         F.count("*").alias("vehicles"), F.count_distinct("collision_id").alias("collisions")
     )

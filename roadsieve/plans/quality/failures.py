@@ -9,6 +9,7 @@ from roadsieve.operators.conform import RAW, Field, labels
 from roadsieve.operators.grouping import top_per_group
 from roadsieve.operators.quality import has_reason, on_route, route_counts
 from roadsieve.operators.rules import CLEAN, DISCARD, QUARANTINE, ROUTES
+from roadsieve.session import materialize
 from roadsieve.sources.archive import Archive
 
 
@@ -78,7 +79,7 @@ def review_sample(spark: SparkSession, archive_path: str, per_stratum: int = 20,
     Records are drawn in the order of a hash of their ``row_id``, so the sample depends on the seed and the data only.
     """
     stratum = ["file_id", "dq_reasons"]
-    failed = Archive(spark, archive_path).records().where(~on_route(CLEAN)).select("row_id", *stratum)
+    failed = materialize(Archive(spark, archive_path).records().where(~on_route(CLEAN)).select("row_id", *stratum))
     drawn = top_per_group(failed, stratum, [F.xxhash64("row_id", F.lit(seed)), F.col("row_id")], per_stratum, "draw")
     sizes = failed.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     return drawn.join(sizes, stratum).select("row_id", *stratum, "stratum_rows")
