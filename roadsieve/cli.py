@@ -1,12 +1,12 @@
 """Turn raw road-collision exports into typed, quality-checked tables."""
 
-import argparse
 import importlib
 import inspect
 import json
 import logging
 import pkgutil
 import sys
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from roadsieve import plans
 from roadsieve.operators.conform import MissingColumnsError
+from roadsieve.plans.gold.districts import run_gold
+from roadsieve.plans.landing.archiving import load_landed
 from roadsieve.plans.silver.run import RunResult, backfill_silver, run_silver
 from roadsieve.session import build_session
 from roadsieve.sources import filesystem
@@ -49,40 +51,42 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="the folder that holds bronze/, silver/ and the other layers")
-    lake.add_argument("--dataset", "-d", default="vehicles", help="default: %(default)s")
-    lake.add_argument("--version", "-v", default="v1", help="default: %(default)s")
-    lake.add_argument("--variant", default="full", help="the landing folder to read; default: %(default)s")
-    lake.add_argument("--current-year", type=int, help="build years up to one later are valid; default: this year")
+def _parser() -> ArgumentParser:
+    root, dataset, snapshot, dated = (ArgumentParser(add_help=False) for _ in range(4))
+    root.add_argument("--root", required=True, help="the folder that holds bronze/, silver/ and the other layers")
+    dataset.add_argument("--dataset", "-d", default="vehicles", help="default: %(default)s")
+    dataset.add_argument("--version", "-v", default="v1", help="default: %(default)s")
+    snapshot.add_argument("--variant", default="full", help="the landing folder to read; default: %(default)s")
+    snapshot.add_argument("--current-year", type=int, help="build years up to one later are valid; default: this year")
+    dated.add_argument("--run-date", help="YYYY-MM-DD; default: today")
 
-    parser = argparse.ArgumentParser(prog="roadsieve", description=__doc__)
+    parser = ArgumentParser(prog="roadsieve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", parents=[lake], help="turn the newest CSV snapshot into Silver")
-    run.add_argument("--run-date", help="YYYY-MM-DD; default: today")
-    run.add_argument("--dry-run", action="store_true", help="report the metrics and write nothing")
-    run.set_defaults(command=_run)
-
-    backfill = commands.add_parser("backfill", parents=[lake], help="replay all CSV snapshots as dated runs")
-    backfill.set_defaults(command=_backfill)
+    def command(name: str, function: Callable[..., None], purpose: str, *shared: ArgumentParser) -> ArgumentParser:
+        own = commands.add_parser(name, parents=shared, help=purpose)
+        own.set_defaults(command=function)
+        return own
 
-    commands.add_parser("jobs", help="list the jobs that read an archive").set_defaults(command=_list_jobs)
+    run = command("run", _run, "turn the newest CSV snapshot into Silver", root, dataset, snapshot, dated)
+    run.add_argument("--dry-run", action="store_true", help="report the metrics and write nothing")
+    command("backfill", _backfill, "replay all CSV snapshots as dated runs", root, dataset, snapshot)
+    command("gold", _gold, "run both datasets, then total them by year and district", root, snapshot, dated)
+    load = command("load", _load, "add newly landed CSV snapshots to an archive", root, dataset)
+    load.add_argument("--archive", required=True, help="the folder that holds the archive's tables")
 
-    job = commands.add_parser("job", help="run one of those jobs")
+    command("jobs", _list_jobs, "list the jobs that read an archive")
+    job = command("job", _run_job, "run one of those jobs")
     job.add_argument("name")
     job.add_argument("--archive", required=True, help="the folder that holds the archive's tables")
     job.add_argument("--output", help="a new folder for the result as Parquet; default: print its first rows")
     job.add_argument("--set", dest="settings", action="append", default=[], type=_setting, metavar="PARAMETER=VALUE")
-    job.set_defaults(command=_run_job)
 
-    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--path", required=True, help="the folder for the job's checkpoint and tables")
     stream.add_argument("--inbox", dest="inboxes", action="append", required=True, help="a folder of arriving Parquet")
     stream.add_argument("--every", help="keep running, with a batch at this interval; default: stop when caught up")
-    stream.set_defaults(command=_stream)
     return parser
 
 
@@ -109,6 +113,14 @@ def _backfill(**options: Any) -> None:
         _print_run(result)
 
 
+def _gold(**options: Any) -> None:
+    run_gold(build_session(), **options).show()
+
+
+def _load(**options: Any) -> None:
+    load_landed(build_session(), **options)
+
+
 def _list_jobs() -> None:
     for name, job in archive_jobs().items():
         parameters = list(inspect.signature(job).parameters.values())[2:]

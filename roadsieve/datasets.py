@@ -93,6 +93,9 @@ DATASETS = (VEHICLES, CRASHES)
 # What describes a vehicle record, as opposed to identifying it.
 VEHICLE_ATTRIBUTES = [name for name in VEHICLES.columns if name != "unique_id"]
 
+# The counts of people that a collision record gives.
+CASUALTIES = ("persons_injured", "persons_killed")
+
 # Collision ids that stand for "not linked to a collision yet".
 UNLINKED_COLLISION_IDS = ("", "0")
 

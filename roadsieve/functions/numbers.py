@@ -57,3 +57,26 @@ def integer_failure(column: str) -> Column:
             ELSE 'fraction'
         END"""
     )
+
+
+def thousandths(column: str) -> Column:
+    """The ``floor`` and ``ceiling`` of a thousand times the number that a tidy value spells, exactly.
+
+    Null for any other text, and from a million upwards. They are read from the digits, as no numeric type holds all.
+    """
+    text = identifier(column)
+    digits = f"regexp_replace({text}, '[eE].*|[+.-]', '')"
+    significant = f"trim(LEADING '0' FROM {digits})"
+    exponent = f"cast(regexp_extract(concat({text}, 'e0'), {_EXPONENT}) AS double)"
+    whole_digits = f"(length({significant}) - length(regexp_extract({text}, '[.]([0-9]*)')) + {exponent} + 3)"
+    whole = f"int(concat('0', rpad({significant}, int(greatest({whole_digits}, 0)), '0')))"
+    rounded_up = f"({whole} + int(length(btrim({digits}, '0')) > {whole_digits}))"
+    return F.expr(
+        f"""CASE
+            WHEN {text} IS NULL OR NOT {text} RLIKE {_NUMBER} THEN NULL
+            WHEN {significant} = '' THEN struct(0 AS floor, 0 AS ceiling)
+            WHEN {whole_digits} > 9 THEN NULL
+            WHEN startswith({text}, '-') THEN struct(-{rounded_up} AS floor, -{whole} AS ceiling)
+            ELSE struct({whole} AS floor, {rounded_up} AS ceiling)
+        END"""
+    )

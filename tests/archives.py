@@ -154,9 +154,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
             "crash_time": pick(_TIMES),
             "district": pick(["North", " South"]),
             "zip_code": chance.choice([" 007 ", "-4", "NA"]),
-            "latitude": chance.choice(["1", "1.5e3", ".5", None]),
-            "longitude": chance.choice([None, "nan"]),
-            "street_name": pick(["Main"]),
+            "latitude": chance.choice(["1", "1", "1.0019", "1001e-3", "1.5e3", "-.5", f".{row_id}", None]),
+            "longitude": chance.choice([None, "nan", *["-0.0004", "-1e-3"] * 9]),
+            "street_name": pick(["Main", "side"]),
             "persons_injured": pick(["0", "0", "1", "2.0", "-1"]),
             "persons_killed": chance.choice(["0", str(2**63)]),
         }
