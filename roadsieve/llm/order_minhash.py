@@ -8,10 +8,10 @@ multiplicity and order. Documents that share one are candidates, and a banded al
 The classes are those that aligning every candidate pair would give, but a bucket is never expanded into all pairs:
 
 1. Exact copies are collapsed, and each bucket's members are aligned with its most typical one.
-2. A bucket that still holds several classes aligns members from outside its largest class, a growing number per
-   pass, with the members of other classes. It is closed as soon as one class is left.
-3. A large bucket of that kind usually comes from a passage that unrelated documents share. Its members are first
-   regrouped by their rarest shingles, one of which any two similar texts must have in common.
+2. A bucket that still holds several classes usually comes from a passage that unrelated documents share. Its members
+   are regrouped by their rarest shingles, one of which any two similar texts must have in common.
+3. In each such group, members from outside its largest class are aligned with those of other classes, a growing
+   number per pass. A group is closed as soon as one class is left.
 """
 
 from functools import partial
@@ -31,8 +31,8 @@ from roadsieve.llm.groups import linked_groups
 from roadsieve.operators.skew import narrowed, skew_join
 from roadsieve.session import Keep, materialize, temporary_tables
 
-# A bucket with more members is large, and each pass takes this many times the pivots of the one before.
-_SMALL_BUCKET = 32
+# Each pass takes this many times the pivots of the one before.
+_PIVOT_GROWTH = 32
 # The low bits of a shingle's rank hold its position, so that a minimum also tells where it is.
 _POSITION = np.uint64((1 << 28) - 1)
 # Keeps rounding from costing an edit where the similarity is exactly at the threshold.
@@ -130,13 +130,12 @@ def _classes(members: DataFrame, candidates: DataFrame, shingled: DataFrame, sla
     leaders = linked_groups(_aligned(members.select("id", "pivot"), shingled, slack), keep)
 
     unsettled = _unsettled(members.where("n > 2"), leaders, keep)
-    crowd = unsettled.where(F.col("n") > _SMALL_BUCKET)
-    if not crowd.isEmpty():
-        regrouped = _by_rare_shingles(keep(shingled.join(crowd, "id", "left_semi")), slack, keep)
-        unsettled = unsettled.where(F.col("n") <= _SMALL_BUCKET).union(_unsettled(regrouped, leaders, keep))
-
+    if unsettled.isEmpty():
+        return leaders
+    regrouped = _by_rare_shingles(keep(shingled.join(unsettled.select("id").distinct(), "id")), slack, keep)
+    unsettled = _unsettled(regrouped, leaders, keep)
     for step in count(1):
-        is_pivot = F.col("is_outsider") & (F.pmod(F.xxhash64("id", F.lit(step)), "outsiders") < _SMALL_BUCKET**step)
+        is_pivot = F.col("is_outsider") & (F.pmod(F.xxhash64("id", F.lit(step)), "outsiders") < _PIVOT_GROWTH**step)
         pivots = unsettled.where(is_pivot).selectExpr("bucket", "id AS pivot", "leader AS pivot_leader")
         pairs = skew_join(unsettled, pivots, ["bucket"], spread_by="id").where("leader != pivot_leader")
         leaders = linked_groups(_aligned(pairs, shingled, slack).union(leaders), keep)
