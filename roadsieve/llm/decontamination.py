@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadsieve.llm.documents import DOCUMENT, column, document_key, identified, keeping_columns, with_findings
+from roadsieve.llm.documents import DOCUMENT, column, content_key, keeping_columns, named, with_findings
 from roadsieve.session import materialize, temporary_tables
 
 WINDOW_WORDS = 13
@@ -47,10 +47,11 @@ def mark_contamination(
 
     A benchmark whose windows exceed ``max_broadcast_bytes`` is broadcast in shares, with one scan for each.
 
-    Null and empty texts have no words, on either side, and long ones are scanned in full. A document without an id
-    is never hit. Repeated rows each get the same result. An item without an id hits words but is not listed.
+    Null and empty texts have no words, on either side, and long ones are scanned in full. The result depends on
+    the text alone, so repeated rows and null ids make no difference. An item without an id hits but is not listed.
     """
-    scanned = identified(docs, id_col, text_col).select(*DOCUMENT, _words(F.col("text")).alias("words"))
+    key, text = content_key(id_col, text_col), column(text_col)
+    scanned = docs.select(*named(key), _words(text).alias("words"))
     with temporary_tables(docs.sparkSession) as keep:
         windows = keep(_windows(benchmark, window_words))
         shares = _broadcast_bytes(windows) // max_broadcast_bytes + 1
@@ -59,14 +60,14 @@ def mark_contamination(
 
     def results(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.coalesce(F.regexp_count(column(text_col), F.lit(_WORD)), F.lit(0)).cast("long"),
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "hit_spans": F.coalesce(found["spans"], F.array()),
             "items": F.coalesce(found["items"], F.array()),
             "contaminated": F.coalesce(100 * found["n_hit"] >= min_percent * found["n_words"], F.lit(False)),
         }
 
-    return with_findings(docs, findings, document_key(id_col, text_col), results)
+    counted = docs.withColumn("n_words", F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long"))
+    return with_findings(counted, findings, key, results)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float | str) -> DataFrame:
@@ -129,8 +130,9 @@ def _hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     # Written as an inequality, the check is made on hits only instead of becoming part of the join's key.
     verified = ~((here < F.col("window")) | (here > F.col("window")))
     fits = F.col("start") + F.col("length") <= F.size("words")
+    # A plain posexplode would have the text split twice more, for a filter on empty arrays.
     return (
-        scanned.select("*", F.posexplode("words").alias("start", "word"))
+        scanned.select("*", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings.distinct()), (F.xxhash64("word") == F.col("opening")) & fits)
         .join(F.broadcast(windows), (F.xxhash64(here) == F.col("hash")) & verified)
         .select(*DOCUMENT, F.size("words").cast("long").alias("n_words"), "start", "length", "items")

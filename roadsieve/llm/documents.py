@@ -26,10 +26,20 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     return {"id": column(id_col).cast("long"), "tag": F.hash(column(text_col))}
 
 
+def content_key(id_col: str, text_col: str) -> dict[str, Column]:
+    """The columns of ``DOCUMENT`` for results that depend on the text alone. The id, if any, only spreads copies."""
+    return {"id": F.xxhash64(column(id_col)), "tag": F.xxhash64(column(text_col))}
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for a ``select``."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``tag`` and ``text`` of the rows that have both an id and a text."""
-    key = [value.alias(name) for name, value in document_key(id_col, text_col).items()]
-    return docs.select(*key, column(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    texts = docs.select(*named(document_key(id_col, text_col)), column(text_col).alias("text"))
+    return texts.where("id IS NOT NULL AND text IS NOT NULL")
 
 
 def with_findings(
@@ -42,10 +52,12 @@ def with_findings(
 
     ``findings`` has at most one row per key.
     """
-    name = f"finding_{uuid4().hex}"
-    packed = findings.select(F.struct("*").alias(name))
-    matched = docs.join(packed, [F.col(name)[field] == value for field, value in key.items()], "left")
-    return matched.withColumns(results(F.col(name))).drop(name)
+    finding, own_key = (f"{purpose}_{uuid4().hex}" for purpose in ("finding", "key"))
+    # With the key computed ahead of the join, a text that only the key needs is not shuffled.
+    keys = {f"{own_key}_{field}": value for field, value in key.items()}
+    same_key = [F.col(finding)[field] == F.col(name) for field, name in zip(key, keys)]
+    matched = docs.withColumns(keys).join(findings.select(F.struct("*").alias(finding)), same_key, "left")
+    return matched.withColumns(results(F.col(finding))).drop(finding, *keys)
 
 
 def keeping_columns(docs: DataFrame, results: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadsieve.llm.arrays import per_text
-from roadsieve.llm.documents import DOCUMENT, column, document_key, with_findings
+from roadsieve.llm.documents import DOCUMENT, column, content_key, named, with_findings
 from roadsieve.operators.skew import skew_join
 from roadsieve.session import materialize, temporary_tables
 
@@ -66,10 +66,10 @@ def scan_secrets(
     - ``shared``: it looks live, but more than one owner has it;
     - ``live``: it looks live and one owner has it, in however many repositories.
 
-    Null and empty texts have no candidates, nor have rows without an id. Long texts are scanned in full. A null
-    owner or repository is one owner or repository. Repeated rows add to no count and each get the same result.
+    Null and empty texts have no candidates, and long texts are scanned in full. A null id makes no difference, and a
+    null owner or repository is one owner or repository. Repeated rows add to no count and each get the same result.
     """
-    key = document_key(id_col, text_col)
+    key = content_key(id_col, text_col)
     found = per_text(
         _candidates,
         F.make_valid_utf8(column(text_col)),
@@ -85,8 +85,7 @@ def scan_secrets(
     )
     place = {**key, "owner": column(owner_col), "repository": column(repository_col)}
     with temporary_tables(docs.sparkSession) as keep:
-        known = docs.where(key["id"].isNotNull())
-        sightings = keep(known.select(*(value.alias(name) for name, value in place.items()), F.inline(found)))
+        sightings = keep(docs.select(*named(place), F.inline(found)))
         judged = skew_join(sightings, keep(_ownership(sightings)), ["hash"], counted_in="sightings")
         findings = materialize(judged.withColumn("verdict", verdict).groupBy(*DOCUMENT).agg(_in_order()))
     return with_findings(docs, findings, key, lambda own: {"secrets": F.coalesce(own["secrets"], F.array())})

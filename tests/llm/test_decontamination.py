@@ -44,10 +44,10 @@ def test_hits_are_those_of_a_plain_search(documents, table, max_broadcast_bytes)
 
 
 def test_documents_go_from_a_twentieth_of_their_words(documents, table):
-    rows = [(1, "Leak" + " word" * 19), (2, "Leak" + " word" * 20), (None, "leak"), (3, None), (4, "leak " * 200_000)]
+    rows = [(1, "Leak" + " word" * 19), (2, "Leak" + " word" * 20), (3, None), (None, "leak"), (4, "leak " * 200_000)]
     docs = documents(rows).withColumn("contaminated", F.lit("mine"))
     kept = collected(drop_contaminated(docs, table(ITEMS, (1, "leak"))))
-    assert {(row.doc_id, row.text, row.contaminated) for row in kept} == {(*row, "mine") for row in rows[1:4]}
+    assert {(row.doc_id, row.text, row.contaminated) for row in kept} == {(*row, "mine") for row in rows[1:3]}
 
 
 def test_spans_are_cut_and_the_rest_stays_as_written(documents, table):

@@ -45,11 +45,11 @@ def test_ownership_decides_the_verdict(documents):
 
 def test_odd_rows(documents):
     link = "😀 db://admin:w9Kd2Lq8Zx4T@host"
-    rows = [(1, None, "r", "a"), (2, "", None, None), (None, link, "r", "b"), (3, link, "r", "a"), (3, link, "r", "a")]
+    rows = [(1, None, "r", "a"), (2, "", None, None), (None, link, "s", "a"), (3, link, "r", "a"), (3, link, "r", "a")]
     rows.append((4, "é " * 1_000_000 + "glpat-" + "aB3dE6gH9jK2mN5pQ8sT", "r", None))
     found = sorted((row.doc_id or 0, list(map(tuple, row.secrets))) for row in scanned(documents, rows))
-    in_link = (3, [(13, 25, "url", 1, 1, "live")])
-    assert found == [(0, []), (1, []), (2, []), in_link, in_link, (4, [(2_000_000, 2_000_026, "provider", 1, 1, "live")])]
+    in_link, at_end = [(13, 25, "url", 1, 2, "live")], [(2_000_000, 2_000_026, "provider", 1, 1, "live")]
+    assert found == [(0, in_link), (1, []), (2, []), (3, in_link), (3, in_link), (4, at_end)]
 
 
 def test_no_documents(documents):
