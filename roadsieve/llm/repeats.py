@@ -10,9 +10,10 @@ have equal anchors, so anchors cut the corpus's suffix array into buckets that c
    end as long as the window, where every bucket is a single row.
 4. Each bucket's enhanced suffix array is scanned for maximal repeats (``suffix_array``), on the bytes themselves.
 
-A repeat is maximal within its excerpts. Where further text joins a repeated stretch, a new excerpt begins, and the
-repeat continues as another group that overlaps the last by ``min_length - 1`` bytes. Following it to its end from
-every such point would cost the square of its length, and cover no other byte.
+Where further text joins a repeated stretch, a new excerpt begins, and the repeat continues in a group that overlaps
+the last by ``min_length - 1`` bytes. ``repeat_groups`` joins these up for as long as the same places take part. Only a
+repeat that runs through several others, each shared with further texts, is left as a chain of groups: following it
+to its end from every point of the chain would cost the square of its length, and cover no other byte.
 """
 
 from bisect import bisect_left
@@ -61,8 +62,7 @@ def repeat_groups(
     with temporary_tables(docs.sparkSession) as keep:
         fields = ["offset", "length", "first_id", "first_start", "occurrences"]
         found = _scanned(_as_bytes(docs, id_col, text_col), min_length, bucket_bytes, _occurrences, fields, keep)
-        group = ["first_id", "first_start", "length", "occurrences"]
-        return materialize(found.selectExpr(*group, "id", "start + offset AS start"))
+        return materialize(_joined_up(keep(found.withColumn("start", F.expr("start + offset"))), keep))
 
 
 def remove_repeats(
@@ -91,7 +91,8 @@ def remove_repeats(
             for edge in ("from", "to")
         )
         lost = found.select(*DOCUMENT, start.cast("int").alias("start"), end.cast("int").alias("end"))
-        removals = materialize(_merged(lost.where("start < end")))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        removals = materialize(_merged(lost.where("start < end"), DOCUMENT).groupBy(*DOCUMENT).agg(in_order))
 
     def results(found: Column) -> dict[str, Column]:
         text = F.coalesce(column(text_col), F.lit("")).cast("binary")
@@ -176,7 +177,7 @@ def _excerpts(texts: DataFrame, min_length: int, anchor_length: int, keep: Keep)
             .groupBy(*DOCUMENT, "head")
             .agg(F.max(F.col("start") + F.col("length")).alias("end"), F.min_by("lead", "start").alias("lead"))
             .groupBy(*DOCUMENT)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("head").alias("start"), "end", "lead"))).alias("cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct(F.col("head").alias("start"), "end", "lead"))).alias("cuts"))
         )
     return (
         narrowed(texts, cuts, "id")
@@ -193,20 +194,34 @@ def _cut_again(placed: DataFrame, min_length: int, anchor_length: int) -> DataFr
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the ``spans`` that are left when those that overlap or touch are joined."""
-    by_start = Window.partitionBy(*DOCUMENT).orderBy("start")
+def _merged(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the spans of each key, from ``start`` to ``end``, where they overlap or touch."""
+    by_start = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("start", F.max(F.when(F.col("opens"), F.col("start"))).over(by_start))
-        .groupBy(*DOCUMENT, "start")
-        .agg(F.max("end").alias("end"))
-        .groupBy(*DOCUMENT)
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .withColumn("opened", F.max(F.when(F.col("opens"), F.col("start"))).over(by_start))
+        .groupBy(*keys, "opened")
+        .agg(F.max("end").alias("end"), F.min_by("end", "start").alias("first_end"))
+        .withColumnRenamed("opened", "start")
     )
 
 
+def _joined_up(occurrences: DataFrame, keep: Keep) -> DataFrame:
+    """Extend each group through the groups that continue it at the same places, and drop those."""
+    group = ["first_id", "first_start", "length", "occurrences"]
+    spans = (
+        occurrences.groupBy(*group)
+        .agg(F.expr("bit_xor(xxhash64(id, tag, start - first_start)) AS places"))
+        .selectExpr("*", "first_start AS start", "first_start + length AS end")
+    )
+    whole = _merged(spans, ["first_id", "occurrences", "places"]).selectExpr(
+        "first_id", "start AS first_start", "first_end - start AS length", "occurrences", "end - start AS whole"
+    )
+    extended = skew_join(occurrences, keep(whole), group, counted_in="occurrences")
+    return extended.withColumn("length", F.col("whole")).select(*group, "id", "start")
+
+
 def _stretches_of(texts: pa.Array, min_length: int, anchor_length: int) -> pa.Array:
     """Cut texts into runs of windows with one anchor. ``opening`` hashes a run's first window and the byte before."""
     data, bounds = flat_bytes(texts)

@@ -60,6 +60,18 @@ def test_a_passage_is_one_maximal_group_with_all_its_occurrences(documents):
     assert_rows(repeat_groups(docs), [(3, 2, size, 4, *place) for place in places])
 
 
+def test_nested_repeats_are_whole_groups_and_none_that_could_grow_leftwards(documents):
+    head, middle, tail = (f"<{name}>" + prose(random.Random(name), 40) + f"</{name}" for name in "hmt")
+    docs = documents(enumerate([*[head + middle + tail] * 2, f"({middle})", f"[{middle}{tail}]"], 1))
+    sizes = [len(text.encode()) for text in (head, middle, tail)]
+    groups = {
+        (0, sum(sizes)): [(1, 0), (2, 0)],
+        (sizes[0], sum(sizes[1:])): [(1, sizes[0]), (2, sizes[0]), (4, 1)],
+        (sizes[0], sizes[1]): [(1, sizes[0]), (2, sizes[0]), (3, 1), (4, 1)],
+    }
+    assert_rows(repeat_groups(docs), [(1, *span, len(own), *place) for span, own in groups.items() for place in own])
+
+
 def test_groups_list_every_occurrence_and_explain_the_removal(documents):
     texts = tangled_texts(0)
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
