@@ -193,5 +193,6 @@ def _with_draws(docs: DataFrame, pattern: Column, rank: Column, shares: DataFram
         docs.drop("draws")
         .select(F.struct("*").alias("row"), pattern.alias("pattern"), rank.alias("rank"))
         .join(F.broadcast(shares), "pattern", "left")
-        .select("row.*", draws.alias("draws"))
+        .withColumn("draws", draws)
+        .select("row.*", "draws")
     )
