@@ -13,7 +13,7 @@ from roadsieve.llm.reports import conversation_digests, corpus_table
 from tests.comparing import assert_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
-PARTS = ["<turn>", "</turn>", "</turn>\n", "<turn>assistant\n", "&", "&lt;", "&amp;", "&#10;", "\\", "<", "\n", "😀", "ok "]
+PARTS = ["<turn>", "</turn>", "</turn>\n", "<turn>assistant\n", "&", "&lt;", "&amp;", "&#10;", "ok ", *"\\<\n😀"]
 
 
 def in_order(rows) -> dict[int, list[tuple[str, str]]]:
@@ -60,7 +60,8 @@ def test_windows_keep_the_budget_the_system_turn_and_the_history_that_fits(docum
         own, system = turns[window.n_repeated :], [turn for turn in earlier if turn[0] == "system"]
         tails = (earlier[-count:] for count in range(history_turns, 0, -1))
         contexts = [[turn for turn in earlier if turn in system + tail] for tail in tails]
-        assert turns[: window.n_repeated] == next((context for context in contexts if size(context + own) <= 100), system)
+        fitting = (context for context in contexts if size(context + own) <= 100)
+        assert turns[: window.n_repeated] == next(fitting, system)
         assert window.n_tokens == size(turns) and window.over_budget == (size(turns) > 100)
         assert not window.over_budget or len(own) == 1
         targets = [window.text[start:end] for start, end in window.loss_spans]
@@ -77,7 +78,8 @@ def test_odd_rows_survive_the_round_trip(documents, options):
         (rng.choice([None, 1, 2, 3]), rng.choice([None, *range(-3, 12)]), rng.choice(roles), text)
         for text in ("".join(rng.choices(PARTS, k=rng.randint(0, 6))) for _ in range(400))
     ]
-    rows += [*rows[:30], (4, 0, "assistant", None), (5, 0, "system", "long " * 3000), (5, 1, "assistant", "é " * 500_000)]
+    rows += [*rows[:30], (4, 0, "assistant", None)]
+    rows += [(5, 0, "system", "long " * 3000), (5, 1, "assistant", "é " * 500_000)]
     assert_rows(conversation_digests(documents(rows, SCHEMA), **options).drop("formatted_chars"), digests(rows))
 
 

@@ -80,7 +80,8 @@ def test_odd_rows(vectors):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 0), (22, [1.0, 2.0, 0.0], 0)]
     rows += [(23, [1.0, 2.0], 1), (24, [-1.0, -2.0], 0)]
     linked = [(4, [1.0, 2.0], 0), (4, [1.0, 2.0], 0), (3, [1e300, 2.1e300], 0), (5, [1e-300, 2e-300], 0)]
-    found = [(row.vec_id, row.n_links, row.component_id) for row in collected(mark_similar_vectors(vectors(rows + linked)))]
+    marked = collected(mark_similar_vectors(vectors(rows + linked)))
+    found = [(row.vec_id, row.n_links, row.component_id) for row in marked]
     assert Counter(found) == Counter([(row[0], 0, row[0]) for row in rows] + [(row[0], 3, 3) for row in linked])
 
 

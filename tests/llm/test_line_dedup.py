@@ -38,7 +38,8 @@ def test_each_line_is_matched_with_the_earliest_within_the_bound(documents, as_i
 
 def test_odd_rows(documents):
     line, long = "a line of some length", prose(random.Random(1), 30_000) + "z" * 50_000
-    rows = [(1, None), (2, ""), (3, "\n \n"), (4, line), (4, line), (None, line), (5, f"{line}!"), (6, f"\n{line}\nown")]
+    rows = [(1, None), (2, ""), (3, "\n \n"), (4, line), (4, line), (None, line)]
+    rows += [(5, f"{line}!"), (6, f"\n{line}\nown")]
     rows += [(7, long), (8, f"{long[:70_000]}{long[70_001:]}\nrest"), (9, line.replace("me", "em"))]
     found = [(row.doc_id, row.text) for row in collected(drop_repeated_lines(documents(rows)))]
     assert sorted(found, key=repr) == sorted([*rows[:6], (6, "\nown"), (7, long), (8, "rest"), rows[-1]], key=repr)

@@ -63,7 +63,8 @@ def test_one_class_teaches_only_its_rate(documents, table, labels, score):
 def test_held_out_labels_teach_nothing(documents, table):
     ids = range(40)
     labels = [(doc_id, int(zlib.crc32(str(doc_id).encode()) % 5 == 0)) for doc_id in ids]
-    assert toxicity_model(documents((doc_id, f"text {doc_id}") for doc_id in ids), table(LABELS, *labels)).base_rate == 0
+    docs = documents((doc_id, f"text {doc_id}") for doc_id in ids)
+    assert toxicity_model(docs, table(LABELS, *labels)).base_rate == 0
 
 
 def test_held_out_accuracy_and_calibration_on_the_sample(spark, sample_corpus, sample_texts):
