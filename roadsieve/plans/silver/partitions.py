@@ -33,8 +33,9 @@ def store_feed_by_run_date(spark: SparkSession, archive_path: str, root: str | N
 
     The day becomes a folder name, so rows without a real ``YYYY-MM-DD`` day are not stored.
     """
-    dated = Archive(spark, archive_path).table("typed_vehicles").where(is_iso_day("run_date")).hint("rebalance", "run_date")
-    return parquet.store(dated, Lake.at(spark, root).table("silver", "vehicle_feed"), ["run_date"])
+    dated = Archive(spark, archive_path).table("typed_vehicles").where(is_iso_day("run_date"))
+    path = Lake.at(spark, root).table("silver", "vehicle_feed")
+    return parquet.store(dated.hint("rebalance", "run_date"), path, ["run_date"])
 
 
 class SilverByYear:

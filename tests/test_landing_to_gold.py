@@ -108,7 +108,7 @@ def test_an_archive_from_elsewhere_is_not_added_to(spark, tmp_path, empty_archiv
 
 
 def test_gold_merges_repeated_collisions_and_survives_a_failed_run(spark, tmp_path):
-    vehicles = ["1,5,Van,RUMO,2020", "1,5,Van,RUMO,2020", "2,6,Van,RUMO,2014", "3,0,Van,RUMO,2020", "4,05,Van,RUMO,2020"]
+    vehicles = [*["1,5,Van,RUMO,2020"] * 2, "2,6,Van,RUMO,2014", "3,0,Van,RUMO,2020", "4,05,Van,RUMO,2020"]
     crashes = ["5,01/01/2024,1:00,south,1,-1", "5,12/31/2023,1:00,north,2,", "6,01/01/2023,1:00,North,,1"]
     crashes += ["7,01/01/2023,1:00, ,3,0", "0,01/01/2023,1:00,North,9,9", "8,never,1:00,North,9,9"]
     land(tmp_path, "vehicles/full/a.csv", vehicles)

@@ -113,7 +113,8 @@ def test_a_collision_sums_plausible_occupants_of_its_latest_records(run):
         {"vehicle_occupants": 100, "vehicle_year": 2020, "vehicle_type": None, "crash_date": "2024-03-03"},
         {"collision_id": " ", "vehicle_occupants": -1, "crash_date": None},
     ]
-    expected = [("500", 2, date(2024, 3, 3), 2010, 2020, 99, ["UNKNOWN", "VAN"]), ("", 1, None, 2010, 2010, None, ["VAN"])]
+    expected = [("500", 2, date(2024, 3, 3), 2010, 2020, 99, ["UNKNOWN", "VAN"])]
+    expected += [("", 1, None, 2010, 2010, None, ["VAN"])]
     assert_rows(run(collisions.collision_summary, *records), expected)
 
 
@@ -155,11 +156,11 @@ def test_any_record_of_the_new_snapshot_keeps_its_key_from_being_withdrawn(run):
 
 
 def test_thousandths_are_exact(table):
-    cases = {"1.001": (1001, 1001), "-1.0005": (-1001, -1000), "90." + "0" * 50 + "1": (90_000, 90_001), "+.5": (500, 500)}
-    cases |= {"-1e-400": (-1, 0), "-0.0e999": (0, 0), "12e1": (120_000, 120_000), "00120.E-4": (12, 12)}
-    cases |= {"1e6": None, "1e99999999999": None, "1d": None, "": None, None: None}
-    texts = table("text string", *((text,) for text in cases))
-    assert {text: bounds and tuple(bounds) for text, bounds in texts.select("text", thousandths("text")).collect()} == cases
+    cases = {"1.001": (1001, 1001), "-1.0005": (-1001, -1000), "90." + "0" * 50 + "1": (90_000, 90_001)}
+    cases |= {"+.5": (500, 500), "-1e-400": (-1, 0), "-0.0e999": (0, 0), "12e1": (120_000, 120_000)}
+    cases |= {"00120.E-4": (12, 12), "1e6": None, "1e99999999999": None, "1d": None, "": None, None: None}
+    scaled = table("text string", *((text,) for text in cases)).select("text", thousandths("text"))
+    assert {text: bounds and tuple(bounds) for text, bounds in scaled.collect()} == cases
 
 
 def test_hotspots_join_dense_cells_at_corners_and_need_more_than_twice_the_mean(run, caplog):
