@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from roadsieve.llm.arrays import bounds_of, flat_bytes, per_text, structs
 from roadsieve.llm.documents import column
 
-# Steps of a tokenizer file that never look across the point where a space follows a visible character.
+# Steps of a tokenizer file that never look across the points at which ``_word_starts`` cuts.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -31,6 +31,7 @@ _WORDWISE_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
 )
 
+_WORD_ENDS = ",.;:!?\n"
 _PIECE_BYTES = 4 << 20
 # A task remembers the counts of so many words, of at most so many characters.
 _REMEMBERED_WORDS = 500_000
@@ -126,14 +127,17 @@ def _is_wordwise(settings: dict) -> bool:
     return (
         all(among(step, _WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and any(among(step, _WORDWISE_SPLITTERS) for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any({" ", *_WORD_ENDS} & {*token["content"]} for token in settings["added_tokens"])
+        and not any(token["rstrip"] for token in settings["added_tokens"])
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space that follows a character whose first byte shows that it is not white space."""
+    """Mark each space after a character that is surely not white space, and punctuation after an ASCII letter."""
     after_visible = np.zeros(len(data) + 3, bool)
     after_visible[1:-2] = (data > 0x20) & (data < 0x7F)
     after_visible[2:-1] |= (data >= 0xC3) & (data <= 0xDF)
     after_visible[3:] |= (data == 0xE0) | ((data >= 0xE4) & (data <= 0xEF))
-    return np.append(after_visible[: len(data)] & (data == 0x20), False)
+    is_start = np.append(after_visible[: len(data)] & (data == 0x20), False)
+    is_start[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & np.isin(data[1:], list(_WORD_ENDS.encode()))
+    return is_start
