@@ -48,7 +48,7 @@ class RepairableSilver:
 
     Repair number n commits three things in turn: its decisions, the released records and the remaining quarantine.
     A repair that stops half way is run again under the same number and from the same decisions, so no record is
-    released twice or lost.
+    released twice or lost. A later repair that can release nothing writes nothing.
     """
 
     def __init__(self, archive: Archive, lake: Lake):
@@ -77,7 +77,10 @@ class RepairableSilver:
             .groupBy("unique_id")
             .agg(F.max_by("vehicle_year", "row_id").alias("new_year"), F.max("row_id").alias("donor_row_id"))
         )
-        self.decisions.commit(number, skew_join(suspect, measured(donors), ["unique_id"], "left"))
+        decisions = skew_join(suspect, measured(donors), ["unique_id"], "left")
+        if number > 1 and not self.decisions.has(number) and decisions.where("donor_row_id IS NOT NULL").isEmpty():
+            return
+        self.decisions.commit(number, decisions)
 
         decided = self.decisions.read([number])
         released = decided.where("donor_row_id IS NOT NULL").withColumn("vehicle_year", F.col("new_year"))

@@ -59,7 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="roadsieve-")).as_uri())
+    folder = Path(tempfile.gettempdir(), f"roadsieve-{uuid.uuid4().hex}").as_uri()
+    filesystem.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

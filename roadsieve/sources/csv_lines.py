@@ -96,7 +96,8 @@ def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFram
     opener = spark.newSession()
     fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
     for key, value in fixed.items() - opener.conf.getAll.items():
-        opener.conf.set(key, value)
+        if key.startswith("spark.sql.") or not key.startswith("spark."):
+            opener.conf.set(key, value)
     opened = opener.read.text(list(map(filesystem.escape_glob, paths)), lineSep=line_end)
     in_this_session = spark.sql("SELECT '' AS file, 0L AS start, 0L AS line, '' AS text LIMIT 0")
     return in_this_session.union(

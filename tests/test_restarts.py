@@ -68,7 +68,9 @@ def test_a_second_run_changes_nothing(spark, awkward_archive, tmp_path, job):
     assert_matches_sql(spark, job, awkward_archive, root=str(tmp_path))
 
 
-@pytest.mark.parametrize("job", [upsert_increments, refresh_type_counts, apply_withdrawals, cumulative_keys])
+@pytest.mark.parametrize(
+    "job", [upsert_increments, refresh_type_counts, apply_withdrawals, repair_from_history, cumulative_keys]
+)
 def test_an_idle_run_writes_no_file(spark, awkward_archive, tmp_path, job):
     first = rows_of(job(spark, awkward_archive, str(tmp_path)))
     written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
