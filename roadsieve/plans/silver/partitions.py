@@ -54,14 +54,14 @@ class SilverByYear:
         Returns how many of the records have no crash day; they are counted during the write.
         """
         observation = Observation()
-        rows = records.select(*self.COLUMNS, F.year("crash_day").alias("crash_year")).observe(
-            observation, F.expr("count_if(crash_year IS NULL) AS undated")
-        )
+        rows = records.select(*self.COLUMNS, F.year("crash_day").alias("crash_year"))
+        counter = F.expr("count_if(crash_year IS NULL) AS undated")
         if year is None:
-            dated = rows.where("crash_year IS NOT NULL").hint("rebalance", "crash_year")
-            parquet.replace_table(dated, self.path, ["crash_year"])
+            by_year = rows.hint("rebalance", "crash_year").observe(observation, counter)
+            parquet.replace_table(by_year.where("crash_year IS NOT NULL"), self.path, ["crash_year"])
         else:
-            parquet.replace_partition(rows.where(F.col("crash_year") == year), self.path, "crash_year", int(year))
+            chosen = rows.observe(observation, counter).where(F.col("crash_year") == year)
+            parquet.replace_partition(chosen, self.path, "crash_year", int(year))
         undated = observation.get["undated"]
         log.info("%d clean records have no crash day and were not stored", undated)
         return undated

@@ -130,17 +130,15 @@ def test_times_agree_with_python(apply, values):
 
 @few_examples
 @given(texts('a,"" \\', 9))
-def test_record_splitting_agrees_with_pythons_strict_reader(apply, records):
-    def strictly(record):
-        try:
-            return next(csv.reader(io.StringIO(record), strict=True), [""])
-        except csv.Error:
-            return None
+def test_record_splitting_agrees_with_pythons_reader(apply, records):
+    def fields_unless_unclosed(record):
+        fields, *next_record = csv.reader(io.StringIO(f"{record}\nnext"))
+        return (fields or [""]) if next_record else None
 
-    expected = {record: strictly(record) for record in records}
+    expected = {record: fields_unless_unclosed(record) for record in records}
     assert apply(csv_records.split_record, records) == expected
-    fits = apply(lambda column: csv_records.is_record(column, 2), records)
-    assert fits == {record: fields is not None and len(fields) <= 2 for record, fields in expected.items()}
+    stays_open = apply(lambda column: csv_records.ends_inside_quotes(column, starts_inside=False), records)
+    assert stays_open == {record: fields is None for record, fields in expected.items()}
 
 
 def test_line_breaks_must_be_quoted(apply):
