@@ -11,7 +11,7 @@ The classes are those that aligning every candidate pair would give, but a bucke
 2. A bucket that still holds several classes usually comes from a passage that unrelated documents share. Its members
    are regrouped by their rarest shingles, one of which any two similar texts must have in common.
 3. In each such group, members from outside its largest class are aligned with those of other classes, a growing
-   number per pass. A group is closed as soon as one class is left.
+   number per pass, unless a few numbers already show them too far apart. A group is closed once one class is left.
 """
 
 from functools import partial
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsieve.llm.alignment import edit_distance
@@ -33,6 +33,8 @@ from roadsieve.session import Keep, materialize, temporary_tables
 
 # Each pass takes this many times the pivots of the one before.
 _PIVOT_GROWTH = 32
+# Size, in 64-bit words, of the bitmap in which each of a text's shingles flips one bit.
+_BITMAP_WORDS = 16
 # The low bits of a shingle's rank hold its position, so that a minimum also tells where it is.
 _POSITION = np.uint64((1 << 28) - 1)
 # Keeps rounding from costing an edit where the similarity is exactly at the threshold.
@@ -64,7 +66,8 @@ def mark_near_duplicates(
     texts = identified(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     sketcher = partial(_sketch, shingle_words=shingle_words, sketches=sketches, picks=sketch_shingles)
     sketch = per_text(sketcher, F.col("text"), "digest binary, buckets array<long>")
-    shingles = per_text(partial(_shingle_lists, shingle_words=shingle_words), F.col("text"), "array<long>")
+    shingler = partial(_shingles_and_bitmap, shingle_words=shingle_words)
+    shingles = per_text(shingler, F.col("text"), "shingles array<long>, bitmap array<long>")
     with temporary_tables(docs.sparkSession) as keep:
         sketched = keep(texts.withColumn("sketch", sketch).select("id", "sketch.*")).where("digest IS NOT NULL")
         originals = keep(sketched.groupBy("digest", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("n")))
@@ -74,7 +77,8 @@ def mark_near_duplicates(
             narrowed(texts, candidates, "id")
             .join(candidates, "id")
             .dropDuplicates(DOCUMENT)
-            .select(*DOCUMENT, "own", shingles.alias("shingles"))
+            .withColumn("described", shingles)
+            .select(*DOCUMENT, "own", "described.*")
         )
         leaders = _classes(members.drop("n"), candidates, shingled, 1 - similarity + _ROUNDING, keep)
         grouped = keep(
@@ -129,25 +133,39 @@ def _classes(members: DataFrame, candidates: DataFrame, shingled: DataFrame, sla
     members = keep(skew_join(members, typical, ["bucket"], counted_in="n").where("id != pivot"))
     leaders = linked_groups(_aligned(members.select("id", "pivot"), shingled, slack), keep)
 
-    unsettled = _unsettled(members.where("n > 2"), leaders, keep)
+    unsettled = _unsettled(members.where("n > 2").select("bucket", "id"), leaders, keep)
     if unsettled.isEmpty():
         return leaders
     regrouped = _by_rare_shingles(keep(shingled.join(unsettled.select("id").distinct(), "id")), slack, keep)
-    unsettled = _unsettled(regrouped, leaders, keep)
+    unsettled = keep(_unsettled(regrouped, leaders, keep).join(shingled.select(*DOCUMENT, "bitmap"), DOCUMENT))
     for step in count(1):
         is_pivot = F.col("is_outsider") & (F.pmod(F.xxhash64("id", F.lit(step)), "outsiders") < _PIVOT_GROWTH**step)
-        pivots = unsettled.where(is_pivot).selectExpr("bucket", "id AS pivot", "leader AS pivot_leader")
-        pairs = skew_join(unsettled, pivots, ["bucket"], spread_by="id").where("leader != pivot_leader")
+        pivots = unsettled.where(is_pivot).selectExpr(
+            "bucket", "id AS pivot", "struct(leader, length, commoner, bitmap) AS other"
+        )
+        pairs = skew_join(unsettled, pivots, ["bucket"], spread_by="id").where(_may_add_a_link(slack))
         leaders = linked_groups(_aligned(pairs, shingled, slack).union(leaders), keep)
         if unsettled.where(F.col("is_outsider") & ~is_pivot).isEmpty():
             return leaders
         unsettled = _unsettled(unsettled.where(~is_pivot), leaders, keep)
 
 
+def _may_add_a_link(slack: float) -> Column:
+    """Whether a member and the ``other`` are of different classes, and within two lower bounds on their distance.
+
+    If the group's shingle is the rarest that they share, only it and ``commoner`` ones can match. And each edit
+    changes two bits of a bitmap at most.
+    """
+    longer = F.greatest("length", "other.length")
+    flips = F.expr(" + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(_BITMAP_WORDS)))
+    fewest_edits = F.greatest(longer - F.least("commoner", "other.commoner"), flips / 2)
+    return (F.col("leader") != F.col("other.leader")) & (fewest_edits <= slack * longer)
+
+
 def _unsettled(members: DataFrame, leaders: DataFrame, keep: Keep) -> DataFrame:
     """The members of buckets with several classes. Those outside a bucket's largest class are its outsiders."""
     classed = keep(
-        members.select("bucket", "id")
+        members.drop("leader", "outsiders", "is_outsider")
         .join(leaders.toDF("id", "leader"), "id", "left")
         .withColumn("leader", F.coalesce("leader", "id"))
     )
@@ -160,7 +178,7 @@ def _unsettled(members: DataFrame, leaders: DataFrame, keep: Keep) -> DataFrame:
     )
     return keep(
         skew_join(classed, mixed, ["bucket"], counted_in="n").selectExpr(
-            "bucket", "id", "leader", "n", "n - inside AS outsiders", "leader != largest AS is_outsider"
+            *classed.columns, "n - inside AS outsiders", "leader != largest AS is_outsider"
         )
     )
 
@@ -172,9 +190,10 @@ def _by_rare_shingles(shingled: DataFrame, slack: float, keep: Keep) -> DataFram
     from_commonest = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(F.desc("n"), "bucket"))
     return (
         _in_shared_buckets(entries, keep)
-        .withColumn("rarer", F.col("length") - from_commonest)
-        .where(F.col("rarer") <= slack * F.col("length"))
-        .dropDuplicates([*DOCUMENT, "bucket"])
+        .withColumn("commoner", from_commonest)
+        .where(F.col("length") - F.col("commoner") <= slack * F.col("length"))
+        .groupBy(*DOCUMENT, "length", "bucket")
+        .agg(F.max("commoner").alias("commoner"))
     )
 
 
@@ -221,9 +240,14 @@ def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarr
     return scramble(shingles), bounds_of(sizes)
 
 
-def _shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
+def _shingles_and_bitmap(texts: pa.Array, shingle_words: int) -> pa.Array:
     shingles, bounds = _shingles(texts, shingle_words)
-    return lists(bounds, shingles.view(np.int64))
+    bitmaps = np.zeros((len(texts), _BITMAP_WORDS), np.uint64)
+    np.bitwise_xor.at(bitmaps, (spread(np.diff(bounds))[0], shingles % _BITMAP_WORDS), 1 << (shingles >> 58))
+    return structs(
+        shingles=lists(bounds, shingles.view(np.int64)),
+        bitmap=lists(np.arange(len(bounds)) * _BITMAP_WORDS, bitmaps.ravel().view(np.int64)),
+    )
 
 
 def _sketch(texts: pa.Array, shingle_words: int, sketches: int, picks: int) -> pa.Array:
