@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 
 # A longer record is refused, since it would have to fit in one row. It is nearly always the work of a stray quote.
 MAX_RECORD_BYTES = 64 * 1024**2
+# A row per split is broadcast. At Spark's default split size, this many splits are 128 TB.
+MAX_SPLITS = 1024**2
 
 _TOO_LONG = "overlong CSV record (stray quote?)"
 _SPLITS = "file string, start long, split int, resumed_line long, opened_in int, header_line long, crosses boolean"
@@ -73,8 +75,9 @@ def layout_of(spark: SparkSession, path: str) -> Layout:
 def scan_records(spark: SparkSession, paths: Sequence[str], layout: Layout) -> Scan:
     """Split files, or folders of parts, that have one layout. Blank lines between records are skipped."""
     lines = _lines(spark, paths, layout.line_end)
-    # One row per split, which is what Spark itself holds to schedule the scan.
-    summaries = sorted(_summaries(lines).collect())
+    summaries = sorted(_summaries(lines).take(MAX_SPLITS + 1))
+    if len(summaries) > MAX_SPLITS:
+        raise ValueError(f"more than {MAX_SPLITS} splits: read fewer files or raise spark.sql.files.maxPartitionBytes")
     splits, refused = [], {}
     for file, own in groupby(summaries, lambda summary: summary.file):
         try:
