@@ -30,16 +30,23 @@ _FOLDS = 5
 _PIECE_BYTES = 2 << 20
 # Every stem starts with this many votes, cast at the corpus's own rates.
 _PRIOR_VOTES = 4
+# A calibration fitted to this many examples counts as much as the trees' own probability.
+_HALF_TRUST_EXAMPLES = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of stems with their lifts, trees and a calibration. Without trees, every text gets ``base_rate``."""
+    """A lexicon of stems with their lifts, trees and a calibration. Without trees, every text gets ``base_rate``.
+
+    The score is the calibrated one by the share ``trust``, and otherwise that of the trees. This keeps a curve fitted
+    to few examples from moving the threshold, and keeps texts on one flat step of it in order.
+    """
 
     lexicon: Mapping[str, float]
     base_rate: float
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
+    trust: float = 0
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability that the text is toxic. It depends on the whole text and nothing else.
@@ -58,8 +65,7 @@ class ToxicityModel:
             return docs.select(row, F.lit(self.base_rate).alias("score"))
         described = docs.select(row, _features(column(text_col), self.lexicon))
         calibrated = self.calibration.transform(_with_margin(self.trees, described))
-        # The calibration has flat steps. A trace of the trees' own output keeps the texts of one step in order.
-        return calibrated.withColumn("score", 0.999 * F.col("score") + 0.001 * F.col("margin"))
+        return calibrated.withColumn("score", self.trust * F.col("score") + (1 - self.trust) * F.col("margin"))
 
 
 def fit_toxicity(
@@ -107,7 +113,9 @@ def fit_toxicity(
             is_for_trees = F.lit(True)
         booster = GBTClassifier(maxIter=n_trees, maxDepth=3, maxBins=256, stepSize=0.2, minInstancesPerNode=3, seed=0)
         trees = booster.fit(described.where(is_for_trees))
-        return ToxicityModel(lexicon, base_rate, trees, _calibration(trees, described.where(~is_for_trees)))
+        held_out = described.where(~is_for_trees)
+        trust = 1 - _HALF_TRUST_EXAMPLES / (_HALF_TRUST_EXAMPLES + held_out.count())
+        return ToxicityModel(lexicon, base_rate, trees, _calibration(trees, held_out), trust)
 
 
 def _features(text: Column, lexicon: Mapping[str, float]) -> Column:

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 from roadsieve.llm.arrays import bounds_of, flat_bytes, lists, runs
 
-# How many times commoner in toxic than in other text a stem must be for each of the three lexicon densities.
-LIFTS = (12, 24, 96)
+# How many times commoner in toxic than in other text a stem must be for each of the lexicon densities.
+LIFTS = (6, 12, 24, 96)
 FEATURES = (
     *(f"lexicon_density_{lift}" for lift in LIFTS),
     "lexicon_weight",

@@ -21,7 +21,7 @@ def test_features_by_hand():
     aimed, distant, alone, empty = (
         dict(zip(FEATURES, values)) for values in features(pa.array(texts), {"grobn": 30.0}).to_pylist()
     )
-    assert [aimed[name] for name in FEATURES[:3]] == [1 / 52, 1 / 52, 0]
+    assert [aimed[name] for name in FEATURES[:4]] == [1 / 52, 1 / 52, 1 / 52, 0]
     assert aimed["second_person_nearby"] == aimed["obfuscation"] == 1 / 52
     assert (aimed["capitals"], aimed["exclamations"]) == (3 / 18, 1 / 18)
     assert (distant[FEATURES[0]], distant["second_person"], distant["second_person_nearby"]) == (1 / 58, 1 / 58, 0)
