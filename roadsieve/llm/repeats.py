@@ -31,11 +31,13 @@ from roadsieve.llm.arrays import SpanHashes, flat_bytes, lists, per_text, scramb
 from roadsieve.llm.documents import DOCUMENT, column, document_key, fingerprint, identified, with_findings
 from roadsieve.llm.suffix_array import Excerpt, Section, sections
 from roadsieve.operators.skew import narrowed, skew_join
-from roadsieve.session import Keep, materialize, temporary_tables
+from roadsieve.session import Keep, materialize, shuffle_partitions, temporary_tables
 
 MIN_LENGTH = 100
 BUCKET_BYTES = 8 << 20
 
+# A smaller bucket is not worth another pass, whatever its share.
+_NEGLIGIBLE_BYTES = 32 << 10
 _EXCERPT = ["high", "low"]
 # The low bits of an anchor's rank hold its position, so that a minimum also tells where it is.
 _POSITION = np.uint64((1 << 31) - 1)
@@ -131,7 +133,7 @@ def _scanned(
     scan = partial(_scan_buckets, min_length=min_length, report=report, fields=fields)
     schema = ", ".join(f"{name} long" for name in [*_EXCERPT, "copies", *fields])
     placed, results = _excerpts(texts, min_length, shortest, keep), []
-    anchor_lengths = [shortest, shortest, (shortest + min_length) // 2, min_length - min_length // 10, min_length]
+    anchor_lengths = [shortest, (shortest + min_length) // 2, min_length - min_length // 10, min_length]
     for anchor_length, next_length in zip(anchor_lengths, [*anchor_lengths[1:], None]):
         bucket = F.xxhash64(F.substring("text", F.col("lead") + 1, anchor_length))
         placed = keep(placed.select(*DOCUMENT, "start", "lead", "text", *fingerprint("text")))
@@ -140,8 +142,7 @@ def _scanned(
             .agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"), F.count("*").alias("copies"))
             .withColumn("bucket", bucket)
         )
-        is_crowded = (F.sum(F.length("text")) > bucket_bytes) & (F.count("*") > 1) & F.lit(next_length is not None)
-        crowded = keep(distinct.groupBy("bucket").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+        crowded = keep(_crowded(distinct, bucket_bytes).where(F.lit(next_length is not None)))
         reported = keep(
             skew_join(distinct, crowded, ["bucket"], "left_anti")
             .repartition("bucket")
@@ -157,6 +158,15 @@ def _scanned(
     return reduce(DataFrame.union, results)
 
 
+def _crowded(distinct: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The buckets of several excerpts that exceed ``bucket_bytes``, or would keep one task busy far above the rest."""
+    size = F.sum(F.length("text"))
+    fair_share = distinct.select(size / shuffle_partitions(distinct.sparkSession)).scalar()
+    limit = F.least(F.lit(bucket_bytes), F.greatest(2 * fair_share, F.lit(_NEGLIGIBLE_BYTES)))
+    sizes = distinct.groupBy("bucket").agg(size.alias("bytes"), F.count("*").alias("excerpts"))
+    return sizes.where((F.col("bytes") > limit) & (F.col("excerpts") > 1)).select("bucket")
+
+
 def _stretches(min_length: int, anchor_length: int) -> Column:
     kernel = partial(_stretches_of, min_length=min_length, anchor_length=anchor_length)
     return per_text(kernel, F.col("text"), "array<struct<anchor long, opening long, start int, length int, lead int>>")
