@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadsieve.llm.documents import DOCUMENT, column, content_key, keeping_columns, named, with_findings
+from roadsieve.llm.documents import DOCUMENT, column, computed_once, content_key, keeping_columns, named, with_findings
 from roadsieve.session import materialize, temporary_tables
 
 WINDOW_WORDS = 13
@@ -90,8 +90,7 @@ def cut_contamination(
         ends = F.array_append(spans["start"], F.size(parts) - 1)
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(parts, start + 2, end - start)))
 
-    # Passing the pieces through a lambda has them computed once, not once per span.
-    rest = F.substr(F.array_join(F.transform(F.array(pieces), between_spans)[0], ""), F.lit(2))
+    rest = F.substr(F.array_join(computed_once(pieces, between_spans), ""), F.lit(2))
     cut = F.when(F.size(spans) > 0, rest).otherwise(text)
 
     def mark_and_cut(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ def keeping_columns(docs: DataFrame, results: Sequence[str], step: Callable[[Dat
     return rows.select(*(column(aside.get(name, name)).alias(name) for name in docs.columns))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly value to a variable. Spark would otherwise compute it anew for each element that a lambda sees."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint(*values: Column | str) -> list[Column]:
     """Two independent hashes, ``high`` and ``low``. Sixty-four bits alone would collide in a large corpus."""
     return [F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low")]

@@ -22,6 +22,7 @@ from roadsieve.llm.arrays import SpanHashes, bounds_of, lists, per_text, scrambl
 from roadsieve.llm.documents import (
     DOCUMENT,
     column,
+    computed_once,
     document_key,
     fingerprint,
     identified,
@@ -107,8 +108,7 @@ def _without(text: Column, line_numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    # Passing the lines through a lambda has the text split once, not once per line.
-    return F.transform(F.array(_lines(text)), others)[0]
+    return computed_once(_lines(text), others)
 
 
 def _segment_keys(max_edits: int) -> Column:

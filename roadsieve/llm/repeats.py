@@ -28,16 +28,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsieve.llm.arrays import SpanHashes, flat_bytes, lists, per_text, scramble, structs
-from roadsieve.llm.documents import DOCUMENT, column, document_key, fingerprint, identified, with_findings
+from roadsieve.llm.documents import (
+    DOCUMENT,
+    column,
+    computed_once,
+    document_key,
+    fingerprint,
+    identified,
+    with_findings,
+)
 from roadsieve.llm.suffix_array import Excerpt, Section, sections
 from roadsieve.operators.skew import narrowed, skew_join
 from roadsieve.session import Keep, materialize, shuffle_partitions, temporary_tables
 
 MIN_LENGTH = 100
 BUCKET_BYTES = 8 << 20
+BLOCK_BYTES = 128 << 10
 
 # A smaller bucket is not worth another pass, whatever its share.
 _NEGLIGIBLE_BYTES = 32 << 10
+_BLOCK = [*DOCUMENT, "block"]
 _EXCERPT = ["high", "low"]
 # The low bits of an anchor's rank hold its position, so that a minimum also tells where it is.
 _POSITION = np.uint64((1 << 31) - 1)
@@ -104,8 +114,7 @@ def remove_repeats(
         def between_spans(whole: Column) -> Column:
             return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start).cast("string"))
 
-        # Passing the bytes through a lambda has them copied once, not once per span.
-        parts = F.transform(F.array(text), between_spans)[0]
+        parts = computed_once(text, between_spans)
         return {
             "removed_spans": spans,
             "kept_bytes": F.array_join(parts, "").cast("binary"),
@@ -174,27 +183,49 @@ def _stretches(min_length: int, anchor_length: int) -> Column:
 
 def _excerpts(texts: DataFrame, min_length: int, anchor_length: int, keep: Keep) -> DataFrame:
     """The text around anchors that occur more than once, joined up wherever an anchor always opens the same way."""
+    blocks = _blocks(texts, min_length)
     with temporary_tables(texts.sparkSession) as keep_briefly:
-        stretches = keep_briefly(texts.select(*DOCUMENT, F.inline(_stretches(min_length, anchor_length))))
-        is_diverse = (F.min("opening") != F.max("opening")) | (F.min("start") == 0)
+        stretches = keep_briefly(
+            blocks.select(*_BLOCK, F.inline(_stretches(min_length, anchor_length)))
+            .where(f"(block + start) DIV {BLOCK_BYTES} = (block + 1) DIV {BLOCK_BYTES}")
+            .withColumn("opens_block", F.expr(f"start <= if(block = 0, 0, {min_length:d})"))
+        )
+        is_diverse = (F.min("opening") != F.max("opening")) | F.bool_or("opens_block")
         repeated = keep_briefly(
             stretches.groupBy("anchor").agg(F.count("*").alias("n"), is_diverse.alias("is_diverse")).where("n > 1")
         )
-        head = F.max(F.when(F.col("is_diverse"), F.col("start"))).over(Window.partitionBy(*DOCUMENT).orderBy("start"))
+        head = F.max(F.when(F.col("is_diverse"), F.col("start"))).over(Window.partitionBy(*_BLOCK).orderBy("start"))
         cuts = keep(
-            skew_join(stretches.drop("opening"), repeated, ["anchor"], counted_in="n")
+            skew_join(stretches, repeated, ["anchor"], counted_in="n")
             .withColumn("head", head)
-            .groupBy(*DOCUMENT, "head")
+            .groupBy(*_BLOCK, "head")
             .agg(F.max(F.col("start") + F.col("length")).alias("end"), F.min_by("lead", "start").alias("lead"))
-            .groupBy(*DOCUMENT)
-            .agg(F.sort_array(F.collect_list(F.struct(F.col("head").alias("start"), "end", "lead"))).alias("cuts"))
+            .groupBy(*_BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct("head", "end", "lead"))).alias("cuts"))
         )
+
+    def cut_from(text: Column) -> Column:
+        def excerpt(cut: Column) -> Column:
+            own = text.substr(cut["head"] + 1, cut["end"] - cut["head"]).alias("text")
+            return F.struct((F.col("block") + cut["head"]).alias("start"), cut["lead"].alias("lead"), own)
+
+        return F.transform("cuts", excerpt)
+
+    # Cuts compress so well that their stored size says little about the room that a broadcast would take.
+    wanted = narrowed(blocks, cuts, "id").join(cuts.hint("merge"), _BLOCK).dropDuplicates(_BLOCK)
+    return wanted.select(*DOCUMENT, F.inline(computed_once(F.col("text"), cut_from)))
+
+
+def _blocks(texts: DataFrame, min_length: int) -> DataFrame:
+    """Cut texts into blocks, named by their offsets, so that no row grows with a text's length.
+
+    Margins let each block see the stretches that start in its own range just as the whole text would show them.
+    """
+    own_starts = F.sequence(F.lit(0), F.greatest(F.length("text") - min_length, F.lit(0)), F.lit(BLOCK_BYTES))
     return (
-        narrowed(texts, cuts, "id")
-        .join(cuts, DOCUMENT)
-        .dropDuplicates(DOCUMENT)
-        .select(*DOCUMENT, "text", F.inline("cuts"))
-        .withColumn("text", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")))
+        texts.withColumn("block", F.explode(own_starts))
+        .withColumn("block", F.greatest(F.col("block") - 1, F.lit(0)))
+        .withColumn("text", F.substring("text", F.col("block") + 1, 1 + BLOCK_BYTES + 2 * min_length))
     )
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from roadsieve.llm import repeats
 from roadsieve.llm.repeats import remove_repeats, repeat_groups
 from roadsieve.llm.reports import repeated_substrings
 from tests.comparing import assert_rows
@@ -72,7 +73,9 @@ def test_nested_repeats_are_whole_groups_and_none_that_could_grow_leftwards(docu
     assert_rows(repeat_groups(docs), [(1, *span, len(own), *place) for span, own in groups.items() for place in own])
 
 
-def test_groups_list_every_occurrence_and_explain_the_removal(documents):
+@pytest.mark.parametrize("block_bytes", [repeats.BLOCK_BYTES, 101])
+def test_groups_list_every_occurrence_and_explain_the_removal(documents, monkeypatch, block_bytes):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
     texts = tangled_texts(0)
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     groups, lost = defaultdict(list), defaultdict(set)
@@ -92,7 +95,8 @@ def test_groups_list_every_occurrence_and_explain_the_removal(documents):
 def test_repeated_rows_shared_ids_missing_ids_and_long_texts(documents):
     rng = random.Random(2)
     text, long = prose(rng, 50), prose(rng, 150_000)
-    docs = documents([(1, text), (1, text), (None, text), (2, text), (2, text), (5, long + "x"), (5, long + "y")])
+    rows = [(1, text), (1, text), (None, text), (2, text), (2, text), (5, long + "x"), (5, long + "y")]
+    docs = documents([*rows, (6, "xyz" * 100_000)])
     kept = defaultdict(list)
     for row in collected(remove_repeats(docs)):
         kept[row.doc_id].append(len(row.kept_text))
@@ -101,6 +105,7 @@ def test_repeated_rows_shared_ids_missing_ids_and_long_texts(documents):
         None: [len(text)],
         2: [0, 0],
         5: [1, len(long) + 1],
+        6: [3],
     }
 
 
