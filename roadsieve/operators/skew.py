@@ -70,10 +70,15 @@ def find_hot_keys(
     return HotKeys(hash_sql, {row.hash: 2 << int(log2(row.rows / piece)) for row in counted[1:] if row.rows >= piece})
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The table's size as the optimiser knows it; huge if it knows nothing."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as the optimiser knows it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:

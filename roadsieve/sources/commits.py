@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,12 @@ from pyspark.sql import functions as F
 
 from roadsieve.functions.quoting import identifier, literal
 from roadsieve.operators.grouping import latest_per_key
+from roadsieve.operators.skew import estimated_bytes
+from roadsieve.session import shuffle_partitions
 from roadsieve.sources import filesystem, parquet
 
+_BUCKET_BYTES = 16 * 1024**2
+
 
 @dataclass(frozen=True)
 class CommitLog:
@@ -70,11 +73,11 @@ class CommitLog:
 
 @dataclass(frozen=True, kw_only=True)
 class _BucketedLog(CommitLog):
-    key: str
-    buckets: int
+    table: "KeyedTable"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+        key = self.table.key
+        writer = self.table.aligned(rows).write.bucketBy(self.table.buckets(), key).sortBy(key)
         with _catalog_name(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", "overwrite", path=folder, __globPaths__="false")
 
@@ -93,7 +96,7 @@ class KeyedTable:
     """A table with one row per key whose upserts and removals write only the changed rows.
 
     It is a snapshot plus the changes committed since, under consecutive versions. All of them are bucketed by the
-    key, as finely as the session that created the table shuffled, so neither reading nor merging shuffles them.
+    key, so neither reading nor merging shuffles them.
 
     Every ``max_pending`` commits are combined into one. The snapshot itself is rewritten only once the changes amount
     to ``fold_share`` of its size. Superseded folders are left to the storage's retention policy.
@@ -109,14 +112,9 @@ class KeyedTable:
         self.fold_share = fold_share
         self._schema = f"{schema}, version bigint, removed boolean"
 
-    @cached_property
-    def buckets(self) -> int:
-        """Into how many buckets the keys are hashed. The first use fixes it."""
-        for marker in filesystem.list_entries(self.spark, f"{self.path}/_buckets"):
-            return int(marker.name)
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        filesystem.touch(self.spark, f"{self.path}/_buckets/{buckets}")
-        return buckets
+    def buckets(self) -> int | None:
+        """Into how many buckets the keys are hashed; ``None`` before any rows have been dealt out."""
+        return next((int(entry.name) for entry in filesystem.list_entries(self.spark, f"{self.path}/_buckets")), None)
 
     @property
     def snapshots(self) -> CommitLog:
@@ -159,11 +157,17 @@ class KeyedTable:
         return self._latest([*snapshot, *pending], keys).where("NOT removed").drop("version", "removed")
 
     def aligned(self, rows: DataFrame) -> DataFrame:
-        """Deal rows with distinct keys out like the table's, so that a join with it moves only them."""
-        return rows.repartition(self.buckets, self.key)
+        """Deal rows with distinct keys out like the table's, so that a join with it moves only them.
+
+        The first rows fix the number of buckets: their session's shuffle partitions, or fewer if they are small.
+        """
+        if not self.buckets():
+            needed = max(estimated_bytes(rows) // _BUCKET_BYTES, self.spark.sparkContext.defaultParallelism)
+            filesystem.touch(self.spark, f"{self.path}/_buckets/{min(needed, shuffle_partitions(rows.sparkSession))}")
+        return rows.repartition(self.buckets(), self.key)
 
     def _log(self, name: str) -> CommitLog:
-        return _BucketedLog(self.spark, f"{self.path}/{name}", self._schema, key=self.key, buckets=self.buckets)
+        return _BucketedLog(self.spark, f"{self.path}/{name}", self._schema, table=self)
 
     def _folded(self) -> int:
         return max(self.snapshots.numbers(), default=-1)
@@ -183,7 +187,7 @@ class KeyedTable:
             return self.changes.read([])
         alternatives = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
         location = literal(f"{filesystem.escape_glob(filesystem.qualified(self.spark, self.path))}/{{{alternatives}}}")
-        layout = f"CLUSTERED BY ({identifier(self.key)}) INTO {self.buckets} BUCKETS"
+        layout = f"CLUSTERED BY ({identifier(self.key)}) INTO {self.buckets()} BUCKETS"
         with _catalog_name(self.spark) as name:
             self.spark.sql(f"CREATE TABLE {name} ({self._schema}) USING parquet {layout} LOCATION {location}")
             rows = self.spark.table(name)
