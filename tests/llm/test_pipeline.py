@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from roadsieve.llm.__main__ import main
 from roadsieve.session import materialize
 from tests.archives import arrow_table
 from tests.llm.texts import collected, prose
@@ -65,3 +66,9 @@ def test_the_sample_runs_through(spark, sample_corpus, sample_texts):
     lines = [line for row in mix if row.epoch == 0 for line in row.text.split("\n")]
     assert len(set(lines)) == len(lines) and len(mix) > len(sample_texts) / 2
     assert all(set(row.text.split("\n")) <= set(sample_texts[row.doc_id].split("\n")) for row in mix)
+
+
+def test_the_command_line_stores_a_report(spark, tmp_path):
+    corpus, output = write_corpus(tmp_path, [(1, "two words", "en", "a", 9)]), str(tmp_path / "tokens")
+    main(["document_tokens", "--corpus", corpus, "--output", output])
+    assert spark.read.parquet(output).first()[:3] == (1, 9, 2)
