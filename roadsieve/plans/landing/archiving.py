@@ -6,6 +6,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -144,8 +145,8 @@ def _without_scheme(path: str) -> str:
 
 def _delivery_of(file: str, by_source: dict[str, _Delivery]) -> _Delivery:
     """The delivery that a file is, or is a part of."""
-    path = _without_scheme(file)
-    return by_source.get(path) or by_source[path.rpartition("/")[0]]
+    path = PurePosixPath(_without_scheme(file))
+    return next(by_source[source] for source in map(str, (path, *path.parents)) if source in by_source)
 
 
 def _numbered(spark: SparkSession, deliveries: list[_Delivery], catalog: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -60,7 +60,7 @@ class Scan:
 
 def layout_of(spark: SparkSession, path: str) -> Layout:
     """The layout of a file, or of the first part of a folder that is not blank."""
-    for file in sorted(spark.read.text(filesystem.escape_glob(path)).inputFiles()):
+    for file in sorted(_open(spark, [path]).inputFiles()):
         head = b""
         for block in filesystem.read_blocks(spark, unquote(file)):
             head = re.sub(rb"\A(?:\xef\xbb\xbf)?(?:[ \t]*[\r\n])*", b"", head + block)
@@ -93,6 +93,10 @@ def scan_records(spark: SparkSession, paths: Sequence[str], layout: Layout) -> S
     return Scan(_checked(records.join(known, "split"), layout.header), refused)
 
 
+def _open(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> DataFrame:
+    return spark.read.text(list(map(filesystem.escape_glob, paths)), lineSep=line_end, recursiveFileLookup=True)
+
+
 def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
     """Numbered lines, split in the same way by every scan."""
     # Splits follow the settings of the session that opened the files, and by default the executors alive just then.
@@ -101,7 +105,7 @@ def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFram
     for key, value in fixed.items() - opener.conf.getAll.items():
         if key.startswith("spark.sql.") or not key.startswith("spark."):
             opener.conf.set(key, value)
-    opened = opener.read.text(list(map(filesystem.escape_glob, paths)), lineSep=line_end)
+    opened = _open(opener, paths, line_end)
     in_this_session = spark.sql("SELECT '' AS file, 0L AS start, 0L AS line, '' AS text LIMIT 0")
     return in_this_session.union(
         opened.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")

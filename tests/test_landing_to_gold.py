@@ -96,7 +96,7 @@ def test_broken_files_are_refused_whole_and_the_others_loaded(tmp_path, archive,
     land(tmp_path, "vehicles/full/good.csv", ["1"])
     land(tmp_path, "vehicles/full/torn.csv", ["2", '"3', "4"])
     land(tmp_path, "vehicles/full/wide.csv/part-0.csv", ["5"])
-    land(tmp_path, "vehicles/full/wide.csv/part-1.csv", ["6,,,,,"])
+    land(tmp_path, "vehicles/full/wide.csv/more/part-1.csv", ["6,,,,,"])
     with pytest.raises(RefusedFilesError, match=r"torn.csv: unclosed quote.*wide.csv: .*too many fields"):
         load()
     assert ids_in_order(archive) == ["1"] and archive.table("bronze_files").count() == 1
