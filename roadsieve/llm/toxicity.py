@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadsieve.llm.arrays import per_text, pieces
@@ -24,6 +24,7 @@ from roadsieve.llm.toxicity_features import LIFTS, features, stem_counts
 from roadsieve.session import temporary_tables
 
 MAX_TRAINING_DOCS = 20_000
+# The size of the model: a lexicon has about this many stems at most, those with the highest lift.
 MAX_STEMS = 5_000
 
 _FOLDS = 5
@@ -164,9 +165,8 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
             tallied.join(F.broadcast(words), "left_out")
             .withColumn("lift", toxic_rate / clean_rate)
             .where(F.col("lift") >= LIFTS[0])
-            .withColumn("rank", F.row_number().over(Window.partitionBy("left_out").orderBy(F.desc("lift"), "stem")))
-            .where(F.col("rank") <= MAX_STEMS)
-            .collect()
+            .orderBy(F.desc("lift"), "stem", "left_out")
+            .take(MAX_STEMS * (_FOLDS + 1))
         )
     return [{row.stem: row.lift for row in best if row.left_out == left_out} for left_out in range(_FOLDS + 1)]
 
