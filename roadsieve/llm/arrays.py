@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays made from one piece to stay in the processor's cache.
@@ -16,6 +16,7 @@ PIECE_BYTES = 1 << 17
 
 Positions = np.ndarray | slice | int
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -26,7 +27,10 @@ def per_text(
     """Apply a function from an array of texts to as many results. Null is given to it as the empty text.
 
     It gets about ``piece_bytes`` at a time. A longer text is never cut, so memory follows the longest text.
+    Several copies of an Arrow batch are alive outside the heap, so a session that has not sized them gets small ones.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
