@@ -111,19 +111,33 @@ def skew_join(
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to ``other``. The result is that of a plain join.
 
-    ``other`` is broadcast if its size allows. Otherwise the rows of each hot key are spread over many tasks and
-    only that key's rows of ``other`` are copied to each. Spark's adaptive skew handling is no substitute here, as
-    it gives up whenever a side is aggregated on the join key.
+    ``other`` is broadcast if its size allows; otherwise this is a ``salted_join``. Spark's adaptive skew handling is
+    no substitute here, as it gives up whenever a side is aggregated on the join key.
 
-    Rows are spread by the column ``spread_by``, or else by the input partition they come from. Neither depends on
-    row order, so a task that is run again sends every row to the same place. ``counted_in`` may name a column
-    of ``other`` that holds each key's number of rows, which saves a pass over them.
+    ``counted_in`` may name a column of ``other`` that holds each key's number of rows, which saves a pass over them.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"a salted join must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
+    _require_left_sided(how)
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
     hot = find_hot_keys(other if counted_in else rows, keys, hot_rows, counted_in)
+    return salted_join(rows, other, keys, hot, how, spread_by=spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    how: str = "inner",
+    *,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Join with the rows of each ``hot`` key spread over many tasks, and that key's rows of ``other`` copied to each.
+
+    Rows are spread by the column ``spread_by``, or else by the input partition they come from. Neither depends on
+    row order, so a task that is run again sends every row to the same place.
+    """
+    _require_left_sided(how)
     if not hot:
         return rows.join(other, list(keys), how)
 
@@ -131,3 +145,8 @@ def skew_join(
     salted = rows.withColumn(_SALT, F.pmod(spread, hot.pieces))
     copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _require_left_sided(how: str) -> None:
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"a salted join must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
