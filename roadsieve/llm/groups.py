@@ -1,4 +1,4 @@
-"""Groups of linked ids."""
+"""Pairs of ids, and the groups that they link."""
 
 from collections.abc import Iterator
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsieve.operators.components import contract, follow, per_component
+from roadsieve.operators.skew import find_hot_keys, salted_join
 from roadsieve.session import Keep
 
 # How many links a task may hold in memory; the default takes about 60 MB.
@@ -15,6 +16,20 @@ TASK_LINKS_SETTING = "spark.roadsieve.linksPerTask"
 DEFAULT_TASK_LINKS = 500_000
 
 
+def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give stored pairs of ``left`` and ``right`` the columns of their ``nodes``, as ``left_...`` and ``right_...``.
+
+    A node that is in a large share of the pairs is salted. Spark would not see that skew, because a pair is small
+    until it has been joined. Nodes are never broadcast: near copies compress too well for their stored size to bound
+    the memory that they take.
+    """
+    joined = pairs
+    for end, other_end in (("left", "right"), ("right", "left")):
+        described = nodes.toDF(*(end if name == "id" else f"{end}_{name}" for name in nodes.columns))
+        joined = salted_join(joined, described.hint("merge"), [end], find_hot_keys(pairs, [end]), spread_by=other_end)
+    return joined
+
+
 def linked_groups(links: DataFrame, keep: Keep, step: int = 0) -> DataFrame:
     """For each ``node`` of the links ``(node, neighbour)``, its ``leader``: the smallest id that it can reach.
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from roadsieve.llm.alignment import edit_distance
 from roadsieve.llm.arrays import SpanHashes, bounds_of, flat_bytes, lists, per_text, runs, scramble, spread, structs
 from roadsieve.llm.documents import DOCUMENT, column, identified, keeping_columns, with_findings
-from roadsieve.llm.groups import linked_groups
+from roadsieve.llm.groups import linked_groups, with_both_ends
 from roadsieve.operators.skew import narrowed, skew_join
 from roadsieve.session import Keep, materialize, temporary_tables
 
@@ -131,7 +131,7 @@ def _classes(members: DataFrame, candidates: DataFrame, shingled: DataFrame, sla
         .agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("pivot"), F.count("*").alias("n"))
     )
     members = keep(skew_join(members, typical, ["bucket"], counted_in="n").where("id != pivot"))
-    leaders = linked_groups(_aligned(members.select("id", "pivot"), shingled, slack), keep)
+    leaders = linked_groups(_aligned(members, shingled, slack, keep), keep)
 
     unsettled = _unsettled(members.where("n > 2").select("bucket", "id"), leaders, keep)
     if unsettled.isEmpty():
@@ -144,7 +144,7 @@ def _classes(members: DataFrame, candidates: DataFrame, shingled: DataFrame, sla
             "bucket", "id AS pivot", "struct(leader, length, commoner, bitmap) AS other"
         )
         pairs = skew_join(unsettled, pivots, ["bucket"], spread_by="id").where(_may_add_a_link(slack))
-        leaders = linked_groups(_aligned(pairs, shingled, slack).union(leaders), keep)
+        leaders = linked_groups(_aligned(pairs, shingled, slack, keep).union(leaders), keep)
         if unsettled.where(F.col("is_outsider") & ~is_pivot).isEmpty():
             return leaders
         unsettled = _unsettled(unsettled.where(~is_pivot), leaders, keep)
@@ -197,7 +197,7 @@ def _by_rare_shingles(shingled: DataFrame, slack: float, keep: Keep) -> DataFram
     )
 
 
-def _aligned(pairs: DataFrame, shingled: DataFrame, slack: float) -> DataFrame:
+def _aligned(pairs: DataFrame, shingled: DataFrame, slack: float, keep: Keep) -> DataFrame:
     """Those pairs of ``id`` and ``pivot`` that share a sketch and are near duplicates."""
 
     @F.arrow_udf("boolean")
@@ -205,15 +205,10 @@ def _aligned(pairs: DataFrame, shingled: DataFrame, slack: float) -> DataFrame:
         near = (_is_near(left.values.to_numpy(), right.values.to_numpy(), slack) for left, right in zip(lefts, rights))
         return pa.array(near, pa.bool_())
 
-    def side(name: str) -> DataFrame:
-        return shingled.selectExpr(f"id AS {name}", f"own AS {name}_buckets", f"shingles AS {name}_shingles")
-
+    distinct = keep(pairs.selectExpr("least(id, pivot) AS left", "greatest(id, pivot) AS right").distinct())
     return (
-        pairs.select(F.least("id", "pivot").alias("left"), F.greatest("id", "pivot").alias("right"))
-        .distinct()
-        .join(side("left"), "left")
-        .join(side("right"), "right")
-        .where(F.arrays_overlap("left_buckets", "right_buckets"))
+        with_both_ends(distinct, shingled.select("id", "own", "shingles"))
+        .where(F.arrays_overlap("left_own", "right_own"))
         .where(are_near.asNondeterministic()("left_shingles", "right_shingles"))
         .select("left", "right")
     )

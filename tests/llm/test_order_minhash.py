@@ -4,17 +4,20 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadsieve.llm.alignment import edit_distance
-from roadsieve.llm.groups import TASK_LINKS_SETTING, linked_groups
+from roadsieve.llm.groups import TASK_LINKS_SETTING, linked_groups, with_both_ends
 from roadsieve.llm.order_minhash import drop_near_duplicates, mark_near_duplicates
 from roadsieve.llm.reports import near_duplicate_classes
+from roadsieve.operators.skew import HOT_ROWS_SETTING
 from roadsieve.session import materialize
 from tests.comparing import assert_rows
 from tests.llm.texts import collected, edited, levenshtein, prose, smallest_reachable, words
+from tests.test_physical_plans import explained
 
 
 def classes_by_all_pairs(texts: dict[int, str | None], distance=levenshtein) -> dict[int, int]:
@@ -101,6 +104,18 @@ def test_links_beyond_one_task_are_contracted_first(table, configure):
     assert_rows(found, list(smallest_reachable(nodes, links).items()))
 
 
+@pytest.mark.parametrize("pivot", [0, 1000, 1999])
+def test_the_pairs_of_one_pivot_are_spread_over_tasks_without_a_broadcast(spark, configure, pivot):
+    configure({HOT_ROWS_SETTING: 5, "spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": "false"})
+    nodes = spark.range(2000).selectExpr("id", "-id AS value")
+    pairs = nodes.selectExpr(f"least(id, {pivot}) AS left", f"greatest(id, {pivot}) AS right")
+    joined = with_both_ends(pairs, nodes)
+    expected = [(left, right, -left, -right) for left, right in pairs.collect()]
+    assert_rows(joined.select("left", "right", "left_value", "right_value"), expected)
+    assert "Broadcast" not in explained(joined) and "_salt" in explained(joined)
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 800
+
+
 def test_report_on_the_sample(spark, sample_corpus, sample_texts):
     def unbanded(left: list[int], right: list[int]) -> int:
         return edit_distance(np.array(left), np.array(right), len(left) + len(right))
