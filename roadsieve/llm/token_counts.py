@@ -7,19 +7,22 @@ counts as one, and only the others go through the merges.
 
 import json
 import os
+from abc import ABC, abstractmethod
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from roadsieve.llm.arrays import bounds_of, flat_bytes, per_text, structs
 from roadsieve.llm.documents import column
 
-# Steps of a tokenizer file that never look across the points at which ``_word_starts`` cuts.
+# Steps of a tokenizer file that never look across the points at which texts are cut into words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -31,27 +34,35 @@ _WORDWISE_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
 )
 
+# How SentencePiece writes a space, and a text that each of its built-in ways of normalising would change.
+_PIECE_SPACE = "▁"
+_UNTIDY_TEXT = " Ｆ  A\t "
+
 _WORD_ENDS = ",.;:!?\n"
 _PIECE_BYTES = 4 << 20
 # A task remembers the counts of so many words, of at most so many characters.
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 40
 
+_Counts = tuple[int, int]
+
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, *, tokenizer_dir: str | None = None, text_col: str = "text"
 ) -> DataFrame:
     """Add ``n_tokens``, and ``n_whole``: how many of them were pre-tokens that needed no merging.
 
-    ``tokenizer_file`` is a BPE file of the ``tokenizers`` library, below ``tokenizer_dir`` (by default
-    ``$TOKENIZER_DIR``) unless it is absolute. Executors need no copy. Counts are the library's own, without added
-    begin or end tokens, truncation or padding; a special string inside a text is one token.
+    ``tokenizer_file`` is a BPE file of the ``tokenizers`` library, or a ``.model`` of ``sentencepiece`` that does not
+    normalise its text. It lies below ``tokenizer_dir`` (by default ``$TOKENIZER_DIR``) unless it is absolute, and
+    executors need no copy. Counts are the library's own, without added begin or end tokens, truncation or padding.
+    A special string inside a text is one token for ``tokenizers``, and ordinary text for ``sentencepiece``.
 
     Null and empty texts have no tokens, and long ones are counted in full. Rows are counted one by one with no
     shuffle, so ids, repeated rows and other columns make no difference.
     """
     path = Path(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-    counter = _Counter(path.read_text(encoding="utf-8"))
+    content = path.read_bytes()
+    counter = _SentencePieceCounter(content) if path.suffix == ".model" else _TokenizersCounter(content.decode())
     counts = per_text(counter, F.make_valid_utf8(column(text_col)), "n_tokens long, n_whole long", _PIECE_BYTES)
     return docs.withColumns({"n_tokens": counts["n_tokens"], "n_whole": counts["n_whole"]})
 
@@ -63,56 +74,104 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(string for string in strings if len(model.tokenize(string)) == 1)
 
 
-class _Counter:
-    """Counts tokens inside a task. Each distinct word is normalised and split into pre-tokens once."""
+class _Counter(ABC):
+    """Counts tokens inside a task. Texts are cut into words, and each distinct word is counted once."""
+
+    def __init__(self) -> None:
+        self._remembered: dict[str, _Counts] = {}
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(texts)
+        is_cut = self._word_starts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        counted = [self._remembered.get(word) or self._remember(word) for word in words.dictionary.to_pylist()]
+        per_word = np.array(counted, np.int64).reshape(-1, 2)
+        first_words = np.searchsorted(cuts, bounds)
+        tokens, whole = (np.diff(bounds_of(counts[words.indices.to_numpy()])[first_words]) for counts in per_word.T)
+        return structs(n_tokens=tokens, n_whole=whole)
+
+    def _remember(self, word: str) -> _Counts:
+        counts = self._count(word)
+        if len(word) <= _REMEMBERED_LENGTH and len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered[word] = counts
+        return counts
+
+    @abstractmethod
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether a cut before it leaves the tokens as they are."""
+
+    @abstractmethod
+    def _count(self, word: str) -> _Counts:
+        """A word's tokens, and how many of them needed no merging."""
+
+
+class _TokenizersCounter(_Counter):
+    """For a file of the ``tokenizers`` library, whose own steps normalise each word and split it into pre-tokens."""
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         settings = json.loads(definition)
         if settings["model"].get("type") != "BPE" or settings["model"].get("dropout"):
             raise ValueError("token counts need a BPE tokenizer without dropout")
         self._definition = json.dumps(settings | {"truncation": None, "padding": None})
-        self._whole = whole_tokens(Tokenizer.from_str(definition))
+        tokenizer = Tokenizer.from_str(definition)
+        self._whole = whole_tokens(tokenizer)
         self._wordwise = _is_wordwise(settings)
-        self._special = [token["content"] for token in settings["added_tokens"]]
-        self._remembered: dict[str, tuple[int, int]] = {}
+        special = [token["content"] for token in settings["added_tokens"]]
+        self._special = [(string, _normalized(tokenizer, string)) for string in special]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        return _first_spaces(data) | _closing_marks(data) if self._wordwise else np.zeros(len(data) + 1, bool)
+
+    def _count(self, word: str) -> _Counts:
+        tokenizer = self._tokenizer
+        normal, splitter = _normalized(tokenizer, word), tokenizer.pre_tokenizer
+        if any(raw in word or normalized in normal for raw, normalized in self._special):
+            return len(tokenizer.encode(word, add_special_tokens=False)), 0
+        whole = merged = 0
+        for pre_token, _ in splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]:
+            if pre_token in self._whole:
+                whole += 1
+            else:
+                merged += len(tokenizer.model.tokenize(pre_token))
+        return whole + merged, whole
+
+
+class _SentencePieceCounter(_Counter):
+    """For a SentencePiece model, in which a pre-token is a word with the spaces before it.
+
+    The model puts a space before every text. Here too each text gets one, and a word is encoded without its first.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__()
+        processor = SentencePieceProcessor(model_proto=model)
+        strings = {processor.id_to_piece(piece).replace(_PIECE_SPACE, " ") for piece in range(len(processor))}
+        keeps_text = processor.normalize(_UNTIDY_TEXT).replace(_PIECE_SPACE, " ") == f" {_UNTIDY_TEXT}"
+        if not keeps_text or " " not in strings or any(" " in string.lstrip(" ") for string in strings):
+            raise ValueError("token counts need a SentencePiece model that keeps text as it is and splits at spaces")
+        self._model = model
+        self._whole = frozenset(word for word in strings if word[0] == " " and len(processor.encode(word[1:])) <= 1)
+
+    @cached_property
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model)
+
     def __call__(self, texts: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(texts)
-        is_cut = _word_starts(data) if self._wordwise else np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        per_word = np.array(self._count(words.dictionary.to_pylist()), np.int64).reshape(-1, 2)
-        first_words = np.searchsorted(cuts, bounds)
-        tokens, whole = (np.diff(bounds_of(counts[words.indices.to_numpy()])[first_words]) for counts in per_word.T)
-        return structs(n_tokens=tokens, n_whole=whole)
+        return super().__call__(pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " ")))
 
-    def _count(self, words: list[str]) -> list[tuple[int, int]]:
-        tokenizer, remembered = self._tokenizer, self._remembered
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
-        special = [(string, normalize(string)) for string in self._special]
-
-        def count(word: str) -> tuple[int, int]:
-            normal = normalize(word)
-            if any(raw in word or normalized in normal for raw, normalized in special):
-                return len(tokenizer.encode(word, add_special_tokens=False)), 0
-            whole = merged = 0
-            for pre_token, _ in splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]:
-                if pre_token in self._whole:
-                    whole += 1
-                else:
-                    merged += len(merge(pre_token))
-            if len(word) <= _REMEMBERED_LENGTH and len(remembered) < _REMEMBERED_WORDS:
-                remembered[word] = whole + merged, whole
-            return whole + merged, whole
-
-        return [remembered.get(word) or count(word) for word in words]
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        return _first_spaces(data)
+
+    def _count(self, word: str) -> _Counts:
+        return (1, 1) if word in self._whole else (len(self._processor.encode(word[1:])), 0)
 
 
 def _is_wordwise(settings: dict) -> bool:
@@ -132,12 +191,21 @@ def _is_wordwise(settings: dict) -> bool:
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space after a character that is surely not white space, and punctuation after an ASCII letter."""
+def _normalized(tokenizer: Tokenizer, text: str) -> str:
+    return normalizer.normalize_str(text) if (normalizer := tokenizer.normalizer) else text
+
+
+def _first_spaces(data: np.ndarray) -> np.ndarray:
+    """Mark each space after a character that is surely not white space."""
     after_visible = np.zeros(len(data) + 3, bool)
     after_visible[1:-2] = (data > 0x20) & (data < 0x7F)
     after_visible[2:-1] |= (data >= 0xC3) & (data <= 0xDF)
     after_visible[3:] |= (data == 0xE0) | ((data >= 0xE4) & (data <= 0xEF))
-    is_start = np.append(after_visible[: len(data)] & (data == 0x20), False)
-    is_start[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & np.isin(data[1:], list(_WORD_ENDS.encode()))
-    return is_start
+    return np.append(after_visible[: len(data)] & (data == 0x20), False)
+
+
+def _closing_marks(data: np.ndarray) -> np.ndarray:
+    """Mark punctuation after an ASCII letter."""
+    is_mark = np.zeros(len(data) + 1, bool)
+    is_mark[1:-1] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & np.isin(data[1:], list(_WORD_ENDS.encode()))
+    return is_mark

@@ -2,31 +2,46 @@
 
 import os
 import random
+from collections.abc import Callable, Sized
+from functools import partial
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from roadsieve.llm.reports import TOKENIZER_FILE, document_tokens
 from roadsieve.llm.token_counts import count_tokens, whole_tokens
 from tests.llm.texts import collected, prose
 
+PIECE_FILE = "piece_bpe_32k.model"
 PARTS = [*"aZ9'sé語İΣß😀.<|", " ", " ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "́", " ", "　"]
-PARTS += ["'ll", "the", "한국", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+PARTS += ["'ll", "the", "한국", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<s>", "<0x0A>", "▁", " " * 17]
 
 
 def library(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
+def encoder(name: str) -> Callable[[str], Sized]:
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], name)).encode
+    return partial(library(name).encode, add_special_tokens=False)
+
+
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json", PIECE_FILE])
 def test_awkward_texts_count_as_in_the_library(documents, name):
-    rng, tokenizer = random.Random(1), library(name)
+    rng, encode = random.Random(1), encoder(name)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(1, 25))) for _ in range(3000)]
     texts += [None, "", "same", "same", "x" * 100_000, prose(rng, 50_000)]
     rows = collected(count_tokens(documents((None, text) for text in texts), name))
     assert len(rows) == len(texts)
     for row in rows:
-        assert row.n_whole <= row.n_tokens == len(tokenizer.encode(row.text or "", add_special_tokens=False)), row.text
+        assert row.n_whole <= row.n_tokens == len(encode(row.text or "")), row.text
+
+
+def test_whole_pieces_skip_the_merges(documents):
+    row = count_tokens(documents([(1, "the road zqxzqx")]), PIECE_FILE).first()
+    assert (row.n_tokens, row.n_whole) == (len(encoder(PIECE_FILE)(row.text)), 2)
 
 
 def test_a_vocabulary_string_that_the_merges_miss_is_not_whole(documents, tmp_path):
@@ -39,9 +54,10 @@ def test_a_vocabulary_string_that_the_merges_miss_is_not_whole(documents, tmp_pa
     assert (row.n_tokens, row.n_whole) == (3, 1)
 
 
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, PIECE_FILE])
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_no_text_at_all(documents, rows):
-    assert [row.n_tokens for row in count_tokens(documents(rows), TOKENIZER_FILE).collect()] == [0] * len(rows)
+def test_no_text_at_all(documents, rows, name):
+    assert [row.n_tokens for row in count_tokens(documents(rows), name).collect()] == [0] * len(rows)
 
 
 def test_report_on_the_sample(spark, sample_corpus, sample_texts):
