@@ -21,6 +21,10 @@ def _judge(table: DataFrame, rules: Sequence[Rule], route_name: str, **stamps: C
     present = table.columns
     applied = {f"_fails_{n}": adapted for n, rule in enumerate(rules) if (adapted := rule.adapted_to(present))}
     helpers = {field.name: field.value() for rule in applied.values() for field in rule.helpers}
+    lookups = {lookup.name: lookup for rule in applied.values() for lookup in rule.lookups}
+    rows = with_computed(table, helpers)
+    for lookup in lookups.values():
+        rows = lookup.added_to(rows)
 
     def any_fails(severity: str) -> str:
         return " OR ".join(flag for flag, rule in applied.items() if rule.severity == severity) or "false"
@@ -33,17 +37,16 @@ def _judge(table: DataFrame, rules: Sequence[Rule], route_name: str, **stamps: C
         ELSE '{CLEAN}'
     END"""
     return (
-        with_computed(table, helpers)
-        .withColumns({flag: rule.fails() for flag, rule in applied.items()})
+        rows.withColumns({flag: rule.fails() for flag, rule in applied.items()})
         .withColumns({"dq_reasons": F.expr(reasons), **stamps, route_name: F.expr(route)})
-        .drop(*helpers, *applied)
+        .drop(*helpers, *lookups, *applied)
     )
 
 
 def annotate(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``dq_reasons``, the codes of all failed rules in rule order, and ``route``, set by the gravest of them.
 
-    Each row is judged alone, so this never shuffles and works on streams too.
+    Each row is judged alone, so this works on streams too. It shuffles only for a lookup too large to broadcast.
     """
     return _judge(table, rules, "route")
 

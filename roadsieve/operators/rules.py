@@ -1,5 +1,6 @@
 """Quality rules as data: a reason code, the columns it needs, a test and a severity."""
 
+import hashlib
 import json
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -7,13 +8,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadsieve.functions.quoting import identifier
 from roadsieve.functions.text import UNKNOWN
 from roadsieve.operators.conform import READINGS, TIDY_LABEL, Field
+from roadsieve.operators.skew import skew_join
 from roadsieve.operators.spelling import stand_in
+from roadsieve.sources.parquet import read_table
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -23,13 +26,32 @@ ROUTES = (CLEAN, QUARANTINE, DISCARD)
 REASON_SEPARATOR = ";"
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The column ``name``: the ``usual`` labels that the table at ``path`` has for a row's label in ``given``."""
+
+    name: str
+    given: str
+    path: str
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """Every row once, with null where the table does not know its label."""
+        key = f"{self.name}_key"
+        pairs = read_table(rows.sparkSession, self.path, "given string, usual string").dropna()
+        usual = pairs.groupBy(F.col("given").alias(key)).agg(F.collect_set("usual").alias(self.name))
+        keyed = rows.withColumn(key, stand_in(self.given))
+        # A stream cannot be sampled for hot keys.
+        joined = keyed.join(usual, key, "left") if rows.isStreaming else skew_join(keyed, usual, [key], "left")
+        return joined.drop(key)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A row-level check.
 
     ``fails`` builds the failure test; a row for which it is null passes. A table that lacks any of ``columns``
     skips the rule, unless ``code_if_absent`` is set: then every row fails with that code. The test may also use
-    the ``helpers``, fields that are parsed for the rules only and do not appear in the result.
+    the ``helpers`` and ``lookups``, which are parsed or joined for the rules only and do not appear in the result.
     """
 
     code: str
@@ -38,6 +60,7 @@ class Rule:
     severity: str = QUARANTINE
     code_if_absent: str | None = None
     helpers: tuple[Field, ...] = ()
+    lookups: tuple[Lookup, ...] = ()
 
     def __post_init__(self) -> None:
         if self.severity not in (QUARANTINE, DISCARD):
@@ -108,18 +131,28 @@ def at_most(code: str, column: str, limit_column: str, slack: int = 0, **options
     return Rule(code, (column, limit_column), lambda: _value(column) > _value(limit_column) + slack, **options)
 
 
-def depends_on(code: str, column: str, determinant: str, usual: Mapping[str, str], **options: Any) -> Rule:
+def depends_on(code: str, column: str, determinant: str, usual: Mapping[str, str] | str, **options: Any) -> Rule:
     """The label of a tidy text must be the ``usual`` one for the determinant's label, if that is listed.
 
+    ``usual`` is a mapping, or the path of a Parquet table of any size with the columns ``given`` and ``usual``.
     A missing label passes. A long one is listed by its ``stand_in``.
     """
     given, value = helpers = tuple(Field(f"_{name}_as_label", TIDY_LABEL, name) for name in (determinant, column))
+    lookups = ()
+    if isinstance(usual, str):
+        digest = hashlib.sha256(json.dumps([determinant, usual]).encode()).hexdigest()
+        lookups = (Lookup(f"_usual_{digest}", given.name, usual),)
+
+    def expected() -> Column:
+        if lookups:
+            return _value(lookups[0].name)
+        listed = F.from_json(F.lit(json.dumps(usual)), "map<string, string>")
+        return F.array(F.try_element_at(listed, stand_in(given.name)))
 
     def fails() -> Column:
-        expected = F.try_element_at(F.from_json(F.lit(json.dumps(usual)), "map<string, string>"), stand_in(given.name))
-        return (_value(value.name) != UNKNOWN) & (stand_in(value.name) != expected)
+        return (_value(value.name) != UNKNOWN) & ~F.array_contains(expected(), stand_in(value.name))
 
-    return Rule(code, (column, determinant), fails, helpers=helpers, **options)
+    return Rule(code, (column, determinant), fails, helpers=helpers, lookups=lookups, **options)
 
 
 _CHECKS = {

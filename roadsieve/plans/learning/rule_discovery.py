@@ -13,7 +13,8 @@ from roadsieve.functions.text import UNKNOWN, tidy
 from roadsieve.operators.conform import READINGS, conform, labels, reading_of
 from roadsieve.operators.grouping import melt, quantile, ranked_histogram
 from roadsieve.operators.spelling import stand_in
-from roadsieve.session import materialize, pin
+from roadsieve.session import materialize, pin, shared_folder, temporary_tables
+from roadsieve.sources import filesystem
 from roadsieve.sources.archive import FULL, VEHICLE_FIELDS, Archive
 
 # The share of earlier values that must obey a rule on one column, and a dependency between two.
@@ -41,13 +42,16 @@ _VALUE_RULES = {
 }
 
 
-def discover_rules(spark: SparkSession, archive_path: str) -> DataFrame:
+def discover_rules(spark: SparkSession, archive_path: str, tables_path: str | None = None) -> DataFrame:
     """Proposed rules for all raw vehicle columns, each with its violations in training and in the trial.
 
     The kinds are ``required``, ``allowed_values``, ``matches``, ``readable``, ``in_range`` and ``depends_on``. Each
-    ``rule`` is a JSON entry for ``rules_from_config`` that applies to tidy text. A dependency is counted over all
-    values, while its rule lists the common ones. ``holds`` is false if the newest snapshot breaks the rule clearly
-    more often than the earlier ones: over twice as often, plus 1%.
+    ``rule`` is a JSON entry for ``rules_from_config`` that applies to tidy text. ``holds`` is false if the newest
+    snapshot breaks the rule clearly more often than the earlier ones: over twice as often, plus 1%.
+
+    A dependency's rule names a table with the usual label for every determinant seen in training. These tables are
+    written below ``tables_path``, or else the shared folder, and must be kept for as long as the rules are in use.
+    A local session without ``spark.checkpoint.dir`` loses its shared folder when it ends.
     """
     archive = Archive(spark, archive_path)
     rows = archive.rows_of(archive.snapshots(FULL)).withColumn("is_trial", archive.is_current)
@@ -56,7 +60,8 @@ def discover_rules(spark: SparkSession, archive_path: str) -> DataFrame:
     profile = pin(_profile(counts))
 
     proposals = _required(profile).unionByName(_value_rules(counts.where("value IS NOT NULL"), profile))
-    proposals = proposals.where(_is_obeyed(_MIN_CONFIDENCE)).unionByName(_dependencies(rows, profile))
+    dependencies = _dependencies(rows, profile, tables_path or shared_folder(spark))
+    proposals = proposals.where(_is_obeyed(_MIN_CONFIDENCE)).unionByName(dependencies)
     return proposals.selectExpr(
         "column_name",
         "rule_kind",
@@ -198,40 +203,64 @@ def _label_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dependencies(rows: DataFrame, profile: DataFrame) -> DataFrame:
-    """Test, for every two columns, whether one's label follows from the other's, as the make does from the model.
-
-    A record passes if it has the label that its determinant most often had in training. Records with a missing
-    label, or with a determinant that training has not seen, are not counted.
-    """
-    names = f"array({', '.join(map(literal, VEHICLE_FIELDS))})"
-    common = _MIN_VALUE_SHARE * (profile.agg(F.max("train")).first()[0] or 0)
-    is_listed = f"foreseen > 0 AND train_rows >= {common} AND {_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)}"
-    varied = profile.where(f"commonest <= {_MAX_VALUE_SHARE} * train_filled")
+def _usual_labels(rows: DataFrame) -> DataFrame:
+    """For every ``pair`` of columns and ``given`` label in training, the ``usual`` value and how often it is met."""
     return (
         _label_pairs(rows)
         .groupBy("pair", "given")
         .agg(
             *(F.expr(f"sum({part}) AS {part}_rows") for part in _PARTS),
             *_sums("records"),
-            F.max("train").alias("train_passed"),
-            # Of labels that tie in training, the one that does worst in the trial counts.
-            F.expr("max_by(trial, train + 1 / (trial + 2)) AS trial_passed"),
-            F.expr("max_by(value, train) AS usual"),
+            # Of labels that tie in training, the last in order counts, so the trial has no say in the rule.
+            F.expr("max(struct(train, value, trial)) AS best"),
             # The records that have the label of the majority even when they are left out of it.
             F.expr("if(2 * max(records) - 1 > sum(records), max(records), 0) AS foreseen"),
         )
         .where("train_rows > 0")
-        .groupBy("pair")
-        .agg(
-            *_sums("train_rows", "trial_rows", "train_passed", "trial_passed", "records", "foreseen"),
-            F.expr(f"sort_array(collect_list(struct(given, usual)) FILTER (WHERE {is_listed})) AS listed"),
+        .selectExpr("*", "best.value AS usual", *(f"best.{part} AS {part}_passed" for part in _PARTS))
+        .drop("best")
+    )
+
+
+def _dependencies(rows: DataFrame, profile: DataFrame, tables_path: str) -> DataFrame:
+    """Test, for every two columns, whether one's label follows from the other's, as the make does from the model.
+
+    A record passes if it has the label that its determinant most often had in training. Records with a missing
+    label, or with a determinant that training has not seen, are not counted.
+    """
+    names = f"array({', '.join(map(literal, VEHICLE_FIELDS))})"
+    varied = profile.where(f"commonest <= {_MAX_VALUE_SHARE} * train_filled")
+    with temporary_tables(rows.sparkSession) as keep:
+        usual = keep(_usual_labels(rows))
+        # At most one row for every two columns.
+        found = pin(
+            usual.groupBy("pair")
+            .agg(*_sums("train_rows", "trial_rows", "train_passed", "trial_passed", "records", "foreseen"))
+            .where(f"{_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)} AND foreseen >= {_MIN_LEFT_OUT_CONFIDENCE} * records")
+            .withColumn("determinant", F.expr(f"{names}[pair DIV {len(VEHICLE_FIELDS)}]"))
+            .withColumn("column_name", F.expr(f"{names}[pair % {len(VEHICLE_FIELDS)}]"))
+            .join(F.broadcast(varied), "column_name", "left_semi")
         )
-        .where(f"{_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)} AND foreseen >= {_MIN_LEFT_OUT_CONFIDENCE} * records")
-        .withColumn("determinant", F.expr(f"{names}[pair DIV {len(VEHICLE_FIELDS)}]"))
-        .withColumn("column_name", F.expr(f"{names}[pair % {len(VEHICLE_FIELDS)}]"))
-        .join(F.broadcast(varied), "column_name", "left_semi")
-        .withColumn("usual", F.map_from_entries("listed"))
+        listed = usual.join(F.broadcast(found), "pair").select("determinant", "column_name", "given", "usual")
+        folder = _store_by_content(listed, tables_path)
+    table = F.format_string("%s/determinant=%s/column_name=%s", F.lit(folder), "determinant", "column_name")
+    return (
+        found.withColumn("usual", table)
         .selectExpr("*", *_rule_sql("depends_on", "column_name AS column, determinant, usual", "determinant"))
-        .drop("pair", "determinant", "records", "foreseen", "listed", "usual")
+        .drop("pair", "determinant", "records", "foreseen", "usual")
     )
+
+
+def _store_by_content(listed: DataFrame, tables_path: str) -> str:
+    """Write one table per dependency into a folder that is named after their rows, and give its path.
+
+    So the same training gives the same rules, and other training never changes the tables of rules in use.
+    """
+    spark = listed.sparkSession
+    total = F.sum(F.xxhash64(*listed.columns).cast("decimal(38, 0)"))
+    digest = listed.agg(F.md5(F.concat_ws(":", F.count("*"), total))).first()[0]
+    folder = filesystem.qualified(spark, f"{tables_path}/usual-labels-{digest}")
+    if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
+        # What an interrupted write has left is merely repeated, which a lookup ignores.
+        listed.write.parquet(folder, "append", ["determinant", "column_name"])
+    return folder

@@ -10,7 +10,7 @@ from dataclasses import astuple
 import pytest
 
 from roadsieve.operators.conform import Field, conform
-from roadsieve.operators.quality import evaluate
+from roadsieve.operators.quality import annotate, evaluate
 from roadsieve.operators.rules import rules_from_config
 from roadsieve.plans.learning.anomalies import record_anomalies
 from roadsieve.plans.learning.imputation import (
@@ -27,6 +27,7 @@ from tests.archives import awkward_tables, file, vehicle, write_archive
 from tests.comparing import ask, assert_rows, rows_of
 
 SNAPSHOT = [file(1, "full", "2025-01-01")]
+IS_DEPENDENCY = "rule_kind = 'depends_on'"
 
 
 def split(predictions, name):
@@ -190,7 +191,25 @@ def test_proposed_rules_can_be_applied_and_then_fail_as_often_as_in_their_trial(
     failures = Counter(dict(evaluate(tidy, rules).metrics.by_reason.drop("run_date").collect()))
     assert failures["vehicle_make_depends_on_vehicle_model"] > 0
     for rule, row in zip(rules, proposals):
-        if row.rule_kind == "depends_on":
-            assert failures[rule.code] <= row.trial_violations
-        else:
-            assert failures[rule.code] == row.trial_violations
+        assert failures[rule.code] == row.trial_violations
+
+
+def test_a_dependency_covers_every_determinant_however_rare(spark, tmp_path, as_if_large):
+    earlier = [(1, f"m{model}", f"make{model % 7}") for model in range(600) for _ in range(3)]
+    earlier += [(1, "tied", "make0"), (1, "tied", "make1")]
+    wrong = [(2, f"m{model}", "other") for model in range(600)] + [(2, "tied", "make0")]
+    sound = [(2, "m0", "make0")] * 300 + [(2, "tied", "make1")] * 2 + [(2, "new", "other"), (2, "m1", None)]
+    records = [
+        vehicle(n, file_id, n, vehicle_model=model, vehicle_make=make)
+        for n, (file_id, model, make) in enumerate(wrong + sound + earlier)
+    ]
+    archive = write_archive(tmp_path, bronze_files=[*SNAPSHOT, file(2, "full", "2025-02-01")], bronze_vehicles=records)
+    tables = str(tmp_path / "rule tables [1]")
+    (proposal,), again = (discover_rules(spark, archive, tables).where(IS_DEPENDENCY).collect() for _ in range(2))
+    entry = json.loads(proposal.rule)
+    assert again == [proposal] and tables in entry["usual"]
+
+    tidy = conform(Archive(spark, archive).current_rows(), list(map(Field, VEHICLE_FIELDS)), keep=["row_id"])
+    judged = annotate(tidy, rules_from_config([entry]))
+    assert judged.columns == [*tidy.columns, "dq_reasons", "route"] and proposal.trial_violations == len(wrong)
+    assert_rows(judged.select("row_id", "route"), list(enumerate(["quarantine"] * len(wrong) + ["clean"] * len(sound))))

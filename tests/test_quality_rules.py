@@ -94,6 +94,23 @@ def test_order_and_severity_come_from_the_configuration(table):
     )
 
 
+def test_a_stored_dependency_judges_tables_and_streams_like_a_listed_one(spark, table, tmp_path):
+    pairs, feed = str(tmp_path / "pairs"), str(tmp_path / "feed")
+    table("given string, usual string", ("LU", "RUMO"), ("LU", "RUMO")).write.parquet(pairs)
+    entry = {"code": "make", "check": "depends_on", "column": "make", "determinant": "model"}
+    listed, stored = (rules_from_config([entry | {"usual": usual}]) for usual in ({"LU": "RUMO"}, pairs))
+    sound = [("Lu", "rumo"), ("Lu", None), ("Do", "DUVUN"), (None, "DUVUN")]
+    rows = table("model string, make string", ("Lu", "DUVUN"), *sound)
+    expected = [("Lu", "DUVUN", "make", "quarantine"), *((*row, "", "clean") for row in sound)]
+    assert_rows(annotate(rows, listed), expected)
+    assert_rows(annotate(rows, stored), expected)
+
+    rows.write.parquet(feed)
+    stream = annotate(spark.readStream.schema(rows.schema).parquet(feed), stored).writeStream
+    stream.trigger(availableNow=True).start(format="memory", queryName="judged_makes").awaitTermination()
+    assert_rows(spark.table("judged_makes"), expected)
+
+
 @pytest.mark.parametrize(
     "change",
     [{"check": "guess"}, {"severity": "warn"}, {"code": "a;b"}, {"code": ""}, {"typo": 1}, {"read_as": "colour"}],
