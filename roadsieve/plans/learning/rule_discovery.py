@@ -7,6 +7,7 @@ rules are fitted to the training counts and then applied to both; those that nea
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadsieve.functions.formats import fixed_pattern, format_of, list_format, list_pattern
 from roadsieve.functions.numbers import integer
 from roadsieve.functions.quoting import literal
 from roadsieve.functions.text import UNKNOWN, tidy
@@ -26,8 +27,6 @@ _MIN_FORMAT_SHARE = 0.01
 # The share of distinct records whose dependent follows from the other records alone. This rules out ids, which
 # determine everything about their own record and nothing about any other.
 _MIN_LEFT_OUT_CONFIDENCE = 0.5
-# A format spells out this many words and marks, and lets any text follow them.
-_FORMAT_PARTS = 24
 # A column counts as dependent only if no single value makes up more than this share of it.
 _MAX_VALUE_SHARE = 0.7
 
@@ -92,22 +91,14 @@ def _rule_sql(kind: str, arguments: str, qualifier: str = "NULL") -> list[str]:
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:
-    """Each column's distinct tidy values with their counts, and with what they can be read as.
-
-    A value's ``format`` is the pattern that keeps its punctuation and generalises each number and each word.
-    """
-    spelled_out = F.regexp_extract("value", rf"(?s)\A(?:[\p{{L}}0-9]++|.){{0,{_FORMAT_PARTS}}}", 0)
-    rest = F.when(spelled_out == F.col("value"), "").otherwise("(?s:.+)")
-    escaped = F.regexp_replace(spelled_out, r"[\\.\[\]{}()*+?^$|#]", r"\\$0")
-    numbers = F.regexp_replace(escaped, r"(?<![\p{L}0-9])[0-9]++(?!\p{L})", "[#]+")
-    words = F.regexp_replace(numbers, r"[\p{L}0-9]++", r"[\\p{L}0-9]+")
+    """Each column's distinct tidy values with their counts, their formats, and what they can be read as."""
     return (
         melt(rows, VEHICLE_FIELDS, keep=["is_trial"])
         .groupBy("column_name", tidy("field_value").alias("value"))
         .agg(*_counters())
         .withColumn("number", integer("value"))
         .withColumn("reading", reading_of("value"))
-        .withColumn("format", F.concat(F.replace(words, F.lit("[#]"), F.lit("[0-9]")), rest))
+        .withColumn("format", format_of("value"))
     )
 
 
@@ -134,11 +125,8 @@ def _value_rules(values: DataFrame, profile: DataFrame) -> DataFrame:
     """Fit each of ``_VALUE_RULES`` to every column and apply it. All broadcast tables have one row per column."""
     values = values.join(F.broadcast(profile.select("column_name", "train_filled", "read_as")), "column_name")
     allowed = _listed(values, "value", _MIN_VALUE_SHARE, "allowed", _MIN_CONFIDENCE)
-    formats = values.groupBy("column_name", "train_filled", "format").agg(*_sums("train"))
-    patterns = _listed(formats, "format", _MIN_FORMAT_SHARE, "pattern")
-    patterns = patterns.withColumn("pattern", F.array_join("pattern", "|"))
     fitted = profile.select("column_name")
-    for arguments in (allowed, patterns, _usual_ranges(values)):
+    for arguments in (allowed, _patterns(values), _usual_ranges(values)):
         fitted = fitted.join(F.broadcast(arguments), "column_name", "left")
     fitted = F.broadcast(pin(fitted))
 
@@ -170,6 +158,24 @@ def _listed(counts: DataFrame, item: str, min_share: float, name: str, min_cover
     return enough.groupBy("column_name").agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
+def _patterns(values: DataFrame) -> DataFrame:
+    """Per column, a ``pattern`` for its common formats. Where these cover too little, lists may have any length."""
+    keys = ("column_name", "train_filled")
+    formats = materialize(values.groupBy(*keys, "format").agg(*_sums("train")))
+    covered = _listed(formats, "format", _MIN_FORMAT_SHARE, "formats", _MIN_CONFIDENCE).select("column_name")
+    lists = (
+        formats.join(F.broadcast(covered), "column_name", "left_anti")
+        .withColumn("list", list_format(F.col("format")))
+        .where("list != format")
+        .groupBy(*keys, "list")
+        .agg(*_sums("train"))
+    )
+    fixed = _listed(formats, "format", _MIN_FORMAT_SHARE, "formats")
+    both = fixed.join(_listed(lists, "list", _MIN_FORMAT_SHARE, "lists"), "column_name", "full")
+    pattern = F.concat_ws("|", F.transform("formats", fixed_pattern), F.transform("lists", list_pattern))
+    return both.select("column_name", pattern.alias("pattern"))
+
+
 def _usual_ranges(values: DataFrame) -> DataFrame:
     """Per column, the range that leaves out at most 0.5% of the training integers at either end.
 

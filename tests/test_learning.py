@@ -184,6 +184,22 @@ def test_free_text_is_told_by_its_variety_and_not_by_its_length(spark, tmp_path)
     assert_rows(proposals.select("column_name", "rule_kind"), [*both, ("damage_notes", "allowed_values")])
 
 
+def test_a_format_holds_to_the_end_of_a_long_value(spark, tmp_path):
+    irregular = "".join(f"w{mark}" for mark in random.Random(1).choices(" ,;:/-+*()[]#\\🚗", k=20_000))
+
+    def record(n, file_id, end):
+        texts = {"pre_crash": "k=1;" * 40, "vehicle_id": "1," * (20 + n), "damage_notes": irregular if n % 4 else None}
+        return vehicle(n, file_id, n, **{name: text and text + end for name, text in texts.items()})
+
+    # Made up for the test: the last twenty records are corrupted at their very end.
+    records = [record(n, 1 + n // 120, "7" if n < 140 else "?") for n in range(160)]
+    archive = write_archive(tmp_path, bronze_files=[*SNAPSHOT, file(2, "full", "2025-02-01")], bronze_vehicles=records)
+    found = {row.column_name: row for row in discover_rules(spark, archive).where("rule_kind = 'matches'").collect()}
+    for name, faults in {"pre_crash": 20, "vehicle_id": 20, "damage_notes": 15}.items():
+        assert (found[name].train_violations, found[name].trial_violations, found[name].holds) == (0, faults, False)
+    assert len(found["pre_crash"].rule) < 250 and len(found["vehicle_id"].rule) < 250
+
+
 def test_proposed_rules_can_be_applied_and_then_fail_as_often_as_in_their_trial(spark, sample_archive):
     proposals = discover_rules(spark, sample_archive).collect()
     rules = rules_from_config(json.loads(row.rule) for row in proposals)
