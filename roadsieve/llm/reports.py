@@ -26,7 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 # Given to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
-# Candidates of these kinds are reported whatever the corpus says about them.
+# Candidates of these kinds are counted by kind, and go into the digest.
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 
 
@@ -94,7 +94,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def secret_spans(spark: SparkSession, corpus_path: str) -> DataFrame:
     """Each document's secrets, taking documents for repositories and sources for their owners.
 
-    ``spans`` lists the base candidates, and adds a span of kind ``live`` for each candidate with that verdict.
+    ``spans`` lists every candidate under its own kind, and adds a span of kind ``live`` for each with that verdict.
     """
     scanned = scan_secrets(corpus_table(spark, corpus_path, "documents"), repository_col="doc_id", owner_col="source")
 
@@ -105,19 +105,19 @@ def secret_spans(spark: SparkSession, corpus_path: str) -> DataFrame:
         return F.concat_ws(":", kind, secret["start"], secret["end"])
 
     def listed(secret: Column, place: Column) -> Column:
-        base = F.when(secret["kind"].isin(*BASE_SECRET_KINDS), span(secret["kind"], secret))
         live = F.when(secret["verdict"] == "live", span(F.lit("live"), secret))
-        entries = ((place, base), (place + F.size("secrets"), live))
+        entries = ((place, span(secret["kind"], secret)), (place + F.size("secrets"), live))
         return F.array(*(F.struct(secret["start"], rank.alias("rank"), text.alias("text")) for rank, text in entries))
 
     base = F.transform(having("kind", *BASE_SECRET_KINDS), lambda secret: span(secret["kind"], secret))
     every = F.array_distinct(F.array_sort(F.flatten(F.transform("secrets", listed)))["text"])
+    verdicts = ("live", "example", "shared")
     return scanned.select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
         F.array_join(every, ",").alias("spans"),
-        *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")),
+        *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in verdicts),
     )
 
 

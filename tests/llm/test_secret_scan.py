@@ -56,6 +56,20 @@ def test_no_documents(documents):
     assert scanned(documents, []) == []
 
 
+def test_report_lists_every_kind_whatever_its_verdict(spark, tmp_path):
+    # Made up for the test.
+    token, link = "ghp_" + "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7cF0iL3oRu", "db://admin:{}@host".format
+    owners = {token: "ab", link("w9Kd2Lq8Zx4T"): "ab", link("Hs83nBv0qTe6"): "abc", link("Zu5cR8dWm1Xo"): "a"}
+    places = [(text, None, owner) for text, own in (owners | {link("changeme"): "a"}).items() for owner in own]
+    rows = [(doc_id, *place) for doc_id, place in enumerate(places)]
+    pq.write_table(arrow_table(SCHEMA, rows), tmp_path / "documents.parquet")
+    report = sorted(secret_spans(spark, str(tmp_path)).collect())
+    spans = ["provider:0:40"] * 2 + ["url:11:23"] * 5 + ["url:11:23,live:11:23", "url:11:19"]
+    assert [row.spans for row in report] == spans
+    counts = [(1, 0, 0)] * 4 + [(0, 1, 0)] * 3 + [(0, 0, 1), (0, 0, 0)]
+    assert [(row.n_shared, row.n_example, row.n_live) for row in report] == counts
+
+
 @pytest.mark.parametrize("is_sample", [True, False])
 def test_report_has_the_spans_of_the_plain_patterns(spark, sample_corpus, sample_texts, tmp_path, is_sample):
     rng = random.Random(1)
