@@ -95,8 +95,10 @@ def secret_spans(spark: SparkSession, corpus_path: str) -> DataFrame:
     """Each document's secrets, taking documents for repositories and sources for their owners.
 
     ``spans`` lists every candidate under its own kind, and adds a span of kind ``live`` for each with that verdict.
+    The span of a base kind is its whole match, so that of an assignment begins with the keyword.
     """
-    scanned = scan_secrets(corpus_table(spark, corpus_path, "documents"), repository_col="doc_id", owner_col="source")
+    docs = corpus_table(spark, corpus_path, "documents")
+    scanned = scan_secrets(docs, repository_col="doc_id", owner_col="source", whole_assignments=True)
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))

@@ -8,6 +8,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,7 @@ def scan_secrets(
     example_owners: int = 3,
     example_repositories: int = 10,
     min_bits: float = 32,
+    whole_assignments: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -66,12 +68,15 @@ def scan_secrets(
     - ``shared``: it looks live, but more than one owner has it;
     - ``live``: it looks live and one owner has it, in however many repositories.
 
+    With ``whole_assignments``, an ``assign`` candidate starts at its keyword instead of its value. It is still judged
+    by the value alone.
+
     Null and empty texts have no candidates, and long texts are scanned in full. A null id makes no difference, and a
     null owner or repository is one owner or repository. Repeated rows add to no count and each get the same result.
     """
     key = content_key(id_col, text_col)
     found = per_text(
-        _candidates,
+        partial(_candidates, whole_assignments=whole_assignments),
         F.make_valid_utf8(column(text_col)),
         "array<struct<start int, end int, kind string, hash binary, bits double>>",
         piece_bytes=8 << 20,
@@ -110,14 +115,15 @@ def _in_order() -> Column:
     return F.transform(F.array_sort(secrets), lambda secret: secret.dropFields("rank")).alias("secrets")
 
 
-def _candidates(texts: pa.Array) -> pa.Array:
+def _candidates(texts: pa.Array, whole_assignments: bool) -> pa.Array:
     """One automaton rules out most texts; the rest are searched kind by kind, leftmost and without overlaps."""
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_KIND)):
         text = texts[row].as_py()
         for kind, (pattern, least) in KINDS.items():
+            spanned = 0 if whole_assignments and kind == "assign" else 1
             found[row] += [
-                (*match.span(1), kind, hashlib.sha256(match[1].encode()).digest()[:16], _information(match[1]))
+                (*match.span(spanned), kind, hashlib.sha256(match[1].encode()).digest()[:16], _information(match[1]))
                 for match in re.finditer(pattern, text, re.ASCII)
                 if len(match[1]) >= least
             ]

@@ -70,6 +70,18 @@ def test_report_lists_every_kind_whatever_its_verdict(spark, tmp_path):
     assert [(row.n_shared, row.n_example, row.n_live) for row in report] == counts
 
 
+def test_report_spans_a_whole_assignment_and_judges_its_value(spark, documents, tmp_path):
+    # Made up for the test.
+    value = "9f3a7c1e5b8d2f604a7e9c3b"
+    rows = [(1, f'😀 Token = "{value}"', None, "a"), (2, f"secret:{value} token=short", None, "b")]
+    pq.write_table(arrow_table(SCHEMA, rows), tmp_path / "documents.parquet")
+    spans = {1: "assign:2:35,hex:11:35", 2: "assign:0:31,hex:7:31"}
+    assert sorted(map(tuple, secret_spans(spark, str(tmp_path)).collect())) == [
+        (doc_id, 1, 0, 1, hashlib.sha256(own.encode()).hexdigest(), own, 0, 0, 2) for doc_id, own in spans.items()
+    ]
+    assert {row.text[found.start : found.end] for row in scanned(documents, rows) for found in row.secrets} == {value}
+
+
 @pytest.mark.parametrize("is_sample", [True, False])
 def test_report_has_the_spans_of_the_plain_patterns(spark, sample_corpus, sample_texts, tmp_path, is_sample):
     rng = random.Random(1)
@@ -81,7 +93,7 @@ def test_report_has_the_spans_of_the_plain_patterns(spark, sample_corpus, sample
     assert len(report) == len(texts) and any("live:" in row.spans for row in report)
     for row in report:
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(PLAIN_PATTERNS)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
