@@ -4,6 +4,8 @@ Records are reduced to counts per value, ``train`` for the earlier snapshots and
 rules are fitted to the training counts and then applied to both; those that nearly all of training obeys are kept.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from roadsieve.functions.formats import fixed_pattern, format_of, list_format, l
 from roadsieve.functions.numbers import integer
 from roadsieve.functions.quoting import literal
 from roadsieve.functions.text import UNKNOWN, tidy
-from roadsieve.operators.conform import READINGS, conform, labels, reading_of
+from roadsieve.operators.conform import READINGS, conform, labels, reading_of, with_computed
 from roadsieve.operators.grouping import melt, quantile, ranked_histogram
 from roadsieve.operators.spelling import stand_in
-from roadsieve.session import materialize, pin, shared_folder, temporary_tables
+from roadsieve.session import Keep, materialize, overridden, pin, shared_folder, temporary_tables
 from roadsieve.sources import filesystem
 from roadsieve.sources.archive import FULL, VEHICLE_FIELDS, Archive
 
@@ -29,9 +31,14 @@ _MIN_FORMAT_SHARE = 0.01
 _MIN_LEFT_OUT_CONFIDENCE = 0.5
 # A column counts as dependent only if no single value makes up more than this share of it.
 _MAX_VALUE_SHARE = 0.7
+# In how many ways a column's labels are halved to rule out dependencies early. This affects only the time taken.
+_HALVINGS = 3
 
 _PARTS = ("train", "trial")
 
+# A step with many counters generates methods too long for the JVM to compile. With this, Spark makes shorter ones.
+_COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # The rules on a column's non-null values: the test of a counted value, and the arguments written into the rule.
 _VALUE_RULES = {
     "allowed_values": ("array_contains(allowed, value)", "allowed AS values"),
@@ -54,12 +61,15 @@ def discover_rules(spark: SparkSession, archive_path: str, tables_path: str | No
     """
     archive = Archive(spark, archive_path)
     rows = archive.rows_of(archive.snapshots(FULL)).withColumn("is_trial", archive.is_current)
-    counts = materialize(_value_counts(rows))
-    # The profile has one row per column.
-    profile = pin(_profile(counts))
+    with temporary_tables(spark) as keep:
+        # Snapshots repeat most records, so these are merged before any work is done per field.
+        records = keep(_merged(rows, F.col, _counters()))
+        counts = materialize(_value_counts(records))
+        # The profile has one row per column.
+        profile = pin(_profile(counts))
+        dependencies = _dependencies(records, profile, tables_path or shared_folder(spark), keep)
 
     proposals = _required(profile).unionByName(_value_rules(counts.where("value IS NOT NULL"), profile))
-    dependencies = _dependencies(rows, profile, tables_path or shared_folder(spark))
     proposals = proposals.where(_is_obeyed(_MIN_CONFIDENCE)).unionByName(dependencies)
     return proposals.selectExpr(
         "column_name",
@@ -84,18 +94,28 @@ def _is_obeyed(confidence: float) -> str:
     return f"train_rows > 0 AND train_passed >= {confidence} * train_rows"
 
 
+def _is_dependency() -> str:
+    return f"{_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)} AND foreseen >= {_MIN_LEFT_OUT_CONFIDENCE} * records"
+
+
 def _rule_sql(kind: str, arguments: str, qualifier: str = "NULL") -> list[str]:
     """The columns ``rule_kind`` and ``rule``."""
     entry = f"concat_ws('_', column_name, '{kind}', {qualifier}) AS code, '{kind}' AS check, {arguments}"
     return [f"'{kind}' AS rule_kind", f"to_json(struct({entry})) AS rule"]
 
 
-def _value_counts(rows: DataFrame) -> DataFrame:
+def _merged(rows: DataFrame, read: Callable[[str], Column], counts: list[Column]) -> DataFrame:
+    """One row with ``counts`` for each combination of what is ``read`` from the fields."""
+    merged = rows.groupBy(F.array(*map(read, VEHICLE_FIELDS)).alias("fields")).agg(*counts)
+    return merged.selectExpr(*_PARTS, *(f"fields[{place}] AS {name}" for place, name in enumerate(VEHICLE_FIELDS)))
+
+
+def _value_counts(records: DataFrame) -> DataFrame:
     """Each column's distinct tidy values with their counts, their formats, and what they can be read as."""
     return (
-        melt(rows, VEHICLE_FIELDS, keep=["is_trial"])
+        melt(records, VEHICLE_FIELDS, keep=_PARTS)
         .groupBy("column_name", tidy("field_value").alias("value"))
-        .agg(*_counters())
+        .agg(*_sums(*_PARTS))
         .withColumn("number", integer("value"))
         .withColumn("reading", reading_of("value"))
         .withColumn("format", format_of("value"))
@@ -191,28 +211,74 @@ def _usual_ranges(values: DataFrame) -> DataFrame:
     return histogram.groupBy("column_name").agg(lowest.alias("minimum"), highest.alias("maximum"))
 
 
-def _label_pairs(rows: DataFrame) -> DataFrame:
-    """For every ordered ``pair`` of columns, how often each ``given`` label of the first has each ``value``."""
+def _labelled(records: DataFrame) -> DataFrame:
+    """The distinct combinations of all columns' labels, with their counts."""
+    labelled = conform(records, labels(*VEHICLE_FIELDS), keep=_PARTS)
+    return _merged(labelled, stand_in, _sums(*_PARTS))
+
+
+def _possible_pairs(records: DataFrame, dependents: list[str]) -> list[int]:
+    """The numbers of the pairs of columns that may be a dependency of one of ``dependents``. None is missed.
+
+    Each bit of a hash cuts a column's labels into two halves. A determinant's usual label lies in one of them, so it
+    is met at most as often as the larger half. These bounds take a few counters per determinant, however many labels
+    occur with it.
+    """
+    if not dependents:
+        return []
+    places = [VEHICLE_FIELDS.index(name) for name in dependents]
+    halves = {f"half{bit}": f"getbit(hash({{}}), {bit})" for bit in range(_HALVINGS)}
+    flags = {"known": "1", **halves}
+
+    def bit_per_column(flag: str) -> str:
+        bits = (f"if({name} = '{UNKNOWN}', 0L, {flags[flag].format(name)})" for name in dependents)
+        return " | ".join(f"shiftleft({bit}, {place})" for bit, place in zip(bits, places))
+
+    def bounds(place: int) -> str:
+        larger = ", ".join(f"greatest({half}_{place}, known_{place} - {half}_{place})" for half in halves)
+        return f"{place}, known_{place}, least({larger})"
+
+    counters = (f"sum(train * (shiftright({flag}, {at}) & 1)) AS {flag}_{at}" for flag in flags for at in places)
+    possible = (
+        with_computed(records.where("train > 0"), {flag: F.expr(bit_per_column(flag)) for flag in flags})
+        .select("train", *flags, F.posexplode(F.array(*VEHICLE_FIELDS)).alias("one", "given"))
+        .where(f"given != '{UNKNOWN}'")
+        .groupBy("one", "given")
+        .agg(F.count("*").alias("n"), *map(F.expr, counters))
+        .selectExpr("one", "n", f"stack({len(places)}, {', '.join(map(bounds, places))}) AS (other, known, most)")
+        .groupBy(F.expr(f"one * {len(VEHICLE_FIELDS)} + other AS pair"))
+        .agg(
+            F.expr("sum(known) AS train_rows"),
+            F.expr("sum(most) AS train_passed"),
+            # At best, every record is foreseen that shares its determinant with another.
+            F.expr("sum(least(n, known)) AS records"),
+            F.expr("sum(if(n > 1, least(n, known), 0)) AS foreseen"),
+        )
+        .where(_is_dependency())
+    )
+    with overridden(records.sparkSession, _COMPILED_METHODS):
+        # At most one row for every two columns.
+        pairs = sorted(row.pair for row in possible.select("pair").collect())
+    return [pair for pair in pairs if pair // len(VEHICLE_FIELDS) != pair % len(VEHICLE_FIELDS)]
+
+
+def _label_pairs(records: DataFrame, pairs: list[int]) -> DataFrame:
+    """For each ordered ``pair`` of columns, how often each ``given`` label of the first has each ``value``."""
     width = len(VEHICLE_FIELDS)
-    both_ways = f"stack(2, one * {width} + other, a, b, other * {width} + one, b, a) AS (pair, given, value)"
     return (
-        conform(rows, labels(*VEHICLE_FIELDS), keep=["is_trial"])
-        # Snapshots repeat most records, so these are merged before each is multiplied by the number of pairs.
-        .groupBy(F.array(*map(stand_in, VEHICLE_FIELDS)).alias("labels"))
-        .agg(*_counters())
-        .selectExpr("*", "least(train, 1) AS records", "posexplode(labels) AS (other, b)")
-        .selectExpr(*_PARTS, "records", "other", "b", "posexplode(slice(labels, 1, other)) AS (one, a)")
-        .where(f"a != '{UNKNOWN}' AND b != '{UNKNOWN}'")
-        .groupBy("one", "other", "a", "b")
+        records.select(*_PARTS, F.expr("least(train, 1) AS records"), F.array(*VEHICLE_FIELDS).alias("labels"))
+        .withColumn("pair", F.explode(F.lit(pairs).cast("array<int>")))
+        .selectExpr("*", f"labels[pair DIV {width}] AS given", f"labels[pair % {width}] AS value")
+        .where(f"given != '{UNKNOWN}' AND value != '{UNKNOWN}'")
+        .groupBy("pair", "given", "value")
         .agg(*_sums(*_PARTS, "records"))
-        .selectExpr(*_PARTS, "records", both_ways)
     )
 
 
-def _usual_labels(rows: DataFrame) -> DataFrame:
-    """For every ``pair`` of columns and ``given`` label in training, the ``usual`` value and how often it is met."""
+def _usual_labels(records: DataFrame, pairs: list[int]) -> DataFrame:
+    """For each ``pair`` of columns and ``given`` label in training, the ``usual`` value and how often it is met."""
     return (
-        _label_pairs(rows)
+        _label_pairs(records, pairs)
         .groupBy("pair", "given")
         .agg(
             *(F.expr(f"sum({part}) AS {part}_rows") for part in _PARTS),
@@ -228,27 +294,27 @@ def _usual_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dependencies(rows: DataFrame, profile: DataFrame, tables_path: str) -> DataFrame:
+def _dependencies(records: DataFrame, profile: DataFrame, tables_path: str, keep: Keep) -> DataFrame:
     """Test, for every two columns, whether one's label follows from the other's, as the make does from the model.
 
     A record passes if it has the label that its determinant most often had in training. Records with a missing
     label, or with a determinant that training has not seen, are not counted.
     """
     names = f"array({', '.join(map(literal, VEHICLE_FIELDS))})"
-    varied = profile.where(f"commonest <= {_MAX_VALUE_SHARE} * train_filled")
-    with temporary_tables(rows.sparkSession) as keep:
-        usual = keep(_usual_labels(rows))
-        # At most one row for every two columns.
-        found = pin(
-            usual.groupBy("pair")
-            .agg(*_sums("train_rows", "trial_rows", "train_passed", "trial_passed", "records", "foreseen"))
-            .where(f"{_is_obeyed(_MIN_DEPENDENCY_CONFIDENCE)} AND foreseen >= {_MIN_LEFT_OUT_CONFIDENCE} * records")
-            .withColumn("determinant", F.expr(f"{names}[pair DIV {len(VEHICLE_FIELDS)}]"))
-            .withColumn("column_name", F.expr(f"{names}[pair % {len(VEHICLE_FIELDS)}]"))
-            .join(F.broadcast(varied), "column_name", "left_semi")
-        )
-        listed = usual.join(F.broadcast(found), "pair").select("determinant", "column_name", "given", "usual")
-        folder = _store_by_content(listed, tables_path)
+    is_varied = f"commonest <= {_MAX_VALUE_SHARE} * train_filled"
+    varied = sorted(row.column_name for row in profile.where(is_varied).collect())
+    labelled = keep(_labelled(records))
+    usual = keep(_usual_labels(labelled, _possible_pairs(labelled, varied)))
+    # At most one row for every two columns.
+    found = pin(
+        usual.groupBy("pair")
+        .agg(*_sums("train_rows", "trial_rows", "train_passed", "trial_passed", "records", "foreseen"))
+        .where(_is_dependency())
+        .withColumn("determinant", F.expr(f"{names}[pair DIV {len(VEHICLE_FIELDS)}]"))
+        .withColumn("column_name", F.expr(f"{names}[pair % {len(VEHICLE_FIELDS)}]"))
+    )
+    listed = usual.join(F.broadcast(found), "pair").select("determinant", "column_name", "given", "usual")
+    folder = _store_by_content(listed, tables_path)
     table = F.format_string("%s/determinant=%s/column_name=%s", F.lit(folder), "determinant", "column_name")
     return (
         found.withColumn("usual", table)

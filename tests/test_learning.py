@@ -12,6 +12,7 @@ import pytest
 from roadsieve.operators.conform import Field, conform
 from roadsieve.operators.quality import annotate, evaluate
 from roadsieve.operators.rules import rules_from_config
+from roadsieve.plans.learning import rule_discovery
 from roadsieve.plans.learning.anomalies import record_anomalies
 from roadsieve.plans.learning.imputation import (
     impute_vehicle_types,
@@ -229,3 +230,27 @@ def test_a_dependency_covers_every_determinant_however_rare(spark, tmp_path, as_
     judged = annotate(tidy, rules_from_config([entry]))
     assert judged.columns == [*tidy.columns, "dq_reasons", "route"] and proposal.trial_violations == len(wrong)
     assert_rows(judged.select("row_id", "route"), list(enumerate(["quarantine"] * len(wrong) + ["clean"] * len(sound))))
+
+
+def test_unrelated_columns_are_never_paired_and_a_dependency_at_the_bar_is_found(spark, tmp_path, monkeypatch):
+    chance, label_pairs, paired = random.Random(1), rule_discovery._label_pairs, set()
+
+    def record(n):
+        model, copy = divmod(n, 20)
+        fields = {name: f"v{chance.randrange(30)}" for name in VEHICLE_FIELDS[1:]} | {"vehicle_model": f"m{model}"}
+        # The make follows the model in exactly 85% of the records, and the type in one record fewer.
+        fields |= {"vehicle_make": f"make{model % 10}"} if copy < 17 else {}
+        fields |= {"vehicle_type": f"type{model // 10}"} if copy < 17 and n else {}
+        return vehicle(n, 1, n, **fields)
+
+    def watched(*arguments):
+        counted = label_pairs(*arguments)
+        paired.update(row.pair for row in counted.select("pair").distinct().collect())
+        return counted
+
+    monkeypatch.setattr(rule_discovery, "_label_pairs", watched)
+    files = [*SNAPSHOT, file(2, "full", "2025-02-01")]
+    archive = write_archive(tmp_path, bronze_files=files, bronze_vehicles=list(map(record, range(1000))))
+    (found,) = discover_rules(spark, archive).where(IS_DEPENDENCY).collect()
+    assert (json.loads(found.rule)["code"], found.train_violations) == ("vehicle_make_depends_on_vehicle_model", 150)
+    assert 1 <= len(paired) <= 2
