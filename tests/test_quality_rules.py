@@ -108,7 +108,10 @@ def test_a_stored_dependency_judges_tables_and_streams_like_a_listed_one(spark,
     rows.write.parquet(feed)
     stream = annotate(spark.readStream.schema(rows.schema).parquet(feed), stored).writeStream
     stream.trigger(availableNow=True).start(format="memory", queryName="judged_makes").awaitTermination()
-    assert_rows(spark.table("judged_makes"), expected)
+    try:
+        assert_rows(spark.table("judged_makes"), expected)
+    finally:
+        spark.catalog.dropTempView("judged_makes")
 
 
 @pytest.mark.parametrize(
