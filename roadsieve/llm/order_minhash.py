@@ -29,8 +29,10 @@ from roadsieve.llm.arrays import SpanHashes, bounds_of, flat_bytes, lists, per_t
 from roadsieve.llm.documents import DOCUMENT, column, identified, keeping_columns, with_findings
 from roadsieve.llm.groups import linked_groups, with_both_ends
 from roadsieve.operators.skew import narrowed, skew_join
-from roadsieve.session import Keep, materialize, temporary_tables
+from roadsieve.session import Keep, batches_of, materialize, temporary_tables
 
+# A row holds a whole text or all its shingles. Spark's usual batches of thousands would be huge single allocations.
+_BATCH_ROWS = 128
 # Each pass takes this many times the pivots of the one before.
 _PIVOT_GROWTH = 32
 # Size, in 64-bit words, of the bitmap in which each of a text's shingles flips one bit.
@@ -68,7 +70,7 @@ def mark_near_duplicates(
     sketch = per_text(sketcher, F.col("text"), "digest binary, buckets array<long>")
     shingler = partial(_shingles_and_bitmap, shingle_words=shingle_words)
     shingles = per_text(shingler, F.col("text"), "shingles array<long>, bitmap array<long>")
-    with temporary_tables(docs.sparkSession) as keep:
+    with batches_of(docs.sparkSession, _BATCH_ROWS), temporary_tables(docs.sparkSession) as keep:
         sketched = keep(texts.withColumn("sketch", sketch).select("id", "sketch.*")).where("digest IS NOT NULL")
         originals = keep(sketched.groupBy("digest", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("n")))
         members = keep(_in_shared_buckets(originals.select("id", F.explode("buckets").alias("bucket")), keep))

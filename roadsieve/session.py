@@ -4,7 +4,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +17,8 @@ from roadsieve.sources import filesystem, parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BATCH_ROWS_SETTINGS = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+
 # Stores an intermediate table and returns it as stored.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +45,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def batches_of(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within a block, tasks decode from Parquet, and hand to Python, at most this many rows at once."""
+    # A size of zero or less stands for no limit.
+    larger = [key for key in _BATCH_ROWS_SETTINGS if not 0 < int(spark.conf.get(key)) <= rows]
+    return overridden(spark, dict.fromkeys(larger, str(rows)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many pieces the session cuts a shuffle into; hot groups are split just as finely."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,12 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from roadsieve.llm import order_minhash
 from roadsieve.llm.alignment import edit_distance
 from roadsieve.llm.groups import TASK_LINKS_SETTING, linked_groups, with_both_ends
 from roadsieve.llm.order_minhash import drop_near_duplicates, mark_near_duplicates
 from roadsieve.llm.reports import near_duplicate_classes
 from roadsieve.operators.skew import HOT_ROWS_SETTING
 from roadsieve.session import materialize
+from roadsieve.sources import parquet
 from tests.comparing import assert_rows
 from tests.llm.texts import collected, edited, levenshtein, prose, smallest_reachable, words
 from tests.test_physical_plans import explained
@@ -96,6 +98,34 @@ def test_no_documents(documents):
     assert drop_near_duplicates(documents([])).collect() == []
 
 
+@pytest.mark.parametrize(("sizes", "used"), [((4096, 0), (128, 128)), ((16, 10_000), (16, 128))])
+def test_texts_are_held_in_small_batches_and_the_session_is_left_as_it_was(
+    spark, documents, configure, monkeypatch, sizes, used
+):
+    keys = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = documents((doc_id, f"text {doc_id % 500}") for doc_id in range(1000))
+    configure(dict(zip(keys, sizes)))
+    store, sketch, seen = parquet.store, order_minhash._sketch, set()
+
+    def current() -> tuple[int, ...]:
+        return tuple(int(spark.conf.get(key)) for key in keys)
+
+    def watched_store(*arguments):
+        seen.add(current())
+        return store(*arguments)
+
+    def watched_sketch(texts, **options):
+        if len(texts) > used[1]:
+            raise ValueError(f"{len(texts)} texts at once")
+        return sketch(texts, **options)
+
+    monkeypatch.setattr(parquet, "store", watched_store)
+    monkeypatch.setattr(order_minhash, "_sketch", watched_sketch)
+    classes = mark_near_duplicates(docs).select("doc_id", "class_id")
+    assert_rows(classes, [(doc_id, doc_id % 500) for doc_id in range(1000)])
+    assert seen == {used} and current() == sizes
+
+
 def test_links_beyond_one_task_are_contracted_first(table, configure):
     configure({TASK_LINKS_SETTING: 40})
     nodes = random.Random(4).sample(range(1000), 200)
